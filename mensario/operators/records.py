@@ -27,7 +27,7 @@ from mensario.operators.profiles import (
     with_file_facts,
 )
 from mensario.operators.spreadsheets import SHEET_SEPARATOR
-from mensario.sources.store import SourceStore
+from mensario.sources.store import SourceStore, chunk_bytes
 from mensario.storage.scratch import stage
 
 KINDS = ("text", "zip", "xlsx")
@@ -106,7 +106,7 @@ def _unpack(
 ) -> tuple[DataFrame, ...]:
     """The archives, their members' lines, and the chunks of those."""
     archives, lines = unpack_archives(sources.blocks(archive_ids), kinds)
-    lines = lines.selectExpr("*", f"line_no DIV {sources.chunk_bytes} AS chunk_no")
+    lines = lines.selectExpr("*", f"line_no DIV {chunk_bytes(lines.sparkSession)} AS chunk_no")
     layout = (
         with_file_facts(profile_chunks(lines))
         .join(archives.where("member_name IS NOT NULL"), "file_id")

@@ -3,3 +3,20 @@
 They bind the library to the tables that :class:`mensario.Tables` reads. Those that publish or
 convert do so below ``spark.checkpoint.dir`` and never change the folder they are given.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = {}
+    for info in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not info.ispkg:
+            functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
+            found |= {name: f for name, f in functions if f.__module__ == info.name}
+    return {name: found[name] for name in sorted(found) if not name.startswith("_")}

@@ -23,7 +23,7 @@ from mensario.operators.byte_streams import (
 )
 from mensario.operators.execution import spread
 from mensario.sources.listing import list_files
-from mensario.sources.store import CHUNK_BYTES, SourceStore
+from mensario.sources.store import SourceStore, chunk_bytes
 from mensario.storage.files import BLOCK_BYTES, open_file, read_blocks
 from mensario.storage.registry import DigestRegistry
 from mensario.storage.scratch import qualify, stage
@@ -41,16 +41,9 @@ class FolderStore(SourceStore):
     links with one of ``schemes``; with none, every download fails without being tried.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        *,
-        schemes: Collection[str] = WEB_SCHEMES,
-        chunk_bytes: int = CHUNK_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, root: str, schemes: Collection[str] = WEB_SCHEMES):
         self.root = qualify(spark, root)
-        self.chunk_width = self.chunk_bytes = chunk_bytes
+        self.chunk_width = chunk_bytes(spark)
         self.registry = DigestRegistry(spark, self.root)
         self._spark = spark
         self._schemes = tuple(schemes)

@@ -4,18 +4,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.operators.byte_streams import digest_files, digest_of, pack_lines, save_files
 from mensario.storage.scratch import stage
 
-CHUNK_BYTES = 128 * 1024**2
+# Session options for the size of a chunk, in lines of a table and in bytes of a file.
+CHUNK_LINES_SETTING = "spark.mensario.chunkLines"
+CHUNK_BYTES_SETTING = "spark.mensario.chunkBytes"
 
+_CHUNK_BYTES = 128 * 1024**2
 _CHUNK_LINES = (1 << 14, 1 << 20)
 _BROADCAST_FILE_IDS = 4_000_000
 
 
+def chunk_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(CHUNK_BYTES_SETTING, str(_CHUNK_BYTES)))
+
+
 class SourceStore(ABC):
     """A set of source files, read as lines.
 
@@ -26,7 +33,6 @@ class SourceStore(ABC):
 
     files: DataFrame
     chunk_width: int
-    chunk_bytes: int
 
     @abstractmethod
     def locate(self, months: DataFrame, *, download: bool) -> DataFrame:
@@ -72,24 +78,17 @@ class LineTableStore(SourceStore):
     the download cache, or a url, which then stands for what downloading it yields.
     """
 
-    def __init__(
-        self,
-        read_tables: Callable[[], tuple[DataFrame, DataFrame]],
-        *,
-        chunk_lines: int | None = None,
-        chunk_bytes: int = CHUNK_BYTES,
-    ):
-        self.chunk_bytes = chunk_bytes
-        self._chunk_lines = chunk_lines
+    def __init__(self, read_tables: Callable[[], tuple[DataFrame, DataFrame]]):
         self._read_tables = read_tables
         self.refresh()
 
     @cached_property
     def chunk_width(self) -> int:
         """As large as makes good Parquet parts, but small enough to give every core some."""
-        if self._chunk_lines:
-            return self._chunk_lines
-        cores = self._lines.sparkSession.sparkContext.defaultParallelism
+        spark = self._lines.sparkSession
+        if configured := spark.conf.get(CHUNK_LINES_SETTING, None):
+            return int(configured)
+        cores = spark.sparkContext.defaultParallelism
         least, most = _CHUNK_LINES
         return min(max(self._lines.count() // (8 * cores), least), most)
 
@@ -111,7 +110,7 @@ class LineTableStore(SourceStore):
 
     def download(self, months: DataFrame, folder: str) -> DataFrame:
         offered = self.files.selectExpr("file_uri AS url", "file_id")
-        targets = stage(months.join(offered, "url").select("file_id", "cache_path"), "downloads")
+        targets = stage(months.select("cache_path", "url").join(offered, "url"), "downloads")
         stored = save_files(self.blocks(targets), targets, folder)
         return stage(stored, "downloaded").where("source_sha256 IS NOT NULL")
 
