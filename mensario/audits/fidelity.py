@@ -21,7 +21,7 @@ def compare_with_sources(inspection: Inspection, converted: DataFrame, root: str
     taken from the source's records. Both reduce map-side, so no value is shuffled.
     """
     written = converted.where("failure IS NULL")
-    in_files = _by_column(read_rows(written, root, "entry_key")).agg(
+    in_files = _by_column(read_rows(written, root, "entry_key"), "text").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(value IS NULL) AS null_count"),
         F.expr(r"count_if(startswith(value, '0') AND value RLIKE r'\A0[0-9]+\z') AS zero_count"),
@@ -32,10 +32,10 @@ def compare_with_sources(inspection: Inspection, converted: DataFrame, root: str
     chunks = chunks.select(*CHUNK, "header_line", "header_fields", "entry_key", "period")
     records = with_fields(inspection.data_records(stage(chunks, "chunks"))).selectExpr(
         "entry_key",
-        "concat(array(period), fields, array_repeat(string(NULL), header_fields - size(fields)))"
+        "concat(array(period), fields, array_repeat('', header_fields - size(fields)))"
         " AS row_values",
     )
-    in_sources = _by_column(records).agg(F.expr(f"{_CHECKSUM} AS source_sum"))
+    in_sources = _by_column(records, "nullif(text, '')").agg(F.expr(f"{_CHECKSUM} AS source_sum"))
     columns = read_shapes(written, root).selectExpr(
         "entry_key", "posexplode(arrays_zip(column_names, data_types)) AS (column_no, stored)"
     )
@@ -58,6 +58,9 @@ def compare_with_sources(inspection: Inspection, converted: DataFrame, root: str
     )
 
 
-def _by_column(rows: DataFrame) -> GroupedData:
-    values = rows.selectExpr("entry_key", "posexplode_outer(row_values) AS (column_no, value)")
-    return values.selectExpr("*", "xxhash64(value) AS hashed").groupBy("entry_key", "column_no")
+def _by_column(rows: DataFrame, value: str) -> GroupedData:
+    return (
+        rows.selectExpr("entry_key", "posexplode_outer(row_values) AS (column_no, text)")
+        .selectExpr("*", f"{value} AS value", f"xxhash64({value}) AS hashed")
+        .groupBy("entry_key", "column_no")
+    )

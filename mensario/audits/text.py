@@ -106,15 +106,15 @@ def header_columns(located: DataFrame, inspection: Inspection) -> DataFrame:
         located.join(inspection.files.where("verdict = 'ok'"), "file_id")
         .selectExpr(
             *MONTH,
-            "exists(header, field -> field IS NULL) AS suspect_header",
+            "array_contains(header, '') AS suspect_header",
             "posexplode(arrays_zip(header, column_names)) AS (position, named)",
         )
         .selectExpr(
             *MONTH,
             "position + 1 AS column_no",
             "named.column_names AS column_name",
-            "named.header IS NULL AS unnamed",
-            "coalesce(named.header <> named.column_names, false) AS repeated",
+            "named.header = '' AS unnamed",
+            "named.header NOT IN ('', named.column_names) AS repeated",
             "suspect_header",
         )
     )

@@ -24,7 +24,7 @@ _CP1252_OWN = bytes(byte for byte in range(0x80, 0xA0) if byte not in _CP1252_UN
 
 def occurrences(raw: str, character: str) -> Column:
     """How often the one-byte ``character`` occurs in ``raw``; both are SQL expressions."""
-    return F.expr(f"octet_length({raw}) - octet_length(replace(string({raw}), {character}, ''))")
+    return F.expr(f"if(contains(string({raw}), {character}), {_removed(raw, character)}, 0)")
 
 
 def breaks_utf8(raw: str) -> Column:
@@ -57,9 +57,11 @@ def decode(raw: str, encoding: str = "encoding") -> Column:
     """
     latin1 = F.expr(f"decode({raw}, 'ISO-8859-1')")
     cp1252 = F.translate(latin1, _CP1252_OWN.decode("latin-1"), _CP1252_OWN.decode("cp1252"))
+    # U+0080..U+00BF are the only characters whose UTF-8 holds the byte C2.
+    may_differ = F.contains(latin1.cast("binary"), F.lit(b"\xc2"))
     return (
         F.when(F.expr(f"{encoding} = '{UTF8}'"), F.expr(f"string({raw})"))
-        .when(F.expr(f"{encoding} = '{CP1252}'") & latin1.rlike(r"[\x80-\x9f]"), cp1252)
+        .when(F.expr(f"{encoding} = '{CP1252}'") & may_differ, cp1252)
         .otherwise(latin1)
     )
 
@@ -67,36 +69,38 @@ def decode(raw: str, encoding: str = "encoding") -> Column:
 def field_count(raw: str, separator: str = "separator") -> Column:
     """The number of fields of a record; separators between quotes don't count."""
     unquoted = f"""regexp_replace(string({raw}), '"[^"]*+"', '')"""
-    separators = F.when(
-        F.expr(f"contains({raw}, X'22')"), occurrences(unquoted, separator)
-    ).otherwise(occurrences(raw, separator))
-    return separators + 1
+    return F.expr(
+        f"""if(contains({raw}, X'22'),
+               size(split({unquoted}, concat(r'\\', {separator}))),
+               {_removed(raw, separator)} + 1)"""
+    )
 
 
 def split_fields(text: str, separator: str = "separator") -> Column:
-    """The fields of a decoded record: enclosing quotes removed, empty ones null, rest as is.
+    """The fields of a decoded record, without their enclosing quotes and otherwise as they are.
 
     The quantifiers are possessive, which keeps matching linear and off the stack for fields of
     any length.
     """
     field = rf"""concat(r'((?:[^"\', {separator}, r']++|"[^"]*+")*+)\', {separator})"""
     return F.expr(
-        rf"""CASE WHEN contains({text}, '"') THEN transform(
-                 regexp_extract_all(concat({text}, {separator}), {field}, 1),
-                 f -> CASE WHEN f IN ('', '""') THEN NULL
-                           WHEN startswith(f, '"') AND endswith(f, '"')
-                           THEN replace(substring(f, 2, length(f) - 2), '""', '"')
-                           ELSE f END)
-             ELSE transform(split({text}, concat(r'\', {separator})), f -> if(f = '', NULL, f))
-             END"""
+        rf"""if(contains({text}, '"'),
+                transform(regexp_extract_all(concat({text}, {separator}), {field}, 1),
+                          f -> if(startswith(f, '"') AND endswith(f, '"'),
+                                  replace(substring(f, 2, length(f) - 2), '""', '"'), f)),
+                split({text}, concat(r'\', {separator})))"""
     )
 
 
 def column_names(header: str) -> Column:
-    """Header fields as names: ``Unnamed: i`` for a null one, ``.k`` on a name's k-th repeat."""
+    """Header fields as names: ``Unnamed: i`` for an empty one, ``.k`` on a name's k-th repeat."""
     return F.expr(
         f"""transform({header}, (name, i) -> CASE
-                WHEN name IS NULL THEN concat('Unnamed: ', i)
+                WHEN name = '' THEN concat('Unnamed: ', i)
                 WHEN array_position({header}, name) = i + 1 THEN name
                 ELSE concat(name, '.', i - size(array_remove(slice({header}, 1, i), name))) END)"""
     )
+
+
+def _removed(raw: str, character: str) -> str:
+    return f"octet_length({raw}) - octet_length(replace(string({raw}), {character}, ''))"

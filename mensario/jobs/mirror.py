@@ -41,9 +41,9 @@ class Mirror:
     ) -> "Mirror":
         """A mirror on shared storage. Folders that don't exist yet are empty."""
         spark = catalog.families.sparkSession
-        published = Repository(spark, repository)
         sources = FolderStore(spark, cache, schemes=download_schemes)
-        return cls(catalog, sources, sources.registry, BuildCache(spark, builds), published)
+        stores = BuildCache(spark, builds), Repository(spark, repository)
+        return cls(catalog, sources, sources.registry, *stores)
 
     @classmethod
     def from_tables(

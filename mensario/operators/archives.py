@@ -6,6 +6,8 @@ lines then take the same distributed path as any text file.
 
 import io
 import itertools
+import lzma
+import struct
 import uuid
 import zipfile
 import zlib
@@ -31,12 +33,16 @@ from mensario.storage.files import BLOCK_BYTES, open_file, resolve, write_blocks
 from mensario.storage.scratch import new_folder, stage
 
 _IN_MEMORY_BYTES = 64 * 1024**2
+# What reading a damaged, encrypted or unsupported archive raises.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ParseError,
     EOFError,
     LookupError,
+    OverflowError,
     ValueError,
     RuntimeError,
 )

@@ -1,6 +1,7 @@
 """The build cache: converted months, kept so that a failed or repeated push converts nothing."""
 
 import logging
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,19 +47,23 @@ class BuildCache:
     ):
         self.root = qualify(spark, root)
         self._spark = spark
-        location = "file_path" if files is None else "string(NULL)"
-        files = list_files(spark, self.root, "data") if files is None else files
-        records = self._read_document() if records is None else records
-        self._listing = VersionedTable(
-            f"{self.root}/_listing",
-            "file_path",
-            files.selectExpr("*", f"{location} AS location", "int(NULL) AS parts"),
-        )
-        self._index = VersionedTable(
-            f"{self.root}/_index",
-            "entry_key",
-            records.selectExpr("entry_key", *PROVENANCE, "built_at", "string(NULL) AS built_in"),
-        )
+        self._given_records = records
+        self._given_files = files
+
+    @cached_property
+    def _index(self) -> VersionedTable:
+        records = self._read_document() if self._given_records is None else self._given_records
+        columns = ("entry_key", *PROVENANCE, "built_at", "string(NULL) AS built_in")
+        return VersionedTable(f"{self.root}/_index", "entry_key", records.selectExpr(*columns))
+
+    @cached_property
+    def _listing(self) -> VersionedTable:
+        if self._given_files is None:
+            files, location = list_files(self._spark, self.root, "data"), "file_path"
+        else:
+            files, location = self._given_files, "string(NULL)"
+        initial = files.selectExpr("*", f"{location} AS location", "int(NULL) AS parts")
+        return VersionedTable(f"{self.root}/_listing", "file_path", initial)
 
     @property
     def records(self) -> DataFrame:
@@ -86,9 +91,9 @@ class BuildCache:
 
     def add(self, built: DataFrame) -> None:
         """List and index months whose data is written. Only one with both is ever reused."""
-        side_by_side(self._spark, lambda: self.list(built), lambda: self._note(built))
+        side_by_side(self._spark, lambda: self.add_files(built), lambda: self._add_records(built))
 
-    def list(self, built: DataFrame) -> None:
+    def add_files(self, built: DataFrame) -> None:
         """Put written months on the listing without vouching for them in the index."""
         listed = built.withColumn("size_bytes", F.col("parquet_bytes"))
         self._listing.write(upsert(self.files, listed, "file_path"))
@@ -97,7 +102,7 @@ class BuildCache:
         """Take each ``file_path`` off the listing. Its record stays in the index."""
         self._listing.write(self.files.join(files.select("file_path"), "file_path", "left_anti"))
 
-    def _note(self, built: DataFrame) -> None:
+    def _add_records(self, built: DataFrame) -> None:
         records = built.withColumn("built_in", F.col("location"))
         self._index.write(upsert(self.records, records, "entry_key"))
 

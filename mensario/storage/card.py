@@ -14,8 +14,8 @@ _INTRODUCTION = f"""---
 
 # Monthly open datasets as Parquet
 
-Each family is a table of its own, and each of its months is `data/<family>/<YYYY-MM>.parquet`.
-Read them through `mensario.Repository`, or as plain files from a copy that `mensario export` made.
+Each family is a table of its own. Where this repository is hosted, the family's months are the
+files `data/<family>/*.parquet`. Where it is built, read them through `mensario.Repository`.
 
 Every column is text, so that codes keep their leading zeros. `{PERIOD_COLUMN}` is added by the
 conversion and holds the month. Columns change over time: match them by name.

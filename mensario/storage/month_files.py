@@ -9,12 +9,14 @@ is a folder of that many files; without, the location is a single Parquet file.
 """
 
 import itertools
+import json
 import uuid
 from collections.abc import Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from mensario.operators.records import Inspection, with_fields
 from mensario.storage.files import atomic_output, open_file
 from mensario.storage.scratch import stage
 
+EDITIONS_FOLDER = "months"
+
 _ROW_GROUP_BYTES = 128 * 1024**2
 _DICTIONARY_ROWS = 1000
 _FIRST_RECORD = b"first_record_no"
@@ -38,10 +42,8 @@ def new_edition() -> Column:
         f"replace(replace(url_encode({name}), '+', '%20'), '*', '%2A')"
         for name in ("family_key", "period")
     )
-    edition = uuid.uuid4().hex[:16]
-    return F.expr(
-        f"concat('months/family_key=', {family}, '/period=', {period}, '/edition={edition}')"
-    )
+    layout = f"{EDITIONS_FOLDER}/family_key=%s/period=%s/edition={uuid.uuid4().hex[:16]}"
+    return F.expr(f"format_string('{layout}', {family}, {period})")
 
 
 def part_path(location: str = "location") -> Column:
@@ -71,7 +73,8 @@ def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFr
             *CHUNK,
             "header_line",
             "monotonically_increasing_id() AS part_id",
-            "struct(entry_key, period, location, part_path, column_names, first_record_no) AS part",
+            "to_json(struct(entry_key, period, location, part_path, column_names, first_record_no))"
+            " AS part",
         ),
         "parts",
     )
@@ -158,7 +161,7 @@ def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.ListArray]]
             for head, part in zip(heads, parts.take(heads).to_pylist(), strict=True):
                 if current:
                     yield current, fields[start:head]
-                current, start = part, head + 1
+                current, start = json.loads(part), head + 1
             yield current, fields[start:]
 
     for part, run in itertools.groupby(slices(), itemgetter(0)):
@@ -200,11 +203,15 @@ def _row_groups(
 
 
 def _columns(fields: pa.ListArray, width: int) -> list[pa.Array]:
-    """Transpose rows of fields into columns; the missing tail of a short row is null."""
-    bounds, rows = fields.offsets.to_numpy(), len(fields)
+    """Transpose rows of fields into columns. Empty fields and those a short row lacks are null."""
+    values, rows = fields.flatten(), len(fields)
+    bounds = fields.offsets.to_numpy()
+    bounds = bounds - bounds[0]
     positions = bounds[:-1] + np.arange(width)[:, None]
-    values = fields.values.take(pa.array(positions.ravel(), mask=(positions >= bounds[1:]).ravel()))
-    return [values.slice(column * rows, rows) for column in range(width)]
+    empty = pc.binary_length(values).to_numpy().take(positions, mode="clip") == 0
+    nulls = empty | (positions >= bounds[1:])
+    taken = values.take(pa.array(positions.ravel(), mask=nulls.ravel()))
+    return [taken.slice(column * rows, rows) for column in range(width)]
 
 
 def _read_part(location: str) -> Iterator[tuple[pa.Array, pa.ListArray]]:

@@ -38,7 +38,7 @@ class Repository:
     manifest table afterwards. Nothing is overwritten, so readers are never disturbed.
 
     Before its first version the manifest is ``entries``, else what ``manifest.json`` holds,
-    else empty. A ``manifest.json`` that can't be trusted raises ``UntrustedState`` in any case.
+    else empty. A ``manifest.json`` that can't be trusted raises ``UntrustedState`` on first use.
     ``files`` lists months that others put there; by default they are looked for in ``data``.
     ``guard`` sees every commit after its data was sent and may raise ``CommitRejected``.
     """
@@ -53,15 +53,21 @@ class Repository:
         guard: Callable[[dict], None] | None = None,
     ):
         self.root = qualify(spark, root)
-        self._spark = spark
+        self.spark = spark
         self._listed = files
         self._guard = guard
+        self._given_entries = entries
+
+    @cached_property
+    def _manifest(self) -> VersionedTable:
         if exists(document := f"{self.root}/{MANIFEST_FILE}"):
-            documented = read_manifest(spark, document)
+            documented = read_manifest(self.spark, document)
         else:
-            documented = no_rows(spark, TABLES["manifest_entries"])
-        initial = _unplaced(documented if entries is None else entries)
-        self._manifest = VersionedTable(f"{self.root}/_manifest", "entry_key", initial)
+            documented = no_rows(self.spark, TABLES["manifest_entries"])
+        initial = documented if self._given_entries is None else self._given_entries
+        unplaced = (f"{kind}(NULL) AS {name}" for name, kind in _PLACEMENT.items())
+        initial = initial.selectExpr("entry_key", *ENTRY_FIELDS, *unplaced)
+        return VersionedTable(f"{self.root}/_manifest", "entry_key", initial)
 
     @property
     def version(self) -> int:
@@ -74,7 +80,7 @@ class Repository:
         if not exists(commits := self._commit_folder()):
             return folded
         schema = StructType().add("entries", ArrayType(folded.schema))
-        landed = self._spark.read.json(literal_pattern(commits), schema, mode="FAILFAST")
+        landed = self.spark.read.json(literal_pattern(commits), schema, mode="FAILFAST")
         return upsert(folded, landed.selectExpr("inline(entries)"), "entry_key")
 
     @property
@@ -88,7 +94,7 @@ class Repository:
     @cached_property
     def plain_files(self) -> DataFrame:
         """The listing of the files that didn't come through a commit of this library."""
-        return list_files(self._spark, self.root, "data") if self._listed is None else self._listed
+        return list_files(self.spark, self.root, "data") if self._listed is None else self._listed
 
     @property
     def months(self) -> DataFrame:
@@ -120,7 +126,7 @@ class Repository:
         if not months:
             raise LookupError(f"{self.root} holds no month of {family_key}")
         paths = sorted(literal_pattern(f"{self.root}/{month.location}") for month in months)
-        return self._spark.read.option("mergeSchema", "true").parquet(*paths)
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
     def commit(
         self,
@@ -160,8 +166,12 @@ class Repository:
 
     def write_manifest(self) -> None:
         """Bring ``manifest.json`` up to date. It only ever names data that has landed."""
-        if self.version:
-            write_manifest(self.entries, f"{self.root}/{MANIFEST_FILE}")
+        self._fold_commits()
+        document = f"{self.root}/{MANIFEST_FILE}"
+        written = f"{self._manifest.folder}/{self.version:08d}.written"
+        if self.version and not (exists(written) and exists(document)):
+            write_manifest(self.entries, document)
+            write_blocks(written, [])
 
     def write_card(self, families: DataFrame, *, update: bool = False) -> None:
         """Write the dataset card if there is none, or if an ``update`` is asked for."""
@@ -226,8 +236,3 @@ class Repository:
             .withColumn("entry_keys", F.col("entries.entry_key"))
             .drop("entries", "complete")
         )
-
-
-def _unplaced(entries: DataFrame) -> DataFrame:
-    nulls = (f"{kind}(NULL) AS {name}" for name, kind in _PLACEMENT.items())
-    return entries.selectExpr("entry_key", *ENTRY_FIELDS, *nulls)

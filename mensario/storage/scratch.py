@@ -9,12 +9,16 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mensario.storage.files import exists, literal_pattern, resolve, scheme_of
 
-_OWN_FOLDER = f"mensario-{uuid.uuid4().hex}"
+# The subfolder of the shared folder that new tables go to. No other process uses it.
+_own_folder = ContextVar("own_folder", default=f"mensario-{uuid.uuid4().hex}")
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -43,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -57,9 +61,18 @@ def save_table(rows: DataFrame, folder: str, spark: SparkSession | None = None)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(literal_pattern(folder))
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Frames that read from it become void."""
-    folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
-    if exists(folder):
-        system, path = resolve(folder)
-        system.delete_dir(path)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the scratch tables made inside this block a new folder, and remove it at the end.
+
+    Frames that read from those tables must not be used afterwards.
+    """
+    shared, own = shared_folder(spark), f"mensario-{uuid.uuid4().hex}"
+    outer = _own_folder.set(own)
+    try:
+        yield
+    finally:
+        _own_folder.reset(outer)
+        if exists(f"{shared}/{own}"):
+            system, path = resolve(f"{shared}/{own}")
+            system.delete_dir(path)

@@ -28,7 +28,10 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The number of the version in force, 0 before the first."""
-        return latest_version(self.folder)
+        for attempt in sorted(_attempts(self.folder), reverse=True):
+            if exists(f"{_version_folder(self.folder, attempt)}/{_SEAL}"):
+                return attempt
+        return 0
 
     def read(self) -> DataFrame:
         """The rows in force. Raises :class:`UntrustedState` if they differ from their seal."""
@@ -52,12 +55,6 @@ class VersionedTable:
         self.write(upsert(self.read(), rows, self.key))
 
 
-def latest_version(folder: str) -> int:
-    """The number of the newest sealed version in a table's folder, 0 if there is none."""
-    newest_first = sorted(_attempts(folder), reverse=True)
-    return next((n for n in newest_first if exists(f"{_version_folder(folder, n)}/{_SEAL}")), 0)
-
-
 def _attempts(folder: str) -> list[int]:
     return [int(name) for name, _ in children(folder) if name.isdecimal()]
 
