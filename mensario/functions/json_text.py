@@ -22,23 +22,21 @@ def parse_exactly_one(text: str) -> Column:
     )
 
 
-def quoted(text: Column | str) -> Column:
-    """Text as a JSON string, which is also a double-quoted YAML scalar."""
-    return _only_element(F.to_json(F.array(text)))
+def quoted(text: str) -> Column:
+    """A text column as a JSON string, which is also a double-quoted YAML scalar."""
+    return F.expr(f"btrim(to_json(array({text})), '[]')")
 
 
-def quoted_ascii(text: Column | str) -> Column:
-    """Text as a JSON string of printable ASCII, the rest as lower-case ``\\u`` escapes."""
-    escaped = _only_element(
-        F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
+def quoted_ascii(text: str) -> Column:
+    """A text column as a JSON string of printable ASCII, the rest as lower-case escapes."""
+    options = "map('writeNonAsciiCharacterAsCodePoint', 'true')"
+    escaped = f"btrim(to_json(array({text}), {options}), '[]')"
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'\A[ !#-\[\]-~]*+\z' THEN concat('"', {text}, '"')
+             ELSE replace(
+                 array_join(transform(
+                     regexp_extract_all({escaped}, r'{_JSON_TOKEN}', 0),
+                     t -> if(startswith(t, r'\u'), translate(t, 'ABCDEF', 'abcdef'), t)
+                 ), ''),
+                 chr(127), r'\u007f') END"""
     )
-    tokens = F.regexp_extract_all(escaped, F.lit(_JSON_TOKEN), 0)
-    lowered = F.transform(tokens, lambda t: F.when(t.startswith("\\u"), F.lower(t)).otherwise(t))
-    return F.when(
-        F.rlike(text, F.lit(r'[^ -~]|["\\]')),
-        F.replace(F.array_join(lowered, ""), F.lit("\x7f"), F.lit("\\u007f")),
-    ).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
-
-
-def _only_element(json_array: Column) -> Column:
-    return F.btrim(json_array, F.lit("[]"))

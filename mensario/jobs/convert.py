@@ -9,10 +9,12 @@ from mensario.operators.records import Inspection, inspect_sources
 from mensario.schemas import MONTH
 from mensario.sources.store import SourceStore
 from mensario.storage.month_files import write_months
-from mensario.storage.scratch import stage
+from mensario.storage.scratch import new_folder, save_table, temporary_scratch
 
 
-def convert_months(inspection: Inspection, months: DataFrame, root: str) -> DataFrame:
+def convert_months(
+    inspection: Inspection, months: DataFrame, root: str, result_folder: str | None = None
+) -> DataFrame:
     """Write the ``months`` whose ``file_id`` was inspected below ``root``.
 
     Returns those months with ``member_name`` and ``column_names`` of their file, and either the
@@ -27,7 +29,8 @@ def convert_months(inspection: Inspection, months: DataFrame, root: str) -> Data
         "nullif(verdict, 'ok') AS failure",
         "if(verdict = 'ok', header_fields + 1, NULL) AS column_count",
     )
-    return stage(months.join(verdicts, "file_id").join(written, "entry_key", "left"), "converted")
+    converted = months.join(verdicts, "file_id").join(written, "entry_key", "left")
+    return save_table(converted, result_folder or new_folder(months.sparkSession, "converted"))
 
 
 def build_months(sources: SourceStore, months: DataFrame, root: str) -> DataFrame:
@@ -43,4 +46,7 @@ def build_months(sources: SourceStore, months: DataFrame, root: str) -> DataFram
         f"'{RECIPE}' AS conversion",
         f"'{datetime.now(UTC).isoformat(timespec='seconds')}' AS built_at",
     )
-    return convert_months(inspect_sources(sources, months), records, root)
+    result_folder = new_folder(months.sparkSession, "built")
+    # Unpacked archives can be as large as the data itself, so they go as soon as it is written.
+    with temporary_scratch(months.sparkSession):
+        return convert_months(inspect_sources(sources, months), records, root, result_folder)

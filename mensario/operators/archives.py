@@ -52,7 +52,7 @@ def archive_kinds(blocks: DataFrame) -> DataFrame:
     """``file_id`` and ``kind``, 'xlsx' or 'zip', of each archive, from its directory alone."""
     spool = new_folder(blocks.sparkSession, "spool")
 
-    def kind_of(content: Iterator[pa.Buffer]) -> str:
+    def kind_of(content: Iterator[bytes]) -> str:
         try:
             with _open_archive(content, spool) as archive:
                 return _kind(archive)
@@ -63,7 +63,7 @@ def archive_kinds(blocks: DataFrame) -> DataFrame:
         rows = ((file_id, kind_of(content)) for file_id, content in each_file(batches))
         return to_batches(rows, pa.int64(), pa.string())
 
-    return in_file_order(blocks).mapInArrow(classify, "file_id bigint, kind string")
+    return stage(in_file_order(blocks).mapInArrow(classify, "file_id bigint, kind string"), "kinds")
 
 
 def unpack_archives(blocks: DataFrame, kinds: Collection[str]) -> tuple[DataFrame, DataFrame]:
@@ -87,9 +87,7 @@ def unpack_archives(blocks: DataFrame, kinds: Collection[str]) -> tuple[DataFram
     )
 
 
-def _unpack(
-    file_id: int, content: Iterator[pa.Buffer], kinds: Collection[str], spool: str
-) -> Batches:
+def _unpack(file_id: int, content: Iterator[bytes], kinds: Collection[str], spool: str) -> Batches:
     kind, sound_member = "zip", None
     try:
         with _open_archive(content, spool) as archive:
@@ -125,13 +123,13 @@ def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[byte
 
 
 @contextmanager
-def _open_archive(content: Iterator[pa.Buffer], spool: str) -> Iterator[zipfile.ZipFile]:
+def _open_archive(content: Iterator[bytes], spool: str) -> Iterator[zipfile.ZipFile]:
     with _seekable(content, spool) as stream, zipfile.ZipFile(stream) as archive:
         yield archive
 
 
 @contextmanager
-def _seekable(content: Iterator[pa.Buffer], spool: str) -> Iterator[IO[bytes]]:
+def _seekable(content: Iterator[bytes], spool: str) -> Iterator[IO[bytes]]:
     """An archive's directory is at its end: keep a small one in memory, spool a large one."""
     memory = io.BytesIO()
     for block in content:
@@ -139,7 +137,10 @@ def _seekable(content: Iterator[pa.Buffer], spool: str) -> Iterator[IO[bytes]]:
         if memory.tell() > _IN_MEMORY_BYTES:
             break
     else:
-        yield memory
+        try:
+            yield memory
+        except OSError as error:
+            raise zipfile.BadZipFile("memory can't fail, so the content has") from error
         return
     own_copy = f"{spool}/{uuid.uuid4().hex}"
     write_blocks(own_copy, itertools.chain([memory.getbuffer()], content))

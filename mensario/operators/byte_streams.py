@@ -8,14 +8,17 @@ file in memory.
 import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mensario.storage.files import write_blocks
+from mensario.storage.files import read_blocks, write_blocks
+from mensario.storage.scratch import stage, temporary_folder
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, raw_bytes binary"
 DIGEST_SCHEMA = "size_bytes bigint, source_sha256 string"
@@ -23,26 +26,44 @@ DIGEST_SCHEMA = "size_bytes bigint, source_sha256 string"
 Batches = Iterator[pa.RecordBatch]
 
 
-def pack_lines(lines: DataFrame, chunk_width: int) -> DataFrame:
-    """Merge the lines of long files into blocks of thousands of lines, chunk by chunk.
+@contextmanager
+def spooled_blocks(lines: DataFrame, chunk_width: int) -> Iterator[DataFrame]:
+    """The bytes of ``lines`` as *blocks*, which are valid until the end of the ``with``.
 
-    This does the per-line sorting of a large file on all cores and leaves its one sequential
-    task only a few large rows. First chunks are bounded already and skip the extra shuffle.
+    A block is a line of a file's first chunk, or the location at which a later chunk was
+    ``spooled`` to shared storage. So all cores share the sorting of a large file, and the task
+    that has to go through it gets a bounded number of lines and then reads at storage speed.
     """
-    columns = ("file_id", "line_no", "raw_bytes")
-    blocks = (
-        lines.where(f"line_no >= {chunk_width}")
-        .repartition("file_id", "chunk_no")
-        .sortWithinPartitions("file_id", "line_no")
-        .select(*columns, "chunk_no")
-        .mapInArrow(_pack, LINE_SCHEMA)
-    )
-    return lines.where(f"line_no < {chunk_width}").select(*columns).unionByName(blocks)
+    with temporary_folder(lines.sparkSession, "spool") as folder:
+
+        def spool_chunk(chunk: tuple[int, int], content: Iterator[pa.Buffer]) -> tuple:
+            file_id, chunk_no = chunk
+            location = f"{folder}/{file_id}-{chunk_no}"
+            write_blocks(location, content)
+            return file_id, chunk_no * chunk_width, location
+
+        def spool(batches: Batches) -> Batches:
+            rows = itertools.starmap(spool_chunk, _each_run(batches))
+            return to_batches(rows, pa.int64(), pa.int64(), pa.string())
+
+        later_chunks = (
+            lines.where(f"line_no >= {chunk_width}")
+            .repartition("file_id", "chunk_no")
+            .sortWithinPartitions("file_id", "line_no")
+            .select("file_id", "chunk_no", "raw_bytes")
+            .mapInArrow(spool, "file_id bigint, line_no bigint, spooled string")
+        )
+        yield (
+            lines.where(f"line_no < {chunk_width}")
+            .selectExpr("file_id", "line_no", "'' AS spooled", "raw_bytes")
+            .union(later_chunks.selectExpr("*", "X''"))
+        )
 
 
 def in_file_order(blocks: DataFrame, key: str = "file_id") -> DataFrame:
     """Arrange blocks for :func:`each_file`: every file in one partition, in order."""
-    return blocks.repartition(key).sortWithinPartitions(key, "line_no").select(key, "raw_bytes")
+    ordered = blocks.repartition(key).sortWithinPartitions(key, "line_no")
+    return ordered.select(key, "spooled", "raw_bytes")
 
 
 def digest_files(blocks: DataFrame) -> DataFrame:
@@ -52,14 +73,15 @@ def digest_files(blocks: DataFrame) -> DataFrame:
         rows = ((file_id, *digest_of(content)) for file_id, content in each_file(batches))
         return to_batches(rows, pa.int64(), pa.int64(), pa.string())
 
-    return in_file_order(blocks).mapInArrow(digest, f"file_id bigint, {DIGEST_SCHEMA}")
+    schema = f"file_id bigint, {DIGEST_SCHEMA}"
+    return stage(in_file_order(blocks).mapInArrow(digest, schema), "digests")
 
 
 def save_files(blocks: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """Write the file ``file_id`` of each target to its ``cache_path`` below ``folder``.
 
     Gives ``cache_path``, ``size_bytes`` and ``source_sha256``, the last two null where the file
-    could not be stored. The files are written when the result is computed.
+    could not be stored.
     """
 
     def save(batches: Batches) -> Batches:
@@ -69,24 +91,18 @@ def save_files(blocks: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     copies = (
         targets.select("file_id", "cache_path")
         .join(blocks, "file_id", "left")
-        .selectExpr("cache_path", "line_no", "coalesce(raw_bytes, X'') AS raw_bytes")
-    )
-    return in_file_order(copies, "cache_path").mapInArrow(
-        save, f"cache_path string, {DIGEST_SCHEMA}"
+        .fillna({"spooled": ""})
+        .withColumn("raw_bytes", F.expr("coalesce(raw_bytes, X'')"))
     )
+    schema = f"cache_path string, {DIGEST_SCHEMA}"
+    return stage(in_file_order(copies, "cache_path").mapInArrow(save, schema), "saved")
 
 
-def each_file(batches: Batches) -> Iterator[tuple[object, Iterator[pa.Buffer]]]:
+def each_file(batches: Batches) -> Iterator[tuple[object, Iterator[bytes]]]:
     """In a task: each key of the partition with an iterator over its bytes."""
-
-    def runs() -> Iterator[tuple[object, pa.Buffer]]:
-        for keys, content in (batch.columns for batch in batches if batch.num_rows):
-            starts = _run_starts(keys)
-            joined = (value.as_buffer() for value in _join_runs(content, starts))
-            yield from zip(keys.take(starts).to_pylist(), joined, strict=True)
-
-    for key, run in itertools.groupby(runs(), itemgetter(0)):
-        yield key, map(itemgetter(1), run)
+    for key, runs in itertools.groupby(_each_run(batches), lambda run: run[0][0]):
+        pieces = (read_blocks(spooled) if spooled else lines for (_, spooled), lines in runs)
+        yield key, itertools.chain.from_iterable(pieces)
 
 
 def cut_lines(blocks: Iterable[bytes], offset: int = 0) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -152,19 +168,18 @@ def each_row(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _pack(batches: Batches) -> Batches:
-    for file_ids, line_nos, content, chunk_nos in (b.columns for b in batches if b.num_rows):
-        starts = np.union1d(_run_starts(file_ids), _run_starts(chunk_nos))
-        yield record_batch(
-            file_ids.take(starts), line_nos.take(starts), _join_runs(content, starts)
-        )
-
-
-def _run_starts(keys: pa.Array) -> np.ndarray:
-    changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(np.concatenate([[True], changes]))
+def _each_run(batches: Batches) -> Iterator[tuple[tuple, Iterator[pa.Buffer]]]:
+    """Each run of rows that agree in all but their last column, with the bytes in that one."""
+    pieces = (piece for batch in batches if batch.num_rows for piece in _joined_runs(batch))
+    for key, run in itertools.groupby(pieces, itemgetter(0)):
+        yield key, map(itemgetter(1), run)
 
 
-def _join_runs(content: pa.Array, starts: np.ndarray) -> pa.Array:
+def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
+    *keys, content = batch.columns
+    changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    starts = np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))
     runs = pa.ListArray.from_arrays(np.append(starts, len(content)).astype(np.int32), content)
-    return pc.binary_join(runs, pa.scalar(b"", content.type))
+    joined = pc.binary_join(runs, pa.scalar(b"", content.type))
+    run_keys = zip(*(key.take(starts).to_pylist() for key in keys), strict=True)
+    return zip(run_keys, (value.as_buffer() for value in joined), strict=True)

@@ -18,6 +18,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """For rows that are costly to process: share them out unless their files already do."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows) if len(rows.inputFiles()) < cores else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
     row = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"

@@ -105,7 +105,8 @@ def _unpack(
     sources: SourceStore, archive_ids: DataFrame, kinds: Collection[str]
 ) -> tuple[DataFrame, ...]:
     """The archives, their members' lines, and the chunks of those."""
-    archives, lines = unpack_archives(sources.blocks(archive_ids), kinds)
+    with sources.blocks(archive_ids) as blocks:
+        archives, lines = unpack_archives(blocks, kinds)
     lines = lines.selectExpr("*", f"line_no DIV {chunk_bytes(lines.sparkSession)} AS chunk_no")
     layout = (
         with_file_facts(profile_chunks(lines))

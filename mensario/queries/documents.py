@@ -6,6 +6,7 @@ from mensario.audits.documents import build_index_contents, saved_manifests, ver
 from mensario.conventions import EXIT_OK, EXIT_USAGE
 from mensario.functions.keys import month_of_key
 from mensario.jobs.findings import report_findings
+from mensario.operators.execution import spread_if_few_files
 from mensario.schemas import ENTRY_FIELDS, MONTH
 from mensario.sources.state import as_entries, explode_entries
 from mensario.sources.tables import Tables
@@ -45,4 +46,4 @@ def build_index_load_tolerant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).read("state_documents")
+    return spread_if_few_files(Tables(spark, folder).read("state_documents"))

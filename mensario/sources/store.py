@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensario.operators.byte_streams import digest_files, digest_of, pack_lines, save_files
+from mensario.operators.byte_streams import digest_files, digest_of, save_files, spooled_blocks
 from mensario.storage.scratch import stage
 
 # Session options for the size of a chunk, in lines of a table and in bytes of a file.
@@ -61,9 +62,9 @@ class SourceStore(ABC):
     def refresh(self) -> None:
         """Take notice of files that were added since the store was first read."""
 
-    def blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The same bytes as :meth:`lines` in fewer rows, for reading files from end to end."""
-        return pack_lines(self.lines(wanted), self.chunk_width)
+    def blocks(self, wanted: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
+        """The same bytes as :meth:`lines`, prepared for going through files from end to end."""
+        return spooled_blocks(self.lines(wanted), self.chunk_width)
 
     def file_ids(self, wanted: DataFrame | None = None) -> DataFrame:
         if wanted is None:
@@ -111,8 +112,8 @@ class LineTableStore(SourceStore):
     def download(self, months: DataFrame, folder: str) -> DataFrame:
         offered = self.files.selectExpr("file_uri AS url", "file_id")
         targets = stage(months.select("cache_path", "url").join(offered, "url"), "downloads")
-        stored = save_files(self.blocks(targets), targets, folder)
-        return stage(stored, "downloaded").where("source_sha256 IS NOT NULL")
+        with self.blocks(targets) as blocks:
+            return save_files(blocks, targets, folder).where("source_sha256 IS NOT NULL")
 
     def lines(self, wanted: DataFrame | None = None) -> DataFrame:
         lines = self._lines.selectExpr(
@@ -135,7 +136,8 @@ class LineTableStore(SourceStore):
         if few:
             rows = stage(rows, "located")
         _, of_nothing = digest_of([])
-        digests = digest_files(self.blocks(rows if few else None))
+        with self.blocks(rows if few else None) as blocks:
+            digests = digest_files(blocks)
         return rows.join(digests, "file_id", "left").withColumns(
             {
                 "size_bytes": F.expr("nvl2(file_id, coalesce(size_bytes, 0), NULL)"),

@@ -8,6 +8,7 @@ from mensario.schemas import TABLES
 from mensario.sources.catalog import Catalog
 from mensario.sources.state import as_build_records, as_entries, with_build_files
 from mensario.sources.store import LineTableStore
+from mensario.storage.files import literal_pattern
 
 
 class Tables:
@@ -15,18 +16,17 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._pattern = literal_pattern(str(folder).rstrip("/"))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self._pattern}/{name}.parquet")
 
-    def stream(self, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table as a stream of its files, including those added later."""
         reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a directory unless the path is a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._pattern}/{{{name}.parquet}}")
 
     @cached_property
     def families(self) -> DataFrame:

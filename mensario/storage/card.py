@@ -71,8 +71,7 @@ def write_card(index: DataFrame, location: str, *, update: bool = False) -> None
     )
     items = index.select("family_key", F.explode(sections).alias("section", "text"))
     write_document(
-        items.unionByName(introduction),
-        ["section", "family_key"],
+        items.unionByName(introduction).orderBy("section", "family_key").select("text"),
         location,
         head="---\nconfigs:\n",
         separator="\n",

@@ -34,10 +34,9 @@ def entry_json(*, indented: bool = False) -> Column:
 
 def write_manifest(entries: DataFrame, location: str) -> None:
     """Write the document. Equal entries give equal bytes, and it is never seen half-written."""
-    text = F.concat(F.lit("    "), quoted_ascii("entry_key"), F.lit(": "), entry_json(indented=True))
+    key, entry = quoted_ascii("entry_key"), entry_json(indented=True)
     write_document(
-        entries.select("entry_key", text.alias("text")),
-        ["entry_key"],
+        entries.orderBy("entry_key").select(F.concat(F.lit("    "), key, F.lit(": "), entry)),
         location,
         head=_HEAD,
         separator=_BETWEEN,
@@ -73,8 +72,9 @@ def _read_in_pieces(spark: SparkSession, location: str) -> DataFrame | None:
         return None
     text = F.col("value")
     first, last = text.startswith(_HEAD), text.endswith(_TAIL)
+    body = F.concat_ws("", F.when(~first, _HEAD), text, F.when(~last, _ENTRY_END + _TAIL))
     pieces = spark.read.text(literal_pattern(location), lineSep=_ENTRY_END + _BETWEEN).select(
-        F.concat_ws("", F.when(~first, _HEAD), text, F.when(~last, _ENTRY_END + _TAIL)).alias("body"),
+        body.alias("body"),
         first.cast("int").alias("openings"),
         F.regexp_count(text, F.lit(r"\n  \}")).alias("closings"),
     )

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mensario.storage.files import exists, literal_pattern, resolve, scheme_of
 
-# The subfolder of the shared folder that new tables go to. No other process uses it.
-_own_folder = ContextVar("own_folder", default=f"mensario-{uuid.uuid4().hex}")
+_OWN_FOLDER = f"mensario-{uuid.uuid4().hex}"
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -47,7 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = _enclosing_folder.get() or f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -62,17 +63,26 @@ def save_table(rows: DataFrame, folder: str, spark: SparkSession | None = None)
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give the scratch tables made inside this block a new folder, and remove it at the end.
-
-    Frames that read from those tables must not be used afterwards.
-    """
-    shared, own = shared_folder(spark), f"mensario-{uuid.uuid4().hex}"
-    outer = _own_folder.set(own)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed at the end of the block."""
+    folder = new_folder(spark, label)
     try:
-        yield
+        yield folder
     finally:
-        _own_folder.reset(outer)
-        if exists(f"{shared}/{own}"):
-            system, path = resolve(f"{shared}/{own}")
+        if exists(folder):
+            system, path = resolve(folder)
             system.delete_dir(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make all new folders of the block inside a temporary one.
+
+    Frames that read from tables staged in the block must not be used after it.
+    """
+    with temporary_folder(spark, "step") as folder:
+        outer = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(outer)

@@ -1,16 +1,15 @@
 """Write a table as one text document, such as a manifest or a card."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from mensario.storage.files import children, read_blocks, write_blocks
-from mensario.storage.scratch import new_folder
+from mensario.storage.scratch import temporary_folder
 
 
 def write_document(
     items: DataFrame,
-    order_by: Sequence[str],
     location: str,
     *,
     head: str,
@@ -18,25 +17,23 @@ def write_document(
     tail: str,
     without_items: str | None = None,
 ) -> None:
-    """Write ``head``, the ``text`` of all items in order with ``separator`` between, ``tail``.
+    """Write ``head``, the sorted one-column ``items`` with ``separator`` between, and ``tail``.
 
-    Spark renders, sorts and writes the text in parallel. Only the joining of its parts into the
+    Spark sorts, renders and writes the text in parallel. Only the joining of its parts into the
     one file is sequential, a copy in bounded memory, and the file appears when it is complete.
     """
-    folder = new_folder(items.sparkSession, "document")
-    writer = items.orderBy(*order_by).select("text").write
-    writer.text(folder, compression="none", lineSep=separator)
-    parts = [(name, size) for name, size in children(folder) if name.startswith("part-")]
-    parts.sort(key=lambda part: int(part[0].split("-")[1]))
-    size = sum(size for _, size in parts)
-
-    def blocks() -> Iterator[bytes]:
-        yield head.encode()
-        left = size - len(separator.encode())
-        for name, _ in parts:
-            for block in read_blocks(f"{folder}/{name}"):
-                yield block[: max(left, 0)]
-                left -= len(block)
-        yield tail.encode()
-
-    write_blocks(location, blocks() if size or without_items is None else [without_items.encode()])
+    with temporary_folder(items.sparkSession, "document") as folder:
+        items.write.text(folder, compression="none", lineSep=separator)
+        sizes = {name: size for name, size in children(folder) if name.startswith("part-") and size}
+
+        def blocks() -> Iterator[bytes]:
+            yield head.encode()
+            left = sum(sizes.values()) - len(separator.encode())
+            for name in sorted(sizes, key=lambda name: int(name.split("-")[1])):
+                for block in read_blocks(f"{folder}/{name}"):
+                    yield block[: max(left, 0)]
+                    left -= len(block)
+            yield tail.encode()
+
+        content = [without_items.encode()] if without_items and not sizes else blocks()
+        write_blocks(location, content)

@@ -129,7 +129,8 @@ def commit_batches(mirror):
         keys = [key for key in mirror.records if key.split("/")[0] == family and mirror.intact(key)]
         for number, commit in enumerate(split_commits(sorted(keys), size), 1):
             first, last = (f"data/{key}.parquet" for key in (commit[0], commit[-1]))
-            message = f"Publicar {len(commit)} arquivo(s): {first}" + f" ... {last}" * (first != last)
+            span = first if first == last else f"{first} ... {last}"
+            message = f"Publicar {len(commit)} arquivo(s): {span}"
             yield family, number, len(commit), sum(map(size, commit)), first, last, message
 
 

@@ -108,7 +108,8 @@ def _add_state(portal):
         if n % 4:
             recipe = None if n == 1 else "v0" if n % 5 == 0 else RECIPE
             known = {"rows": None, "columns": None} if n % 2 == 0 else {"columns": n % 9}
-            portal.entry(key, sha if n % 7 > 1 else None, recipe=recipe, adopted=n % 2 == 0, **known)
+            recorded = sha if n % 7 > 1 else None
+            portal.entry(key, recorded, recipe=recipe, adopted=n % 2 == 0, **known)
         if n % 6:
             listed = None if n == 4 else 0 if n == 2 else 99 if n == 5 else 100
             portal.build(key, sha, listed=listed, recipe="v0" if n == 15 else RECIPE)

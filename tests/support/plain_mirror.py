@@ -43,7 +43,7 @@ class PlainMirror:
         return bool(record) and record.conversion == RECIPE and size == record.parquet_bytes
 
     def reusable(self, key, source):
-        return bool(source) and self.intact(key) and self.records[key].source_sha256 == source.digest
+        return source and self.intact(key) and self.records[key].source_sha256 == source.digest
 
     def held_rows(self):
         """The published rows of each month, as dictionaries."""
@@ -80,14 +80,16 @@ class PlainMirror:
 
     def _resolve_months(self):
         months = {}
-        for row in sorted(self.table("catalog_resources"), key=lambda r: (r.listed_at, r.resource_id)):
+        listing = self.table("catalog_resources")
+        for row in sorted(listing, key=lambda row: (row.listed_at, row.resource_id)):
             if row.family_key in self.families and row.period is not None:
                 row.pair, row.key = (row.family_key, row.period), f"{row.family_key}/{row.period}"
                 name = f"{row.resource_id}__{row.resource_name}{extension(row.url)}"
                 row.cache_name = f"{row.family_key}/{name}"
                 row.cached_id = self.file_ids.get(f"files/{row.cache_name}")
                 row.file_id = row.cached_id or self.file_ids.get(row.url)
-                row.cached, row.source = self.sources.get(row.cached_id), self.sources.get(row.file_id)
+                row.cached = self.sources.get(row.cached_id)
+                row.source = self.sources.get(row.file_id)
                 row.readable = bool(row.source) and not row.source.refusal
                 months[row.pair] = row
         return [months[pair] for pair in sorted(months)]

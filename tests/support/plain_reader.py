@@ -122,7 +122,8 @@ def _open_archive(source):
     if "xl/sharedStrings.xml" in archive.namelist():
         items = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
         shared = ["".join(item.itertext()) for item in items]
-    for row in ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml")).iterfind("*/{*}row"):
+    sheet = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml"))
+    for row in sheet.iterfind("*/{*}row"):
         values = []
         for cell in row:
             value = "".join(cell.itertext())
