@@ -82,9 +82,6 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     usage = cache_usage(mirror.builds.files).where("scope = 'total'").first()
     if usage.warn:
         log.warning("the build cache holds %d bytes; see --prune", usage.total_bytes)
-    if result.missed_periods:
-        log.error("no month was visited for %s", ", ".join(result.missed_periods))
-    log.info("%s: %s", options.mode, result.status)
     return result.exit_code
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from mensario.consumer.schemas import month_shapes
 from mensario.consumer.tables import cell
 from mensario.conventions import PERIOD_COLUMN
+from mensario.functions.keys import key_family, path_key
 from mensario.schemas import MONTH
-from mensario.sources.catalog import data_paths
+from mensario.sources.catalog import data_paths, known
 
 _DIGITS = r"r'\A[0-9]+\z'"
 _SKETCH_BITS = 14
@@ -119,9 +120,10 @@ def distinct_estimates(families: DataFrame, rows: DataFrame) -> DataFrame:
     # Sketches skip empty text, so they are given its hash.
     sketch = f"hll_sketch_agg(nvl2(value, xxhash64(value), NULL), {_SKETCH_BITS})"
     return (
-        _cells(data_paths(rows, families), "family_key")
+        _cells(rows.withColumn("family_key", key_family(path_key("file_path"))), "family_key")
         .groupBy("family_key", "column_name")
         .agg(F.expr("count(value) AS filled"), F.expr(f"{sketch} AS sketch"))
+        .transform(known, families)
         .withColumn("family_key", F.expr("explode(array(family_key, '*'))"))
         .groupBy("family_key", "column_name")
         .agg(

@@ -11,19 +11,19 @@ log = logging.getLogger(__name__)
 _SHOWN = 10
 
 
-def report_findings(findings: DataFrame, title: str, folder: str | None = None) -> DataFrame:
-    """Save all findings as a Parquet table, log the first ones with its location, return it."""
-    folder = folder or new_folder(findings.sparkSession, title.replace(" ", "-"))
-    saved = save_table(findings, folder)
-    log_findings(saved, f"{title} (all are in {folder})")
-    return saved
+def report_findings(findings: DataFrame, title: str) -> None:
+    """Save all findings as a Parquet table, and log the first ones with its location."""
+    folder = new_folder(findings.sparkSession, title.replace(" ", "-"))
+    log_findings(save_table(findings, folder), f"{title} (all are in {folder})")
 
 
-def log_findings(findings: DataFrame, title: str) -> None:
-    """Warn about the first findings in the order of their first column, and count the rest."""
+def log_findings(findings: DataFrame, title: str) -> int:
+    """Warn about the first findings in the order of their first column; return how many exist."""
     shown = findings.orderBy(findings.columns[0]).take(_SHOWN)
+    total = findings.count() if len(shown) == _SHOWN else len(shown)
     lines = [" ".join(map(str, row)) for row in shown]
-    if len(shown) == _SHOWN and (more := findings.count() - _SHOWN):
-        lines.append(f"... and {more} more")
+    if total > _SHOWN:
+        lines.append(f"... and {total - _SHOWN} more")
     if lines:
         log.warning("%s:\n  %s", title, "\n  ".join(lines))
+    return total

@@ -1,7 +1,7 @@
 """The run: plan the months, convert those that need it, and publish them in bounded commits."""
 
+import logging
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from mensario.plans.run_plan import in_scope, plan_months, plan_until_limit, spl
 from mensario.schemas import MONTH, PROVENANCE, TABLES
 from mensario.storage.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _BUILD_FIELDS = (*PROVENANCE, "location", "parts")
 
 
@@ -27,25 +29,24 @@ class RunResult:
     """What a run did.
 
     ``months`` has one row per visited month; see :func:`carry_out`. ``entries_at_start`` is the
-    manifest as loaded. ``excluded`` are the months held back, ``pruned`` and ``orphans`` the
-    verdicts of those steps if they ran, and ``missed_periods`` the requested periods that the
-    run never came to.
+    manifest as loaded. ``pruned`` and ``orphans`` are the verdicts of those steps if they ran,
+    and ``missed_periods`` the requested periods that the run never came to.
     """
 
     months: DataFrame
     entries_at_start: DataFrame
-    excluded: DataFrame
     pruned: DataFrame | None
     orphans: DataFrame | None
+    failed_months: int
     missed_periods: list[str]
 
     @property
     def failures(self) -> DataFrame:
-        return self.months.where("outcome = 'failed'").select("entry_key", "failure")
+        return _failures(self.months)
 
-    @cached_property
+    @property
     def exit_code(self) -> int:
-        return EXIT_FAILURES if self.missed_periods or not self.failures.isEmpty() else EXIT_OK
+        return EXIT_FAILURES if self.failed_months or self.missed_periods else EXIT_OK
 
     @property
     def status(self) -> str:
@@ -59,23 +60,28 @@ def run(mirror: Mirror, options: RunOptions | None = None) -> RunResult:
     cache, so a run that was cut off at any point is finished by simply running again.
     """
     options = options or RunOptions()
-    options.check_families(mirror.catalog.families)
-    repository = mirror.repository
+    families, repository = mirror.catalog.families, mirror.repository
+    options.check_families(families)
     at_start = _manifest(mirror, options)
     pruned = prune(mirror.builds, at_start, apply=options.push) if options.prune else None
     orphans = _handle_orphans(mirror, at_start, options) if options.uses_repository else None
 
     months, excluded = split_excluded(in_scope(mirror.catalog.months, options), options)
     outcomes = carry_out(mirror, months, options)
-    missed = _missed_periods(months, outcomes, excluded, options)
-    result = RunResult(outcomes, at_start, excluded, pruned, orphans, missed)
 
-    closing_steps = [lambda: log_findings(result.failures, "failed months")]
-    if options.push and repository.version:
-        families, update = mirror.catalog.families, options.update_card
+    closing_steps = [
+        lambda: log_findings(_failures(outcomes), "failed months"),
+        lambda: _missed_periods(months, outcomes, excluded, options),
+    ]
+    if options.push and repository.changed:
         closing_steps.append(repository.write_manifest)
-        closing_steps.append(lambda: repository.write_card(families, update=update))
-    side_by_side(mirror.spark, *closing_steps)
+        closing_steps.append(lambda: repository.write_card(families, update=options.update_card))
+    failed, missed, *_ = side_by_side(mirror.spark, *closing_steps)
+    if missed:
+        log.warning("no month was visited for %s", ", ".join(missed))
+    result = RunResult(outcomes, at_start, pruned, orphans, failed, missed)
+    level = logging.WARNING if result.exit_code else logging.INFO
+    log.log(level, "%s: %s", options.mode, result.status)
     return result
 
 
@@ -161,6 +167,10 @@ def commit_built(
     return stage(outcomes.drop("rejection"), "outcomes")
 
 
+def _failures(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("outcome = 'failed'").select("entry_key", "failure")
+
+
 def _manifest(mirror: Mirror, options: RunOptions) -> DataFrame:
     if options.uses_repository:
         return mirror.repository.entries

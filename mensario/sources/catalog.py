@@ -43,8 +43,10 @@ class Catalog:
         """
         winner = "max(struct(listed_at, resource_id, resource_name, url, declared_format))"
         return (
-            self.claims.groupBy(MONTH)
+            self.resources.where("period IS NOT NULL")
+            .groupBy(MONTH)
             .agg(F.expr(f"{winner} AS winner"))
+            .transform(known, self.families)
             .selectExpr(*MONTH, "winner.*")
             .withColumns({"entry_key": entry_key(*MONTH), "cache_name": cache_name()})
             .withColumns(

@@ -9,7 +9,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from mensario.functions.urls import CACHE_FOLDER
+from mensario.functions.urls import CACHE_FOLDER, CACHE_PREFIX
 from mensario.operators.byte_streams import (
     DIGEST_SCHEMA,
     LINE_SCHEMA,
@@ -24,12 +24,13 @@ from mensario.operators.byte_streams import (
 from mensario.operators.execution import spread
 from mensario.sources.listing import list_files
 from mensario.sources.store import SourceStore, chunk_bytes
-from mensario.storage.files import BLOCK_BYTES, open_file, read_blocks
+from mensario.storage.files import BLOCK_BYTES, literal_pattern, open_file, read_blocks
 from mensario.storage.registry import DigestRegistry
 from mensario.storage.scratch import qualify, stage
 
 WEB_SCHEMES = ("http", "https")
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TIMEOUT_SECONDS = 120
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
@@ -59,6 +60,17 @@ class FolderStore(SourceStore):
             raise RuntimeError(f"two cached files have the id {clash.file_id}; rename one")
         return files
 
+    def landings(self) -> DataFrame:
+        """A stream of ``file_id`` and ``file_uri`` of the cache's files, as they appear.
+
+        Spark's file source goes by name and skips empty files, so it doesn't announce a file
+        that is replaced in place. An ordinary push, which goes by digest, picks those up.
+        """
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        found = reader.load(f"{literal_pattern(self.root)}/{CACHE_FOLDER}/*/*")
+        file_uri = f"concat('{CACHE_PREFIX}', substring_index(path, '/', -2))"
+        return found.selectExpr(f"xxhash64({file_uri}) AS file_id", f"{file_uri} AS file_uri")
+
     def refresh(self) -> None:
         vars(self).pop("files", None)
 

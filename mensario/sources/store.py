@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.operators.byte_streams import digest_files, digest_of, save_files, spooled_blocks
+from mensario.operators.profiles import CHUNK
 from mensario.storage.scratch import stage
 
 # Session options for the size of a chunk, in lines of a table and in bytes of a file.
@@ -17,6 +18,7 @@ CHUNK_BYTES_SETTING = "spark.mensario.chunkBytes"
 
 _CHUNK_BYTES = 128 * 1024**2
 _CHUNK_LINES = (1 << 14, 1 << 20)
+_LISTED_FILE_IDS = 1000
 _BROADCAST_FILE_IDS = 4_000_000
 
 
@@ -119,18 +121,7 @@ class LineTableStore(SourceStore):
         lines = self._lines.selectExpr(
             "file_id", f"line_no DIV {self.chunk_width} AS chunk_no", "line_no", "raw_bytes"
         )
-        if wanted is None:
-            return lines
-        ids = wanted.select("file_id").dropna()
-        count, least, greatest = ids.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-        if not count:
-            return lines.limit(0)
-        # The range reaches the scan, where it skips the row groups of other files.
-        lines = lines.where(f"file_id BETWEEN {least}L AND {greatest}L")
-        if count <= _BROADCAST_FILE_IDS:
-            return lines.join(F.broadcast(ids), "file_id", "left_semi")
-        chunks = lines.select("file_id", "chunk_no").distinct().join(ids, "file_id", "left_semi")
-        return lines.join(chunks, ["file_id", "chunk_no"], "left_semi")
+        return lines if wanted is None else _of_files(lines, wanted.select("file_id").dropna())
 
     def with_digests(self, rows: DataFrame, *, few: bool = False) -> DataFrame:
         if few:
@@ -146,3 +137,20 @@ class LineTableStore(SourceStore):
                 ),
             }
         )
+
+
+def _of_files(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep the lines of some files, in the cheapest way that their number allows.
+
+    A short list reaches the scan, which then skips the row groups of all other files. A longer
+    one is broadcast. Beyond that the join is by chunk, so that a large file is no hot key.
+    """
+    listed = ids.take(_LISTED_FILE_IDS + 1)
+    if not listed:
+        return lines.limit(0)
+    if len(listed) <= _LISTED_FILE_IDS:
+        return lines.where(f"file_id IN ({', '.join(f'{row.file_id}L' for row in listed)})")
+    if ids.count() <= _BROADCAST_FILE_IDS:
+        return lines.join(F.broadcast(ids), "file_id", "left_semi")
+    chunks = lines.select(CHUNK).distinct().join(ids, "file_id", "left_semi")
+    return lines.join(chunks, CHUNK, "left_semi")

@@ -218,7 +218,9 @@ def _read_part(location: str) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     with open_file(location) as stream:
         part = pq.ParquetFile(stream)
         record_no = int((part.metadata.metadata or {}).get(_FIRST_RECORD, 1))
-        for batch in part.iter_batches(batch_size=8192, use_threads=False):
+        # Batches end with their row group, which bounds their bytes however long the values are.
+        groups = range(part.num_row_groups)
+        for batch in (b for g in groups for b in part.iter_batches(8192, [g], use_threads=False)):
             rows, width = batch.shape
             texts = [c if c.type == pa.string() else c.cast(pa.string()) for c in batch.columns]
             by_row = np.arange(rows * width).reshape(width, rows).T.ravel()

@@ -70,8 +70,9 @@ class Repository:
         return VersionedTable(f"{self.root}/_manifest", "entry_key", initial)
 
     @property
-    def version(self) -> int:
-        return self._manifest.version
+    def changed(self) -> bool:
+        """Whether this library ever committed or recorded anything here."""
+        return self._manifest.version > 0 or exists(self._commit_folder())
 
     @property
     def entries(self) -> DataFrame:
@@ -168,8 +169,8 @@ class Repository:
         """Bring ``manifest.json`` up to date. It only ever names data that has landed."""
         self._fold_commits()
         document = f"{self.root}/{MANIFEST_FILE}"
-        written = f"{self._manifest.folder}/{self.version:08d}.written"
-        if self.version and not (exists(written) and exists(document)):
+        written = f"{self._manifest.folder}/{self._manifest.version:08d}.written"
+        if self.changed and not (exists(written) and exists(document)):
             write_manifest(self.entries, document)
             write_blocks(written, [])
 
@@ -180,7 +181,7 @@ class Repository:
             write_card(dataset_index(families, self.entries), location, update=update)
 
     def _commit_folder(self) -> str:
-        return f"{self.root}/_commits/after-{self.version:08d}"
+        return f"{self.root}/_commits/after-{self._manifest.version:08d}"
 
     def _fold_commits(self) -> None:
         if exists(self._commit_folder()):

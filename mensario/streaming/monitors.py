@@ -8,7 +8,7 @@ from mensario.functions.delimited import ZIP_SIGNATURE, breaks_cp1252, breaks_ut
 from mensario.functions.periods import month_index
 from mensario.operators.execution import no_rows
 from mensario.schemas import MONTH
-from mensario.sources.catalog import Catalog
+from mensario.sources.catalog import Catalog, known
 from mensario.storage.scratch import qualify
 from mensario.storage.versions import VersionedTable
 from mensario.streaming.results import Follower, follow
@@ -65,14 +65,14 @@ def follow_late_listings(catalog: Catalog, folder: str, interval: str | None = N
 
     def judge(batch: DataFrame, _: int) -> DataFrame:
         seen.upsert(batch.distinct())
-        return late_listings(seen.read().join(batch, "family_key", "left_semi"))
+        return late_listings(seen.read(), batch.select("family_key").distinct())
 
-    schema = late_listings(none_yet).schema
+    schema = late_listings(none_yet, none_yet).schema
     return follow(listings, folder, "resource_id", interval, handle=judge, schema=schema)
 
 
-def late_listings(listings: DataFrame) -> DataFrame:
-    """The listings that a later period of their family was listed strictly before.
+def late_listings(listings: DataFrame, families: DataFrame) -> DataFrame:
+    """The listings of some ``families`` that came strictly after a later period of their family.
 
     A family's history is reduced to the first listing of each period, which the calendar bounds,
     so no task has to order all listings of a family.
@@ -82,6 +82,7 @@ def late_listings(listings: DataFrame) -> DataFrame:
         .agg(F.expr("min(listed_at) AS first_listed"))
         .groupBy("family_key")
         .agg(F.expr("collect_list(struct(period, first_listed)) AS history"))
+        .transform(known, families)
     )
     overtaken_by = "array_max(filter(history, month -> month.first_listed < listed_at).period)"
     return (

@@ -40,7 +40,7 @@ def test_no_task_receives_all_lines_of_a_file_to_hash_it(skewed):
 def test_reading_few_files_skips_the_others_at_the_scan(skewed, capsys):
     wanted = skewed.sources.files.where("file_uri LIKE '%2024-02%'")
     skewed.sources.lines(wanted).explain("formatted")
-    assert f"GreaterThanOrEqual(file_id,{wanted.first().file_id})" in capsys.readouterr().out
+    assert f"EqualTo(file_id,{wanted.first().file_id})" in capsys.readouterr().out
 
 
 def test_a_hot_month_is_split_and_survives_tasks_that_die_after_writing(

@@ -79,6 +79,7 @@ def test_reading_needs_neither_broadcasts_nor_archives_in_memory(
     spark, tmp_path, tiny_chunks, configure, monkeypatch
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(store, "_LISTED_FILE_IDS", 0)
     monkeypatch.setattr(store, "_BROADCAST_FILE_IDS", 0)
     monkeypatch.setattr(archives, "_IN_MEMORY_BYTES", 50)
     contents = [*TEXTS, *ARCHIVES]
