@@ -1,4 +1,4 @@
-"""The command line: ``mensario [publish] ...``, and ``catalog``, ``upload``, ``unused``, ``query``.
+"""Mirror monthly datasets as Parquet. Without a command, the options are those of publish.
 
 The exit code is 0 for success, 1 if a month failed or a requested period was never reached, and
 2 if nothing was done because the options are impossible or the manifest can't be trusted.
@@ -20,13 +20,14 @@ from mensario.jobs.findings import log_findings
 from mensario.jobs.mirror import Mirror
 from mensario.jobs.publish import run
 from mensario.jobs.report import save_report
+from mensario.jobs.snapshot import save_snapshot
 from mensario.jobs.upload import upload
 from mensario.plans.options import RunOptions, parse_period
 from mensario.queries import all_queries
 from mensario.schemas import TABLES
 from mensario.session import get_session
-from mensario.sources.folder import WEB_SCHEMES
-from mensario.sources.portal import read_packages, rebuild_catalog
+from mensario.sources.downloads import WEB_SCHEMES
+from mensario.sources.portal import fetch_packages, read_packages, rebuild_catalog
 from mensario.sources.tables import Tables
 from mensario.storage.build_cache import BuildCache
 from mensario.storage.files import exists
@@ -36,7 +37,7 @@ from mensario.storage.scratch import new_folder, qualify, save_table, temporary_
 
 log = logging.getLogger(__name__)
 
-_COMMANDS = ("publish", "catalog", "upload", "unused", "query")
+_COMMANDS = ("publish", "catalog", "upload", "unused", "snapshot", "query")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,13 +66,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
         pairs = [(family, parse_period(period)) for family, _, period in keys]
         exclusions = spark.createDataFrame(pairs, "family_key string, period string")
         options = replace(options, exclusions=exclusions)
-    mirror = Mirror.from_folders(
-        Tables(spark, arguments.catalog).catalog,
-        cache=arguments.cache_dir,
-        builds=arguments.build_dir,
-        repository=arguments.repo,
-        download_schemes=arguments.download_schemes,
-    )
+    mirror = _open_mirror(spark, arguments, arguments.download_schemes)
     result = run(mirror, options)
 
     months, summary = save_report(result, arguments.output or new_folder(spark, "report"))
@@ -87,7 +82,10 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> int:
     families = spark.read.json(arguments.families, TABLES["dataset_families"], mode="FAILFAST")
-    catalog = rebuild_catalog(families, read_packages(spark, arguments.packages))
+    packages = arguments.packages or new_folder(spark, "packages")
+    if arguments.portal:
+        fetch_packages(families, arguments.portal, packages)
+    catalog = rebuild_catalog(families, read_packages(spark, packages))
     resources = save_table(catalog.resources, f"{arguments.output}/catalog_resources.parquet")
     save_table(families, f"{arguments.output}/dataset_families.parquet")
     undated = resources.where("period IS NULL").select("family_key", "resource_name")
@@ -117,11 +115,28 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    save_snapshot(_open_mirror(spark, arguments), arguments.output, contents=arguments.contents)
+    return EXIT_OK
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     _deliver(all_queries()[arguments.name](spark, arguments.tables), arguments)
     return EXIT_OK
 
 
+def _open_mirror(
+    spark: SparkSession, arguments: argparse.Namespace, download_schemes: Sequence[str] = ()
+) -> Mirror:
+    return Mirror.from_folders(
+        Tables(spark, arguments.catalog).catalog,
+        cache=arguments.cache_dir,
+        builds=arguments.build_dir,
+        repository=arguments.repo,
+        download_schemes=download_schemes,
+    )
+
+
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         rows = save_table(rows, arguments.output)
@@ -141,8 +156,6 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, "plan a run (the default), or carry it out")
     add = publish.add_argument
-    add("--catalog", required=True, help="folder with dataset_families and catalog_resources")
-    add("--cache-dir", required=True, help="the download cache")
     add("--push", action="store_true", help="download, convert and publish")
     add("--sample", action="store_true", help="only convert what is cached already")
     add("--no-hub", action="store_true", help="plan without consulting the repository")
@@ -158,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     catalog = command("catalog", _catalog, "build the catalogue tables", needs_output=True)
     add = catalog.add_argument
     add("--families", required=True, help="JSON lines of family_key, title and package_slugs")
-    add("--packages", required=True, help="folder of saved package_show responses")
+    add = catalog.add_mutually_exclusive_group(required=True).add_argument
+    add("--portal", metavar="URL", help="the portal's package_show link, with {slug} in it")
+    add("--packages", help="a folder of package_show responses saved earlier")
 
     send = command("upload", _upload, "send the repository to where consumers read it")
     host = send.add_mutually_exclusive_group(required=True)
@@ -168,13 +183,19 @@ def _parser() -> argparse.ArgumentParser:
 
     unused = command("unused", _unused, "list stored editions that nothing refers to")
 
+    snapshot = command("snapshot", _snapshot, "save the mirror as tables", needs_output=True)
+    snapshot.add_argument("--contents", action="store_true", help="include all lines and rows")
+
     query = command("query", _query, "run a ready-made job over a folder of tables")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet")
 
-    for own in (publish, send, unused):
+    for own in (publish, snapshot):
+        own.add_argument("--catalog", required=True, help="the folder that `catalog` wrote")
+        own.add_argument("--cache-dir", required=True, help="the download cache")
+    for own in (publish, snapshot, send, unused):
         own.add_argument("--repo", required=True, help="the repository's folder")
-    for own in (publish, unused):
+    for own in (publish, snapshot, unused):
         own.add_argument("--build-dir", "--parquet-dir", required=True, help="the build cache")
     for own in (publish, send):
         own.add_argument("--commit-size", type=int, default=COMMIT_FILES, help="months per commit")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from mensario.sources.catalog import Catalog
-from mensario.sources.folder import WEB_SCHEMES, FolderStore
+from mensario.sources.downloads import WEB_SCHEMES
+from mensario.sources.folder import FolderStore
 from mensario.sources.store import SourceStore
 from mensario.sources.tables import Tables
 from mensario.storage.build_cache import BuildCache

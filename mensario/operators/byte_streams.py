@@ -7,6 +7,7 @@ file in memory.
 
 import hashlib
 import itertools
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from operator import itemgetter
@@ -147,7 +148,8 @@ def store_file(folder: str, path: str, blocks: Iterable[bytes]) -> tuple[int | N
 
     try:
         return write_blocks(f"{folder}/{path}", hashed()), f"sha256:{state.hexdigest()}"
-    except (OSError, ValueError):
+    except (OSError, ValueError) as error:
+        logging.getLogger(__name__).warning("%s was not stored: %s", path, error)
         return None, None
 
 

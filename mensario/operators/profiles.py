@@ -20,6 +20,7 @@ from mensario.functions.delimited import (
 )
 
 CHUNK = ["file_id", "chunk_no"]
+WHOLE_FILE = "OVER (PARTITION BY file_id)"
 
 # A line that holds nothing, or nothing but a byte order mark.
 _BLANK = "X'', X'0A', X'0D0A', X'EFBBBF', X'EFBBBF0A', X'EFBBBF0D0A'"
@@ -73,23 +74,22 @@ def with_file_facts(chunks: DataFrame) -> DataFrame:
     ``starts_open`` says that the chunk begins inside a quoted field, and ``opening_chunk`` is
     then the chunk in which that field's record began.
     """
-    whole = "OVER (PARTITION BY file_id)"
     before = (
         "OVER (PARTITION BY file_id ORDER BY chunk_no"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     totals = chunks.selectExpr(
         "*",
-        f"min(first_line) {whole} AS file_first_line",
-        f"min(first_filled_line) {whole} AS file_first_filled_line",
-        f"min_by(starts_packed, chunk_no) {whole} AS packed",
-        f"min_by(starts_marked, chunk_no) {whole} AS has_bom",
-        f"sum(invalid_utf8_lines) {whole} > 0 AS file_invalid_utf8",
-        f"max(invalid_cp1252) {whole} AS file_invalid_cp1252",
-        f"sum(quotes) {whole} % 2 = 1 AS open_quote",
+        f"min(first_line) {WHOLE_FILE} AS file_first_line",
+        f"min(first_filled_line) {WHOLE_FILE} AS file_first_filled_line",
+        f"min_by(starts_packed, chunk_no) {WHOLE_FILE} AS packed",
+        f"min_by(starts_marked, chunk_no) {WHOLE_FILE} AS has_bom",
+        f"sum(invalid_utf8_lines) {WHOLE_FILE} > 0 AS file_invalid_utf8",
+        f"max(invalid_cp1252) {WHOLE_FILE} AS file_invalid_cp1252",
+        f"sum(quotes) {WHOLE_FILE} % 2 = 1 AS open_quote",
         f"coalesce(sum(quotes) {before}, 0) % 2 = 1 AS starts_open",
         f"max(if(first_odd_line IS NULL, NULL, chunk_no)) {before} AS opening_chunk",
-        *(f"sum({name}) {whole} AS file_{name}" for name in SEPARATORS),
+        *(f"sum({name}) {WHOLE_FILE} AS file_{name}" for name in SEPARATORS),
     )
     counts = [f"file_{name}" for name in SEPARATORS]
     choices = " ".join(f"WHEN file_{name} THEN '{mark}'" for name, mark in SEPARATORS.items())

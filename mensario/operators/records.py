@@ -6,11 +6,14 @@ a file of any size is spread over the cluster like many small ones.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensario.functions.delimited import (
+    CRLF,
+    LF,
     UTF8,
     column_names,
     decode,
@@ -21,6 +24,7 @@ from mensario.functions.delimited import (
 from mensario.operators.archives import unpack_archives
 from mensario.operators.profiles import (
     CHUNK,
+    WHOLE_FILE,
     profile_chunks,
     quote_count,
     starts_inside_quotes,
@@ -32,6 +36,8 @@ from mensario.storage.scratch import stage
 
 KINDS = ("text", "zip", "xlsx")
 
+_RUNAWAY_BYTES = 100 * 1024**2
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -43,7 +49,7 @@ class Inspection:
         ``short_records`` and ``wide_records``.
     ``chunks``
         One row per chunk that holds a record, with the ``header_line``, ``header_fields``,
-        ``column_names`` and ``wide_records`` of its file and its own ``first_record_no``.
+        ``column_names`` and counts of its file, and its own ``part_no`` and ``first_record_no``.
     ``records``
         ``file_id``, ``chunk_no``, ``line_no``, ``encoding``, ``separator`` and the undecoded
         ``raw_bytes`` of every record, headers included. Computed on use.
@@ -75,79 +81,111 @@ def inspect_sources(
 
     Files that turn out to be of none of the ``kinds`` are left out.
     """
-    stored = sources.lines(wanted)
-    files = sources.file_ids(wanted)
-    stored_chunks = with_file_facts(profile_chunks(stored))
+    lines, files = sources.lines(wanted), sources.file_ids(wanted)
+    profiles = profile_chunks(lines)
     if wanted is None:
-        stored_chunks = stored_chunks.join(files, "file_id", "left_semi")
-    stored_chunks = stage(stored_chunks, "profiles")
-    archive_ids = stored_chunks.where("packed").select("file_id")
-    lines, layout = (
-        rows.where(F.lit("text" in kinds)).selectExpr("*", "false AS unpacked")
-        for rows in (stored, stored_chunks.where("NOT packed"))
-    )
+        profiles = profiles.join(files, "file_id", "left_semi")
+    layout = stage(_lay_out(profiles), "layout")
+    archive_ids = layout.where("packed AND first_chunk").select("file_id")
+
+    texts = [_Text.of(lines, layout.where("NOT packed"), unpacked=False)] if "text" in kinds else []
     if set(kinds) == {"text"}:
         files = files.join(archive_ids, "file_id", "left_anti")
         files = files.selectExpr("file_id", "'text' AS kind", "string(NULL) AS member_name")
     else:
-        archives, member_lines, member_layout = _unpack(sources, archive_ids, kinds)
+        archives, members = _unpack(sources, archive_ids, kinds)
+        texts.append(members)
         files = files.join(archives, "file_id", "left").fillna({"kind": "text"})
         files = files.where(F.col("kind").isin(*kinds))
-        lines = lines.unionByName(member_lines)
-        layout = layout.unionByName(stage(member_layout, "profiles"))
 
-    records = _split_records(lines, layout.where("NOT open_quote"))
+    text = reduce(_Text.union, texts)
+    records = _split_records(text)
     chunks = stage(_measure_chunks(records), "shapes")
-    return Inspection(_judge_files(files, layout, chunks), chunks, records.drop("may_be_header"))
+    verdicts = _judge_files(files, text.layout, chunks)
+    return Inspection(verdicts, chunks, records.drop("may_be_header"))
+
+
+@dataclass(frozen=True)
+class _Text:
+    """Lines of delimited text and the layout of their chunks.
+
+    An archive's member keeps the archive's ``file_id``; ``unpacked`` tells their lines apart.
+    """
+
+    lines: DataFrame
+    layout: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, layout: DataFrame, *, unpacked: bool) -> "_Text":
+        flag = f"{unpacked} AS unpacked"
+        return cls(lines.selectExpr("*", flag), layout.selectExpr("*", flag))
+
+    def union(self, other: "_Text") -> "_Text":
+        return _Text(self.lines.unionByName(other.lines), self.layout.unionByName(other.layout))
+
+    def lines_of(self, chunks: str) -> DataFrame:
+        """The lines of the chunks that meet a condition, with their layout, less a leading BOM."""
+        unmarked = "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
+        return self.lines.join(self.layout.where(chunks), [*CHUNK, "unpacked"]).selectExpr(
+            "* EXCEPT (raw_bytes)",
+            f"{unmarked} AS raw_bytes",
+            "coalesce(line_no <= file_first_filled_line, true) AS may_be_header",
+        )
+
+
+def _lay_out(profiles: DataFrame) -> DataFrame:
+    """All that is needed to cut each chunk into records without seeing the others.
+
+    Two stray quotes far apart would make one record of all between them, too large for any task.
+    A quote that stays open through ``_RUNAWAY_BYTES`` of whole chunks therefore counts as never
+    closed, which refuses that file instead of failing the job.
+    """
+    enclosed = "if(starts_open AND first_odd_line IS NULL, size_bytes, 0)"
+    return (
+        with_file_facts(profiles)
+        .selectExpr("*", f"sum({enclosed}) OVER (PARTITION BY file_id, opening_chunk) AS enclosed")
+        .selectExpr(
+            *CHUNK,
+            "first_line = file_first_line AS first_chunk",
+            "packed",
+            "encoding",
+            "separator",
+            f"open_quote OR max(enclosed) {WHOLE_FILE} > {_RUNAWAY_BYTES} AS open_quote",
+            "file_first_filled_line",
+            f"if(has_bom AND encoding = '{UTF8}', file_first_line, NULL) AS marked_line",
+            "starts_open",
+            "first_odd_line",
+            "opening_chunk",
+            "starts_open OR first_odd_line IS NOT NULL AS spans_lines",
+        )
+    )
 
 
 def _unpack(
     sources: SourceStore, archive_ids: DataFrame, kinds: Collection[str]
-) -> tuple[DataFrame, ...]:
-    """The archives, their members' lines, and the chunks of those."""
+) -> tuple[DataFrame, _Text]:
+    """The archives, and the text of the sound ones' members."""
     with sources.blocks(archive_ids) as blocks:
         archives, lines = unpack_archives(blocks, kinds)
     lines = lines.selectExpr("*", f"line_no DIV {chunk_bytes(lines.sparkSession)} AS chunk_no")
     layout = (
-        with_file_facts(profile_chunks(lines))
+        _lay_out(profile_chunks(lines))
         .join(archives.where("member_name IS NOT NULL"), "file_id")
         .withColumn("separator", F.expr(f"if(kind = 'xlsx', '{SHEET_SEPARATOR}', separator)"))
         .drop("kind", "member_name")
     )
-    return archives, *(rows.selectExpr("*", "true AS unpacked") for rows in (lines, layout))
+    return archives, _Text.of(lines, stage(layout, "layout"), unpacked=True)
 
 
-def _split_records(lines: DataFrame, layout: DataFrame) -> DataFrame:
+def _split_records(text: _Text) -> DataFrame:
     """One row per record. Only chunks with a line break inside quotes need a shuffle."""
-    layout = layout.selectExpr(
-        *CHUNK,
-        "unpacked",
-        "encoding",
-        "separator",
-        "file_first_filled_line",
-        f"if(has_bom AND encoding = '{UTF8}', file_first_line, NULL) AS marked_line",
-        "starts_open",
-        "first_odd_line",
-        "opening_chunk",
-        "starts_open OR first_odd_line IS NOT NULL AS spans_lines",
-    )
-
-    def lines_where(condition: str) -> DataFrame:
-        return lines.join(layout.where(condition), [*CHUNK, "unpacked"]).withColumns(
-            {
-                "raw_bytes": F.expr(
-                    "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
-                ),
-                "may_be_header": F.expr("coalesce(line_no <= file_first_filled_line, true)"),
-            }
-        )
-
-    joined = stage(_join_continued_lines(lines_where("spans_lines")), "long-records")
+    spanning = text.lines_of("spans_lines AND NOT open_quote")
+    joined = stage(_join_continued_lines(spanning), "long-records")
     return (
-        lines_where("NOT spans_lines")
+        text.lines_of("NOT spans_lines AND NOT open_quote")
         .select(joined.columns)
         .unionByName(joined)
-        .where("length(raw_bytes) > 2 OR raw_bytes NOT IN (X'', X'0A', X'0D0A')")
+        .where(f"length(raw_bytes) > 2 OR raw_bytes NOT IN (X'', {LF}, {CRLF})")
         .withColumn("raw_bytes", without_line_end("raw_bytes"))
     )
 
@@ -180,10 +218,9 @@ def _measure_chunks(records: DataFrame) -> DataFrame:
         field_count("raw_bytes").alias("width"),
         F.expr("if(may_be_header, struct(raw_bytes, encoding, separator), NULL)").alias("top"),
     ).agg(F.expr("count(*) AS records"), F.expr("min(line_no) AS first_line"))
-    whole = "OVER (PARTITION BY file_id)"
     so_far = "OVER (PARTITION BY file_id ORDER BY chunk_no)"
     return (
-        widths.selectExpr("*", f"min_by(width, first_line) {whole} AS header_fields")
+        widths.selectExpr("*", f"min_by(width, first_line) {WHOLE_FILE} AS header_fields")
         .groupBy(*CHUNK, "header_fields")
         .agg(
             F.expr("min(first_line) AS first_line"),
@@ -198,11 +235,11 @@ def _measure_chunks(records: DataFrame) -> DataFrame:
             *CHUNK,
             "first_line",
             "header_fields",
-            f"min(first_line) {whole} AS header_line",
-            f"min_by(fields, first_line) {whole} AS header",
-            f"sum(records) {whole} - 1 AS data_records",
-            f"sum(short) {whole} AS short_records",
-            f"sum(wide) {whole} AS wide_records",
+            f"min(first_line) {WHOLE_FILE} AS header_line",
+            f"min_by(fields, first_line) {WHOLE_FILE} AS header",
+            f"sum(records) {WHOLE_FILE} - 1 AS data_records",
+            f"sum(short) {WHOLE_FILE} AS short_records",
+            f"sum(wide) {WHOLE_FILE} AS wide_records",
             f"greatest(sum(records) {so_far} - records, 1) AS first_record_no",
             f"row_number() {so_far} - 1 AS part_no",
         )
@@ -211,7 +248,7 @@ def _measure_chunks(records: DataFrame) -> DataFrame:
 
 
 def _judge_files(files: DataFrame, layout: DataFrame, chunks: DataFrame) -> DataFrame:
-    unbalanced = layout.where("open_quote AND first_line = file_first_line")
+    unbalanced = layout.where("open_quote AND first_chunk")
     measured = chunks.where("first_line = header_line").select(
         "file_id",
         "header",

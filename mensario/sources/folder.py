@@ -2,9 +2,6 @@
 
 from collections.abc import Collection, Iterator
 from functools import cached_property
-from http.client import HTTPException
-from urllib.parse import quote, urlsplit
-from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +15,17 @@ from mensario.operators.byte_streams import (
     digest_of,
     each_row,
     record_batch,
-    store_file,
     to_batches,
 )
 from mensario.operators.execution import spread
+from mensario.sources.downloads import WEB_SCHEMES, download_files
 from mensario.sources.listing import list_files
 from mensario.sources.store import SourceStore, chunk_bytes
 from mensario.storage.files import BLOCK_BYTES, literal_pattern, open_file, read_blocks
 from mensario.storage.registry import DigestRegistry
-from mensario.storage.scratch import qualify, stage
-
-WEB_SCHEMES = ("http", "https")
+from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_TIMEOUT_SECONDS = 120
-_URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
 
 class FolderStore(SourceStore):
@@ -48,11 +41,14 @@ class FolderStore(SourceStore):
         self.registry = DigestRegistry(spark, self.root)
         self._spark = spark
         self._schemes = tuple(schemes)
+        self._scratch = new_folder(spark, "opened")
 
     @cached_property
     def files(self) -> DataFrame:
         """The cache's listing. Ids are hashes of the paths, so downloads don't change them."""
-        files = list_files(self._spark, self.root, CACHE_FOLDER).selectExpr(
+        with scratch_in(self._scratch):
+            listing = list_files(self._spark, self.root, CACHE_FOLDER)
+        files = listing.selectExpr(
             "xxhash64(file_path) AS file_id", "file_path AS file_uri", "size_bytes"
         )
         clash = files.groupBy("file_id").count().where("count > 1").first()
@@ -86,18 +82,7 @@ class FolderStore(SourceStore):
         return located.join(ids, "cache_path", "left")
 
     def download(self, months: DataFrame, folder: str) -> DataFrame:
-        schemes = self._schemes
-
-        def fetch(batches: Batches) -> Batches:
-            rows = (
-                (path, *store_file(folder, path, _download(url, schemes)))
-                for path, url in each_row(batches)
-            )
-            return to_batches(rows, pa.string(), pa.int64(), pa.string())
-
-        links = spread(months.select("cache_path", "url"))
-        stored = links.mapInArrow(fetch, f"cache_path string, {DIGEST_SCHEMA}")
-        return stage(stored, "downloaded").where("source_sha256 IS NOT NULL")
+        return download_files(months, folder, self._schemes).where("source_sha256 IS NOT NULL")
 
     def lines(self, wanted: DataFrame | None = None) -> DataFrame:
         root, width = self.root, self.chunk_width
@@ -155,19 +140,3 @@ def _line_start(stream: pa.NativeFile, offset: int) -> int:
         if found >= 0:
             return at + found + 1
     return size
-
-
-def _download(url: str, schemes: tuple[str, ...]) -> Iterator[bytes]:
-    """The bytes behind a link. Raises ``OSError`` unless all of them arrive."""
-    if urlsplit(url).scheme not in schemes:
-        raise OSError(f"downloads from {url} are not allowed")
-    try:
-        with urlopen(quote(url, safe=_URL_PUNCTUATION), timeout=_TIMEOUT_SECONDS) as response:
-            announced, received = response.headers.get("Content-Length"), 0
-            while block := response.read(BLOCK_BYTES):
-                received += len(block)
-                yield block
-    except HTTPException as error:
-        raise OSError(f"the download of {url} broke off") from error
-    if announced is not None and int(announced) != received:
-        raise OSError(f"{url} gave {received} of {announced} bytes")

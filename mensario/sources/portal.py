@@ -1,9 +1,14 @@
 """Rebuild the catalogue from what the portal says about its packages."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mensario.errors import UntrustedState
 from mensario.functions.periods import named_period
 from mensario.sources.catalog import Catalog
+from mensario.sources.downloads import download_files
 
 # The part of a CKAN ``package_show`` response that is read.
 _PACKAGE_SCHEMA = """result struct<name: string, resources: array<struct<
@@ -12,6 +17,25 @@ _PACKAGE_SCHEMA = """result struct<name: string, resources: array<struct<
 _RESOURCE_COLUMNS = ("resource_name", "url", "declared_format", "package_slug", "listed_at")
 
 
+def fetch_packages(families: DataFrame, url_template: str, folder: str) -> None:
+    """Save the portal's response for every package of the ``families`` in ``folder``.
+
+    ``url_template`` has ``{slug}`` for the package's name. A package that can't be fetched raises
+    :class:`UntrustedState`, since a catalogue without it would delist its months.
+    """
+    links = (
+        families.selectExpr("explode(package_slugs) AS slug")
+        .distinct()
+        .select(
+            F.expr("concat(sha2(slug, 256), '.json') AS cache_path"),
+            F.replace(F.lit(url_template), F.lit("{slug}"), F.url_encode("slug")).alias("url"),
+        )
+    )
+    fetched = download_files(links, folder, [urlsplit(url_template).scheme])
+    if failed := fetched.where("size_bytes IS NULL").join(links, "cache_path").first():
+        raise UntrustedState(f"{failed.url} could not be fetched")
+
+
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The resources in saved CKAN ``package_show`` responses, one JSON file per package.
 

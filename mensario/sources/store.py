@@ -87,13 +87,13 @@ class LineTableStore(SourceStore):
 
     @cached_property
     def chunk_width(self) -> int:
-        """As large as makes good Parquet parts, but small enough to give every core some."""
+        """As large as makes good Parquet parts, but small enough to keep all cores busy."""
         spark = self._lines.sparkSession
         if configured := spark.conf.get(CHUNK_LINES_SETTING, None):
             return int(configured)
         cores = spark.sparkContext.defaultParallelism
         least, most = _CHUNK_LINES
-        return min(max(self._lines.count() // (8 * cores), least), most)
+        return min(max(self._lines.count() // (32 * cores), least), most)
 
     def locate(self, months: DataFrame, *, download: bool) -> DataFrame:
         cache = self.files.selectExpr("file_uri AS cache_path", "file_id")

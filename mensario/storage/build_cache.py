@@ -22,7 +22,7 @@ from mensario.sources.state import (
 )
 from mensario.storage.files import exists, file_size, literal_pattern
 from mensario.storage.month_files import explode_parts
-from mensario.storage.scratch import qualify, stage
+from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
 from mensario.storage.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,7 @@ class BuildCache:
         self._spark = spark
         self._given_records = records
         self._given_files = files
+        self._scratch = new_folder(spark, "opened")
 
     @cached_property
     def _index(self) -> VersionedTable:
@@ -59,7 +60,8 @@ class BuildCache:
     @cached_property
     def _listing(self) -> VersionedTable:
         if self._given_files is None:
-            files, location = list_files(self._spark, self.root, "data"), "file_path"
+            with scratch_in(self._scratch):
+                files, location = list_files(self._spark, self.root, "data"), "file_path"
         else:
             files, location = self._given_files, "string(NULL)"
         initial = files.selectExpr("*", f"{location} AS location", "int(NULL) AS parts")
@@ -131,7 +133,8 @@ class BuildCache:
         if not exists(location):
             return no_rows(self._spark, TABLES["build_records"])
         document = self._spark.read.text(literal_pattern(location), wholetext=True).toDF("body")
-        parsed = stage(parse_documents(document).select("entries").dropna(), "build-index")
+        with scratch_in(self._scratch):
+            parsed = stage(parse_documents(document).select("entries").dropna(), "build-index")
         if parsed.isEmpty():
             log.warning("%s is unusable and counts as empty", location)
         return as_build_records(explode_entries(parsed))

@@ -22,7 +22,7 @@ from mensario.storage.card import dataset_index, write_card
 from mensario.storage.files import exists, literal_pattern, read_blocks, write_blocks
 from mensario.storage.manifest_file import read_manifest, write_manifest
 from mensario.storage.month_files import explode_parts, new_edition, part_path, read_shapes
-from mensario.storage.scratch import qualify, stage
+from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
 from mensario.storage.versions import VersionedTable
 
 # What the stored manifest knows of an entry beyond its provenance; null unless committed here.
@@ -54,14 +54,16 @@ class Repository:
     ):
         self.root = qualify(spark, root)
         self.spark = spark
-        self._listed = files
+        self._given_files = files
         self._guard = guard
         self._given_entries = entries
+        self._scratch = new_folder(spark, "opened")
 
     @cached_property
     def _manifest(self) -> VersionedTable:
         if exists(document := f"{self.root}/{MANIFEST_FILE}"):
-            documented = read_manifest(self.spark, document)
+            with scratch_in(self._scratch):
+                documented = read_manifest(self.spark, document)
         else:
             documented = no_rows(self.spark, TABLES["manifest_entries"])
         initial = documented if self._given_entries is None else self._given_entries
@@ -95,13 +97,16 @@ class Repository:
     @cached_property
     def plain_files(self) -> DataFrame:
         """The listing of the files that didn't come through a commit of this library."""
-        return list_files(self.spark, self.root, "data") if self._listed is None else self._listed
+        if self._given_files is not None:
+            return self._given_files
+        with scratch_in(self._scratch):
+            return list_files(self.spark, self.root, "data")
 
     @property
     def months(self) -> DataFrame:
         """The entries whose data can be read, with ``family_key``, ``period`` and its place."""
         entries = self.entries.withColumns({**month_of_key(), "file_path": key_path("entry_key")})
-        if self._listed is None:
+        if self._given_files is None:
             plain = self.plain_files.selectExpr("file_path", "file_path AS plain")
             entries = entries.join(plain, "file_path", "left").withColumn(
                 "location", F.expr("nvl2(commit_no, location, plain)")

@@ -80,9 +80,19 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     Frames that read from tables staged in the block must not be used after it.
     """
-    with temporary_folder(spark, "step") as folder:
-        outer = _enclosing_folder.set(folder)
-        try:
-            yield
-        finally:
-            _enclosing_folder.reset(outer)
+    with temporary_folder(spark, "step") as folder, scratch_in(folder):
+        yield
+
+
+@contextmanager
+def scratch_in(folder: str) -> Iterator[None]:
+    """Make all new folders of the block inside ``folder``.
+
+    An object that keeps staged frames uses this to put them beyond the reach of whatever
+    :func:`temporary_scratch` happens to be open when it first needs them.
+    """
+    outer = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(outer)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mensario.cli import main
+from mensario.queries import all_queries
 from tests.support.site import snapshot, write
 
 
@@ -25,8 +26,9 @@ def catalog(spark, tmp_path_factory):
     family = {"family_key": "units", "title": "Units", "package_slugs": ["unidades"]}
     write(root / "packages/unidades.json", json.dumps(package, indent=1).encode())
     write(root / "families.json", json.dumps(family).encode())
-    inputs = [f"--families={root}/families.json", f"--packages={root}/packages"]
-    assert main(["catalog", *inputs, f"--output={root}/catalog"]) == 0
+    command = ["catalog", f"--families={root}/families.json", f"--output={root}/catalog"]
+    assert main([*command, f"--portal=file://{root}/elsewhere/{{slug}}.json"]) == 2
+    assert main([*command, f"--portal=file://{root}/packages/{{slug}}.json"]) == 0
     return root / "catalog"
 
 
@@ -46,7 +48,7 @@ def test_the_default_is_a_dry_run(spark, folders, tmp_path, capsys):
     assert snapshot(spark.conf.get("spark.checkpoint.dir")) == scratch
 
 
-def test_a_push_reports_its_failed_month_and_can_be_uploaded(folders, tmp_path):
+def test_a_push_reports_its_failed_month_and_can_be_uploaded_and_audited(spark, folders, tmp_path):
     push = ["publish", *folders, "--push", f"--output={tmp_path}/report"]
     assert main([*push, "--download-schemes", "file"]) == 1
     report = pq.read_table(tmp_path / "report/months").sort_by("period")
@@ -58,6 +60,17 @@ def test_a_push_reports_its_failed_month_and_can_be_uploaded(folders, tmp_path):
     assert main(["unused", *folders[:2], f"--output={tmp_path}/unused"]) == 0
     assert pq.read_table(tmp_path / "unused").num_rows == 0
 
+    tables = f"{tmp_path}/tables"
+    assert main(["snapshot", *folders, "--contents", f"--output={tables}"]) == 0
+    for query, verdict in {
+        "registry_audit": "match",
+        "build_reuse_check": "reusable",
+        "repo_manifest_audit": "ok",
+    }.items():
+        (row,) = all_queries()[query](spark, tables).collect()
+        assert verdict in tuple(row)
+    assert all_queries()["source_revision_diff"](spark, tables).first().kept_rows == 1
+
 
 @pytest.mark.parametrize(
     "options",

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from mensario import Tables
-from mensario.operators import archives
+from mensario.operators import archives, records
 from mensario.operators.byte_streams import cut_lines
 from mensario.operators.records import inspect_sources, with_fields
 from mensario.sources import store
@@ -86,14 +86,22 @@ def test_reading_needs_neither_broadcasts_nor_archives_in_memory(
     assert_read_like_in_memory(table_store(spark, tmp_path, contents), contents)
 
 
+def test_a_runaway_quote_refuses_only_its_file(spark, tmp_path, tiny_chunks, monkeypatch):
+    monkeypatch.setattr(records, "_RUNAWAY_BYTES", 200)
+    runaway = b'a;b\n5" disk;1\n' + b"x;2\n" * 100 + b'3" disk;3\n'
+    long_values = b"a;b\n" + (b'1;"' + b"x;2\n" * 40 + b'"\n') * 10
+    files = inspect_sources(table_store(spark, tmp_path, [runaway, long_values])).files
+    assert_same_rows(files.select("verdict", "data_records"), [("open_quote", None), ("ok", 10)])
+
+
 def test_sheets_with_formatted_runs_formulas_and_cells_without_address(spark, tmp_path):
     sheet = workbook_of(
         '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><r><t>b</t></r></is></c></row>'
         '<row><c r="A2" s="1"/><c t="str"><f>A1&amp;"!"</f><v>007</v></c></row>',
         "<si><r><t>a</t></r><r><t>1</t></r><rPh><t>hint</t></rPh></si>",
     )
-    records = inspect_sources(table_store(spark, tmp_path, [sheet])).records
-    assert_same_rows(with_fields(records).select("fields"), [(["a1", "b"],), (["", "007"],)])
+    rows = inspect_sources(table_store(spark, tmp_path, [sheet])).records
+    assert_same_rows(with_fields(rows).select("fields"), [(["a1", "b"],), (["", "007"],)])
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 1000])
