@@ -37,7 +37,8 @@ def number_commits(
             yield batch.append_column("commit_no", pa.array(numbers, pa.int32()))
 
     schema = StructType([*months.schema, StructField("commit_no", IntegerType())])
-    return months.repartition("family_key").sortWithinPartitions(MONTH).mapInArrow(fold, schema)
+    in_order = months.repartition("family_key").sortWithinPartitions(*MONTH, "file_path")
+    return in_order.mapInArrow(fold, schema)
 
 
 def describe_commits(numbered: DataFrame, *more: Column) -> DataFrame:
@@ -47,8 +48,8 @@ def describe_commits(numbered: DataFrame, *more: Column) -> DataFrame:
         .agg(
             F.expr("int(count(*)) AS files"),
             F.expr("sum(parquet_bytes) AS total_bytes"),
-            F.expr("min_by(file_path, period) AS first_path"),
-            F.expr("max_by(file_path, period) AS last_path"),
+            F.expr("min(struct(period, file_path)).file_path AS first_path"),
+            F.expr("max(struct(period, file_path)).file_path AS last_path"),
             *more,
         )
         .selectExpr(

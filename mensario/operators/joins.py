@@ -22,7 +22,7 @@ def join_previous_month(months: DataFrame, history: DataFrame, value: str) -> Da
     # A month sorts before the history row of its own period, which it must not see.
     earlier = (
         Window.partitionBy("family_key")
-        .orderBy("period", F.expr("_known IS NOT NULL"))
+        .orderBy("period", F.asc_nulls_first("_known"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (

@@ -1,6 +1,7 @@
 """Stream the first sheet of a workbook as quoted, semicolon-separated UTF-8 text."""
 
 import itertools
+import re
 import string
 import zipfile
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ SHARED_STRINGS = "xl/sharedStrings.xml"
 
 SHEET_SEPARATOR = ";"
 
+_column_numbers = {"": 0}
+
 
 def sheet_as_text(workbook: zipfile.ZipFile) -> Iterator[bytes]:
     """One line per row with a filled cell, values as stored.
@@ -65,10 +68,10 @@ def _rich_text(item: Element, ns: str) -> str:
 
 
 def _column_number(address: str) -> int:
+    """The column of a cell such as ``AB12``, counting from 1; 0 for no address."""
     letters = address.rstrip(string.digits)
-    if len(letters) > 3:
-        raise ValueError(f"no sheet has a cell {address}")
-    number = 0
-    for letter in letters.upper():
-        number = number * 26 + string.ascii_uppercase.index(letter) + 1
-    return number
+    if letters not in _column_numbers:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"no sheet has a cell {address}")
+        _column_numbers[letters] = 26 * _column_number(letters[:-1]) + ord(letters[-1]) - ord("@")
+    return _column_numbers[letters]

@@ -21,12 +21,13 @@ from tests.support.site import write
 
 PIECES = [b";", b";", b",", b"|", b"\t", b'"', b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", b" "]
 PIECES += [b"a", b"0", b"\\", "ç".encode(), b"\xef\xbb\xbf"]
+NOT_UTF8 = [b"\xe9", b"\x80", b"\x81", b"\xc2", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x91\x80\x80"]
 
 
 def random_files(count):
     generator = random.Random(11)
     for n in range(count):
-        pieces = PIECES + [b"\xe9", b"\x80", b"\x81"][: n % 4]
+        pieces = PIECES + generator.sample(NOT_UTF8, n % 4)
         body = b"".join(generator.choices(pieces, k=generator.randrange(120)))
         header = b"a;b;c;d;e;f;g;h;i;j\n" if n % 3 else b""
         content = header + body + b'"' * (body.count(b'"') % 2)
