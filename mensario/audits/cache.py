@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mensario.functions.urls import CACHE_PREFIX, cache_name, cache_path
 from mensario.operators.archives import archive_kinds
+from mensario.operators.joins import join_salted
 from mensario.operators.profiles import file_sizes
 from mensario.schemas import MONTH
 from mensario.sources.catalog import Catalog
@@ -64,31 +65,35 @@ def copies_across_families(identified: DataFrame, entries: DataFrame) -> DataFra
     """
     months = identified.where("size_bytes > 0").select(*MONTH, "entry_key", "source_sha256")
     months = stage(months, "digests")
-    digests = (
-        months.groupBy("source_sha256")
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("count(DISTINCT family_key) AS families"),
-            F.expr("min(struct(entry_key, family_key)) AS first"),
-        )
+    families = months.groupBy("source_sha256", "family_key").agg(
+        F.expr("count(*) AS copies"), F.expr("min(entry_key) AS least_key")
+    )
+    totals = (
+        families.groupBy("source_sha256")
+        .agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS families"))
         .where("families > 1")
     )
-    answers = (
-        months.join(digests, "source_sha256")
-        .where("family_key <> first.family_key")
-        .groupBy(digests.columns)
-        .agg(F.expr("min(entry_key) AS second_key"))
+    # Spark applies the limit on the rank before the shuffle too, so a common digest is no burden.
+    rank = "row_number() OVER (PARTITION BY source_sha256 ORDER BY least_key)"
+    leaders = (
+        families.selectExpr("*", f"{rank} AS rank")
+        .where("rank <= 2")
+        .groupBy("source_sha256")
+        .agg(
+            F.expr("min(struct(least_key, family_key)) AS first"),
+            F.expr("max(least_key) AS second_key"),
+        )
     )
     published = entries.selectExpr("entry_key", "source_sha256 AS published_sha256")
     return (
-        months.join(answers, "source_sha256")
+        join_salted(months, totals.join(leaders, "source_sha256"), ["source_sha256"], "entry_key")
         .join(published, "entry_key", "left")
         .selectExpr(
             *MONTH,
             "source_sha256",
             "copies",
             "families",
-            "if(family_key = first.family_key, second_key, first.entry_key) AS other_key",
+            "if(family_key = first.family_key, second_key, first.least_key) AS other_key",
             "published_sha256 <=> source_sha256 AS already_published",
         )
     )

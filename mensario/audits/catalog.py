@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from mensario.functions.periods import index_period, month_index, stamped_period
 from mensario.functions.urls import url_file_name, url_folder
+from mensario.operators.joins import join_salted
 from mensario.operators.ordering import with_running_totals
 from mensario.schemas import MONTH
-from mensario.sources.catalog import Catalog
+from mensario.sources.catalog import Catalog, known
 
 
 def rival_claims(catalog: Catalog) -> DataFrame:
@@ -17,7 +18,7 @@ def rival_claims(catalog: Catalog) -> DataFrame:
     ).distinct()
     contested = resources.groupBy(MONTH).agg(F.expr("count(*) AS claims")).where("claims > 1")
     ranked = with_running_totals(
-        resources.join(contested, MONTH),
+        join_salted(resources, known(contested, catalog.families), MONTH, "resource_id"),
         {"claim_rank": "1"},
         [F.desc("listed_at"), F.desc("resource_id")],
         MONTH,
@@ -36,8 +37,7 @@ def rival_claims(catalog: Catalog) -> DataFrame:
 def coverage_gaps(catalog: Catalog) -> DataFrame:
     """Each family's span of months, and the calendar months missing inside it."""
     spans = (
-        catalog.resources.where("period IS NOT NULL")
-        .groupBy("family_key")
+        catalog.claims.groupBy("family_key")
         .agg(
             F.expr("sort_array(collect_set(period)) AS periods"),
             F.expr("count(DISTINCT package_slug) AS packages"),
@@ -67,7 +67,7 @@ def shared_links(months: DataFrame) -> DataFrame:
     Of two such months the wrong one is likely that with a ``foreign_folder``: a link outside the
     folder where most of its family's files are.
     """
-    links = months.select(*MONTH, "url", url_folder("url").alias("folder"))
+    links = months.select(*MONTH, "entry_key", "url", url_folder("url").alias("folder"))
     shared = (
         links.groupBy("url")
         .agg(
@@ -83,7 +83,7 @@ def shared_links(months: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-count, folder)).folder AS usual_folder"))
     )
     return (
-        links.join(shared, "url")
+        join_salted(links, shared, ["url"], "entry_key")
         .join(usual, "family_key")
         .selectExpr(
             *MONTH,

@@ -120,6 +120,7 @@ def _commit(commits: DataFrame, host: Host) -> DataFrame:
     def land(tickets: pa.Array, messages: pa.Array) -> pa.Array:
         return pa.array(map(attempt, tickets.to_pylist(), messages.to_pylist()), pa.string())
 
+    # Only tickets travel here; the data is at the host already.
     queues = commits.repartition(1) if host.serial else spread(commits, "family_key")
     return (
         queues.sortWithinPartitions("family_key", "commit_no")

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS = 2048
+
 
 def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """All of ``new``, and the rows of ``old`` whose key it lacks, with the columns of ``old``."""
     return old.join(new.select(key), key, "left_anti").unionByName(new.select(old.columns))
 
 
+def join_salted(rows: DataFrame, facts: DataFrame, key: list[str], salt_by: str) -> DataFrame:
+    """Inner join with one row of ``facts`` per key, where a key may hold any share of ``rows``.
+
+    Adaptive execution can't split a hot key when one side is an aggregate over that key. So the
+    rows are spread by their ``salt_by`` column, and each fact is copied only to the salts that
+    its key has, which leaves rare keys as cheap as in a plain join.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {_SALTS}) AS _salt")
+    copies = salted.select(*key, "_salt").distinct().join(facts, key)
+    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+
+
 def join_previous_month(months: DataFrame, history: DataFrame, value: str) -> DataFrame:
     """Add ``previous``: ``period`` and ``value`` of the family's closest earlier history row.
 

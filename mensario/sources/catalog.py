@@ -31,8 +31,11 @@ class Catalog:
 
     @property
     def claims(self) -> DataFrame:
-        """The listed rows that claim a month: those with a period and a known family."""
-        return known(self.resources.where("period IS NOT NULL"), self.families)
+        """The listed rows that claim a period, whether or not their family is known.
+
+        One family may hold a large share of them, so reduce them before applying :func:`known`.
+        """
+        return self.resources.where("period IS NOT NULL")
 
     @cached_property
     def months(self) -> DataFrame:
@@ -43,8 +46,7 @@ class Catalog:
         """
         winner = "max(struct(listed_at, resource_id, resource_name, url, declared_format))"
         return (
-            self.resources.where("period IS NOT NULL")
-            .groupBy(MONTH)
+            self.claims.groupBy(MONTH)
             .agg(F.expr(f"{winner} AS winner"))
             .transform(known, self.families)
             .selectExpr(*MONTH, "winner.*")

@@ -22,8 +22,8 @@ class Tables:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self._pattern}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The table as a stream of its files, including those added later."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        """The table as a stream of its files, including those added later. It has to exist."""
+        reader = self.spark.readStream.schema(self.read(name).schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a directory unless the path is a pattern.
         return reader.parquet(f"{self._pattern}/{{{name}.parquet}}")

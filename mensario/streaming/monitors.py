@@ -7,6 +7,7 @@ from mensario.audits.documents import saved_manifests
 from mensario.functions.delimited import ZIP_SIGNATURE, breaks_cp1252, breaks_utf8, elect_encoding
 from mensario.functions.periods import month_index
 from mensario.operators.execution import no_rows
+from mensario.operators.joins import join_salted
 from mensario.schemas import MONTH
 from mensario.sources.catalog import Catalog, known
 from mensario.storage.scratch import qualify
@@ -65,7 +66,8 @@ def follow_late_listings(catalog: Catalog, folder: str, interval: str | None = N
 
     def judge(batch: DataFrame, _: int) -> DataFrame:
         seen.upsert(batch.distinct())
-        return late_listings(seen.read(), batch.select("family_key").distinct())
+        touched = known(batch.select("family_key").distinct(), catalog.families)
+        return late_listings(seen.read(), touched)
 
     schema = late_listings(none_yet, none_yet).schema
     return follow(listings, folder, "resource_id", interval, handle=judge, schema=schema)
@@ -86,7 +88,7 @@ def late_listings(listings: DataFrame, families: DataFrame) -> DataFrame:
     )
     overtaken_by = "array_max(filter(history, month -> month.first_listed < listed_at).period)"
     return (
-        listings.join(histories, "family_key")
+        join_salted(listings, histories, ["family_key"], "resource_id")
         .selectExpr("resource_id", *MONTH, f"{overtaken_by} AS overtaken_by")
         .where("overtaken_by > period")
         .withColumn("months_behind", month_index("overtaken_by") - month_index("period"))

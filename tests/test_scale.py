@@ -6,11 +6,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from mensario import Mirror, Repository, RunOptions, Tables, run
+from mensario import Catalog, Mirror, Repository, RunOptions, Tables, run
+from mensario.audits.cache import copies_across_families
+from mensario.audits.catalog import rival_claims, shared_links
 from mensario.operators.byte_streams import in_file_order
 from mensario.operators.ordering import with_running_totals
 from mensario.sources.store import CHUNK_LINES_SETTING
 from mensario.storage import month_files
+from mensario.storage.scratch import stage
+from mensario.streaming.monitors import late_listings
 from tests.support.builders import Portal, digest
 from tests.support.compare import assert_same_rows
 
@@ -85,3 +89,33 @@ def test_running_totals_equal_a_window_without_its_single_task(spark, configure,
     plain = rows.selectExpr("*", *(f"sum({value}) {window}" for value in totals.values()))
     assert_same_rows(summed, plain.collect())
     assert largest_partition(summed.where("number > 0")) < 6000 / 3
+
+
+HOT_KEY_CHECKS = {
+    "one month claimed by all": lambda rows: rival_claims(Catalog(rows, _in_one_family(rows))),
+    "one family listed late": lambda rows: late_listings(_in_one_family(rows), rows),
+    "one link": shared_links,
+    "one digest": lambda rows: copies_across_families(rows, rows.limit(0)),
+}
+
+
+def _in_one_family(rows):
+    return rows.withColumn("family_key", F.expr("left(family_key, 2)"))
+
+
+@pytest.mark.parametrize("check", HOT_KEY_CHECKS.values(), ids=HOT_KEY_CHECKS)
+def test_a_hot_key_is_spread_without_help_from_the_optimizer(spark, configure, check):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(4000).selectExpr(
+        "if(id = 0, 'f1', concat('f1', id)) AS family_key",
+        "if(id = 0, '2024-02', '2024-01') AS period",
+        "string(id) AS resource_id",
+        "string(id) AS entry_key",
+        "timestamp_seconds(id) AS listed_at",
+        *(f"'same' AS {name}" for name in ("package_slug", "url", "source_sha256")),
+        "1 AS size_bytes",
+    )
+    result = stage(check(stage(rows, "rows")), "result")
+    assert result.count() >= 3999
+    assert result.groupBy(F.input_file_name()).count().where("count > 2000").isEmpty()
