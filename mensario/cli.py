@@ -66,7 +66,12 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
         pairs = [(family, parse_period(period)) for family, _, period in keys]
         exclusions = spark.createDataFrame(pairs, "family_key string, period string")
         options = replace(options, exclusions=exclusions)
-    mirror = _open_mirror(spark, arguments, arguments.download_schemes)
+    mirror = _open_mirror(
+        spark,
+        arguments,
+        download_schemes=arguments.download_schemes,
+        trust_registry=arguments.trust_registry,
+    )
     result = run(mirror, options)
 
     months, summary = save_report(result, arguments.output or new_folder(spark, "report"))
@@ -125,15 +130,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return EXIT_OK
 
 
-def _open_mirror(
-    spark: SparkSession, arguments: argparse.Namespace, download_schemes: Sequence[str] = ()
-) -> Mirror:
+def _open_mirror(spark: SparkSession, arguments: argparse.Namespace, **cache_options) -> Mirror:
     return Mirror.from_folders(
         Tables(spark, arguments.catalog).catalog,
         cache=arguments.cache_dir,
         builds=arguments.build_dir,
         repository=arguments.repo,
-        download_schemes=download_schemes,
+        **cache_options,
     )
 
 
@@ -166,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--period", "--periodo", dest="periods", action="append", help="YYYY-MM; repeatable")
     add("--exclude", action="append", metavar="FAMILY/PERIOD", help="hold back; repeatable")
     add("--limit", "--limite", dest="upload_limit", type=int, help="stop after so many uploads")
+    add("--trust-registry", action="store_true", help="use the digests noted at download")
     add("--download-schemes", nargs="*", default=WEB_SCHEMES, help="links that may be followed")
 
     catalog = command("catalog", _catalog, "build the catalogue tables", needs_output=True)

@@ -32,7 +32,9 @@ def cell(name: str) -> Column:
 
 def select_columns(families: DataFrame, rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows of all families with their month, ``row_no`` and the columns of these names."""
-    return data_paths(rows, families).select(*MONTH, "row_no", *(cell(n).alias(n) for n in names))
+    chosen = rows.select("file_path", "row_no", F.array(*map(cell, names)).alias("values"))
+    columns = (F.get("values", position).alias(name) for position, name in enumerate(names))
+    return data_paths(chosen, families).select(*MONTH, "row_no", *columns)
 
 
 def family_table(families: DataFrame, rows: DataFrame, family_key: str) -> DataFrame:

@@ -39,10 +39,14 @@ class Mirror:
         builds: str,
         repository: str,
         download_schemes: Collection[str] = WEB_SCHEMES,
+        trust_registry: bool = False,
     ) -> "Mirror":
-        """A mirror on shared storage. Folders that don't exist yet are empty."""
+        """A mirror on shared storage. Folders that don't exist yet are empty.
+
+        The last two options are those of :class:`FolderStore`.
+        """
         spark = catalog.families.sparkSession
-        sources = FolderStore(spark, cache, schemes=download_schemes)
+        sources = FolderStore(spark, cache, schemes=download_schemes, trust_registry=trust_registry)
         stores = BuildCache(spark, builds), Repository(spark, repository)
         return cls(catalog, sources, sources.registry, *stores)
 

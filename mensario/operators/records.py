@@ -7,6 +7,7 @@ a file of any size is spread over the cluster like many small ones.
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +89,11 @@ def inspect_sources(
     layout = stage(_lay_out(profiles), "layout")
     archive_ids = layout.where("packed AND first_chunk").select("file_id")
 
-    texts = [_Text.of(lines, layout.where("NOT packed"), unpacked=False)] if "text" in kinds else []
+    texts = []
+    if "text" in kinds:
+        plain = layout.where("NOT packed")
+        spanning = sources.lines(plain.where("spans_lines"))
+        texts.append(_Text.of(plain, lines, spanning))
     if set(kinds) == {"text"}:
         files = files.join(archive_ids, "file_id", "left_anti")
         files = files.selectExpr("file_id", "'text' AS kind", "string(NULL) AS member_name")
@@ -105,32 +110,32 @@ def inspect_sources(
     return Inspection(verdicts, chunks, records.drop("may_be_header"))
 
 
-@dataclass(frozen=True)
-class _Text:
-    """Lines of delimited text and the layout of their chunks.
+class _Text(NamedTuple):
+    """The layout of some chunks of delimited text, and their lines, joined with it.
 
-    An archive's member keeps the archive's ``file_id``; ``unpacked`` tells their lines apart.
+    In the chunks of ``simple_lines`` every line is a record; in those of ``spanning_lines`` some
+    record goes on over several. Files with an open quote have no lines here.
     """
 
-    lines: DataFrame
     layout: DataFrame
+    simple_lines: DataFrame
+    spanning_lines: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, layout: DataFrame, *, unpacked: bool) -> "_Text":
-        flag = f"{unpacked} AS unpacked"
-        return cls(lines.selectExpr("*", flag), layout.selectExpr("*", flag))
+    def of(cls, layout: DataFrame, lines: DataFrame, spanning: DataFrame) -> "_Text":
+        unmarked = "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
 
-    def union(self, other: "_Text") -> "_Text":
-        return _Text(self.lines.unionByName(other.lines), self.layout.unionByName(other.layout))
+        def in_chunks(rows: DataFrame, condition: str) -> DataFrame:
+            return rows.join(layout.where(f"{condition} AND NOT open_quote"), CHUNK).selectExpr(
+                "* EXCEPT (raw_bytes)",
+                f"{unmarked} AS raw_bytes",
+                "coalesce(line_no <= file_first_filled_line, true) AS may_be_header",
+            )
 
-    def lines_of(self, chunks: str) -> DataFrame:
-        """The lines of the chunks that meet a condition, with their layout, less a leading BOM."""
-        unmarked = "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
-        return self.lines.join(self.layout.where(chunks), [*CHUNK, "unpacked"]).selectExpr(
-            "* EXCEPT (raw_bytes)",
-            f"{unmarked} AS raw_bytes",
-            "coalesce(line_no <= file_first_filled_line, true) AS may_be_header",
-        )
+        return cls(layout, in_chunks(lines, "NOT spans_lines"), in_chunks(spanning, "spans_lines"))
+
+    def union(self, other: "_Text") -> "_Text":
+        return _Text(*(own.unionByName(more) for own, more in zip(self, other, strict=True)))
 
 
 def _lay_out(profiles: DataFrame) -> DataFrame:
@@ -174,16 +179,14 @@ def _unpack(
         .withColumn("separator", F.expr(f"if(kind = 'xlsx', '{SHEET_SEPARATOR}', separator)"))
         .drop("kind", "member_name")
     )
-    return archives, _Text.of(lines, stage(layout, "layout"), unpacked=True)
+    return archives, _Text.of(stage(layout, "layout"), lines, lines)
 
 
 def _split_records(text: _Text) -> DataFrame:
     """One row per record. Only chunks with a line break inside quotes need a shuffle."""
-    spanning = text.lines_of("spans_lines AND NOT open_quote")
-    joined = stage(_join_continued_lines(spanning), "long-records")
+    joined = stage(_join_continued_lines(text.spanning_lines), "long-records")
     return (
-        text.lines_of("NOT spans_lines AND NOT open_quote")
-        .select(joined.columns)
+        text.simple_lines.select(joined.columns)
         .unionByName(joined)
         .where(f"length(raw_bytes) > 2 OR raw_bytes NOT IN (X'', {LF}, {CRLF})")
         .withColumn("raw_bytes", without_line_end("raw_bytes"))

@@ -5,8 +5,9 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mensario.functions.urls import CACHE_FOLDER, CACHE_PREFIX
+from mensario.functions.urls import CACHE_FOLDER, CACHE_PREFIX, cache_path
 from mensario.operators.byte_streams import (
     DIGEST_SCHEMA,
     LINE_SCHEMA,
@@ -33,14 +34,25 @@ class FolderStore(SourceStore):
 
     A line's ``line_no`` is its byte offset. Missing files are downloaded by tasks, but only from
     links with one of ``schemes``; with none, every download fails without being tried.
+
+    Hashing every file in every run costs a read of the whole cache. With ``trust_registry`` the
+    digest noted at download is used instead, which misses a file that was changed in place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemes: Collection[str] = WEB_SCHEMES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        schemes: Collection[str] = WEB_SCHEMES,
+        trust_registry: bool = False,
+    ):
         self.root = qualify(spark, root)
         self.chunk_width = chunk_bytes(spark)
         self.registry = DigestRegistry(spark, self.root)
         self._spark = spark
         self._schemes = tuple(schemes)
+        self._trust_registry = trust_registry
         self._scratch = new_folder(spark, "opened")
 
     @cached_property
@@ -110,8 +122,13 @@ class FolderStore(SourceStore):
             )
             return to_batches(digests, pa.int64(), pa.int64(), pa.string())
 
-        files = spread(self._only(rows).select("file_id", "file_uri"))
-        digests = files.mapInArrow(digest, f"file_id bigint, {DIGEST_SCHEMA}")
+        noted = self.registry.digests.where(F.lit(self._trust_registry))
+        noted = noted.select(cache_path("cache_name").alias("file_uri"), "registered_sha256")
+        files = self._only(rows).join(noted, "file_uri", "left")
+        to_hash = spread(files.where("registered_sha256 IS NULL").select("file_id", "file_uri"))
+        digests = to_hash.mapInArrow(digest, f"file_id bigint, {DIGEST_SCHEMA}").union(
+            files.where("registered_sha256 IS NOT NULL").drop("file_uri")
+        )
         return rows.join(stage(digests, "digests"), "file_id", "left")
 
     def _only(self, wanted: DataFrame | None) -> DataFrame:

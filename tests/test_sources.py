@@ -95,6 +95,15 @@ def test_a_runaway_quote_refuses_only_its_file(spark, tmp_path, tiny_chunks, mon
     assert_same_rows(files.select("verdict", "data_records"), [("open_quote", None), ("ok", 10)])
 
 
+def test_the_registry_spares_hashing_only_if_it_is_trusted(spark, tmp_path):
+    folder_store(spark, tmp_path, [b"noted", b"new"])
+    write(tmp_path / "registry.json", b'{"f/_0": "sha256:noted", "f/gone": "sha256:gone"}')
+    for trusted, first in {True: "sha256:noted", False: digest(b"noted")}.items():
+        sources = FolderStore(spark, tmp_path, trust_registry=trusted)
+        digests = sources.with_digests(sources.file_ids()).drop("file_id")
+        assert_same_rows(digests, [(5, first), (3, digest(b"new"))])
+
+
 def test_sheets_with_formatted_runs_formulas_and_cells_without_address(spark, tmp_path):
     sheet = workbook_of(
         '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><r><t>b</t></r></is></c></row>'
