@@ -25,6 +25,7 @@ from mensario.operators.byte_streams import (
     cut_lines,
     each_file,
     in_file_order,
+    read_ahead,
     record_batch,
     to_batches,
 )
@@ -131,19 +132,15 @@ def _open_archive(content: Iterator[bytes], spool: str) -> Iterator[zipfile.ZipF
 @contextmanager
 def _seekable(content: Iterator[bytes], spool: str) -> Iterator[IO[bytes]]:
     """An archive's directory is at its end: keep a small one in memory, spool a large one."""
-    memory = io.BytesIO()
-    for block in content:
-        memory.write(block)
-        if memory.tell() > _IN_MEMORY_BYTES:
-            break
-    else:
+    start = read_ahead(content, _IN_MEMORY_BYTES)
+    if len(start) < _IN_MEMORY_BYTES:
         try:
-            yield memory
+            yield io.BytesIO(start)
         except OSError as error:
             raise zipfile.BadZipFile("memory can't fail, so the content has") from error
         return
     own_copy = f"{spool}/{uuid.uuid4().hex}"
-    write_blocks(own_copy, itertools.chain([memory.getbuffer()], content))
+    write_blocks(own_copy, itertools.chain([start], content))
     try:
         with open_file(own_copy) as stream:
             yield stream

@@ -24,6 +24,9 @@ from mensario.storage.scratch import stage, temporary_folder
 LINE_SCHEMA = "file_id bigint, line_no bigint, raw_bytes binary"
 DIGEST_SCHEMA = "size_bytes bigint, source_sha256 string"
 
+# Wide gaps between line numbers make chunks so small that a file for each would cost more.
+_SPOOL_FROM_BYTES = 16 * 1024
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -39,25 +42,28 @@ def spooled_blocks(lines: DataFrame, chunk_width: int) -> Iterator[DataFrame]:
 
         def spool_chunk(chunk: tuple[int, int], content: Iterator[pa.Buffer]) -> tuple:
             file_id, chunk_no = chunk
+            start = read_ahead(content, _SPOOL_FROM_BYTES)
+            if len(start) < _SPOOL_FROM_BYTES:
+                return file_id, chunk_no * chunk_width, "", start
             location = f"{folder}/{file_id}-{chunk_no}"
-            write_blocks(location, content)
-            return file_id, chunk_no * chunk_width, location
+            write_blocks(location, itertools.chain([start], content))
+            return file_id, chunk_no * chunk_width, location, b""
 
         def spool(batches: Batches) -> Batches:
             rows = itertools.starmap(spool_chunk, _each_run(batches))
-            return to_batches(rows, pa.int64(), pa.int64(), pa.string())
+            return to_batches(rows, pa.int64(), pa.int64(), pa.string(), pa.binary())
 
         later_chunks = (
             lines.where(f"line_no >= {chunk_width}")
             .repartition("file_id", "chunk_no")
             .sortWithinPartitions("file_id", "line_no")
             .select("file_id", "chunk_no", "raw_bytes")
-            .mapInArrow(spool, "file_id bigint, line_no bigint, spooled string")
+            .mapInArrow(spool, "file_id bigint, line_no bigint, spooled string, raw_bytes binary")
         )
         yield (
             lines.where(f"line_no < {chunk_width}")
             .selectExpr("file_id", "line_no", "'' AS spooled", "raw_bytes")
-            .union(later_chunks.selectExpr("*", "X''"))
+            .union(later_chunks)
         )
 
 
@@ -123,6 +129,14 @@ def cut_lines(blocks: Iterable[bytes], offset: int = 0) -> Iterator[tuple[pa.Arr
         rest = data[bounds[-1] :]
 
 
+def read_ahead(blocks: Iterator[bytes], size: int) -> bytes:
+    """Take blocks until they hold ``size`` bytes. Fewer are returned only if no block is left."""
+    start = bytearray()
+    while len(start) < size and (block := next(blocks, None)) is not None:
+        start += block
+    return bytes(start)
+
+
 def digest_of(blocks: Iterable[bytes]) -> tuple[int, str]:
     """Size and digest of a stream."""
     state, size = hashlib.sha256(), 0

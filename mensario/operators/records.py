@@ -50,7 +50,7 @@ class Inspection:
         ``short_records`` and ``wide_records``.
     ``chunks``
         One row per chunk that holds a record, with the ``header_line``, ``header_fields``,
-        ``column_names`` and counts of its file, and its own ``part_no`` and ``first_record_no``.
+        ``column_names`` and counts of its file, and its own ``first_record_no``.
     ``records``
         ``file_id``, ``chunk_no``, ``line_no``, ``encoding``, ``separator`` and the undecoded
         ``raw_bytes`` of every record, headers included. Computed on use.
@@ -244,7 +244,6 @@ def _measure_chunks(records: DataFrame) -> DataFrame:
             f"sum(short) {WHOLE_FILE} AS short_records",
             f"sum(wide) {WHOLE_FILE} AS wide_records",
             f"greatest(sum(records) {so_far} - records, 1) AS first_record_no",
-            f"row_number() {so_far} - 1 AS part_no",
         )
         .withColumn("column_names", column_names("header"))
     )

@@ -32,6 +32,7 @@ from mensario.storage.scratch import stage
 EDITIONS_FOLDER = "months"
 
 _ROW_GROUP_BYTES = 128 * 1024**2
+_LEAST_PART_ROWS = 8192
 _DICTIONARY_ROWS = 1000
 _FIRST_RECORD = b"first_record_no"
 
@@ -65,20 +66,9 @@ def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFr
     the files are written when that result is computed. A part has the same name and rows in
     every attempt, so repeating a task is harmless.
     """
-    parts = stage(
-        inspection.readable_chunks.join(months, "file_id")
-        .withColumn("location", new_edition())
-        .withColumn("part_path", part_path())
-        .selectExpr(
-            *CHUNK,
-            "header_line",
-            "monotonically_increasing_id() AS part_id",
-            "to_json(struct(entry_key, period, location, part_path, column_names, first_record_no))"
-            " AS part",
-        ),
-        "parts",
-    )
+    parts = stage(_plan_parts(inspection.readable_chunks, months), "parts")
     records = inspection.data_records(parts.drop("part"))
+    descriptions = parts.where("part IS NOT NULL").select("part_id", "part")
 
     def write(batches: Batches) -> Batches:
         receipts = (
@@ -91,7 +81,7 @@ def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFr
     # records. Records cross the shuffle undecoded, which is their most compact form.
     return (
         records.select("part_id", "line_no", "raw_bytes", "encoding", "separator")
-        .unionByName(parts.select("part_id", "part"), allowMissingColumns=True)
+        .unionByName(descriptions, allowMissingColumns=True)
         .repartition("part_id")
         .sortWithinPartitions("part_id", "line_no")
         .transform(with_fields)
@@ -148,6 +138,30 @@ def read_rows(months: DataFrame, root: str, *keep: str) -> DataFrame:
     return parts.mapInArrow(read, schema)
 
 
+def _plan_parts(chunks: DataFrame, months: DataFrame) -> DataFrame:
+    """For each chunk and month it serves, the ``part_id``; and once per part, its description.
+
+    A chunk is a part of its own, unless gaps between line numbers left it only a few records.
+    """
+    part_no = "row_number() OVER (PARTITION BY file_id ORDER BY first_record_no) - 1"
+    part = "to_json(struct(entry_key, period, location, part_path, column_names, first_record_no))"
+    return (
+        chunks.repartition("file_id")
+        .groupBy("file_id", "header_line", F.expr(f"first_record_no DIV {_LEAST_PART_ROWS}"))
+        .agg(
+            F.expr("min(first_record_no) AS first_record_no"),
+            F.expr("any_value(column_names) AS column_names"),
+            F.expr("collect_list(chunk_no) AS chunks"),
+        )
+        .selectExpr("*", f"{part_no} AS part_no")
+        .join(months, "file_id")
+        .withColumns({"location": new_edition(), "part_id": F.monotonically_increasing_id()})
+        .withColumn("part_path", part_path())
+        .selectExpr("*", "posexplode(chunks) AS (position, chunk_no)")
+        .selectExpr(*CHUNK, "header_line", "part_id", f"if(position = 0, {part}, NULL) AS part")
+    )
+
+
 def _stored_parts(months: DataFrame, *keep: str) -> DataFrame:
     return spread(explode_parts(months.where("location IS NOT NULL")).select(*keep, "part_path"))
 

@@ -18,14 +18,14 @@ from mensario.streaming.monitors import late_listings
 from tests.support.builders import Portal, digest
 from tests.support.compare import assert_same_rows
 
-HOT_ROWS = 20_000
+HOT_ROWS = 60_000
 HOT_MONTH = b"cid;text\n" + b"".join(b'%06d;"a\nb"\n' % n for n in range(HOT_ROWS))
 
 
 @pytest.fixture
 def skewed(spark, tmp_path, configure):
     """Tables in which one month holds nearly all lines."""
-    configure(CHUNK_LINES_SETTING, 2001)
+    configure(CHUNK_LINES_SETTING, 8001)
     portal = Portal("units")
     portal.month("units/2024-01", HOT_MONTH)
     portal.month("units/2024-02", b"cid\n1\n")
@@ -41,6 +41,18 @@ def test_no_task_receives_all_lines_of_a_file_to_hash_it(skewed):
         assert largest_partition(in_file_order(blocks)) < HOT_ROWS / 5
 
 
+def test_wide_gaps_between_line_numbers_make_no_small_files(spark, tmp_path):
+    portal = Portal("units")
+    content = b"cid\n" + b"01\n" * 300
+    portal.month("units/2024-01", content)
+    lines = portal.rows["source_lines"]
+    lines[:] = [(file_id, (n - 50) * 10**12, raw) for file_id, n, raw in lines]
+    mirror = Mirror.from_tables(Tables(spark, portal.write(tmp_path)))
+    run(mirror, RunOptions(push=True))
+    entry = mirror.repository.entries.first()
+    assert (entry.source_sha256, entry.row_count, entry.parts) == (digest(content), 300, 1)
+
+
 def test_reading_few_files_skips_the_others_at_the_scan(skewed, capsys):
     wanted = skewed.sources.files.where("file_uri LIKE '%2024-02%'")
     skewed.sources.lines(wanted).explain("formatted")
@@ -70,7 +82,7 @@ def test_a_hot_month_is_split_and_survives_tasks_that_die_after_writing(
     hot = repository.months.where("period = '2024-01'")
     entry = hot.first()
     assert (entry.source_sha256, entry.row_count) == (digest(HOT_MONTH), HOT_ROWS)
-    assert entry.parts == len(list((tmp_path / "repository" / entry.location).iterdir())) >= 20
+    assert entry.parts == len(list((tmp_path / "repository" / entry.location).iterdir())) > 5
     assert_same_rows(
         month_files.read_rows(hot, repository.root, "period"),
         (("2024-01", n + 1, ["2024-01", f"{n:06d}", "a\nb"]) for n in range(HOT_ROWS)),

@@ -10,13 +10,14 @@ import pytest
 from mensario import CommitRejected, Repository, UsageError
 from mensario.jobs.upload import upload
 from mensario.queries.publishing import remote_repository_upload
+from mensario.sources.store import CHUNK_BYTES_SETTING
 from mensario.storage.hosts import FolderHost, HubHost
 from tests.support.compare import assert_same_rows
 from tests.support.plain_mirror import fields_of, plain_mirror
 from tests.support.site import Site, write
 
 
-def test_the_host_serves_each_month_once_under_the_cards_pattern(spark, tmp_path, tiny_chunks):
+def test_the_host_serves_each_month_once_under_the_cards_pattern(spark, tmp_path, configure):
     class BusyHost(FolderHost):
         def commit(self, tickets, message):
             if "2024-07" in message:
@@ -26,14 +27,16 @@ def test_the_host_serves_each_month_once_under_the_cards_pattern(spark, tmp_path
     def hosted_codes():
         return spark.read.parquet(f"{hosted}/data/units/*.parquet").select("cid")
 
+    configure(CHUNK_BYTES_SETTING, 60_000)
     site, hosted = Site(spark, tmp_path / "site", "units"), tmp_path / "hosted"
-    site.month("units/2024-06", b"cid\n" + b"".join(b"%03d\n" % n for n in range(40)))
+    site.month("units/2024-06", b"cid\n" + b"".join(b"%06d\n" % n for n in range(30_000)))
     site.month("units/2024-07", b"cid\njuly\n")
     site.run(push=True)
 
     commits = upload(Repository(spark, site.repo), BusyHost(str(hosted)), max_files=1)
     assert_same_rows(commits.select("commit_no", "rejection"), [(1, None), (2, "busy")])
-    assert_same_rows(hosted_codes(), [(f"{n:03d}",) for n in range(40)])
+    assert_same_rows(hosted_codes(), [(f"{n:06d}",) for n in range(30_000)])
+    assert len(list(hosted.glob("data/units/*"))) == 4
     assert not (hosted / "manifest.json").exists()
 
     site.month("units/2024-06", b"cid\njune\n", listed=2)
