@@ -13,8 +13,9 @@ from mensario.functions.keys import key_path, month_of_key
 from mensario.operators.batches import describe_commits, number_commits
 from mensario.operators.execution import no_rows, spread
 from mensario.schemas import MONTH
-from mensario.storage.files import atomic_output, exists, open_file
+from mensario.storage.files import atomic_output, exists, open_file, write_blocks
 from mensario.storage.hosts import Host
+from mensario.storage.manifest_file import read_manifest
 from mensario.storage.month_files import part_path
 from mensario.storage.repository import Repository
 from mensario.storage.scratch import new_folder, stage
@@ -33,6 +34,7 @@ def upload(
     follows only once every commit has landed, so it never names data that the host lacks. What
     has landed is remembered, and the next upload sends only the rest.
     """
+    _keep_hosted_entries(repository, host)
     folder = f"{repository.root}/_uploads/{uuid.uuid5(uuid.NAMESPACE_URL, host.name).hex}"
     uploaded = VersionedTable(folder, "entry_key", no_rows(repository.spark, _UPLOADED))
     months = stage(number_commits(_due(repository, uploaded.read()), max_files), "uploads")
@@ -52,6 +54,21 @@ def upload(
     return commits
 
 
+def _keep_hosted_entries(repository: Repository, host: Host) -> None:
+    """Take in the entries that only the host's manifest has, so that replacing it loses none.
+
+    If that manifest can't be trusted, this raises before anything is sent.
+    """
+    if not host.has(MANIFEST_FILE):
+        return
+    copy = f"{new_folder(repository.spark, 'hosted')}/{MANIFEST_FILE}"
+    write_blocks(copy, host.read(MANIFEST_FILE))
+    hosted = read_manifest(repository.spark, copy)
+    foreign = hosted.join(repository.entries, "entry_key", "left_anti")
+    if not foreign.isEmpty():
+        repository.record(foreign)
+
+
 def _due(repository: Repository, uploaded: DataFrame) -> DataFrame:
     """The months whose edition the host hasn't got: committed ones, and plain files."""
     plain = repository.months.where("commit_no IS NULL")

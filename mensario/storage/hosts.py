@@ -11,11 +11,19 @@ import os
 import pickle
 import posixpath
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from mensario.errors import CommitRejected, UsageError
-from mensario.storage.files import exists, open_file, read_blocks, resolve, write_blocks
+from mensario.storage.files import (
+    BLOCK_BYTES,
+    exists,
+    open_file,
+    read_blocks,
+    resolve,
+    write_blocks,
+)
 
 
 class Host(Protocol):
@@ -26,6 +34,8 @@ class Host(Protocol):
 
     def has(self, path: str) -> bool: ...
 
+    def read(self, path: str) -> Iterator[bytes]: ...
+
     def send(self, path: str, location: str) -> bytes: ...
 
     def commit(self, tickets: list[bytes], message: str) -> None: ...
@@ -41,6 +51,9 @@ class FolderHost:
     def has(self, path: str) -> bool:
         return exists(f"{self.name}/{path}")
 
+    def read(self, path: str) -> Iterator[bytes]:
+        return read_blocks(f"{self.name}/{path}")
+
     def send(self, path: str, location: str) -> bytes:
         draft = f"_incoming/{uuid.uuid4().hex}"
         write_blocks(f"{self.name}/{draft}", read_blocks(location))
@@ -78,6 +91,12 @@ class HubHost:
     def has(self, path: str) -> bool:
         return self._client().file_exists(self.name, path, repo_type="dataset")
 
+    def read(self, path: str) -> Iterator[bytes]:
+        system = _hub_library().HfFileSystem(token=self.token, skip_instance_cache=True)
+        with system.open(f"datasets/{self.name}/{path}", "rb") as stream:
+            while block := stream.read(BLOCK_BYTES):
+                yield block
+
     def send(self, path: str, location: str) -> bytes:
         with io.BufferedReader(open_file(location)) as stream:
             addition = _hub_library().CommitOperationAdd(path, stream)

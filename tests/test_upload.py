@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from mensario import CommitRejected, Repository, UsageError
+from mensario import CommitRejected, Repository, UntrustedState, UsageError
 from mensario.jobs.upload import upload
 from mensario.queries.publishing import remote_repository_upload
 from mensario.sources.store import CHUNK_BYTES_SETTING
@@ -70,6 +70,21 @@ def test_finished_builds_reach_the_hosted_manifest(spark, tables_folder, tmp_pat
     }
 
 
+def test_a_hosts_own_entries_are_kept_and_its_damaged_manifest_stops_all(spark, tmp_path):
+    def manifest(key):
+        return json.dumps({"schema_version": 1, "entries": {key: {}}}).encode()
+
+    write(tmp_path / "repo/manifest.json", manifest("units/2024-06"))
+    repository, host = Repository(spark, tmp_path / "repo"), FolderHost(str(tmp_path / "hosted"))
+    hosted = write(tmp_path / "hosted/manifest.json", manifest("units/2020-01")[:-1])
+    with pytest.raises(UntrustedState):
+        upload(repository, host)
+
+    write(hosted, manifest("units/2020-01"))
+    upload(repository, host)
+    assert list(json.loads(hosted.read_text())["entries"]) == ["units/2020-01", "units/2024-06"]
+
+
 @dataclass
 class Addition:
     path_in_repo: str
