@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from mensario.session import get_session
-from mensario.sources.store import CHUNK_BYTES_SETTING, CHUNK_LINES_SETTING
-from tests.support.odd_tables import write_odd_tables
+from tests.support.odd_tables import TINY_CHUNKS, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +42,8 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_chunks(configure):
-    """Make every file of more than a few lines take the path of a huge one."""
-    configure(CHUNK_LINES_SETTING, 7)
-    configure(CHUNK_BYTES_SETTING, 48)
+    for option in TINY_CHUNKS.items():
+        configure(*option)
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,12 @@ All content is made up for the tests, including the deliberately damaged files a
 import json
 
 from mensario.conventions import PERIOD_COLUMN, RECIPE
+from mensario.sources.store import CHUNK_BYTES_SETTING, CHUNK_LINES_SETTING
 from tests.support.builders import Portal, day, digest, workbook, workbook_of, zipped
 
+# With these session options every file of more than a few lines takes the path of a huge one.
+TINY_CHUNKS = {CHUNK_LINES_SETTING: 7, CHUNK_BYTES_SETTING: 48}
+
 PLAIN = b"cid;valor\r\n01234;10\r\n00987;20\r\n"
 GIB = 1024**3
 
