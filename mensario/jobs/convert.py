@@ -19,17 +19,24 @@ def convert_months(
 
     Returns those months with ``member_name`` and ``column_names`` of their file, and either the
     refusal as ``failure`` or the counts and place of what was written. Files are judged before
-    anything is written, so a refused month leaves nothing behind and stops no other.
+    anything is written, so a refused month leaves nothing behind and stops no other. A month
+    also fails if the rows written are not as many as the records judged.
     """
     written = write_months(inspection, months.select("file_id", "entry_key", *MONTH), root)
-    verdicts = inspection.files.selectExpr(
-        "file_id",
-        "member_name",
-        "column_names",
-        "nullif(verdict, 'ok') AS failure",
-        "if(verdict = 'ok', header_fields + 1, NULL) AS column_count",
+    failure = """CASE WHEN verdict <> 'ok' THEN verdict
+                      WHEN NOT row_count <=> data_records THEN 'changed_while_read' END"""
+    converted = (
+        months.join(inspection.files, "file_id")
+        .join(written, "entry_key", "left")
+        .selectExpr(
+            *months.drop("entry_key").columns,
+            *written.columns,
+            "member_name",
+            "column_names",
+            "header_fields + 1 AS column_count",
+            f"{failure} AS failure",
+        )
     )
-    converted = months.join(verdicts, "file_id").join(written, "entry_key", "left")
     return save_table(converted, result_folder or new_folder(months.sparkSession, "converted"))
 
 

@@ -132,7 +132,8 @@ def build_planned(mirror: Mirror, plan: DataFrame) -> DataFrame:
                        WHEN upload AND run_mode = '{DRY_RUN}' THEN 'planned'
                        WHEN upload OR run_mode = '{SAMPLE}' THEN 'reused'
                        ELSE 'skipped' END"""
-    failure = f"if(reason IS NULL AND run_mode = '{PUSH}', 'download_failed', failure)"
+    no_file = "if(cached, 'unreadable', 'download_failed')"
+    failure = f"if(reason IS NULL AND run_mode = '{PUSH}', {no_file}, failure)"
     return (
         plan.join(fresh, "entry_key", "left")
         .withColumns(

@@ -21,7 +21,7 @@ from mensario.plans.options import DRY_RUN, PUSH, SAMPLE
 VISITING_ORDER = ["family_no", "family_key", "period"]
 
 # Whether the run may use the month's file: only a push downloads.
-HAS_FILE = f"(cached OR run_mode = '{PUSH}' AND file_id IS NOT NULL)"
+_HAS_FILE = f"(file_id IS NOT NULL AND (cached OR run_mode = '{PUSH}'))"
 
 
 def compare_with_manifest(months: DataFrame, entries: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def decide(months: DataFrame) -> DataFrame:
     can't tell whether a file it has not downloaded changed, and counts it as an upload.
     """
     reason = f"""CASE
-        WHEN NOT {HAS_FILE} THEN if(run_mode = '{DRY_RUN}', '{NOT_DOWNLOADED}', NULL)
+        WHEN NOT {_HAS_FILE} THEN if(run_mode = '{DRY_RUN}', '{NOT_DOWNLOADED}', NULL)
         WHEN run_mode = '{SAMPLE}' THEN if(reusable AND NOT force, '{UNCHANGED}', '{SAMPLED}')
         WHEN NOT uses_repository THEN '{NEW}'
         WHEN force AND standing = '{UNCHANGED}' THEN '{FORCED}'

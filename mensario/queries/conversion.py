@@ -67,7 +67,7 @@ def _convert_kind(tables: Tables, kind: str, *details: str) -> DataFrame:
     converted = convert_months(inspect_sources(tables.sources, months, [kind]), months, root)
     refused = converted.where("failure IS NOT NULL").select("entry_key", "failure")
     report_findings(refused, "refused months")
-    return read_rows(converted, root, "family_key", *details).selectExpr(
+    return read_rows(converted.where("failure IS NULL"), root, "family_key", *details).selectExpr(
         "family_key",
         f"row_values[0] AS {PERIOD_COLUMN}",
         "record_no",

@@ -113,13 +113,17 @@ class FolderStore(SourceStore):
         return lines.selectExpr("*", f"line_no DIV {width} AS chunk_no")
 
     def with_digests(self, rows: DataFrame, *, few: bool = False) -> DataFrame:
+        """A file that is gone or may not be read loses its ``file_id``, failing only its month."""
         root = self.root
 
+        def digest_file(path: str) -> tuple[int | None, str | None]:
+            try:
+                return digest_of(read_blocks(f"{root}/{path}"))
+            except (FileNotFoundError, PermissionError):
+                return None, None
+
         def digest(batches: Batches) -> Batches:
-            digests = (
-                (file_id, *digest_of(read_blocks(f"{root}/{path}")))
-                for file_id, path in each_row(batches)
-            )
+            digests = ((file_id, *digest_file(path)) for file_id, path in each_row(batches))
             return to_batches(digests, pa.int64(), pa.int64(), pa.string())
 
         noted = self.registry.digests.where(F.lit(self._trust_registry))
@@ -129,7 +133,8 @@ class FolderStore(SourceStore):
         digests = to_hash.mapInArrow(digest, f"file_id bigint, {DIGEST_SCHEMA}").union(
             files.where("registered_sha256 IS NOT NULL").drop("file_uri")
         )
-        return rows.join(stage(digests, "digests"), "file_id", "left")
+        identified = rows.join(stage(digests, "digests"), "file_id", "left")
+        return identified.withColumn("file_id", F.expr("nvl2(source_sha256, file_id, NULL)"))
 
     def _only(self, wanted: DataFrame | None) -> DataFrame:
         if wanted is None:

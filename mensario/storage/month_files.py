@@ -47,9 +47,9 @@ def new_edition() -> Column:
     return F.expr(f"format_string('{layout}', {family}, {period})")
 
 
-def part_path(location: str = "location") -> Column:
-    """The path of part ``part_no`` in the folder that the column ``location`` names."""
-    return F.expr(f"concat({location}, format_string('/part-%06d.parquet', part_no))")
+def part_path() -> Column:
+    """The path of part ``part_no`` in the folder ``location``."""
+    return F.expr("concat(location, format_string('/part-%06d.parquet', part_no))")
 
 
 def explode_parts(months: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ from mensario.consumer.tables import published_rows
 from mensario.consumer.values import acceptance
 from mensario.conventions import PERIOD_COLUMN, RECIPE
 from mensario.jobs import publish
+from mensario.jobs.convert import convert_months
 from mensario.jobs.download import download_missing
 from mensario.jobs.report import save_report
+from mensario.operators.records import inspect_sources
 from mensario.storage.versions import VersionedTable
 from tests.support.builders import digest, workbook, zipped
 from tests.support.compare import assert_same_rows
@@ -177,6 +179,25 @@ def test_a_cut_off_or_lost_build_is_converted_again(site):
     }
 
 
+def test_a_file_that_vanishes_fails_only_its_month(site, no_conversion):
+    mirror = site.open()
+    vanishing = mirror.sources.files.where("file_uri LIKE 'files/staff/%'").first()
+    (site.cache / vanishing.file_uri).unlink()
+    assert_same_rows(run(mirror, RunOptions(push=True)).failures, [("staff/2024-06", "unreadable")])
+
+
+def test_a_file_that_changes_after_it_was_judged_is_not_accepted(site):
+    mirror = site.open()
+    months = mirror.sources.locate(mirror.catalog.months, download=False)
+    inspection = inspect_sources(mirror.sources, months, ["text"])
+    (june,) = site.cache.glob("files/units/*2024-06*")
+    june.write_bytes(JUNE + b"1;2;3\n")
+    assert_same_rows(
+        convert_months(inspection, months, mirror.builds.root).select("period", "failure"),
+        [("2024-06", "changed_while_read"), ("2024-08", None)],
+    )
+
+
 def test_a_build_that_shrinks_after_planning_is_not_committed(spark, site):
     mirror = site.open()
     builds = mirror.catalog.months.select("entry_key", "family_key", "period")
