@@ -13,7 +13,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.license_templates import RESERVED, TEMPLATES
 from mensario.llm.skew import salted_join
 from mensario.storage.scratch import stage
@@ -68,7 +67,7 @@ def scan_licenses(
     path can't. Repeated rows get equal results.
     """
     if not 0 < sum(len(text) for _, text in templates) <= _MAX_TEMPLATE_CHARS:
-        raise UsageError(f"templates must have from 1 to {_MAX_TEMPLATE_CHARS} characters")
+        raise ValueError(f"templates must have from 1 to {_MAX_TEMPLATE_CHARS} characters")
     scanned = stage(_scanned(files), "notices")
     passages = scanned.select("row", F.explode("passages").alias("passage"))
     matches = _matches(passages.select("passage").distinct(), templates, threshold)
@@ -170,7 +169,8 @@ def _matches(
     """The best ``match`` of each passage that has one, by the passage's ``digest``."""
     vocabulary = stage(_vocabulary(passages.sparkSession, templates), "vocabulary")
     keyed = passages.withColumn("digest", F.md5("passage")).repartition("digest")
-    terms = _term_frequencies(keyed, "passage", "digest").join(F.broadcast(vocabulary), "term", "left")
+    terms = _term_frequencies(keyed, "passage", "digest")
+    terms = terms.join(F.broadcast(vocabulary), "term", "left")
     # A term that no template has, such as a project's name, weighs as little as the commonest.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("digest")))

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.patience import common_blocks
 from mensario.llm.skew import salted_join
 from mensario.storage.scratch import stage
@@ -75,7 +74,7 @@ def repeated_blocks(docs: DataFrame, *, min_chars: int = 30, rare: int = 100) ->
 
 def _blocks(docs: DataFrame, min_chars: int, rare: int) -> DataFrame:
     if min_chars < 1:
-        raise UsageError("a block needs at least one character")
+        raise ValueError("a block needs at least one character")
     outlines = stage(_outlines(docs), "outlines")
     seeds = stage(_seeds(outlines, min_chars), "seeds")
     is_rare = F.col("occurrences") <= rare
@@ -88,7 +87,8 @@ def _blocks(docs: DataFrame, min_chars: int, rare: int) -> DataFrame:
 def _outlines(docs: DataFrame) -> DataFrame:
     """Each ``doc`` once, with the 128-bit ``hashes`` and the ``sizes`` of its lines."""
     trimmed = docs.where("doc_id IS NOT NULL AND text != ''").selectExpr(
-        f"{_DOCUMENT} AS doc", r"transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines"
+        f"{_DOCUMENT} AS doc",
+        r"transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines",
     )
     return trimmed.selectExpr(
         "doc",

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.skew import salted_join
 from mensario.operators.ordering import with_running_totals
 from mensario.storage.scratch import stage
@@ -105,7 +104,7 @@ def plan_mix(
     a progress outside 0 to 1 are ignored, and weights at the same point are averaged.
     """
     if max_epochs < 1 or (budget or 0) < 0:
-        raise UsageError("the epochs must be positive, and the budget not negative")
+        raise ValueError("the epochs must be positive, and the budget not negative")
     segments = stage(_segments(schedule), "segments")
     sources = stage(_targets(sizes, segments, budget, max_epochs), "targets")
 

@@ -16,7 +16,6 @@ from itertools import pairwise
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from mensario.errors import UsageError
 from mensario.llm.texts import offsets_of
 
 NO_PIECE = -1
@@ -48,7 +47,7 @@ class PieceLattice:
         self._ids = ids[np.argsort(hashes[ids])]
         self._keys = hashes[self._ids]
         if not len(ids) or not np.diff(self._keys).all():
-            raise UsageError("the model has no pieces, or two of them with the same hash")
+            raise ValueError("the model has no pieces, or two of them with the same hash")
 
         # The last score is that of NO_PIECE. An unknown character scores 10 below every piece.
         self._scores = np.full(size + 1, -np.inf)
@@ -89,7 +88,8 @@ class PieceLattice:
                 if barred is not None:
                     previous = steps[end : end + reach][::-1]
                     totals[barred[end - context, every_step, columns, previous]] = -np.inf
-                steps[reach + end] = step = totals.argmax(axis=0)
+                # Of equal totals, the one with the longest last piece wins.
+                steps[reach + end] = step = reach - 1 - totals[::-1].argmax(axis=0)
                 best[reach + end] = totals[step, columns]
             chosen = steps[reach + start : reach + stop, None]
             last_piece[start:stop] = np.take_along_axis(pieces[start - context :], chosen, 1)[:, 0]

@@ -15,7 +15,6 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.piece_lattice import NO_PIECE, PieceLattice
 from mensario.llm.texts import (
     as_lists,
@@ -88,7 +87,7 @@ class PieceModel:
             or _value(trainer, _SPACE_AS_SUFFIX, False)
             or not _value(normalizer, _ESCAPE_SPACES, True)
         ):
-            raise UsageError("only plain unigram and BPE models are supported")
+            raise ValueError("only plain unigram and BPE models are supported")
 
         self.version, self.size = version, len(entries)
         self._prefixed = _value(normalizer, _DUMMY_PREFIX, True)

@@ -5,7 +5,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.boosting import BoostedTrees, fit_trees
 from mensario.llm.text_statistics import STATISTICS, text_statistics
 from mensario.llm.texts import as_lists, map_slices, whole_text
@@ -25,7 +24,7 @@ def train_quality_model(
     scores every text 0.5. ``tree_options`` go to :func:`fit_trees`.
     """
     if max_examples < 1:
-        raise UsageError("the model needs room for at least one example")
+        raise ValueError("the model needs room for at least one example")
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     marked = marked.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     marked = stage(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")

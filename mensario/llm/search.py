@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from mensario.errors import UsageError
 from mensario.llm.texts import list_parts, owners
 from mensario.operators.ordering import with_running_totals
 from mensario.storage.scratch import stage
@@ -51,7 +50,7 @@ def top_inner_products(
     shard or block has ``block_values`` numbers. Neither affects the result.
     """
     if k < 1:
-        raise UsageError("k must be positive")
+        raise ValueError("k must be positive")
     kinds = (side.select("embedding").schema[0].dataType.elementType for side in (vectors, queries))
     kind = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
 

@@ -18,7 +18,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.components import connected_components
 from mensario.llm.gray_index import GrayIndex, smallest_linked
 from mensario.llm.skew import salted_join
@@ -67,7 +66,7 @@ def near_duplicate_groups(
     rows without one are left out.
     """
     if shingle_words < 1:
-        raise UsageError("a shingle needs at least one word")
+        raise ValueError("a shingle needs at least one word")
     fingerprints = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", simhash("text", shingle_words).alias("fingerprint")
     )
@@ -94,7 +93,7 @@ def group_fingerprints(
     ``page_size`` bounds the fingerprints that a task holds, and doesn't affect the result.
     """
     if not 0 <= max_distance < 32 or page_size < 1:
-        raise UsageError("the distance must be from 0 to 31, and the page size positive")
+        raise ValueError("the distance must be from 0 to 31, and the page size positive")
     members = stage(fingerprints.select("doc_id", "fingerprint"), "fingerprints")
     distinct = members.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.expr("count(*) AS count")

@@ -21,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensario.errors import UsageError
 from mensario.llm.texts import as_lists, bounded_runs, cut_at, in_slices, list_parts, whole_text
 from mensario.llm.words import ENCODING_SLICE_BYTES
 from mensario.operators.ordering import with_running_totals
@@ -48,9 +47,9 @@ def write_token_files(
     spark = docs.sparkSession
     folder = qualify(spark, folder)
     if not 0 <= end_id < 2**31:
-        raise UsageError(f"{end_id} can't be a token id")
+        raise ValueError(f"{end_id} can't be a token id")
     if exists(f"{folder}/shards"):
-        raise UsageError(f"{folder} holds token files already")
+        raise FileExistsError(f"{folder} holds token files already")
     width = 2 if max(tokenizer.size - 1, end_id) < 2**16 else 4
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

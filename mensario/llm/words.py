@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mensario.errors import UsageError
 from mensario.llm.texts import as_lists, cut_at, list_parts, utf8_bytes
 from mensario.storage.files import read_blocks, scheme_of
 
@@ -27,7 +26,7 @@ def read_vocabulary(path: str | None, default_name: str) -> tuple[bytes, str]:
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
-            raise UsageError(f"give the path of {default_name}, or set TOKENIZER_DIR")
+            raise ValueError(f"give the path of {default_name}, or set TOKENIZER_DIR")
         path = posixpath.join(os.environ["TOKENIZER_DIR"], default_name)
     path = str(path)
     content = b"".join(read_blocks(path if scheme_of(path) else os.path.abspath(path)))
