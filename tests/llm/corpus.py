@@ -10,8 +10,8 @@ CLASHING = ("row", "doc", "id", "count", "size", "lines", "deleted", "identity",
 
 
 def prose(seed: int, words: int = 60, per_line: int = 12) -> str:
-    draw = random.Random(seed)
-    tokens = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 9))) for _ in range(words)]
+    draw, letters = random.Random(seed), string.ascii_lowercase
+    tokens = ["".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(words)]
     lines = (" ".join(tokens[at : at + per_line]) for at in range(0, words, per_line))
     return "\n".join(line.capitalize() + "." for line in lines)
 

@@ -38,16 +38,18 @@ def test_an_empty_table_has_no_fingerprints(spark):
 def test_texts_that_defeat_hashing_modulo_a_power_of_two_differ(spark):
     parity = [number.bit_count() % 2 for number in range(4096)]
     texts = ["".join(letters[bit] for bit in parity) for letters in ("ab", "ba")]
-    assert fingerprint_documents(documents(spark, texts)).select("fingerprint").distinct().count() == 2
+    first, second = fingerprint_documents(documents(spark, texts)).collect()
+    assert first.fingerprint != second.fingerprint
 
 
 def test_a_span_has_the_fingerprint_of_its_text(spark):
     text, draw = "😀" + prose(2, words=2000), random.Random(0)
     spans = [(draw.randrange(len(text)), draw.randrange(5000)) for _ in range(30)]
-    rows = [(text, [*spans, (-5, 3), (10**9, 1), (None, 2), (4, None), None]), (None, [(0, 1)]), ("x", None)]
+    odd_spans = {(-5, 3): text[:3], (10**9, 1): "", (None, 2): text[:2], (4, None): "", None: ""}
+    rows = [(text, [*spans, *odd_spans]), (None, [(0, 1)]), ("x", None)]
     frame = spark.createDataFrame(rows, "text string, spans array<struct<start: int, length: int>>")
     found = [row[0] for row in frame.select(span_fingerprints("text", F.col("spans"))).collect()]
-    cut = [text[start : start + length] for start, length in spans] + [text[:3], "", text[:2], "", ""]
+    cut = [text[start : start + length] for start, length in spans] + list(odd_spans.values())
     assert found == [list(map(plain_fingerprint, cut)), [plain_fingerprint("")], []]
 
 
@@ -77,5 +79,6 @@ def test_likeness_is_the_share_of_common_ends(spark):
     frame = spark.createDataFrame([case[:2] for case in cases], "a string, b string")
     found = frame.select(compare_texts("a", other="b").alias("found")).collect()
     for (a, b, *expected), (row,) in zip(cases, found, strict=True):
-        assert (row.fingerprint, row.other.fingerprint) == (plain_fingerprint(a), plain_fingerprint(b))
+        assert row.fingerprint == plain_fingerprint(a)
+        assert row.other.fingerprint == plain_fingerprint(b)
         assert list(row.other[1:]) == pytest.approx(expected, abs=1e-12)

@@ -2,8 +2,6 @@ import math
 import textwrap
 from collections import Counter
 
-import pytest
-
 from mensario.llm.license_templates import RESERVED, TEMPLATES
 from mensario.llm.licenses import UNRECOGNIZED, scan_licenses
 from tests.llm.corpus import prose, with_clashing_columns
@@ -19,9 +17,13 @@ def as_comment(text):
     return textwrap.indent(textwrap.fill(text, 64), "# ")
 
 
+MIT_FILE = "MIT License\n\nCopyright (c) 2020 Some One\n\n" + wording("MIT")
+LONG_TEXT = prose(0, words=60_000) + "\nLicensed under CC BY-NC 4.0."
+TWO_NOTICES = "© 2019 Firm. All rights reserved.\nLicensed under the MIT License."
+
 # A made-up tree: path, text, and the licence, basis and evidence it should get.
 TREE = [
-    ("a/LICENSE", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + wording("MIT"), "MIT", "license_file", None),
+    ("a/LICENSE", MIT_FILE, "MIT", "license_file", None),
     ("a/main.py", "print(1)", "MIT", "inherited", "a/LICENSE"),
     ("a/main.py", "print(1)", "MIT", "inherited", "a/LICENSE"),
     ("./a//deep/er/empty.py", "", "MIT", "inherited", "a/LICENSE"),
@@ -37,8 +39,8 @@ TREE = [
     ("b/three.c", as_comment(wording("BSD-3-Clause")), "BSD-3-Clause", "header", None),
     ("b/gnu.c", as_comment(wording("LGPL-2.1")), "LGPL-2.1", "header", None),
     ("b/tag.rs", "// SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "header", None),
-    ("b/long", prose(0, words=60_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", None),
-    ("b/both", "© 2019 Firm. All rights reserved.\nLicensed under the MIT License.", "MIT", "header", None),
+    ("b/long", LONG_TEXT, "CC-BY-NC-4.0", "header", None),
+    ("b/both", TWO_NOTICES, "MIT", "header", None),
     ("b/closed", "Copyright 2019 Firm Ltd. All rights reserved.", RESERVED, "header", None),
     ("b/story", "She lost the driving license of her brother on a boat.", None, None, None),
     ("c/LICENSE-ONE", wording("MIT"), "MIT", "license_file", None),
@@ -76,7 +78,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     cosine = product / math.hypot(*ours.values()) / math.hypot(*theirs.values())
     many = [(None, f"top/{number}", "") for number in range(300)]
     found = scan_licenses(spark.createDataFrame([(1, "LICENSE", text), *many], FILES), templates)
-    assert [(row.license, row.similarity) for row in found.collect()] == [("X", round(cosine, 6))] * 301
+    assert found.select("license", "similarity").collect() == [("X", round(cosine, 6))] * 301
 
 
 def test_an_empty_tree_has_no_licences(spark):

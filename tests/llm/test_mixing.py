@@ -37,7 +37,8 @@ def test_sources_come_near_their_reshared_targets(spark):
     sizes = {name: sum(row.size for row in rows if row.source == name) for name in names}
     targets = plain_targets(sizes, {name: place % 3 + 1 for place, name in enumerate(names)})
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in {copies * row.size for copies in range(4)}
     for name in names:
         assert abs(sum(row.taken for row in rows if row.source == name) - targets[name]) <= 15
@@ -51,16 +52,17 @@ def test_positions_follow_the_schedule(spark):
     docs = documents(spark, ["word"] * 3000, sources=["early", "late", "unlisted"] * 1000)
     early = [("early", 0.0, 2.0), ("early", 1.0, 0.0)]
     late = [("late", 0.5, 0.0), ("late", 0.75, 3.0), ("late", 0.75, 5.0)]
-    ignored = [("late", 2.0, 1.0), ("late", 0.1, -1.0), ("late", None, 1.0), ("late", 0.2, math.nan)]
+    ignored = [("late", *odd) for odd in ((2.0, 1.0), (0.1, -1.0), (None, 1.0), (0.2, math.nan))]
     schedule = spark.createDataFrame([*early, *late, *ignored, ("absent", 0.0, 9.0)], SCHEDULE)
     mix = plan_mix(measure_documents(docs), schedule, budget=2500)
     sequence = mix.sequence(docs, "position").collect()
     assert [row.position for row in sequence] == sorted(row.position for row in sequence)
 
-    due = {0.25: (437.5, 0), 0.5: (750, 0), 0.625: (859.4, 125), 0.75: (937.5, 500), 1: (1000, 1500)}
+    due = {0.2: (360, 0), 0.5: (750, 0), 0.6: (840, 80), 0.75: (937.5, 500), 1: (1000, 1500)}
     for progress, expected in due.items():
         seen = Counter(row.source for row in sequence if row.position <= progress)
-        assert (seen["early"], seen["late"], seen["unlisted"]) == pytest.approx((*expected, 0), abs=0.6)
+        assert (seen["early"], seen["late"]) == pytest.approx(expected, abs=0.6)
+        assert "unlisted" not in seen
     assert len({row.doc_id for row in [r for r in sequence if r.source == "late"][:1000]}) == 1000
 
 

@@ -34,7 +34,7 @@ def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = 3) ->
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(spelling, score, kind):
-        return field(1, field(1, spelling.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
 
     special = piece("<unk>", 0, 2) + piece("<s>", 0, extra_kind)
     normal = b"".join(piece(spelling, score, 1) for spelling, score in scores.items())
@@ -44,7 +44,8 @@ def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = 3) ->
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
 def test_ids_equal_the_librarys(model, library, texts):
-    assert model.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode, texts))
+    ids = model.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(library.encode, texts))
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -58,7 +59,8 @@ def test_any_ids_decode_as_in_the_library(model, library, lists):
 @pytest.mark.parametrize("seed", range(5))
 def test_small_models_with_tied_scores_and_unknown_characters(algorithm, seed):
     draw = random.Random(seed)
-    spellings = ["▁" * draw.randrange(2) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60)]
+    endings = ["".join(draw.choices("abc", k=draw.randint(1, 3))) for _ in range(60)]
+    spellings = [draw.choice("▁abc") + ending for ending in endings]
     content = model_file({s: -draw.randint(1, 8) for s in [*"▁abc", *spellings]}, algorithm)
     texts = ["".join(draw.choices("aaabbbccc  xé", k=draw.randrange(40))) for _ in range(500)]
     small, expected = PieceModel(content), sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -93,7 +95,8 @@ def test_verifying_tells_of_a_text_that_does_not_come_back(spark, model):
 
 
 def test_odd_ids_and_empty_tables(spark, model):
-    ids = spark.createDataFrame([(None,), ([None, -1, 10**10],), ([1, 258],)], "token_ids array<long>")
+    lists = [None, [None, -1, 10**10], [1, 258]]
+    ids = spark.createDataFrame(list(zip(lists)), "token_ids array<long>")
     assert [row.text for row in decode_documents(ids, model).collect()] == ["", " ⁇ " * 3, "�"]
     assert decode_documents(encode_documents(documents(spark, []), model), model).count() == 0
 
@@ -101,5 +104,6 @@ def test_odd_ids_and_empty_tables(spark, model):
 def test_encodings_of_the_sample_documents(spark, sample_tables, library):
     docs = read_table(spark, sample_tables, "documents").collect()
     found = piece_encodings(spark, sample_tables).collect()
-    assert {r.doc_id: r.token_ids for r in found} == {r.doc_id: library.encode(r.text) for r in docs}
+    expected = {row.doc_id: library.encode(row.text) for row in docs}
+    assert {row.doc_id: row.token_ids for row in found} == expected
     assert all(row.round_trip for row in found)

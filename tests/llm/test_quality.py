@@ -14,7 +14,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_statistics_of_a_known_text():
-    found = dict(zip(STATISTICS, text_statistics(pa.array(["É b b.\nÉ b b.\n\n## ## 42"]))[0], strict=True))
+    (values,) = text_statistics(pa.array(["É b b.\nÉ b b.\n\n## ## 42"]))
+    found = dict(zip(STATISTICS, values, strict=True))
     expected = {
         "characters": 23,
         "upper_share": 2 / 23,
@@ -68,7 +69,8 @@ def test_junk_goes_and_prose_stays(spark):
 
     again = train_quality_model(docs.repartition(3), labels, max_examples=60)
     assert np.array_equal(model.leaves, again.leaves)
-    scores = [row[0] for row in documents(spark, ODD_TEXTS).select(quality_score("text", model)).collect()]
+    scored = documents(spark, ODD_TEXTS).select(quality_score("text", model))
+    scores = [score for (score,) in scored.collect()]
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
 
 

@@ -37,16 +37,16 @@ def test_results_equal_brute_force_with_ties_and_copies(spark, block_values):
     values = skewed(900, 8).round().astype(int).tolist()
     vectors = dict(enumerate(values + [max(values)] * 400))
     queries = {i: vector for i, vector in vectors.items() if i % 10 == 0}
-    found = top_inner_products(
-        frame(spark, vectors.items()), frame(spark, queries.items()), 4, exclude_self=True, block_values=block_values
-    )
+    frames = frame(spark, vectors.items()), frame(spark, queries.items())
+    found = top_inner_products(*frames, 4, exclude_self=True, block_values=block_values)
     assert sorted(map(tuple, found.collect())) == plain_top(vectors, queries, 4, exclude_self=True)
 
 
 def test_odd_vectors(spark):
     usable = {1: [1.5, -2.0], 2: [-1.0], 3: [], 4: [0.0, 0.0, 0.25], 5: [1.5, -2.0]}
-    ignored = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0]), (1, [0.5])]
-    rows = with_clashing_columns(frame(spark, [*usable.items(), (2, [-1.0]), *ignored], "float"))
+    ignored = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
+    repeated = [(1, [0.5]), (2, [-1.0])]
+    rows = with_clashing_columns(frame(spark, [*usable.items(), *repeated, *ignored], "float"))
     found = top_inner_products(rows, rows, 9)
     assert sorted(map(tuple, found.collect())) == plain_top(usable, usable, 9)
 
@@ -64,12 +64,19 @@ def test_nothing_is_found_among_no_vectors(spark):
 def test_bounds_spare_most_products(monkeypatch):
     vectors = skewed(5000, 32)
     vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
-    rows = pa.table({"id": range(5000), "vector": vectors.tolist(), "norm": np.linalg.norm(vectors, axis=1)})
-    directions, scored, score = np.linalg.svd(vectors, full_matrices=False)[2][:4].T, [], search._scores
-    monkeypatch.setattr(search, "_scores", lambda *args: scored.append(len(args[1])) or score(*args))
+    norms = np.linalg.norm(vectors, axis=1)
+    rows = pa.table({"id": range(5000), "vector": vectors.tolist(), "norm": norms})
+    directions = np.linalg.svd(vectors, full_matrices=False)[2][:4].T
+    scored, score = [], search._scores
+
+    def counting(queries, query, *others):
+        scored.append(len(query))
+        return score(queries, query, *others)
+
+    monkeypatch.setattr(search, "_scores", counting)
     items, queries = search._Block(rows, directions), search._Block(rows[:100], directions)
     found = search._scan(items, queries, np.full(100, -np.inf), 5, False)
-    assert found["vec_id"].to_pylist() == np.argsort(-vectors[:100] @ vectors.T)[:, :5].ravel().tolist()
+    assert np.array_equal(found["vec_id"], np.argsort(-vectors[:100] @ vectors.T)[:, :5].ravel())
     assert sum(scored) < 0.02 * 100 * 5000
 
 

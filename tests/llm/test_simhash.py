@@ -28,7 +28,8 @@ def plain_components(fingerprints: dict[int, int], max_distance=3) -> dict[int,
         component.setdefault(start, start)
         for one in reached:
             for other, bits in fingerprints.items():
-                if other not in component and (fingerprints[one] ^ bits).bit_count() <= max_distance:
+                close = (fingerprints[one] ^ bits).bit_count() <= max_distance
+                if close and other not in component:
                     component[other] = start
                     reached.append(other)
     return component
@@ -59,7 +60,8 @@ def test_groups_equal_those_of_all_pairs(spark, bits, max_distance, page_size):
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints.items()]
     frame = spark.createDataFrame(signed, "doc_id long, fingerprint long")
     groups = group_fingerprints(frame, max_distance=max_distance, page_size=page_size).collect()
-    assert {row.doc_id: row.component_id for row in groups} == plain_components(prints, max_distance)
+    found = {row.doc_id: row.component_id for row in groups}
+    assert found == plain_components(prints, max_distance)
 
 
 def test_odd_rows_get_their_fingerprints_and_groups(spark):

@@ -9,7 +9,9 @@ from mensario.llm.token_counts import TokenLedger, count_tokens
 from mensario.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
 
-COUNTS = "doc_id long, tokenizer_version string, source string, lang string, n_tokens long, n_bytes long"
+COUNTS = (
+    "doc_id long, tokenizer_version string, source string, lang string, n_tokens long, n_bytes long"
+)
 
 
 def recounted(rows):
@@ -30,11 +32,9 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     ledger, current, draw = TokenLedger(spark, tmp_path, max_parts=3), {}, random.Random(0)
     for batch in range(5):
         gone = draw.sample(range(40), 6)
-        keys = {(draw.randrange(30), draw.choice(["v1", "v2", None])) for _ in range(30)}
-        new = {
-            key: (*key, draw.choice(["web", None]), draw.choice(["en", None]), draw.randrange(99), 5)
-            for key in keys
-        }
+        keys = [(draw.randrange(30), draw.choice(["v1", "v2", None])) for _ in range(30)]
+        groups = [("web", "en"), ("web", None), (None, "en"), (None, None)]
+        new = {key: (*key, *draw.choice(groups), draw.randrange(99), 5) for key in keys}
         deletes = spark.createDataFrame([(i,) for i in [*gone, gone[0], None]], "doc_id long")
         assert ledger.commit(batch, spark.createDataFrame(list(new.values()), COUNTS), deletes)
         current = {key: row for key, row in current.items() if key[0] not in gone} | new

@@ -53,7 +53,7 @@ def test_files_hold_all_documents_in_order_of_id(spark, tmp_path, tokenizer, pla
     texts = [*ODD_TEXTS, "second", "first", "first", "without id"]
     ids = [*range(len(ODD_TEXTS), 0, -1), -4, -4, -4, None]
     docs = with_clashing_columns(documents(spark, texts, ids))
-    shards = write_token_files(docs, tmp_path, tokenizer, end_id=0, shards=4).orderBy("shard").collect()
+    shards = sorted(write_token_files(docs, tmp_path, tokenizer, end_id=0, shards=4).collect())
 
     ordered = sorted((doc_id, text or "") for doc_id, text in zip(ids, texts) if doc_id is not None)
     expected = [plain_ids(text) + [0] for _, text in ordered]
@@ -62,7 +62,8 @@ def test_files_hold_all_documents_in_order_of_id(spark, tmp_path, tokenizer, pla
     assert [s.base for s in shards] == list(accumulate((s.tokens for s in shards), initial=0))[:-1]
 
     read = read_token_files(spark, tmp_path).orderBy("start").collect()
-    assert [(row.doc_id, row.token_ids) for row in read] == [(d[0], e) for d, e in zip(ordered, expected)]
+    assert [row.doc_id for row in read] == [doc_id for doc_id, _ in ordered]
+    assert [row.token_ids for row in read] == expected
     assert all(flat[row.start : row.start + row.n_tokens].tolist() == row.token_ids for row in read)
     with TokenShard(str(tmp_path), shards[-1].shard, shards[-1].id_bytes) as last:
         assert last[-1].tolist() == expected[-1]
@@ -71,7 +72,7 @@ def test_files_hold_all_documents_in_order_of_id(spark, tmp_path, tokenizer, pla
 
 
 def test_large_ids_take_four_bytes_and_a_cut_file_is_noticed(spark, tmp_path, tokenizer):
-    (shard,) = write_token_files(documents(spark, ["a"]), tmp_path, tokenizer, end_id=70_000).collect()
+    shard = write_token_files(documents(spark, ["a"]), tmp_path, tokenizer, end_id=70_000).first()
     (path,) = tmp_path.glob("*.tokens")
     assert np.fromfile(path, "<u4").tolist() == [64, 70_000]
     path.write_bytes(path.read_bytes()[:4])
