@@ -6,7 +6,8 @@ from pyspark import cloudpickle
 
 from mensario.errors import CommitRejected, UntrustedState, UsageError
 from mensario.jobs.mirror import Mirror
-from mensario.jobs.publish import RunResult, run
+from mensario.jobs.publish import run
+from mensario.jobs.result import RunResult
 from mensario.plans.options import RunOptions
 from mensario.sources.catalog import Catalog
 from mensario.sources.tables import Tables

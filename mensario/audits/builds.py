@@ -1,12 +1,14 @@
 """Checks of the build cache."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import CACHE_WARNING_BYTES, RECIPE
 from mensario.functions.keys import key_path
 from mensario.schemas import MONTH
 
+_IS_BUILD = "startswith(file_path, 'data/') AND endswith(file_path, '.parquet')"
+
 
 def reuse_verdicts(identified: DataFrame, builds: DataFrame) -> DataFrame:
     """Say for each month, given with its digest, if its build can stand in for a conversion."""
@@ -30,10 +32,9 @@ def reuse_verdicts(identified: DataFrame, builds: DataFrame) -> DataFrame:
 
 def cache_usage(files: DataFrame) -> DataFrame:
     """Number and size of the finished Parquet files per folder and in total, and when to warn."""
-    folder = F.regexp_extract("file_path", r"\Adata/([^/]*)/", 1).alias("folder")
     folders = (
-        files.where("startswith(file_path, 'data/') AND endswith(file_path, '.parquet')")
-        .groupBy(F.lit("family").alias("scope"), folder)
+        files.where(_IS_BUILD)
+        .groupBy(F.lit("family").alias("scope"), _folder())
         .agg(F.expr("count(*) AS files"), F.expr("sum(size_bytes) AS total_bytes"))
     )
     total = folders.selectExpr("'total'", "'*'", "sum(files)", "sum(total_bytes)")
@@ -41,6 +42,40 @@ def cache_usage(files: DataFrame) -> DataFrame:
     return usage.selectExpr("*", f"total_bytes >= {CACHE_WARNING_BYTES} AS warn")
 
 
+def cache_bytes(files: DataFrame) -> int:
+    """The size of all finished Parquet files."""
+    return files.where(_IS_BUILD).selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
+
+
+def reclaimed_space(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a clean-up freed and left, per folder and in total, by two listings of the cache."""
+    old, new = (
+        files.selectExpr("file_path", f"size_bytes AS {name}")
+        for name, files in (("old", before), ("new", after))
+    )
+    totals = {
+        "bytes_before": "if(is_build, old, 0)",
+        "deleted_files": "int(is_build AND old > 0 AND new IS NULL)",
+        "freed_bytes": "if(is_build, coalesce(old, 0) - coalesce(new, 0), 0)",
+        "files_after": "int(is_build AND new IS NOT NULL)",
+        "bytes_after": "if(is_build, new, 0)",
+        "other_bytes": "if(is_build, 0, new)",
+    }
+    folders = (
+        old.join(new, "file_path", "full")
+        .withColumn("is_build", F.expr(_IS_BUILD))
+        .groupBy(F.lit("family").alias("scope"), _folder())
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()))
+    )
+    total = folders.selectExpr("'total'", "'*'", *(f"sum({name})" for name in totals))
+    report = folders.union(total).fillna(0)
+    return report.selectExpr("*", f"bytes_after >= {CACHE_WARNING_BYTES} AS warn")
+
+
+def _folder() -> Column:
+    return F.regexp_extract("file_path", r"\Adata/([^/]*)/", 1).alias("folder")
+
+
 def index_against_files(records: DataFrame, files: DataFrame) -> DataFrame:
     """Compare the build index with the files in both directions, as after a crash."""
     recorded = records.select(

@@ -102,8 +102,7 @@ def copies_across_families(identified: DataFrame, entries: DataFrame) -> DataFra
 def declared_against_detected(located: DataFrame, sources: SourceStore) -> DataFrame:
     """Compare the format that the portal declares for each month with what its bytes are."""
     packed = stage(file_sizes(sources.lines()).where("packed").select("file_id"), "archives")
-    with sources.blocks(packed) as blocks:
-        kinds = archive_kinds(blocks)
+    kinds = archive_kinds(sources.lines(packed))
     return (
         located.where("file_id IS NOT NULL")
         .join(kinds, "file_id", "left")

@@ -115,3 +115,24 @@ def stamp_agreement(months: DataFrame) -> DataFrame:
                     ELSE 'differs' END AS verdict""",
         )
     )
+
+
+def month_changes(old: Catalog, new: Catalog) -> DataFrame:
+    """Every month of either catalogue, with its resource in both and the ``change`` between."""
+    before, after = (
+        catalog.months.selectExpr(*MONTH, f"struct(resource_id, resource_name, url) AS {name}")
+        for name, catalog in (("old", old), ("new", new))
+    )
+    return before.join(after, MONTH, "full").selectExpr(
+        *MONTH,
+        """CASE WHEN old IS NULL THEN 'listed'
+                WHEN new IS NULL THEN 'withdrawn'
+                WHEN old.resource_id <> new.resource_id THEN 'replaced'
+                WHEN old.url <> new.url THEN 'moved'
+                WHEN old.resource_name <> new.resource_name THEN 'renamed'
+                ELSE 'unchanged' END AS change""",
+        "new.resource_id",
+        "new.url",
+        "old.resource_id AS previous_resource_id",
+        "old.url AS previous_url",
+    )

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from mensario.operators.profiles import CHUNK
 from mensario.operators.records import Inspection, with_fields
 from mensario.schemas import MONTH
 from mensario.storage.month_files import read_rows, read_shapes
-from mensario.storage.scratch import stage
 
 # A value's 64-bit hash is summed in three pieces, so that trillions of rows can't overflow.
 _HASH_PIECES = [f"sum(shiftright(hashed, {shift}) & {2**21 - 1})" for shift in (0, 21, 42)]
@@ -28,12 +26,10 @@ def compare_with_sources(inspection: Inspection, converted: DataFrame, root: str
         F.expr("sum(length(value)) AS total_chars"),
         F.expr(f"{_CHECKSUM} AS written_sum"),
     )
-    chunks = inspection.chunks.join(written.select("file_id", "entry_key", "period"), "file_id")
-    chunks = chunks.select(*CHUNK, "header_line", "header_fields", "entry_key", "period")
-    records = with_fields(inspection.data_records(stage(chunks, "chunks"))).selectExpr(
+    months = written.selectExpr("file_id", "entry_key", "period", "column_count - 1 AS width")
+    records = with_fields(inspection.data_records(months)).selectExpr(
         "entry_key",
-        "concat(array(period), fields, array_repeat('', header_fields - size(fields)))"
-        " AS row_values",
+        "concat(array(period), fields, array_repeat('', width - size(fields))) AS row_values",
     )
     in_sources = _by_column(records, "nullif(text, '')").agg(F.expr(f"{_CHECKSUM} AS source_sum"))
     columns = read_shapes(written, root).selectExpr(

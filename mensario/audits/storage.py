@@ -3,21 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.sources.listing import list_files
-from mensario.storage.month_files import EDITIONS_FOLDER
+from mensario.operators.ordering import with_running_totals
+from mensario.storage.scratch import stage
 
+_POINTER = ["store", "entry_key"]
 
-def unused_editions(root: str, in_use: DataFrame) -> DataFrame:
-    """``location``, ``files`` and ``size_bytes`` of the editions below ``root`` not ``in_use``.
 
-    These are replaced months, pruned builds, and the data of rejected commits and stopped runs.
-    The library deletes none of them, since a reader may still be on one. They can be removed
-    whenever no run is going on: until it commits, a run's own editions look unused too.
+def editions_out_of_use(editions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored editions that no key points at, for a mirror that never overwrites a month.
+
+    Each landed change points a store's key at an edition, or at none, and releases the one before.
+    Gives ``cause``, the change that last released the edition, and its files' number and size.
+    Nothing is deleted. Changes meet their successors by a join on their number, so a key that is
+    changed all the time is spread like any other.
     """
+    landed = changes.where("status = 'landed'").drop("status")
+    numbered = with_running_totals(landed, {"turn": "1"}, ["changed_at", "change_id"], _POINTER)
+    numbered = stage(numbered, "changes")
+    successors = numbered.selectExpr(
+        *_POINTER, "turn - 1 AS turn", "struct(changed_at, change_id, edition_id) AS next"
+    )
+    uses = numbered.join(successors, [*_POINTER, "turn"], "left").selectExpr(
+        "edition_id",
+        "next IS NULL AS in_use",
+        "if(next.edition_id <=> edition_id, NULL, next) AS release",
+    )
+    refusals = changes.where("status = 'rejected'").selectExpr("edition_id", "true AS rejected")
+    histories = (
+        uses.unionByName(refusals, allowMissingColumns=True)
+        .groupBy("edition_id")
+        .agg(*(F.max(name).alias(name) for name in ("in_use", "release", "rejected")))
+    )
     return (
-        list_files(in_use.sparkSession, root, EDITIONS_FOLDER)
-        .groupBy(F.regexp_replace("file_path", r"/[^/]*\z", "").alias("location"))
-        .agg(F.expr("count(*) AS files"), F.expr("sum(size_bytes) AS size_bytes"))
-        .join(in_use.select("location"), "location", "left_anti")
-        .withColumn("location", F.concat(F.lit(f"{root}/"), "location"))
+        editions.join(histories, "edition_id", "left")
+        .where("in_use IS NOT TRUE")
+        .selectExpr(
+            "edition_id",
+            *_POINTER,
+            """CASE WHEN release.edition_id IS NOT NULL THEN 'replaced'
+                    WHEN release IS NOT NULL THEN 'pruned'
+                    WHEN rejected THEN 'rejected'
+                    ELSE 'uncommitted' END AS cause""",
+            "release.change_id AS released_by",
+            "size(files) AS file_count",
+            "aggregate(files, 0L, (sum, file) -> sum + coalesce(file.size_bytes, 0)) AS size_bytes",
+        )
     )

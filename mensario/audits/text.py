@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.functions.delimited import UTF8, decode, field_count
+from mensario.functions.delimited import SEPARATORS, UTF8, decode, field_count, header_labels
 from mensario.operators.profiles import (
     CHUNK,
+    ByFile,
+    odd_lines_before,
     profile_chunks,
     quote_count,
-    starts_inside_quotes,
-    with_file_facts,
 )
 from mensario.operators.records import Inspection
 from mensario.schemas import MONTH
@@ -20,17 +20,14 @@ _PERCENTILES = (50, 90, 99)
 
 def encoding_evidence(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each text file's encoding, and how far down the first line is that disproves UTF-8."""
-    chunks = _chunk_facts(
-        lines,
-        "packed",
-        "encoding",
-        "has_bom",
-        "invalid_utf8_lines",
-        "min(first_invalid_line) OVER (PARTITION BY file_id) AS first_invalid_line",
-    )
+    flags = ("starts_packed", "starts_marked", "invalid_cp1252")
+    chunks, by_file = _profiles(lines, *flags, "invalid_utf8_lines", "first_invalid_line")
+    chunks = by_file.with_facts(chunks, "packed", "encoding", "has_bom", "file_first_invalid_line")
+    chunks = stage(chunks, "chunks")
+    early = chunks.where("NOT packed AND first_line < file_first_invalid_line")
     before = (
-        lines.join(chunks.where("NOT packed").select(*CHUNK, "first_invalid_line"), CHUNK)
-        .where("line_no < first_invalid_line")
+        lines.join(early.select(*CHUNK, "file_first_invalid_line"), CHUNK)
+        .where("line_no < file_first_invalid_line")
         .groupBy("file_id")
         .agg(F.expr("sum(length(raw_bytes)) AS bytes_before"))
     )
@@ -56,22 +53,15 @@ def encoding_evidence(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def dialects(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each text file's separator, line ends and quoting, and how many lines continue a record."""
-    chunks = _chunk_facts(
-        lines,
-        "packed",
-        "separator",
-        "breaks",
-        "crlf_breaks",
-        "quotes",
-        "ends_with_break",
-        "starts_open",
-        "first_odd_line",
-    ).where("NOT packed")
-    spanning = chunks.where("starts_open OR first_odd_line IS NOT NULL")
+    counters = ("breaks", "crlf_breaks", "quotes", "odd_lines", *SEPARATORS)
+    chunks, by_file = _profiles(lines, "starts_packed", "ends_with_break", *counters)
+    chunks = by_file.with_facts(chunks, "packed", "separator").where("NOT packed")
+    chunks = stage(by_file.with_sums_before(chunks, odd_before="odd_lines"), "chunks")
+    spanning = chunks.where("odd_before % 2 = 1 OR odd_lines > 0")
     continued = (
-        lines.join(spanning.select(*CHUNK, "starts_open"), CHUNK)
-        .withColumn("line_quotes", quote_count())
-        .withColumn("continued", starts_inside_quotes("starts_open"))
+        lines.join(spanning.select(*CHUNK, "odd_before"), CHUNK)
+        .withColumn("odd", quote_count() % 2)
+        .withColumn("continued", odd_lines_before() % 2 == 1)
         .groupBy("file_id")
         .agg(F.expr("count_if(continued) AS continued_lines"))
     )
@@ -104,6 +94,7 @@ def header_columns(located: DataFrame, inspection: Inspection) -> DataFrame:
     """The columns of each readable month. An unnamed one suggests a header from the wrong line."""
     return (
         located.join(inspection.files.where("verdict = 'ok'"), "file_id")
+        .withColumn("column_names", header_labels("header"))
         .selectExpr(
             *MONTH,
             "array_contains(header, '') AS suspect_header",
@@ -122,9 +113,9 @@ def header_columns(located: DataFrame, inspection: Inspection) -> DataFrame:
 
 def uneven_records(inspection: Inspection) -> DataFrame:
     """The records with more or fewer fields than their header, as text."""
-    uneven = inspection.chunks.where("short_records + wide_records > 0")
+    uneven = inspection.files.where("short_records + wide_records > 0")
     return (
-        inspection.data_records(uneven.select(*CHUNK, "header_line", "header_fields"))
+        inspection.data_records(uneven.select("file_id", "header_fields"))
         .withColumn("record_fields", field_count("raw_bytes"))
         .where("record_fields <> header_fields")
         .withColumn("record_text", decode("raw_bytes"))
@@ -145,8 +136,9 @@ def line_size_quantiles(located: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are reduced map-side to a count per size. A family of n bytes has at most sqrt(2n)
     different sizes, so this is as cheap as a sketch and the quantiles come out exact.
     """
-    chunks = with_file_facts(profile_chunks(lines)).where("NOT packed")
-    served = chunks.join(located.select("file_id", "family_key"), "file_id")
+    chunks, by_file = _profiles(lines, "starts_packed")
+    chunks = by_file.with_facts(chunks, "packed").where("NOT packed")
+    served = by_file.join(chunks, located.select("file_id", "family_key"))
     weights = served.groupBy(*CHUNK, "family_key").agg(F.expr("count(*) AS months"))
     sizes = (
         lines.selectExpr(*CHUNK, "bigint(length(raw_bytes)) AS size")
@@ -171,6 +163,7 @@ def line_size_quantiles(located: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_facts(lines: DataFrame, *facts: str) -> DataFrame:
-    """Some facts of every chunk; the counters that they don't need are never computed."""
-    return stage(with_file_facts(profile_chunks(lines)).selectExpr(*CHUNK, *facts), "profiles")
+def _profiles(lines: DataFrame, *counters: str) -> tuple[DataFrame, ByFile]:
+    """Some counters of every chunk; the others are never computed."""
+    chunks = stage(profile_chunks(lines).select(*CHUNK, "first_line", *counters), "profiles")
+    return chunks, ByFile.suited_to(chunks)

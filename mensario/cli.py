@@ -11,33 +11,36 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mensario.audits.builds import cache_usage
-from mensario.audits.storage import unused_editions
 from mensario.conventions import COMMIT_FILES, EXIT_FAILURES, EXIT_OK, EXIT_USAGE
 from mensario.errors import UntrustedState, UsageError
 from mensario.jobs.findings import log_findings
 from mensario.jobs.mirror import Mirror
+from mensario.jobs.prune import releasable_builds
 from mensario.jobs.publish import run
 from mensario.jobs.report import save_report
 from mensario.jobs.snapshot import save_snapshot
 from mensario.jobs.upload import upload
+from mensario.operators.execution import with_settings
 from mensario.plans.options import RunOptions, parse_period
 from mensario.queries import all_queries
 from mensario.schemas import TABLES
 from mensario.session import get_session
+from mensario.settings import REPORT_FOLDER
 from mensario.sources.downloads import WEB_SCHEMES
 from mensario.sources.portal import fetch_packages, read_packages, rebuild_catalog
 from mensario.sources.tables import Tables
 from mensario.storage.build_cache import BuildCache
 from mensario.storage.files import exists
-from mensario.storage.hosts import FolderHost, HubHost
+from mensario.storage.hosts import HostedRepository, HubHost
 from mensario.storage.repository import Repository
 from mensario.storage.scratch import new_folder, qualify, save_table, temporary_scratch
 
 log = logging.getLogger(__name__)
 
 _COMMANDS = ("publish", "catalog", "upload", "unused", "snapshot", "query")
+_PREVIEW_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mensario").setLevel(logging.INFO)
-    spark = get_session()
+    spark = with_settings(get_session(), {REPORT_FOLDER: arguments.report_dir})
     try:
         if arguments.output and exists(qualify(spark, arguments.output)):
             raise UsageError("output_exists", f"{arguments.output} is there already")
@@ -76,12 +79,9 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
     months, summary = save_report(result, arguments.output or new_folder(spark, "report"))
     shown = months.select("entry_key", "outcome", "reason", "failure", "row_count", "note")
-    shown.where("outcome <> 'skipped'").orderBy("entry_key").show(arguments.rows, truncate=False)
-    summary.orderBy("scope").show(arguments.rows, truncate=False)
-    log_findings(months.select("entry_key", "note").dropna(), "changed column counts")
-    usage = cache_usage(mirror.builds.files).where("scope = 'total'").first()
-    if usage.warn:
-        log.warning("the build cache holds %d bytes; see --prune", usage.total_bytes)
+    saved = arguments.output or result.report
+    _print(shown.where("outcome <> 'skipped'").orderBy("entry_key"), arguments.rows, saved)
+    _print(summary.orderBy("scope"), arguments.rows, arguments.output)
     return result.exit_code
 
 
@@ -94,15 +94,15 @@ def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> int:
     resources = save_table(catalog.resources, f"{arguments.output}/catalog_resources.parquet")
     save_table(families, f"{arguments.output}/dataset_families.parquet")
     undated = resources.where("period IS NULL").select("family_key", "resource_name")
-    log_findings(undated, "resources whose name speaks of no month")
+    log_findings(undated, "resources whose name speaks of no month, saved without a period")
     return EXIT_OK
 
 
 def _upload(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.hub:
-        host = HubHost.connect(arguments.hub, create=arguments.create_repo)
+        host = HostedRepository(spark, HubHost.connect(arguments.hub, create=arguments.create_repo))
     else:
-        host = FolderHost(qualify(spark, arguments.to))
+        host = Repository(spark, arguments.to)
     commits = upload(
         Repository(spark, arguments.repo),
         host,
@@ -115,8 +115,14 @@ def _upload(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
     repository, builds = Repository(spark, arguments.repo), BuildCache(spark, arguments.build_dir)
-    replaced = unused_editions(repository.root, repository.entries)
-    _deliver(replaced.union(unused_editions(builds.root, builds.files)), arguments)
+    published, drafts = (
+        files.select(F.concat(F.lit(f"{root}/"), "file_path").alias("location"), "size_bytes")
+        for root, files in (
+            (builds.root, releasable_builds(builds, repository.entries)),
+            (repository.root, repository.abandoned_drafts()),
+        )
+    )
+    _deliver(published.union(drafts), arguments)
     return EXIT_OK
 
 
@@ -143,7 +149,18 @@ def _open_mirror(spark: SparkSession, arguments: argparse.Namespace, **cache_opt
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         rows = save_table(rows, arguments.output)
-    rows.show(arguments.rows, truncate=False)
+    _print(rows, arguments.rows, arguments.output)
+
+
+def _print(rows: DataFrame, wanted: int | None, saved_in: str | None) -> None:
+    """Print tab-separated rows: all of them, unless fewer are ``wanted`` or all are saved."""
+    if wanted is not None or saved_in:
+        rows = rows.limit(_PREVIEW_ROWS if wanted is None else wanted)
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+    if saved_in:
+        log.info("all rows are in %s", saved_in)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,7 +171,8 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(command=action)
         own.add_argument("--output", required=needs_output, help="new folder for the full result")
-        own.add_argument("--rows", type=int, default=50, help="how many rows to print")
+        own.add_argument("--rows", type=int, help="print only so many rows")
+        own.add_argument("--report-dir", default="mensario-reports", help="where findings are kept")
         return own
 
     publish = command("publish", _publish, "plan a run (the default), or carry it out")
@@ -164,11 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--no-hub", action="store_true", help="plan without consulting the repository")
     add("--force", action="store_true", help="convert and send unchanged months too")
     add("--reconcile", "--reconciliar", action="store_true", help="adopt files without an entry")
-    add("--prune", "--prune-parquet", action="store_true", help="release published builds")
+    add("--prune", "--prune-parquet", action="store_true", help="find published builds")
     add("--family", "--familia", dest="families", action="append", help="repeatable; default all")
     add("--period", "--periodo", dest="periods", action="append", help="YYYY-MM; repeatable")
     add("--exclude", action="append", metavar="FAMILY/PERIOD", help="hold back; repeatable")
     add("--limit", "--limite", dest="upload_limit", type=int, help="stop after so many uploads")
+    add("--language", action="append", help="of the data, for the card; repeatable")
+    add("--license", help="of the data, for the card")
     add("--trust-registry", action="store_true", help="use the digests noted at download")
     add("--download-schemes", nargs="*", default=WEB_SCHEMES, help="links that may be followed")
 
@@ -179,13 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--portal", metavar="URL", help="the portal's package_show link, with {slug} in it")
     add("--packages", help="a folder of package_show responses saved earlier")
 
-    send = command("upload", _upload, "send the repository to where consumers read it")
+    send = command("upload", _upload, "send the repository to another place")
     host = send.add_mutually_exclusive_group(required=True)
     host.add_argument("--to", help="a folder or bucket")
     host.add_argument("--hub", help="a dataset on the Hugging Face Hub, as owner/name")
     send.add_argument("--create-repo", action="store_true", help="create that dataset if needed")
 
-    unused = command("unused", _unused, "list stored editions that nothing refers to")
+    unused = command("unused", _unused, "list the files that may be deleted")
 
     snapshot = command("snapshot", _snapshot, "save the mirror as tables", needs_output=True)
     snapshot.add_argument("--contents", action="store_true", help="include all lines and rows")

@@ -5,6 +5,10 @@ RECIPE = "v1|dtype=str|compression=zstd|period=str"
 COMPRESSION = "zstd"
 PERIOD_COLUMN = "periodo_referencia"
 
+# Months lie at data/<family>/<period>.parquet, in the repository and in the build cache.
+DATA_FOLDER = "data"
+REPORTS_FOLDER = "_reports"
+
 # The documents of a mirror, and the version of their JSON layout.
 MANIFEST_FILE = "manifest.json"
 BUILD_INDEX_FILE = "build-index.json"

@@ -15,3 +15,7 @@ class UntrustedState(RuntimeError):
 
 class CommitRejected(RuntimeError):
     """Raised by a repository's guard to turn one commit down."""
+
+
+class DownloadFailed(RuntimeError):
+    """A link did not yield its file. Unlike an error of the storage, it fails only its month."""

@@ -7,6 +7,8 @@ are counted and cut as bytes and decoded only once, when their values are needed
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mensario.conventions import PERIOD_COLUMN
+
 # Candidates in order of preference: the first encoding that decodes every byte is taken, and
 # the most frequent separator, ties going to the earlier one.
 UTF8, CP1252, LATIN1 = "utf-8-sig", "cp1252", "latin-1"
@@ -40,6 +42,10 @@ def elect_encoding(utf8_broken: Column, cp1252_broken: Column) -> Column:
     return F.when(~utf8_broken, UTF8).when(~cp1252_broken, CP1252).otherwise(LATIN1)
 
 
+def is_empty_line(raw: str) -> Column:
+    return F.expr(f"length({raw}) <= 2 AND {raw} IN (X'', {LF}, {CRLF})")
+
+
 def without_line_end(raw: str) -> Column:
     """Drop one final LF or CRLF; a lone CR is data."""
     return F.expr(
@@ -66,12 +72,16 @@ def decode(raw: str, encoding: str = "encoding") -> Column:
     )
 
 
+def outside_quotes(raw: str) -> str:
+    """SQL for what remains of ``raw``, as text, without its quoted stretches."""
+    return f"""regexp_replace(string({raw}), '"[^"]*+"', '')"""
+
+
 def field_count(raw: str, separator: str = "separator") -> Column:
     """The number of fields of a record; separators between quotes don't count."""
-    unquoted = f"""regexp_replace(string({raw}), '"[^"]*+"', '')"""
     return F.expr(
         f"""if(contains({raw}, X'22'),
-               size(split({unquoted}, concat(r'\\', {separator}))),
+               size(split({outside_quotes(raw)}, concat(r'\\', {separator}))),
                {_removed(raw, separator)} + 1)"""
     )
 
@@ -93,7 +103,26 @@ def split_fields(text: str, separator: str = "separator") -> Column:
 
 
 def column_names(header: str) -> Column:
-    """Header fields as names: ``Unnamed: i`` for an empty one, ``.k`` on a name's k-th repeat."""
+    """Header fields as the names of a written month, which never repeat.
+
+    An empty field is ``Unnamed: i``. A name that is taken, by the period column or further left,
+    gets the least ``.k`` with which it is neither taken nor a field of the header.
+    """
+    named = f"transform({header}, (name, i) -> if(name = '', concat('Unnamed: ', i), name))"
+    numbered = f"transform(sequence(1, 2 * size({header})), k -> concat(name, '.', k))"
+    free = f"get(array_except({numbered}, concat(taken, {header})), 0)"
+    unique = f"if(array_contains(taken, name), {free}, name)"
+    return F.expr(
+        f"""if(size(array_union({header}, array('', '{PERIOD_COLUMN}'))) = size({header}) + 2,
+               {header},
+               aggregate({named}, array('{PERIOD_COLUMN}'),
+                         (taken, name) -> array_append(taken, {unique}),
+                         taken -> slice(taken, 2, size(taken))))"""
+    )
+
+
+def header_labels(header: str) -> Column:
+    """Header fields for a report: ``Unnamed: i`` if empty, ``.k`` on a name's k-th repeat."""
     return F.expr(
         f"""transform({header}, (name, i) -> CASE
                 WHEN name = '' THEN concat('Unnamed: ', i)

@@ -4,22 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_TOKEN = r"\\u[0-9A-F]{4}|\\.|[^\\]++"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'maxStringLen', '2147483647')"""
 
 
-def parse_exactly_one(text: str) -> Column:
-    """The text as a variant if it is exactly one valid JSON value, else null.
+def is_one_value(text: str) -> Column:
+    """Whether the text is exactly one valid JSON value, of any size.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array that ends in the text's own hash leaves it nothing to ignore.
     """
-    return F.expr(
-        f"""transform(
-                array(try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))
-                               AS array<variant>)),
-                items -> if(size(items) = 2
-                            AND to_json(get(items, 1)) = string(xxhash64({text}))
-                            AND is_valid_utf8({text}), get(items, 0), NULL))[0]"""
-    )
+    ending = f"string(xxhash64({text}))"
+    items = f"from_json(concat('[', {text}, ',', {ending}, ']'), 'array<string>', {_STRICT})"
+    return F.expr(f"slice({items}, 2, 2) <=> array({ending}) AND is_valid_utf8({text})")
+
+
+def members(text: str, schema: str) -> Column:
+    """The members of a JSON object that ``schema`` names; null where one has another shape.
+
+    Variants have a limited size, so a schema should ask for them only for the small parts of a
+    document. Whether the rest of the text is valid is for :func:`is_one_value` to say.
+    """
+    return F.expr(f"from_json({text}, '{schema}', {_STRICT})")
 
 
 def quoted(text: str) -> Column:

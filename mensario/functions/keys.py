@@ -32,3 +32,8 @@ def key_path(key: Column | str) -> Column:
 def path_key(path: Column | str) -> Column:
     """The key of a path with exactly the form ``data/<family>/<period>.parquet``, else null."""
     return F.nullif(F.regexp_extract(path, _DATA_PATH, 1), F.lit(""))
+
+
+def is_storable(key: str) -> Column:
+    """Whether a key's path is a file in a folder of its family, and so can't leave its store."""
+    return F.col(key).rlike(r"\A(?!\.\.?/)[^/\x00]+/[^/\x00]*\z")

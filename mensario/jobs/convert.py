@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from mensario.conventions import RECIPE
+from mensario.functions.keys import is_storable
 from mensario.operators.records import Inspection, inspect_sources
 from mensario.schemas import MONTH
 from mensario.sources.store import SourceStore
@@ -20,14 +21,19 @@ def convert_months(
     Returns those months with ``member_name`` and ``column_names`` of their file, and either the
     refusal as ``failure`` or the counts and place of what was written. Files are judged before
     anything is written, so a refused month leaves nothing behind and stops no other. A month
-    also fails if the rows written are not as many as the records judged.
+    also fails if its file is not of the ``size_bytes`` that it had when it was hashed, or if the
+    rows written are not as many as the records judged.
     """
-    written = write_months(inspection, months.select("file_id", "entry_key", *MONTH), root)
-    failure = """CASE WHEN verdict <> 'ok' THEN verdict
-                      WHEN NOT row_count <=> data_records THEN 'changed_while_read' END"""
+    written = write_months(inspection, months, root)
+    hashed_bytes = "size_bytes" if "size_bytes" in months.columns else "NULL"
+    failure = f"""CASE WHEN {hashed_bytes} <> coalesce(source_bytes, 0) THEN 'changed_while_read'
+                       WHEN obstacle IS NOT NULL THEN obstacle
+                       WHEN NOT storable THEN 'impossible_path'
+                       WHEN NOT row_count <=> data_records THEN 'changed_while_read' END"""
     converted = (
         months.join(inspection.files, "file_id")
         .join(written, "entry_key", "left")
+        .withColumn("storable", is_storable("entry_key"))
         .selectExpr(
             *months.drop("entry_key").columns,
             *written.columns,
@@ -47,6 +53,7 @@ def build_months(sources: SourceStore, months: DataFrame, root: str) -> DataFram
         "entry_key",
         "file_path",
         "file_id",
+        "size_bytes",
         "source_sha256",
         "url AS source_url",
         "resource_id",
@@ -54,6 +61,6 @@ def build_months(sources: SourceStore, months: DataFrame, root: str) -> DataFram
         f"'{datetime.now(UTC).isoformat(timespec='seconds')}' AS built_at",
     )
     result_folder = new_folder(months.sparkSession, "built")
-    # Unpacked archives can be as large as the data itself, so they go as soon as it is written.
+    # Lines and parts are as large as the data itself, so they go as soon as it is written.
     with temporary_scratch(months.sparkSession):
         return convert_months(inspect_sources(sources, months), records, root, result_folder)

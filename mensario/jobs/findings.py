@@ -1,19 +1,32 @@
 """Tell the operator about rows that need attention, however many there are."""
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from mensario.storage.scratch import new_folder, save_table
+from mensario.settings import REPORT_FOLDER
+from mensario.storage.scratch import qualify, save_table, shared_folder
 
 log = logging.getLogger(__name__)
 
 _SHOWN = 10
 
 
+def dated_folder(parent: str, label: str) -> str:
+    """An unused location in ``parent`` whose name sorts by time."""
+    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{label}-{uuid.uuid4().hex[:8]}"
+
+
 def report_findings(findings: DataFrame, title: str) -> None:
-    """Save all findings as a Parquet table, and log the first ones with its location."""
-    folder = new_folder(findings.sparkSession, title.replace(" ", "-"))
+    """Save all findings as a Parquet table, and log the first ones with its location.
+
+    The table lies in the session's report folder, where no scratch clean-up reaches it.
+    """
+    spark = findings.sparkSession
+    parent = spark.conf.get(REPORT_FOLDER, None) or f"{shared_folder(spark)}/mensario-reports"
+    folder = dated_folder(qualify(spark, parent), title.replace(" ", "-"))
     log_findings(save_table(findings, folder), f"{title} (all are in {folder})")
 
 

@@ -1,67 +1,46 @@
 """The run: plan the months, convert those that need it, and publish them in bounded commits."""
 
+import json
 import logging
-from dataclasses import dataclass
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.conventions import EXIT_FAILURES, EXIT_OK, STATUS_FAILED, STATUS_OK
+from mensario.audits.builds import cache_bytes
+from mensario.conventions import CACHE_WARNING_BYTES, REPORTS_FOLDER
 from mensario.jobs.convert import build_months
-from mensario.jobs.findings import log_findings
+from mensario.jobs.findings import dated_folder, log_findings
 from mensario.jobs.mirror import Mirror
 from mensario.jobs.prune import prune
 from mensario.jobs.reconcile import find_orphans, reconcile
+from mensario.jobs.report import account_for_months
+from mensario.jobs.result import RunResult
+from mensario.operators.batches import number_commits
 from mensario.operators.execution import no_rows, side_by_side
 from mensario.plans.decisions import VISITING_ORDER, needs_conversion
 from mensario.plans.options import DRY_RUN, PUSH, SAMPLE, RunOptions
 from mensario.plans.run_plan import in_scope, plan_months, plan_until_limit, split_excluded
+from mensario.plans.waves import split_into_waves
 from mensario.schemas import MONTH, PROVENANCE, TABLES
+from mensario.storage.files import write_blocks
 from mensario.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_BUILD_FIELDS = (*PROVENANCE, "location", "parts")
-
-
-@dataclass(frozen=True)
-class RunResult:
-    """What a run did.
-
-    ``months`` has one row per visited month; see :func:`carry_out`. ``entries_at_start`` is the
-    manifest as loaded. ``pruned`` and ``orphans`` are the verdicts of those steps if they ran,
-    and ``missed_periods`` the requested periods that the run never came to.
-    """
-
-    months: DataFrame
-    entries_at_start: DataFrame
-    pruned: DataFrame | None
-    orphans: DataFrame | None
-    failed_months: int
-    missed_periods: list[str]
-
-    @property
-    def failures(self) -> DataFrame:
-        return _failures(self.months)
-
-    @property
-    def exit_code(self) -> int:
-        return EXIT_FAILURES if self.failed_months or self.missed_periods else EXIT_OK
-
-    @property
-    def status(self) -> str:
-        return STATUS_OK if self.exit_code == EXIT_OK else STATUS_FAILED
+_BUILD_FIELDS = (*PROVENANCE, "location")
 
 
 def run(mirror: Mirror, options: RunOptions | None = None) -> RunResult:
     """Prune, adopt, then plan, convert and publish, as far as the ``options`` say.
 
     A month that fails is reported and stops no other. All state is in the manifest and the build
-    cache, so a run that was cut off at any point is finished by simply running again.
+    cache and is saved wave by wave, so a run that was cut off at any point is finished by simply
+    running again. The report goes into a new folder in the build cache's ``_reports``.
     """
-    options = options or RunOptions()
-    families, repository = mirror.catalog.families, mirror.repository
-    options.check_families(families)
+    started, options = time.monotonic(), options or RunOptions()
+    options.check_families(mirror.catalog.families)
     at_start = _manifest(mirror, options)
     pruned = prune(mirror.builds, at_start, apply=options.push) if options.prune else None
     orphans = _handle_orphans(mirror, at_start, options) if options.uses_repository else None
@@ -69,46 +48,47 @@ def run(mirror: Mirror, options: RunOptions | None = None) -> RunResult:
     months, excluded = split_excluded(in_scope(mirror.catalog.months, options), options)
     outcomes = carry_out(mirror, months, options)
 
-    closing_steps = [
-        lambda: log_findings(_failures(outcomes), "failed months"),
+    reports = f"{mirror.builds.root}/{REPORTS_FOLDER}"
+    report = None if options.mode == DRY_RUN else dated_folder(reports, options.mode)
+    adopts = options.push and options.reconcile
+    figures = [
+        lambda: account_for_months(outcomes, at_start, report),
         lambda: _missed_periods(months, outcomes, excluded, options),
+        lambda: orphans.where("outcome = 'adoptable'").count() if adopts else 0,
+        lambda: cache_bytes(mirror.builds.files),
     ]
-    if options.push and repository.changed:
-        closing_steps.append(repository.write_manifest)
-        closing_steps.append(lambda: repository.write_card(families, update=options.update_card))
-    failed, missed, *_ = side_by_side(mirror.spark, *closing_steps)
-    if missed:
-        log.warning("no month was visited for %s", ", ".join(missed))
-    result = RunResult(outcomes, at_start, pruned, orphans, failed, missed)
-    level = logging.WARNING if result.exit_code else logging.INFO
-    log.log(level, "%s: %s", options.mode, result.status)
+    found = side_by_side(mirror.spark, *figures, *_closing_steps(mirror, outcomes, options))
+    seconds = round(time.monotonic() - started, 3)
+    result = RunResult(outcomes, at_start, pruned, orphans, *found[: len(figures)], seconds, report)
+    _announce(result, options)
     return result
 
 
 def carry_out(
-    mirror: Mirror,
-    months: DataFrame,
-    options: RunOptions,
-    *,
-    few: bool = False,
-    run_id: str | None = None,
+    mirror: Mirror, months: DataFrame, options: RunOptions, run_id: str | None = None
 ) -> DataFrame:
-    """Plan the given months and, as far as the mode allows, build and commit them.
+    """Plan the given months and, as far as the mode allows, build and commit them wave by wave.
 
     Returns their plan with ``outcome`` ('planned', 'not_cached', 'skipped', 'reused',
     'converted' or 'failed'), ``failure``, the ``build`` that serves the month's source if there
-    is one, and ``commit_no`` if it was sent.
+    is one, and ``commit_no`` if it was sent. Commits don't depend on where the waves end.
     """
-    entries = _manifest(mirror, options)
-    builds = mirror.builds.builds(months)
-    if options.upload_limit is None:
-        plan = plan_months(months, mirror.sources, entries, builds, options, few=few)
-    else:
-        plan = plan_until_limit(months, mirror.sources, entries, builds, options)
-    built = build_planned(mirror, stage(plan, "plan"))
-    if not options.push:
-        return built.selectExpr("*", "int(NULL) AS commit_no")
-    return commit_built(mirror, built, options.commit_size, run_id)
+    make_plan = plan_months if options.upload_limit is None else plan_until_limit
+    entries, builds = _manifest(mirror, options), mirror.builds.builds(months)
+    plan = stage(make_plan(months, mirror.sources, entries, builds, options), "plan")
+
+    finished, carried = [], []
+    for wave, open_family in split_into_waves(plan):
+        outcomes = build_planned(mirror, wave)
+        if options.push:
+            built = reduce(DataFrame.unionByName, carried, outcomes)
+            outcomes = commit_built(mirror, built, options.commit_size, run_id, open_family)
+            if open_family is not None:
+                mirror.repository.write_manifest()
+                goes_on = F.col("family_key") == open_family
+                carried, outcomes = [outcomes.where(goes_on)], outcomes.where(~goes_on)
+        finished.append(outcomes)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def build_planned(mirror: Mirror, plan: DataFrame) -> DataFrame:
@@ -141,6 +121,7 @@ def build_planned(mirror: Mirror, plan: DataFrame) -> DataFrame:
                 "outcome": F.expr(outcome),
                 "failure": F.expr(failure),
                 "build": F.coalesce("fresh", "build"),
+                "commit_no": F.expr("int(NULL)"),
             }
         )
         .drop("fresh")
@@ -148,28 +129,65 @@ def build_planned(mirror: Mirror, plan: DataFrame) -> DataFrame:
 
 
 def commit_built(
-    mirror: Mirror, built: DataFrame, commit_size: int, run_id: str | None = None
+    mirror: Mirror,
+    built: DataFrame,
+    commit_size: int,
+    run_id: str | None = None,
+    open_family: str | None = None,
 ) -> DataFrame:
-    """Publish the reused and converted months; those of a rejected commit have failed."""
-    ready = built.where("outcome IN ('reused', 'converted')")
-    commits = mirror.repository.commit(
-        ready.select(*MONTH, "entry_key", "file_path", "build.*"),
-        mirror.builds.root,
-        max_files=commit_size,
-        run_id=run_id,
+    """Publish the reused and converted months; those of a rejected commit have failed.
+
+    Months that have a ``commit_no`` were sent before and only count in the numbering. The last
+    commit of the ``open_family``, which has more months to come, waits unless it is full.
+    """
+    ready = built.where("outcome IN ('reused', 'converted') OR commit_no IS NOT NULL").selectExpr(
+        *MONTH, "entry_key", "file_path", "build.*", "false AS adopted", "commit_no IS NULL AS due"
+    )
+    closed = F.col("commit_is_full") | ~F.col("family_key").eqNullSafe(open_family)
+    due = number_commits(ready, commit_size).where(F.col("due") & closed)
+    sent = mirror.repository.commit(due, mirror.builds.root, run_id).selectExpr(
+        "explode(entry_keys) AS entry_key", "commit_no AS sent_in", "rejection"
     )
-    sent = commits.selectExpr("explode(entry_keys) AS entry_key", "commit_no", "rejection")
     outcomes = built.join(sent, "entry_key", "left").withColumns(
         {
             "outcome": F.expr("nvl2(rejection, 'failed', outcome)"),
             "failure": F.expr("coalesce(concat('commit_rejected: ', rejection), failure)"),
+            "commit_no": F.coalesce("commit_no", "sent_in"),
         }
     )
-    return stage(outcomes.drop("rejection"), "outcomes")
+    return stage(outcomes.drop("sent_in", "rejection"), "outcomes")
 
 
-def _failures(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("outcome = 'failed'").select("entry_key", "failure")
+def _closing_steps(mirror: Mirror, outcomes: DataFrame, options: RunOptions) -> list:
+    """What a push does last: note the digests of its downloads, and write manifest and card."""
+    repository, registry = mirror.repository, mirror.registry
+
+    def note_downloads() -> None:
+        noted = registry.digests.toDF("cache_name", "source_sha256")
+        fetched = outcomes.where("NOT cached AND source_sha256 IS NOT NULL")
+        if not (unnoted := fetched.join(noted, noted.columns, "left_anti")).isEmpty():
+            registry.note(unnoted)
+
+    def write_card() -> None:
+        stated = {"language": options.language, "license": options.license}
+        repository.write_card(mirror.catalog.families, update=options.update_card, **stated)
+
+    if not options.push:
+        return []
+    steps = [note_downloads, repository.write_manifest]
+    return [*steps, write_card] if repository.changed or options.update_card else steps
+
+
+def _announce(result: RunResult, options: RunOptions) -> None:
+    if result.report:
+        summary = json.dumps(result.summary, indent=2)
+        write_blocks(f"{result.report}/summary.json", [summary.encode()])
+    if result.missed_periods:
+        log.warning("no month was visited for %s", ", ".join(result.missed_periods))
+    if result.cache_bytes >= CACHE_WARNING_BYTES:
+        log.warning("the build cache holds %d bytes; pruning tells what can go", result.cache_bytes)
+    level = logging.WARNING if result.exit_code else logging.INFO
+    log.log(level, "%s: %s", options.mode, json.dumps(result.summary))
 
 
 def _manifest(mirror: Mirror, options: RunOptions) -> DataFrame:
@@ -180,7 +198,7 @@ def _manifest(mirror: Mirror, options: RunOptions) -> DataFrame:
 
 def _handle_orphans(mirror: Mirror, entries: DataFrame, options: RunOptions) -> DataFrame | None:
     """Warn about the orphans in the run's scope, and reconcile them if that is asked for."""
-    orphans = find_orphans(mirror.catalog.families, mirror.repository.plain_files, entries)
+    orphans = find_orphans(mirror.catalog.families, mirror.repository.files_at_start, entries)
     orphans, _ = split_excluded(in_scope(orphans, options), options)
     if options.reconcile:
         return reconcile(mirror, orphans, push=options.push)

@@ -20,7 +20,7 @@ def rewrite_adopted(mirror: Mirror) -> DataFrame:
     repository = mirror.repository
     adopted = repository.entries.where("adopted").selectExpr("entry_key", "source_sha256 AS old")
     months = mirror.catalog.months.join(adopted, "entry_key", "left_semi")
-    outcomes = carry_out(mirror, months, RunOptions(push=True, force=True), few=True)
+    outcomes = carry_out(mirror, months, RunOptions(push=True, force=True))
     repository.write_manifest()
     return adopted.join(outcomes, "entry_key", "left").selectExpr(
         "entry_key",

@@ -1,154 +1,39 @@
-"""Send a repository's commits, its manifest and its card to the host that consumers read."""
+"""Send what one repository holds to another: a folder, a bucket or a hosted dataset."""
 
-import uuid
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.conventions import CARD_FILE, COMMIT_FILES, MANIFEST_FILE
-from mensario.errors import CommitRejected
+from mensario.conventions import CARD_FILE, COMMIT_FILES
 from mensario.functions.keys import key_path, month_of_key
-from mensario.operators.batches import describe_commits, number_commits
-from mensario.operators.execution import no_rows, spread
-from mensario.schemas import MONTH
-from mensario.storage.files import atomic_output, exists, open_file, write_blocks
-from mensario.storage.hosts import Host
-from mensario.storage.manifest_file import read_manifest
-from mensario.storage.month_files import part_path
+from mensario.operators.batches import number_commits
+from mensario.schemas import ENTRY_FIELDS
+from mensario.storage.files import exists
+from mensario.storage.hosts import HostedRepository
 from mensario.storage.repository import Repository
-from mensario.storage.scratch import new_folder, stage
-from mensario.storage.versions import VersionedTable
-
-_UPLOADED = "entry_key string, uploaded_edition string, hosted_parts int"
 
 
 def upload(
-    repository: Repository, host: Host, *, max_files: int = COMMIT_FILES, update_card: bool = False
+    repository: Repository,
+    destination: Repository | HostedRepository,
+    *,
+    max_files: int = COMMIT_FILES,
+    update_card: bool = False,
 ) -> DataFrame:
-    """Bring ``host`` up to date in bounded commits, and return one row for each of them.
+    """Bring ``destination`` up to date in bounded commits, and return one row for each of them.
 
-    There a month is ``data/<family>/<period>.parquet``, followed for a large one by
-    ``<period>.000001.parquet`` and so on, so the card's pattern finds all of it. The manifest
-    follows only once every commit has landed, so it never names data that the host lacks. What
-    has landed is remembered, and the next upload sends only the rest.
+    Its own manifest says what it lacks, and raises before anything is sent if it can't be
+    trusted. Each commit brings its months' data and entries together, so after a rejection the
+    destination holds exactly the other commits, and the next upload sends the rest.
     """
-    _keep_hosted_entries(repository, host)
-    folder = f"{repository.root}/_uploads/{uuid.uuid5(uuid.NAMESPACE_URL, host.name).hex}"
-    uploaded = VersionedTable(folder, "entry_key", no_rows(repository.spark, _UPLOADED))
-    months = stage(number_commits(_due(repository, uploaded.read()), max_files), "uploads")
-
-    tickets = _send(months, repository.root, host)
-    commits = describe_commits(months).join(tickets, ["family_key", "commit_no"], "left")
-    commits = stage(_commit(commits, host), "uploaded")
-    landed = commits.where("rejection IS NULL")
-    uploaded.upsert(months.join(landed, ["family_key", "commit_no"], "left_semi"))
-
-    if commits.where("rejection IS NOT NULL").isEmpty():
-        repository.write_manifest()
-        documents = [MANIFEST_FILE] + [CARD_FILE] * (update_card or not host.has(CARD_FILE))
-        present = [name for name in documents if exists(f"{repository.root}/{name}")]
-        if sent := [host.send(name, f"{repository.root}/{name}") for name in present]:
-            host.commit(sent, f"Atualizar {', '.join(present)}")
-    return commits
-
-
-def _keep_hosted_entries(repository: Repository, host: Host) -> None:
-    """Take in the entries that only the host's manifest has, so that replacing it loses none.
-
-    If that manifest can't be trusted, this raises before anything is sent.
-    """
-    if not host.has(MANIFEST_FILE):
-        return
-    copy = f"{new_folder(repository.spark, 'hosted')}/{MANIFEST_FILE}"
-    write_blocks(copy, host.read(MANIFEST_FILE))
-    hosted = read_manifest(repository.spark, copy)
-    foreign = hosted.join(repository.entries, "entry_key", "left_anti")
-    if not foreign.isEmpty():
-        repository.record(foreign)
-
-
-def _due(repository: Repository, uploaded: DataFrame) -> DataFrame:
-    """The months whose edition the host hasn't got: committed ones, and plain files."""
-    plain = repository.months.where("commit_no IS NULL")
-    committed = repository.entries.where("commit_no IS NOT NULL").withColumns(
-        {**month_of_key(), "file_path": key_path("entry_key")}
-    )
-    edition = "concat_ws(' ', location, source_sha256, parquet_bytes)"
-    return (
-        committed.unionByName(plain)
-        .join(uploaded, "entry_key", "left")
-        .where(f"NOT uploaded_edition <=> {edition}")
-        .selectExpr(
-            *MONTH,
-            "entry_key",
-            "file_path",
-            "parquet_bytes",
-            "location",
-            "parts",
-            f"{edition} AS uploaded_edition",
-            "greatest(parts, hosted_parts, 1) AS hosted_parts",
-        )
+    listed_only = repository.entries.where("commit_no IS NOT NULL AND location IS NULL")
+    months = repository.months.unionByName(
+        listed_only.withColumns({**month_of_key(), "file_path": key_path("entry_key")})
     )
-
-
-def _send(months: DataFrame, root: str, host: Host) -> DataFrame:
-    """Send all parts on all cores, and give each commit's ``tickets``.
-
-    Nothing is deleted on a host: parts that a month no longer needs are replaced by empty ones.
-    """
-    blanks = new_folder(months.sparkSession, "empty-parts")
-
-    def send_part(path: str, source: str, surplus: bool) -> bytes:
-        location = f"{root}/{source}"
-        return host.send(path, _without_rows(location, blanks) if surplus else location)
-
-    @F.arrow_udf("binary")
-    def send(paths: pa.Array, sources: pa.Array, surplus: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (paths, sources, surplus))
-        return pa.array(map(send_part, *columns), pa.binary())
-
-    hosted_path = "if(n = 0, file_path, format_string('data/%s.%06d.parquet', entry_key, n))"
-    parts = (
-        months.where("location IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, hosted_parts - 1)) AS n")
-        .selectExpr("*", "n >= coalesce(parts, 1) AS surplus", "least(n, parts - 1) AS part_no")
-    )
-    source = F.nvl2("parts", part_path(), "location")
-    return (
-        spread(parts)
-        .withColumn("ticket", send.asNondeterministic()(F.expr(hosted_path), source, "surplus"))
-        .groupBy("family_key", "commit_no")
-        .agg(F.collect_list("ticket").alias("tickets"))
-    )
-
-
-def _commit(commits: DataFrame, host: Host) -> DataFrame:
-    def attempt(tickets: list[bytes] | None, message: str) -> str | None:
-        try:
-            if tickets:
-                host.commit(tickets, message)
-        except CommitRejected as rejection:
-            return str(rejection)
-        return None
-
-    @F.arrow_udf("string")
-    def land(tickets: pa.Array, messages: pa.Array) -> pa.Array:
-        return pa.array(map(attempt, tickets.to_pylist(), messages.to_pylist()), pa.string())
-
-    # Only tickets travel here; the data is at the host already.
-    queues = commits.repartition(1) if host.serial else spread(commits, "family_key")
-    return (
-        queues.sortWithinPartitions("family_key", "commit_no")
-        .withColumn("rejection", land.asNondeterministic()("tickets", "message"))
-        .drop("tickets")
-    )
-
-
-def _without_rows(location: str, folder: str) -> str:
-    """Write a Parquet file with the columns of another and no rows, and return its location."""
-    empty = f"{folder}/{uuid.uuid4().hex}.parquet"
-    with open_file(location) as source, atomic_output(empty) as target:
-        pq.write_table(pq.read_schema(source).empty_table(), target)
-    return empty
+    entry = F.struct("entry_key", *ENTRY_FIELDS).alias("entry")
+    due = months.select("*", entry).join(destination.entries.select(entry), "entry", "left_anti")
+    numbered = number_commits(due.drop("entry", "commit_no"), max_files)
+    commits = destination.commit(numbered, repository.root)
+    destination.write_manifest()
+    if exists(card := f"{repository.root}/{CARD_FILE}"):
+        destination.copy_card(card, update=update_card)
+    return commits

@@ -12,8 +12,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
-from typing import IO
+from contextlib import contextmanager, suppress
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -22,16 +21,17 @@ from pyspark.sql import DataFrame
 from mensario.operators.byte_streams import (
     LINE_SCHEMA,
     Batches,
+    Files,
     cut_lines,
-    each_file,
-    in_file_order,
+    map_files,
     read_ahead,
     record_batch,
     to_batches,
 )
 from mensario.operators.spreadsheets import SHEET, WORKBOOK, sheet_as_text
+from mensario.settings import MAX_RECORD_BYTES
 from mensario.storage.files import BLOCK_BYTES, open_file, resolve, write_blocks
-from mensario.storage.scratch import new_folder, stage
+from mensario.storage.scratch import new_folder
 
 _IN_MEMORY_BYTES = 64 * 1024**2
 # What reading a damaged, encrypted or unsupported archive raises.
@@ -42,6 +42,7 @@ _DAMAGE = (
     struct.error,
     ParseError,
     EOFError,
+    OSError,
     LookupError,
     OverflowError,
     ValueError,
@@ -49,57 +50,57 @@ _DAMAGE = (
 )
 
 
-def archive_kinds(blocks: DataFrame) -> DataFrame:
+class StorageFailure(Exception):
+    """An archive's bytes could not be read. That says nothing about the archive, so it raises."""
+
+
+def archive_kinds(lines: DataFrame) -> DataFrame:
     """``file_id`` and ``kind``, 'xlsx' or 'zip', of each archive, from its directory alone."""
-    spool = new_folder(blocks.sparkSession, "spool")
+    spool = new_folder(lines.sparkSession, "spool")
 
     def kind_of(content: Iterator[bytes]) -> str:
-        try:
-            with _open_archive(content, spool) as archive:
-                return _kind(archive)
-        except _DAMAGE:
-            return "zip"
+        with _seekable(content, spool) as stream, suppress(*_DAMAGE):
+            return _kind(zipfile.ZipFile(stream))
+        return "zip"
 
-    def classify(batches: Batches) -> Batches:
-        rows = ((file_id, kind_of(content)) for file_id, content in each_file(batches))
+    def classify(files: Files) -> Batches:
+        rows = ((file_id, kind_of(content)) for file_id, content in files)
         return to_batches(rows, pa.int64(), pa.string())
 
-    return stage(in_file_order(blocks).mapInArrow(classify, "file_id bigint, kind string"), "kinds")
+    return map_files(lines, classify, "file_id bigint, kind string")
 
 
-def unpack_archives(blocks: DataFrame, kinds: Collection[str]) -> tuple[DataFrame, DataFrame]:
+def unpack_archives(lines: DataFrame, kinds: Collection[str]) -> tuple[DataFrame, DataFrame]:
     """Unpack the data member of archives of some ``kinds``: the first CSV file or sheet.
 
     Returns the archives (``file_id``, ``kind``, ``member_name``) and the members' lines, whose
     ``line_no`` is their byte offset. ``member_name`` is null for an archive of another kind,
     without the member, or damaged; lines it gave before the damage showed must not be used.
     """
-    spool = new_folder(blocks.sparkSession, "spool")
+    spool = new_folder(lines.sparkSession, "spool")
+    longest = MAX_RECORD_BYTES.of(lines.sparkSession)
 
-    def unpack(batches: Batches) -> Batches:
-        for file_id, content in each_file(batches):
-            yield from _unpack(file_id, content, kinds, spool)
+    def unpack(files: Files) -> Batches:
+        for file_id, content in files:
+            with _seekable(content, spool) as stream:
+                yield from _unpack(file_id, stream, kinds, longest)
 
-    schema = f"{LINE_SCHEMA}, kind string, member_name string"
-    rows = stage(in_file_order(blocks).mapInArrow(unpack, schema), "unpacked")
+    rows = map_files(lines, unpack, f"{LINE_SCHEMA}, kind string, member_name string")
     return (
         rows.where("kind IS NOT NULL").select("file_id", "kind", "member_name"),
         rows.where("kind IS NULL").select("file_id", "line_no", "raw_bytes"),
     )
 
 
-def _unpack(file_id: int, content: Iterator[bytes], kinds: Collection[str], spool: str) -> Batches:
+def _unpack(file_id: int, stream: io.RawIOBase, kinds: Collection[str], longest: int) -> Batches:
     kind, sound_member = "zip", None
-    try:
-        with _open_archive(content, spool) as archive:
-            kind = _kind(archive)
-            member, text = _data_member(archive) if kind in kinds else (None, [])
-            for offsets, lines in cut_lines(text):
-                file_ids, blank = pa.repeat(file_id, len(lines)), pa.nulls(len(lines), pa.string())
-                yield record_batch(file_ids, offsets, lines, blank, blank)
-            sound_member = member
-    except _DAMAGE:
-        pass
+    with suppress(*_DAMAGE), zipfile.ZipFile(stream) as archive:
+        kind = _kind(archive)
+        member, text = _data_member(archive) if kind in kinds else (None, [])
+        for offsets, lines in cut_lines(text, longest):
+            file_ids, blank = pa.repeat(file_id, len(lines)), pa.nulls(len(lines), pa.string())
+            yield record_batch(file_ids, offsets, lines, blank, blank)
+        sound_member = member
     types = (pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.string())
     yield from to_batches([(file_id, None, None, kind, sound_member)], *types)
 
@@ -124,26 +125,44 @@ def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[byte
 
 
 @contextmanager
-def _open_archive(content: Iterator[bytes], spool: str) -> Iterator[zipfile.ZipFile]:
-    with _seekable(content, spool) as stream, zipfile.ZipFile(stream) as archive:
-        yield archive
-
-
-@contextmanager
-def _seekable(content: Iterator[bytes], spool: str) -> Iterator[IO[bytes]]:
+def _seekable(content: Iterator[bytes], spool: str) -> Iterator[io.RawIOBase]:
     """An archive's directory is at its end: keep a small one in memory, spool a large one."""
     start = read_ahead(content, _IN_MEMORY_BYTES)
     if len(start) < _IN_MEMORY_BYTES:
-        try:
-            yield io.BytesIO(start)
-        except OSError as error:
-            raise zipfile.BadZipFile("memory can't fail, so the content has") from error
+        yield _Stream(pa.BufferReader(start))
         return
     own_copy = f"{spool}/{uuid.uuid4().hex}"
     write_blocks(own_copy, itertools.chain([start], content))
     try:
-        with open_file(own_copy) as stream:
-            yield stream
+        with open_file(own_copy) as file:
+            yield _Stream(file)
     finally:
         system, path = resolve(own_copy)
         system.delete_file(path)
+
+
+class _Stream(io.RawIOBase):
+    """Asks its file only for bytes that exist, so any error of the file is one of the storage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("the archive points before its start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        size = left if size < 0 else min(size, left)
+        try:
+            data = self._file.read_at(size, self._position) if size else b""
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        self._position += len(data)
+        return data

@@ -1,44 +1,45 @@
 """Group a family's months into commits bounded by number and size."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from mensario.conventions import COMMIT_BYTES, COMMIT_FILES
-from mensario.schemas import MONTH
 
 
 def number_commits(
     months: DataFrame, max_files: int = COMMIT_FILES, max_bytes: int = COMMIT_BYTES
 ) -> DataFrame:
-    """Add ``commit_no``, counting from 1 within each family.
+    """Add ``commit_no``, counting from 1 within each family, and whether the ``commit_is_full``.
 
     Months join the open commit oldest first. It closes once it holds ``max_files`` months or at
     least ``max_bytes`` of ``parquet_bytes``, so its last month may take it over the byte bound.
-    Where a commit ends depends on where the one before ended, which no window can express; the
-    sorted months are folded as a stream instead, in constant memory.
+    Where a commit ends depends on where the one before ended, which no window can express. So
+    each family's months, which the calendar bounds, are folded as an array.
     """
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, commit_no, files, size = None, 0, 0, 0
-        for batch in batches:
-            numbers = []
-            families, sizes = batch["family_key"].to_pylist(), batch["parquet_bytes"].to_pylist()
-            for family, month_size in zip(families, sizes, strict=True):
-                if family != current:
-                    current, commit_no, files, size = family, 1, 0, 0
-                elif files >= max_files or size >= max_bytes:
-                    commit_no, files, size = commit_no + 1, 0, 0
-                files, size = files + 1, size + month_size
-                numbers.append(commit_no)
-            yield batch.append_column("commit_no", pa.array(numbers, pa.int32()))
-
-    schema = StructType([*months.schema, StructField("commit_no", IntegerType())])
-    in_order = months.repartition("family_key").sortWithinPartitions(*MONTH, "file_path")
-    return in_order.mapInArrow(fold, schema)
+    starts = f"""aggregate(
+        transform(months, m -> coalesce(m.month.parquet_bytes, 0)),
+        struct(array(0) AS starts, 0 AS seen, 0L AS bytes),
+        (state, size) -> if(
+            state.seen + 1 - element_at(state.starts, -1) >= {max_files}
+                OR state.bytes + size >= {max_bytes},
+            struct(array_append(state.starts, state.seen + 1) AS starts,
+                   state.seen + 1 AS seen, 0L AS bytes),
+            struct(state.starts AS starts, state.seen + 1 AS seen, state.bytes + size AS bytes)),
+        state -> state.starts) AS starts"""
+    commits = """posexplode(transform(starts, (start, i) -> struct(
+        i + 1 < size(starts) AS is_full,
+        slice(months, start + 1, coalesce(get(starts, i + 1), size(months)) - start).month AS months
+    ))) AS (position, batch)"""
+    return (
+        months.selectExpr("family_key", "struct(period, file_path, struct(*) AS month) AS ordered")
+        .groupBy("family_key")
+        .agg(F.expr("sort_array(collect_list(ordered)) AS months"))
+        .selectExpr("months", starts)
+        .selectExpr(commits)
+        .selectExpr(
+            "inline(batch.months)", "position + 1 AS commit_no", "batch.is_full AS commit_is_full"
+        )
+    )
 
 
 def describe_commits(numbered: DataFrame, *more: Column) -> DataFrame:

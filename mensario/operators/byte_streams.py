@@ -5,11 +5,12 @@ They are the only steps in which a file meets a single task, and they stream: no
 file in memory.
 """
 
+import errno
 import hashlib
 import itertools
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
 import numpy as np
@@ -18,115 +19,148 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.storage.files import read_blocks, write_blocks
+from mensario.errors import DownloadFailed
+from mensario.operators.joins import join_salted
+from mensario.settings import PART_BYTES
+from mensario.storage.files import children, read_blocks, stays_inside, write_blocks
 from mensario.storage.scratch import stage, temporary_folder
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, raw_bytes binary"
 DIGEST_SCHEMA = "size_bytes bigint, source_sha256 string"
 
-# Wide gaps between line numbers make chunks so small that a file for each would cost more.
-_SPOOL_FROM_BYTES = 16 * 1024
+_USUAL_LINE_BYTES = 128
+_SAMPLES_PER_PIECE = 32
+_BROADCAST_FILES = 1_000_000
+# Errors that are about a file's name, and not about the storage.
+_BAD_NAME = {errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR, errno.EEXIST, errno.EILSEQ}
 
 Batches = Iterator[pa.RecordBatch]
+Files = Iterator[tuple[object, Iterator[bytes]]]
 
 
-@contextmanager
-def spooled_blocks(lines: DataFrame, chunk_width: int) -> Iterator[DataFrame]:
-    """The bytes of ``lines`` as *blocks*, which are valid until the end of the ``with``.
+def map_files(
+    lines: DataFrame, handle: Callable[[Files], Batches], schema: str, key: str = "file_id"
+) -> DataFrame:
+    """Feed ``handle`` each ``key`` that has a line, with its bytes, and stage what it returns.
 
-    A block is a line of a file's first chunk, or the location at which a later chunk was
-    ``spooled`` to shared storage. So all cores share the sorting of a large file, and the task
-    that has to go through it gets a bounded number of lines and then reads at storage speed.
+    The bytes are scanned and shuffled once. A short file is handled where it is sorted. A long one
+    is sorted in pieces on all cores and spooled to shared storage, so that the task which has to
+    go through it only reads.
     """
+    long_files = stage(_long_files(lines, key), "long-files")
+    if long_count := long_files.count():
+        lines = _join_by_file(lines, long_files, key, "left")
+    else:
+        lines = lines.selectExpr("*", "double(NULL) AS stride")
+    pieces = (
+        lines.selectExpr("*", "coalesce(floor(line_no / stride), 0) AS piece")
+        .repartition(key, "piece")
+        .sortWithinPartitions(key, "line_no")
+        .selectExpr(key, "stride IS NULL AS is_short", "piece", "raw_bytes")
+    )
     with temporary_folder(lines.sparkSession, "spool") as folder:
 
-        def spool_chunk(chunk: tuple[int, int], content: Iterator[pa.Buffer]) -> tuple:
-            file_id, chunk_no = chunk
-            start = read_ahead(content, _SPOOL_FROM_BYTES)
-            if len(start) < _SPOOL_FROM_BYTES:
-                return file_id, chunk_no * chunk_width, "", start
-            location = f"{folder}/{file_id}-{chunk_no}"
-            write_blocks(location, itertools.chain([start], content))
-            return file_id, chunk_no * chunk_width, location, b""
-
-        def spool(batches: Batches) -> Batches:
-            rows = itertools.starmap(spool_chunk, _each_run(batches))
-            return to_batches(rows, pa.int64(), pa.int64(), pa.string(), pa.binary())
-
-        later_chunks = (
-            lines.where(f"line_no >= {chunk_width}")
-            .repartition("file_id", "chunk_no")
-            .sortWithinPartitions("file_id", "line_no")
-            .select("file_id", "chunk_no", "raw_bytes")
-            .mapInArrow(spool, "file_id bigint, line_no bigint, spooled string, raw_bytes binary")
-        )
-        yield (
-            lines.where(f"line_no < {chunk_width}")
-            .selectExpr("file_id", "line_no", "'' AS spooled", "raw_bytes")
-            .union(later_chunks)
+        def spool_of(name: object) -> str:
+            return f"{folder}/{uuid.uuid5(uuid.NAMESPACE_URL, str(name)).hex}"
+
+        def short_files(batches: Batches) -> Files:
+            for (name, is_short, piece), content in _each_run(batches):
+                if is_short:
+                    yield name, content
+                else:
+                    write_blocks(f"{spool_of(name)}/{piece}", content)
+
+        def spooled_files(batches: Batches) -> Files:
+            for (name,) in each_row(batches):
+                spool = spool_of(name)
+                numbers = sorted(int(piece) for piece, _ in children(spool) if piece[0] != ".")
+                locations = [f"{spool}/{number}" for number in numbers]
+                yield name, itertools.chain.from_iterable(map(read_blocks, locations))
+
+        def handled(rows: DataFrame, files_in: Callable[[Batches], Files]) -> DataFrame:
+            return stage(rows.mapInArrow(lambda part: handle(files_in(part)), schema), "files")
+
+        results = handled(pieces, short_files)
+        if not long_count:
+            return results
+        one_each = long_files.select(key).repartitionByRange(long_count, key)
+        return results.union(handled(one_each, spooled_files))
+
+
+def _long_files(lines: DataFrame, key: str) -> DataFrame:
+    """The files of more than two parts, each with the ``stride`` of line numbers that makes one.
+
+    It comes from the quartiles of a sample of the line numbers, so gaps don't matter and the
+    bytes are not read.
+    """
+    piece_lines = max(PART_BYTES.of(lines.sparkSession) // _USUAL_LINE_BYTES, 8)
+    one_in = max(piece_lines // _SAMPLES_PER_PIECE, 1)
+    return (
+        lines.where(f"xxhash64({key}, line_no) % {one_in} = 0")
+        .groupBy(key)
+        .agg(
+            F.expr(f"count(*) * {one_in} / {piece_lines} AS pieces"),
+            F.expr("percentile_approx(double(line_no), array(0.25, 0.75), 100) AS middle"),
         )
+        .where("pieces > 2")
+        .selectExpr(key, "greatest(2 * (middle[1] - middle[0]) / pieces, 1) AS stride")
+    )
 
 
-def in_file_order(blocks: DataFrame, key: str = "file_id") -> DataFrame:
-    """Arrange blocks for :func:`each_file`: every file in one partition, in order."""
-    ordered = blocks.repartition(key).sortWithinPartitions(key, "line_no")
-    return ordered.select(key, "spooled", "raw_bytes")
+def _join_by_file(lines: DataFrame, files: DataFrame, key: str, how: str) -> DataFrame:
+    if files.count() <= _BROADCAST_FILES:
+        return lines.join(F.broadcast(files), key, how)
+    return join_salted(lines, files, [key], "line_no", how)
 
 
-def digest_files(blocks: DataFrame) -> DataFrame:
-    """``file_id``, ``size_bytes`` and ``source_sha256`` of every file that has a block."""
+def digest_files(lines: DataFrame) -> DataFrame:
+    """``file_id``, ``size_bytes`` and ``source_sha256`` of every file that has a line."""
 
-    def digest(batches: Batches) -> Batches:
-        rows = ((file_id, *digest_of(content)) for file_id, content in each_file(batches))
+    def digest(files: Files) -> Batches:
+        rows = ((file_id, *digest_of(content)) for file_id, content in files)
         return to_batches(rows, pa.int64(), pa.int64(), pa.string())
 
-    schema = f"file_id bigint, {DIGEST_SCHEMA}"
-    return stage(in_file_order(blocks).mapInArrow(digest, schema), "digests")
+    return map_files(lines, digest, f"file_id bigint, {DIGEST_SCHEMA}")
 
 
-def save_files(blocks: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
+def save_files(lines: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """Write the file ``file_id`` of each target to its ``cache_path`` below ``folder``.
 
     Gives ``cache_path``, ``size_bytes`` and ``source_sha256``, the last two null where the file
     could not be stored.
     """
 
-    def save(batches: Batches) -> Batches:
-        rows = ((path, *store_file(folder, path, content)) for path, content in each_file(batches))
+    def save(files: Files) -> Batches:
+        rows = ((path, *store_file(folder, path, content)) for path, content in files)
         return to_batches(rows, pa.string(), pa.int64(), pa.string())
 
-    copies = (
-        targets.select("file_id", "cache_path")
-        .join(blocks, "file_id", "left")
-        .fillna({"spooled": ""})
-        .withColumn("raw_bytes", F.expr("coalesce(raw_bytes, X'')"))
-    )
-    schema = f"cache_path string, {DIGEST_SCHEMA}"
-    return stage(in_file_order(copies, "cache_path").mapInArrow(save, schema), "saved")
-
-
-def each_file(batches: Batches) -> Iterator[tuple[object, Iterator[bytes]]]:
-    """In a task: each key of the partition with an iterator over its bytes."""
-    for key, runs in itertools.groupby(_each_run(batches), lambda run: run[0][0]):
-        pieces = (read_blocks(spooled) if spooled else lines for (_, spooled), lines in runs)
-        yield key, itertools.chain.from_iterable(pieces)
-
-
-def cut_lines(blocks: Iterable[bytes], offset: int = 0) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Cut a stream after every LF. Yields the lines' byte offsets and their bytes."""
-    rest = b""
-    for block in itertools.chain(blocks, [b""]):
-        data = rest + block
-        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
-        if data and not block:
-            ends = np.array([len(data)])
-        bounds = np.concatenate([[0], ends])
+    copies = _join_by_file(lines, targets.select("file_id", "cache_path"), "file_id", "inner")
+    # An empty line each lets files without lines be written too.
+    openings = targets.selectExpr("cache_path", "0L AS line_no", "X'' AS raw_bytes")
+    contents = copies.select(openings.columns).union(openings)
+    return map_files(contents, save, f"cache_path string, {DIGEST_SCHEMA}", "cache_path")
+
+
+def cut_lines(
+    blocks: Iterable[bytes], longest: int, offset: int = 0
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Cut a stream after every LF. Yields the lines' byte offsets and their bytes.
+
+    A line is cut without LF once it is over ``longest`` bytes, which marks it as too long.
+    """
+    pending, size = [], 0
+    for block in itertools.chain(filter(None, blocks), [b""]):
+        ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + size + 1
+        pending.append(block)
+        size += len(block)
+        if not len(ends) and size and (size > longest or not block):
+            ends = np.array([size])
         if len(ends):
+            data, bounds = b"".join(pending), np.concatenate([[0], ends])
             buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
             lines = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
             yield pa.array(bounds[:-1] + offset), lines
-        offset += bounds[-1]
-        rest = data[bounds[-1] :]
+            pending, size, offset = [data[ends[-1] :]], size - ends[-1], offset + ends[-1]
 
 
 def read_ahead(blocks: Iterator[bytes], size: int) -> bytes:
@@ -147,11 +181,12 @@ def digest_of(blocks: Iterable[bytes]) -> tuple[int, str]:
 
 
 def store_file(folder: str, path: str, blocks: Iterable[bytes]) -> tuple[int | None, str | None]:
-    """Write a stream below ``folder``; its size and digest, or nulls if that failed.
+    """Write a stream below ``folder``; its size and digest, or nulls if the file is at fault.
 
-    Paths derive from the portal's names, so one that would leave the folder is refused.
+    It is if its download fails, or if its path, which derives from the portal's names, is
+    impossible or would leave the folder. Errors of the storage raise, so that Spark tries again.
     """
-    if ".." in path.split("/"):
+    if not stays_inside(path):
         return None, None
     state = hashlib.sha256()
 
@@ -162,7 +197,9 @@ def store_file(folder: str, path: str, blocks: Iterable[bytes]) -> tuple[int | N
 
     try:
         return write_blocks(f"{folder}/{path}", hashed()), f"sha256:{state.hexdigest()}"
-    except (OSError, ValueError) as error:
+    except (DownloadFailed, OSError) as error:
+        if isinstance(error, OSError) and error.errno not in _BAD_NAME:
+            raise
         logging.getLogger(__name__).warning("%s was not stored: %s", path, error)
         return None, None
 

@@ -1,6 +1,6 @@
 """Small helpers for running work on a cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_TASK_BYTES = 1024**3
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all cores, keeping equal ``keys`` together.
@@ -18,6 +20,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_by_bytes(rows: DataFrame, size: str) -> DataFrame:
+    """Like :func:`spread`, in as many more tasks as keep each to about a GiB of ``size``.
+
+    A failed task then repeats little. ``rows`` is read twice.
+    """
+    total = rows.selectExpr(f"sum({size})").first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, total // _TASK_BYTES))
+
+
 def spread_if_few_files(rows: DataFrame) -> DataFrame:
     """For rows that are costly to process: share them out unless their files already do."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -30,6 +42,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<{row}>))").limit(0)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves ``spark`` as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

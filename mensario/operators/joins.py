@@ -11,8 +11,10 @@ def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.join(new.select(key), key, "left_anti").unionByName(new.select(old.columns))
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, key: list[str], salt_by: str) -> DataFrame:
-    """Inner join with one row of ``facts`` per key, where a key may hold any share of ``rows``.
+def join_salted(
+    rows: DataFrame, facts: DataFrame, key: list[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with few ``facts`` per key, where a key may hold any share of ``rows``.
 
     Adaptive execution can't split a hot key when one side is an aggregate over that key. So the
     rows are spread by their ``salt_by`` column, and each fact is copied only to the salts that
@@ -20,7 +22,7 @@ def join_salted(rows: DataFrame, facts: DataFrame, key: list[str], salt_by: str)
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {_SALTS}) AS _salt")
     copies = salted.select(*key, "_salt").distinct().join(facts, key)
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def join_previous_month(months: DataFrame, history: DataFrame, value: str) -> DataFrame:

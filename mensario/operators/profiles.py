@@ -1,9 +1,12 @@
 """What the bytes of each file say about it: kind, encoding, separator, quoting, line ends.
 
-Lines are reduced map-side to one row of counters per chunk, so their bytes are not shuffled.
-Whatever depends on order, such as the quotes before a line, is settled on those few rows.
+Lines are reduced map-side to a few rows of counters per chunk, so their bytes are not shuffled.
+Whatever depends on order, such as the quotes before a line, is settled on those rows.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +19,16 @@ from mensario.functions.delimited import (
     breaks_cp1252,
     breaks_utf8,
     elect_encoding,
+    is_empty_line,
     occurrences,
+    outside_quotes,
 )
+from mensario.operators.joins import join_salted
+from mensario.operators.ordering import with_running_totals
 
 CHUNK = ["file_id", "chunk_no"]
-WHOLE_FILE = "OVER (PARTITION BY file_id)"
 
+_CHUNKS_PER_TASK = 1_000_000
 # A line that holds nothing, or nothing but a byte order mark.
 _BLANK = "X'', X'0A', X'0D0A', X'EFBBBF', X'EFBBBF0A', X'EFBBBF0D0A'"
 
@@ -40,11 +47,28 @@ def file_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_chunks(lines: DataFrame) -> DataFrame:
-    """One row of counters per chunk. All are of fixed width, which keeps aggregation hashed."""
-    marked = lines.withColumns({"quotes": quote_count(), "invalid": breaks_utf8("raw_bytes")})
-    return marked.groupBy(CHUNK).agg(
+def profile_chunks(lines: DataFrame, *, by_width: bool = False) -> DataFrame:
+    """One row of counters per chunk. All are of fixed width, which keeps aggregation hashed.
+
+    A line is *odd* if it has an odd number of quotes. With ``by_width``, lines are told apart by
+    the ``fields_by_<separator>`` they would have, for each separator that the file may elect.
+    """
+    counts = {name: occurrences("raw_bytes", f"'{mark}'") for name, mark in SEPARATORS.items()}
+    marked = lines.withColumns(
+        {**counts, "quotes": quote_count(), "invalid": breaks_utf8("raw_bytes")}
+    )
+    widths = []
+    if by_width:
+        bare = f"if(quotes = 0, '', {outside_quotes('raw_bytes')})"
+        marked = marked.withColumn("bare", F.expr(bare))
+        for name, mark in SEPARATORS.items():
+            marks = F.when(F.expr("quotes = 0"), F.col(name))
+            fields = marks.otherwise(occurrences("bare", f"'{mark}'")) + 1
+            widths.append(F.when(~is_empty_line("raw_bytes"), fields).alias(f"fields_by_{name}"))
+    return marked.groupBy(*CHUNK, *widths).agg(
+        F.expr("count(*) AS lines"),
         F.expr("min(line_no) AS first_line"),
+        F.expr("max(line_no) AS last_line"),
         F.expr(
             f"min(if(length(raw_bytes) <= 5 AND raw_bytes IN ({_BLANK}), NULL, line_no))"
             " AS first_filled_line"
@@ -53,58 +77,82 @@ def profile_chunks(lines: DataFrame) -> DataFrame:
         F.expr(f"min_by(startswith(raw_bytes, {BYTE_ORDER_MARK}), line_no) AS starts_marked"),
         F.expr(f"max_by(endswith(raw_bytes, {LF}), line_no) AS ends_with_break"),
         F.expr("sum(length(raw_bytes)) AS size_bytes"),
+        F.expr("max(length(raw_bytes)) AS longest_line"),
         F.expr(f"count_if(endswith(raw_bytes, {LF})) AS breaks"),
         F.expr(f"count_if(endswith(raw_bytes, {CRLF})) AS crlf_breaks"),
         F.expr("count_if(invalid) AS invalid_utf8_lines"),
         F.expr("min(if(invalid, line_no, NULL)) AS first_invalid_line"),
         F.max(breaks_cp1252("raw_bytes")).alias("invalid_cp1252"),
         F.expr("sum(quotes) AS quotes"),
+        F.expr("count_if(quotes % 2 = 1) AS odd_lines"),
         F.expr("min(if(quotes % 2 = 1, line_no, NULL)) AS first_odd_line"),
-        *(
-            F.sum(occurrences("raw_bytes", f"'{separator}'")).alias(name)
-            for name, separator in SEPARATORS.items()
-        ),
+        F.expr("max(if(quotes % 2 = 1, line_no, NULL)) AS last_odd_line"),
+        *(F.expr(f"sum({name}) AS {name}") for name in SEPARATORS),
     )
 
 
-def with_file_facts(chunks: DataFrame) -> DataFrame:
-    """Add to each chunk what holds for its whole file, and how the chunks before it end.
+@dataclass(frozen=True)
+class ByFile:
+    """Steps that relate the chunks of a file to each other, or to rows about the file.
 
-    ``packed``, ``has_bom``, ``encoding``, ``separator`` and ``open_quote`` describe the file.
-    ``starts_open`` says that the chunk begins inside a quoted field, and ``opening_chunk`` is
-    then the chunk in which that field's record began.
+    While all chunks together are few enough for one task, these are windows and plain joins. Once
+    they are ``crowded``, by a huge file or by wide gaps between line numbers, no step gathers the
+    chunks of a file. The results are the same.
     """
-    before = (
-        "OVER (PARTITION BY file_id ORDER BY chunk_no"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    totals = chunks.selectExpr(
-        "*",
-        f"min(first_line) {WHOLE_FILE} AS file_first_line",
-        f"min(first_filled_line) {WHOLE_FILE} AS file_first_filled_line",
-        f"min_by(starts_packed, chunk_no) {WHOLE_FILE} AS packed",
-        f"min_by(starts_marked, chunk_no) {WHOLE_FILE} AS has_bom",
-        f"sum(invalid_utf8_lines) {WHOLE_FILE} > 0 AS file_invalid_utf8",
-        f"max(invalid_cp1252) {WHOLE_FILE} AS file_invalid_cp1252",
-        f"sum(quotes) {WHOLE_FILE} % 2 = 1 AS open_quote",
-        f"coalesce(sum(quotes) {before}, 0) % 2 = 1 AS starts_open",
-        f"max(if(first_odd_line IS NULL, NULL, chunk_no)) {before} AS opening_chunk",
-        *(f"sum({name}) {WHOLE_FILE} AS file_{name}" for name in SEPARATORS),
-    )
-    counts = [f"file_{name}" for name in SEPARATORS]
-    choices = " ".join(f"WHEN file_{name} THEN '{mark}'" for name, mark in SEPARATORS.items())
-    return totals.withColumns(
-        {
-            "encoding": elect_encoding(F.col("file_invalid_utf8"), F.col("file_invalid_cp1252")),
-            "separator": F.expr(f"CASE greatest({', '.join(counts)}) {choices} END"),
-        }
-    ).drop("file_invalid_utf8", "file_invalid_cp1252", *counts)
-
-
-def starts_inside_quotes(chunk_starts_open: str = "false") -> Column:
-    """Whether an odd number of quotes precedes a line, from its chunk's ``line_quotes``."""
-    earlier = (
-        Window.partitionBy(CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    in_chunk = F.coalesce(F.sum("line_quotes").over(earlier), F.lit(0))
-    return (in_chunk + F.expr(f"int({chunk_starts_open})")) % 2 == 1
+
+    crowded: bool
+
+    @classmethod
+    def suited_to(cls, staged_chunks: DataFrame) -> "ByFile":
+        return cls(staged_chunks.count() > _CHUNKS_PER_TASK)
+
+    def join(self, chunks: DataFrame, files: DataFrame) -> DataFrame:
+        if self.crowded:
+            return join_salted(chunks, files, ["file_id"], "chunk_no")
+        return chunks.join(files, "file_id")
+
+    def with_facts(self, profiles: DataFrame, *names: str) -> DataFrame:
+        """Add to each profile the named facts of its whole file; see :func:`_file_facts`."""
+        if self.crowded:
+            facts = _file_facts(F.expr)
+            files = profiles.groupBy("file_id").agg(*(facts[name].alias(name) for name in names))
+            return self.join(profiles, files)
+        facts = _file_facts(lambda total: F.expr(f"{total} OVER (PARTITION BY file_id)"))
+        return profiles.withColumns({name: facts[name] for name in names})
+
+    def with_sums_before(self, chunks: DataFrame, **columns: str) -> DataFrame:
+        """Add under each name the sum of a column over the file's earlier chunks."""
+        if self.crowded:
+            summed = with_running_totals(chunks, columns, ["chunk_no"], ["file_id"])
+            return summed.withColumns({n: F.expr(f"{n} - {c}") for n, c in columns.items()})
+        so_far = "OVER (PARTITION BY file_id ORDER BY chunk_no)"
+        sums = {name: F.expr(f"sum({own}) {so_far} - {own}") for name, own in columns.items()}
+        return chunks.withColumns(sums)
+
+
+def _file_facts(total: Callable[[str], Column]) -> dict[str, Column]:
+    counts = {mark: total(f"sum({name})") for name, mark in SEPARATORS.items()}
+    most = F.greatest(*counts.values())
+    not_utf8 = total("sum(invalid_utf8_lines)") > 0
+    return {
+        "packed": total("min_by(starts_packed, first_line)"),
+        "has_bom": total("min_by(starts_marked, first_line)"),
+        "encoding": elect_encoding(not_utf8, total("max(invalid_cp1252)")),
+        "separator": F.coalesce(*(F.when(count == most, mark) for mark, count in counts.items())),
+        "open_quote": total("sum(odd_lines)") % 2 == 1,
+        "file_bytes": total("sum(size_bytes)"),
+        "file_longest_line": total("max(longest_line)"),
+        **{
+            f"file_{name}": total(f"min({name})")
+            for name in ("first_line", "first_filled_line", "first_odd_line", "first_invalid_line")
+        },
+    }
+
+
+def odd_lines_before() -> Column:
+    """How many odd lines precede a line: ``odd_before`` its chunk, and those in it by ``odd``.
+
+    A line starts inside quotes if that number is odd.
+    """
+    so_far = Window.partitionBy(CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return F.expr("odd_before - odd") + F.sum("odd").over(so_far)

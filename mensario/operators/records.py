@@ -1,5 +1,9 @@
 """From the lines of source files to their records, headers and verdicts.
 
+Judging takes two scans. The first counts, for every chunk, the lines of each width. The second
+sets aside the few lines that can't be judged on their own: headers, archives, and the stretch of
+a chunk in which records go on over several lines. Only those are shuffled.
+
 Every join with lines is on file *and* chunk, and every window over lines is within a chunk, so
 a file of any size is spread over the cluster like many small ones.
 """
@@ -7,66 +11,129 @@ a file of any size is spread over the cluster like many small ones.
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.functions.delimited import (
-    CRLF,
-    LF,
+    SEPARATORS,
     UTF8,
     column_names,
     decode,
     field_count,
+    is_empty_line,
     split_fields,
     without_line_end,
 )
 from mensario.operators.archives import unpack_archives
 from mensario.operators.profiles import (
     CHUNK,
-    WHOLE_FILE,
+    ByFile,
+    odd_lines_before,
     profile_chunks,
     quote_count,
-    starts_inside_quotes,
-    with_file_facts,
 )
 from mensario.operators.spreadsheets import SHEET_SEPARATOR
-from mensario.sources.store import SourceStore, chunk_bytes
+from mensario.settings import CHUNK_BYTES, MAX_RECORD_BYTES
+from mensario.sources.store import SourceStore
 from mensario.storage.scratch import stage
 
 KINDS = ("text", "zip", "xlsx")
+TOO_LARGE = "record_too_large"
+
+_ASIDE_BOUNDS = ("top_line", "aside_from", "aside_to")
+_SET_ASIDE = "(line_no <= top_line OR coalesce(line_no BETWEEN aside_from AND aside_to, false))"
+# A record of several lines is a span, numbered in its file. Any other is known by its only line.
+_RECORD = ("file_id", "span", "only_line")
+
+
+@dataclass(frozen=True)
+class _Text:
+    """Some files' ``lines``, the ``layout`` of their chunks, and the lines set ``aside``."""
+
+    lines: DataFrame
+    layout: DataFrame
+    aside: DataFrame
+    by_file: ByFile
 
-_RUNAWAY_BYTES = 100 * 1024**2
+    def union(self, other: "_Text") -> "_Text":
+        return _Text(
+            self.lines.unionByName(other.lines),
+            self.layout.unionByName(other.layout),
+            self.aside.unionByName(other.aside),
+            ByFile(self.by_file.crowded or other.by_file.crowded),
+        )
+
+    def pieces(self) -> DataFrame:
+        """The lines set aside, each with its record and whether it is ``continued`` from above."""
+        unmarked = "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
+        return (
+            self.aside.withColumns({"odd": quote_count() % 2, "raw_bytes": F.expr(unmarked)})
+            .withColumn("odd_before", odd_lines_before())
+            .selectExpr(
+                "*",
+                "odd_before % 2 = 1 AS continued",
+                "if(odd = 1 OR odd_before % 2 = 1, odd_before DIV 2, NULL) AS span",
+                "if(odd = 1 OR odd_before % 2 = 1, NULL, line_no) AS only_line",
+            )
+            .where(F.expr("span IS NOT NULL") | ~is_empty_line("raw_bytes"))
+        )
 
 
 @dataclass(frozen=True)
 class Inspection:
     """What reading a set of source files found out.
 
-    ``files``
-        One row per file: ``kind``, ``member_name``, ``verdict`` ('ok' or why it is refused),
-        ``header``, ``column_names``, ``header_fields`` and its numbers of ``data_records``,
-        ``short_records`` and ``wide_records``.
-    ``chunks``
-        One row per chunk that holds a record, with the ``header_line``, ``header_fields``,
-        ``column_names`` and counts of its file, and its own ``first_record_no``.
-    ``records``
-        ``file_id``, ``chunk_no``, ``line_no``, ``encoding``, ``separator`` and the undecoded
-        ``raw_bytes`` of every record, headers included. Computed on use.
+    ``files`` has one row per file: ``kind``, ``member_name``, ``source_bytes``, ``text_bytes``,
+    ``verdict`` ('ok' or why it is refused), ``header``, ``column_names``, ``header_fields`` and its
+    numbers of ``data_records``, ``short_records`` and ``wide_records``. ``obstacle`` is what keeps
+    it from being converted: its refusal, or a record that is too large for Spark to hold.
     """
 
     files: DataFrame
-    chunks: DataFrame
-    records: DataFrame
-
-    @property
-    def readable_chunks(self) -> DataFrame:
-        return self.chunks.where("wide_records = 0")
+    _text: _Text
+
+    def records(self, wanted: DataFrame) -> DataFrame:
+        """The records, headers included, of the ``file_id`` of each ``wanted`` row, with that row.
+
+        They have ``line_no``, ``encoding``, ``separator``, the undecoded ``raw_bytes``, and the
+        ``bytes_before`` their chunk. A record that is too large to hold is not among them.
+        """
+        text = self._text
+        files = self.files.select("file_id", "header_line", "oversized").dropna()
+        layout = text.layout.select(
+            *CHUNK, "unpacked", "encoding", "separator", "bytes_before", *_ASIDE_BOUNDS
+        )
+        chunks = stage(text.by_file.join(layout, files.join(wanted, "file_id")), "chunks")
+
+        limits = chunks.selectExpr("file_id AS of_file", "chunk_no AS of_chunk", "oversized")
+        fits = """file_id = of_file AND chunk_no = of_chunk
+                  AND array_contains(oversized, span) IS NOT TRUE"""
+        assembled = (
+            text.pieces()
+            .join(limits, F.expr(fits), "left_semi")
+            .groupBy(*_RECORD, "unpacked")
+            .agg(
+                F.expr("min(chunk_no) AS chunk_no"),
+                F.expr("min(line_no) AS line_no"),
+                F.expr("listagg(raw_bytes) WITHIN GROUP (ORDER BY line_no) AS raw_bytes"),
+                F.expr("true AS assembled"),
+            )
+            .drop("span", "only_line")
+        )
+        return (
+            text.lines.where(~is_empty_line("raw_bytes"))
+            .selectExpr("*", "false AS assembled")
+            .unionByName(assembled)
+            .join(chunks, [*CHUNK, "unpacked"])
+            .where(f"assembled OR NOT {_SET_ASIDE}")
+            .withColumn("raw_bytes", without_line_end("raw_bytes"))
+            .drop("assembled", "unpacked", "oversized", *_ASIDE_BOUNDS)
+        )
 
-    def data_records(self, chunks: DataFrame) -> DataFrame:
-        """The records below the header in some of ``self.chunks``, joined with their chunk."""
-        return self.records.join(chunks, CHUNK).where("line_no > header_line")
+    def data_records(self, wanted: DataFrame) -> DataFrame:
+        """The :meth:`records` below the header."""
+        return self.records(wanted).where("line_no > header_line")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -82,192 +149,170 @@ def inspect_sources(
 
     Files that turn out to be of none of the ``kinds`` are left out.
     """
-    lines, files = sources.lines(wanted), sources.file_ids(wanted)
-    profiles = profile_chunks(lines)
-    if wanted is None:
-        profiles = profiles.join(files, "file_id", "left_semi")
-    layout = stage(_lay_out(profiles), "layout")
-    archive_ids = layout.where("packed AND first_chunk").select("file_id")
+    raw, files = _survey(sources.line_table(wanted)), sources.file_ids(wanted)
+    sizes = raw.layout.where("first_chunk").select("file_id", "packed", "file_bytes")
+    files = files.join(sizes.withColumnRenamed("file_bytes", "source_bytes"), "file_id", "left")
 
     texts = []
     if "text" in kinds:
-        plain = layout.where("NOT packed")
-        spanning = sources.lines(plain.where("spans_lines"))
-        texts.append(_Text.of(plain, lines, spanning))
+        plain = (rows.where("NOT packed") for rows in (raw.layout, raw.aside))
+        texts.append(_Text(raw.lines, *plain, raw.by_file))
     if set(kinds) == {"text"}:
-        files = files.join(archive_ids, "file_id", "left_anti")
-        files = files.selectExpr("file_id", "'text' AS kind", "string(NULL) AS member_name")
+        files = files.where("packed IS NOT TRUE")
+        files = files.selectExpr("*", "'text' AS kind", "string(NULL) AS member_name")
     else:
-        archives, members = _unpack(sources, archive_ids, kinds)
-        texts.append(members)
+        archives, lines = unpack_archives(raw.aside.where("packed"), kinds)
+        chunk_no = f"line_no DIV {CHUNK_BYTES.of(lines.sparkSession)} AS chunk_no"
+        texts.append(_survey(lines.selectExpr("*", chunk_no), archives.dropna()))
         files = files.join(archives, "file_id", "left").fillna({"kind": "text"})
         files = files.where(F.col("kind").isin(*kinds))
 
     text = reduce(_Text.union, texts)
-    records = _split_records(text)
-    chunks = stage(_measure_chunks(records), "shapes")
-    verdicts = _judge_files(files, text.layout, chunks)
-    return Inspection(verdicts, chunks, records.drop("may_be_header"))
-
+    return Inspection(stage(_judge_files(files.drop("packed"), text), "verdicts"), text)
 
-class _Text(NamedTuple):
-    """The layout of some chunks of delimited text, and their lines, joined with it.
 
-    In the chunks of ``simple_lines`` every line is a record; in those of ``spanning_lines`` some
-    record goes on over several. Files with an open quote have no lines here.
-    """
-
-    layout: DataFrame
-    simple_lines: DataFrame
-    spanning_lines: DataFrame
+def _survey(lines: DataFrame, archives: DataFrame | None = None) -> _Text:
+    """The two scans. ``archives`` are given if the lines are those of their members."""
+    profiles = stage(profile_chunks(lines, by_width=True), "profiles")
+    by_file = ByFile.suited_to(profiles)
+    layout = stage(_lay_out(profiles, by_file, archives), "layout")
+    affected = layout.where(
+        "packed OR NOT open_quote AND (first_line <= top_line OR aside_from IS NOT NULL)"
+    ).drop("widths", "first_line", "first_chunk", "open_quote", "file_bytes", "file_longest_line")
+    if by_file.crowded:
+        affected = stage(affected, "affected")
+    aside = stage(lines.join(affected, CHUNK).where(f"packed OR {_SET_ASIDE}"), "aside")
+    return _Text(lines.withColumn("unpacked", F.lit(archives is not None)), layout, aside, by_file)
 
-    @classmethod
-    def of(cls, layout: DataFrame, lines: DataFrame, spanning: DataFrame) -> "_Text":
-        unmarked = "if(line_no = marked_line, substring(raw_bytes, 4), raw_bytes)"
-
-        def in_chunks(rows: DataFrame, condition: str) -> DataFrame:
-            return rows.join(layout.where(f"{condition} AND NOT open_quote"), CHUNK).selectExpr(
-                "* EXCEPT (raw_bytes)",
-                f"{unmarked} AS raw_bytes",
-                "coalesce(line_no <= file_first_filled_line, true) AS may_be_header",
-            )
 
-        return cls(layout, in_chunks(lines, "NOT spans_lines"), in_chunks(spanning, "spans_lines"))
-
-    def union(self, other: "_Text") -> "_Text":
-        return _Text(*(own.unionByName(more) for own, more in zip(self, other, strict=True)))
-
-
-def _lay_out(profiles: DataFrame) -> DataFrame:
+def _lay_out(profiles: DataFrame, by_file: ByFile, archives: DataFrame | None) -> DataFrame:
     """All that is needed to cut each chunk into records without seeing the others.
 
-    Two stray quotes far apart would make one record of all between them, too large for any task.
-    A quote that stays open through ``_RUNAWAY_BYTES`` of whole chunks therefore counts as never
-    closed, which refuses that file instead of failing the job.
+    The header starts on the ``top_line`` at the latest. Outside ``aside_from`` to ``aside_to``
+    every line of the chunk is a record of its own.
     """
-    enclosed = "if(starts_open AND first_odd_line IS NULL, size_bytes, 0)"
-    return (
-        with_file_facts(profiles)
-        .selectExpr("*", f"sum({enclosed}) OVER (PARTITION BY file_id, opening_chunk) AS enclosed")
-        .selectExpr(
-            *CHUNK,
-            "first_line = file_first_line AS first_chunk",
-            "packed",
-            "encoding",
-            "separator",
-            f"open_quote OR max(enclosed) {WHOLE_FILE} > {_RUNAWAY_BYTES} AS open_quote",
-            "file_first_filled_line",
-            f"if(has_bom AND encoding = '{UTF8}', file_first_line, NULL) AS marked_line",
-            "starts_open",
-            "first_odd_line",
-            "opening_chunk",
-            "starts_open OR first_odd_line IS NOT NULL AS spans_lines",
-        )
-    )
-
-
-def _unpack(
-    sources: SourceStore, archive_ids: DataFrame, kinds: Collection[str]
-) -> tuple[DataFrame, _Text]:
-    """The archives, and the text of the sound ones' members."""
-    with sources.blocks(archive_ids) as blocks:
-        archives, lines = unpack_archives(blocks, kinds)
-    lines = lines.selectExpr("*", f"line_no DIV {chunk_bytes(lines.sparkSession)} AS chunk_no")
-    layout = (
-        _lay_out(profile_chunks(lines))
-        .join(archives.where("member_name IS NOT NULL"), "file_id")
-        .withColumn("separator", F.expr(f"if(kind = 'xlsx', '{SHEET_SEPARATOR}', separator)"))
-        .drop("kind", "member_name")
+    facts = ("packed", "encoding", "separator", "open_quote", "file_bytes", "file_longest_line")
+    firsts = ("has_bom", "file_first_line", "file_first_filled_line", "file_first_odd_line")
+    profiles = by_file.with_facts(profiles, *facts, *firsts)
+    if archives is not None:
+        separator = F.expr(f"if(kind = 'xlsx', '{SHEET_SEPARATOR}', separator)")
+        profiles = by_file.join(profiles, archives)
+        profiles = profiles.withColumns({"separator": separator, "packed": F.lit(False)})
+
+    width = " ".join(f"WHEN '{mark}' THEN fields_by_{name}" for name, mark in SEPARATORS.items())
+    chunks = profiles.groupBy(*CHUNK, *facts, *firsts).agg(
+        *(F.expr(f"min({name}) AS {name}") for name in ("first_line", "first_odd_line")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("last_line", "last_odd_line")),
+        *(F.expr(f"sum({name}) AS {name}") for name in ("size_bytes", "odd_lines")),
+        F.expr(f"collect_list(struct(CASE separator {width} END AS width, lines)) AS widths"),
     )
-    return archives, _Text.of(stage(layout, "layout"), lines, lines)
-
-
-def _split_records(text: _Text) -> DataFrame:
-    """One row per record. Only chunks with a line break inside quotes need a shuffle."""
-    joined = stage(_join_continued_lines(text.spanning_lines), "long-records")
-    return (
-        text.simple_lines.select(joined.columns)
-        .unionByName(joined)
-        .where(f"length(raw_bytes) > 2 OR raw_bytes NOT IN (X'', {LF}, {CRLF})")
-        .withColumn("raw_bytes", without_line_end("raw_bytes"))
+    chunks = by_file.with_sums_before(chunks, odd_before="odd_lines", bytes_before="size_bytes")
+    return chunks.selectExpr(
+        *CHUNK,
+        *facts,
+        "widths",
+        "odd_before",
+        "bytes_before",
+        "first_line",
+        f"{archives is not None} AS unpacked",
+        "first_line = file_first_line AS first_chunk",
+        f"if(has_bom AND encoding = '{UTF8}', file_first_line, NULL) AS marked_line",
+        "coalesce(file_first_filled_line, last_line) AS top_line",
+        "file_first_odd_line = file_first_filled_line AS header_spans",
+        "if(odd_before % 2 = 1, first_line, first_odd_line) AS aside_from",
+        "if((odd_before + odd_lines) % 2 = 1, last_line, last_odd_line) AS aside_to",
     )
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Append each line that starts inside quotes to the line on which its record began.
+def _measure_records(text: _Text, limit: int) -> DataFrame:
+    """The ``width`` of each record that was set aside, as a sum over its lines.
 
-    Lines that finish a record of an earlier chunk move to that chunk first. After that every
-    chunk starts outside quotes and can be handled on its own.
+    Only a record that may be the header is put together, as ``top``.
     """
-    so_far = Window.partitionBy(CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    home = "if(starts_open AND coalesce(line_no <= first_odd_line, true), opening_chunk, chunk_no)"
+    closed = """concat(if(continued, X'22', X''), raw_bytes,
+                       if(continued = (odd = 1), X'', X'22')) AS closed"""
+    in_header = "line_no <= top_line OR span = 0 AND header_spans AS in_header"
+    header_part = f"if(in_header AND bytes_before <= {limit}, raw_bytes, NULL)"
+    whole = f"if(length(start) = size AND size <= {limit}, start, NULL) AS raw_bytes"
     return (
-        lines.withColumns({"chunk_no": F.expr(home), "line_quotes": quote_count()})
-        .withColumn("continued", starts_inside_quotes())
-        .withColumn("record_line", F.expr("max(if(continued, NULL, line_no))").over(so_far))
-        .groupBy(*CHUNK, "record_line", "encoding", "separator")
+        text.pieces()
+        .selectExpr("*", closed, in_header)
+        .groupBy(*_RECORD, "encoding", "separator")
         .agg(
-            F.expr("listagg(raw_bytes) WITHIN GROUP (ORDER BY line_no) AS raw_bytes"),
-            F.expr("max(may_be_header) AS may_be_header"),
+            (F.sum(field_count("closed") - 1) + 1).alias("width"),
+            F.expr("min(line_no) AS header_line"),
+            F.expr("sum(length(raw_bytes)) AS size"),
+            F.expr("max(in_header) AS in_header"),
+            F.expr(f"listagg({header_part}) WITHIN GROUP (ORDER BY line_no) AS start"),
+        )
+        .selectExpr(
+            "file_id",
+            "width",
+            "1 AS lines",
+            f"if(in_header, struct(header_line, width, encoding, separator, {whole}), NULL) AS top",
+            f"if(size > {limit}, span, NULL) AS oversized",
         )
-        .withColumnRenamed("record_line", "line_no")
     )
 
 
-def _measure_chunks(records: DataFrame) -> DataFrame:
+def _measure_files(text: _Text, limit: int) -> DataFrame:
     """Compare every record's width with its header's, shuffling only counts and headers."""
-    widths = records.groupBy(
-        *CHUNK,
-        field_count("raw_bytes").alias("width"),
-        F.expr("if(may_be_header, struct(raw_bytes, encoding, separator), NULL)").alias("top"),
-    ).agg(F.expr("count(*) AS records"), F.expr("min(line_no) AS first_line"))
-    so_far = "OVER (PARTITION BY file_id ORDER BY chunk_no)"
+    counted = text.layout.where("NOT open_quote").selectExpr("file_id", "inline(widths)")
+    taken_back = text.aside.where(~is_empty_line("raw_bytes")).select(
+        "file_id", field_count("raw_bytes").alias("width"), F.expr("-1 AS lines")
+    )
+
+    def records(condition: str) -> str:
+        return f"aggregate(widths, 0L, (sum, w) -> sum + if({condition}, w.lines, 0))"
+
     return (
-        widths.selectExpr("*", f"min_by(width, first_line) {WHOLE_FILE} AS header_fields")
-        .groupBy(*CHUNK, "header_fields")
+        _measure_records(text, limit)
+        .unionByName(counted.dropna().unionByName(taken_back), allowMissingColumns=True)
+        .groupBy("file_id", "width")
         .agg(
-            F.expr("min(first_line) AS first_line"),
-            F.expr("min_by(top, first_line) AS top"),
-            F.expr("sum(records) AS records"),
-            F.expr("sum(if(width < header_fields, records, 0)) AS short"),
-            F.expr("sum(if(width > header_fields, records, 0)) AS wide"),
+            F.expr("sum(lines) AS lines"),
+            F.expr("min(top) AS top"),
+            F.expr("collect_list(oversized) AS oversized"),
+        )
+        .groupBy("file_id")
+        .agg(
+            F.expr("collect_list(struct(width, lines)) AS widths"),
+            F.expr("min(top) AS top"),
+            F.expr("flatten(collect_list(oversized)) AS oversized"),
         )
         .selectExpr("*", "top.*")
+        .withColumn("raw_bytes", without_line_end("raw_bytes"))
         .transform(with_fields)
         .selectExpr(
-            *CHUNK,
-            "first_line",
-            "header_fields",
-            f"min(first_line) {WHOLE_FILE} AS header_line",
-            f"min_by(fields, first_line) {WHOLE_FILE} AS header",
-            f"sum(records) {WHOLE_FILE} - 1 AS data_records",
-            f"sum(short) {WHOLE_FILE} AS short_records",
-            f"sum(wide) {WHOLE_FILE} AS wide_records",
-            f"greatest(sum(records) {so_far} - records, 1) AS first_record_no",
+            "file_id",
+            "oversized",
+            "header_line",
+            "fields AS header",
+            "int(width) AS header_fields",
+            f"{records('true')} - 1 AS data_records",
+            f"{records('w.width < top.width')} AS short_records",
+            f"{records('w.width > top.width')} AS wide_records",
         )
         .withColumn("column_names", column_names("header"))
     )
 
 
-def _judge_files(files: DataFrame, layout: DataFrame, chunks: DataFrame) -> DataFrame:
-    unbalanced = layout.where("open_quote AND first_chunk")
-    measured = chunks.where("first_line = header_line").select(
-        "file_id",
-        "header",
-        "column_names",
-        "header_fields",
-        "data_records",
-        "short_records",
-        "wide_records",
+def _judge_files(files: DataFrame, text: _Text) -> DataFrame:
+    limit = MAX_RECORD_BYTES.of(files.sparkSession)
+    facts = text.layout.where("first_chunk").selectExpr(
+        "file_id", "open_quote", "file_longest_line", "file_bytes AS text_bytes"
     )
-    verdict = """CASE WHEN kind <> 'text' AND member_name IS NULL THEN 'bad_archive'
-                      WHEN open_quote THEN 'open_quote'
-                      WHEN header_fields IS NULL THEN 'empty'
-                      WHEN wide_records > 0 THEN 'lost_columns'
-                      ELSE 'ok' END"""
+    verdict = f"""CASE WHEN kind <> 'text' AND member_name IS NULL THEN 'bad_archive'
+                       WHEN open_quote THEN 'open_quote'
+                       WHEN header_fields IS NULL THEN 'empty'
+                       WHEN file_longest_line > {limit} THEN '{TOO_LARGE}'
+                       WHEN wide_records > 0 THEN 'lost_columns'
+                       ELSE 'ok' END AS verdict"""
+    obstacle = f"""CASE WHEN verdict <> 'ok' THEN verdict
+                        WHEN size(oversized) > 0 OR header IS NULL THEN '{TOO_LARGE}' END"""
     return (
-        files.join(unbalanced.select("file_id", "open_quote"), "file_id", "left")
-        .join(measured, "file_id", "left")
-        .withColumn("verdict", F.expr(verdict))
-        .drop("open_quote")
+        files.join(facts, "file_id", "left")
+        .join(_measure_files(text, limit), "file_id", "left")
+        .selectExpr("* EXCEPT (open_quote, file_longest_line)", verdict)
+        .withColumn("obstacle", F.expr(obstacle))
     )

@@ -19,6 +19,7 @@ from mensario.operators.ordering import with_running_totals
 from mensario.plans.options import DRY_RUN, PUSH, SAMPLE
 
 VISITING_ORDER = ["family_no", "family_key", "period"]
+NEEDS_CONVERSION = f"upload AND run_mode <> '{DRY_RUN}' AND (force OR NOT reusable)"
 
 # Whether the run may use the month's file: only a push downloads.
 _HAS_FILE = f"(file_id IS NOT NULL AND (cached OR run_mode = '{PUSH}'))"
@@ -65,7 +66,7 @@ def decide(months: DataFrame) -> DataFrame:
 
 def needs_conversion(decided: DataFrame) -> DataFrame:
     """The uploads that no finished build can serve, in runs that convert."""
-    return decided.where(f"upload AND run_mode <> '{DRY_RUN}' AND (force OR NOT reusable)")
+    return decided.where(NEEDS_CONVERSION)
 
 
 def walk(decided: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:

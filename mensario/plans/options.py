@@ -29,7 +29,8 @@ class RunOptions:
     ``push`` downloads, converts and publishes. ``sample`` converts what is cached already and
     leaves the repository alone. ``no_hub`` plans as if nothing were published. ``force`` sends
     and converts unchanged months too. ``reconcile`` adopts published files that lack an entry,
-    and ``prune`` releases builds that are published.
+    and ``prune`` finds the builds that are published. ``language`` and ``license`` go into the
+    dataset card when it is written.
 
     ``families``, in the order given, and ``periods`` narrow the run; empty means all.
     ``exclusions`` holds ``family_key`` and ``period`` of months to hold back. The run stops once
@@ -48,6 +49,8 @@ class RunOptions:
     upload_limit: int | None = None
     commit_size: int | None = COMMIT_FILES
     update_card: bool = False
+    language: Sequence[str] | None = ()
+    license: str | None = None
 
     def __post_init__(self) -> None:
         for code, option, others in _CLASHES:

@@ -31,7 +31,8 @@ def month_states(
 
 def with_refusals(states: DataFrame, sources: SourceStore) -> DataFrame:
     """Add whether each month's source would be ``refused``."""
-    verdicts = inspect_sources(sources).files.selectExpr("file_id", "verdict <> 'ok' AS refused")
+    verdicts = inspect_sources(sources).files
+    verdicts = verdicts.selectExpr("file_id", "obstacle IS NOT NULL AS refused")
     return states.join(verdicts, "file_id", "left")
 
 

@@ -44,16 +44,13 @@ def plan_months(
     entries: DataFrame,
     builds: DataFrame | None,
     options: RunOptions,
-    *,
-    few: bool = False,
 ) -> DataFrame:
     """Decide each of ``months``; in a push, sources that are not cached are fetched for it.
 
-    ``builds`` may be None for a plan that nothing will be converted by. ``few`` says that the
-    months are a small share of all, as they are whenever the options narrow the run.
+    ``builds`` may be None for a plan that nothing will be converted by.
     """
     located = sources.locate(months, download=options.push)
-    identified = sources.with_digests(located, few=few or bool(options.families or options.periods))
+    identified = sources.with_digests(located)
     compared = compare_with_manifest(identified, entries)
     if builds is None:
         compared = compared.withColumn("reusable", F.lit(False))
@@ -89,7 +86,7 @@ def plan_until_limit(
     while True:
         within_reach = _up_to(likely_uploads, lookahead)
         nearby = months if within_reach is None else months.where(within_reach)
-        plan = stage(plan_months(nearby, sources, entries, builds, options, few=True), "plan")
+        plan = stage(plan_months(nearby, sources, entries, builds, options), "plan")
         if within_reach is None or plan.where("upload").count() >= options.upload_limit:
             limited = plan.withColumn("upload_limit", F.lit(options.upload_limit))
             return walk(limited).where("visited")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mensario.audits.builds import cache_usage, index_against_files, reuse_verdicts
+from mensario.audits.storage import editions_out_of_use
 from mensario.functions.keys import month_of_key
 from mensario.jobs.prune import prune
 from mensario.operators.batches import describe_commits, number_commits
@@ -35,7 +36,14 @@ def prune_build_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Release the builds that are published; gives every record's verdict and the bytes freed."""
     tables = Tables(spark, folder)
     root, files = new_folder(spark, "builds"), tables.read("build_files")
-    return prune(BuildCache(spark, root, records=tables.build_records, files=files), tables.entries)
+    builds = BuildCache(spark, root, records=tables.build_records, files=files)
+    return prune(builds, tables.entries).drop("size_bytes")
+
+
+def unused_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored editions that no manifest or cache listing points at, with cause and size."""
+    tables = Tables(spark, folder)
+    return editions_out_of_use(tables.read("stored_editions"), tables.read("edition_changes"))
 
 
 def commit_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mensario.audits.catalog import coverage_gaps, rival_claims, shared_links, stamp_agreement
+from mensario.audits.catalog import (
+    coverage_gaps,
+    month_changes,
+    rival_claims,
+    shared_links,
+    stamp_agreement,
+)
 from mensario.schemas import MONTH
 from mensario.sources.catalog import Catalog
-from mensario.sources.portal import rebuild_catalog
+from mensario.sources.portal import rebuild_catalog, refresh_catalog
 from mensario.sources.tables import Tables
 from mensario.storage.scratch import stage
 
@@ -27,15 +33,22 @@ def portal_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the catalogue from packages and resource names, and show what that changes.
 
     One row per family and resource. ``chosen`` marks the resource that wins its month, and
-    ``change`` compares family and period with those the catalogue held before.
+    ``change`` compares family and period with those the catalogue held before. A resource whose
+    package feeds no family is 'dropped', and is shown under the family it had.
     """
     old = Tables(spark, folder).catalog
     rebuilt = rebuild_catalog(old.families, old.resources)
     new = Catalog(old.families, stage(rebuilt.resources, "catalog"))
     before = old.resources.selectExpr("resource_id", "struct(family_key, period) AS old").distinct()
     winners = new.months.selectExpr("family_key", "resource_id", "true AS wins")
+    dropped = (
+        old.resources.join(new.resources, "resource_id", "left_anti")
+        .selectExpr("* EXCEPT (period)", "true AS dropped")
+        .distinct()
+    )
     return (
-        new.resources.join(before, "resource_id")
+        new.resources.unionByName(dropped, allowMissingColumns=True)
+        .join(before, "resource_id")
         .join(winners, ["family_key", "resource_id"], "left")
         .selectExpr(
             "family_key",
@@ -46,7 +59,8 @@ def portal_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
             "period",
             "wins IS NOT NULL AS chosen",
             "old.period AS previous_period",
-            """CASE WHEN old.family_key <> family_key THEN 'family_changed'
+            """CASE WHEN dropped THEN 'dropped'
+                    WHEN old.family_key <> family_key THEN 'family_changed'
                     WHEN old.period <=> period THEN 'unchanged'
                     WHEN old.period IS NULL THEN 'period_found'
                     WHEN period IS NULL THEN 'period_lost'
@@ -55,6 +69,13 @@ def portal_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def portal_month_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that the portal's newest answers list, withdraw, replace, move or rename."""
+    tables = Tables(spark, folder)
+    refreshed = refresh_catalog(tables.catalog, tables.read("portal_responses"))
+    return month_changes(tables.catalog, refreshed)
+
+
 def duplicate_period_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The resources of months that more than one claims, and which claim wins."""
     return rival_claims(Tables(spark, folder).catalog)

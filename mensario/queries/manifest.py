@@ -133,7 +133,7 @@ def published_storage_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def _reconcile(tables: Tables, *, push: bool) -> tuple[Repository, DataFrame]:
     mirror = Mirror.from_tables(tables, builds=False, listing=True)
     repository = mirror.repository
-    orphans = find_orphans(tables.families, repository.plain_files, repository.entries)
+    orphans = find_orphans(tables.families, repository.files_at_start, repository.entries)
     traced = reconcile(mirror, orphans, push=push)
     repository.write_manifest()
     return repository, traced

@@ -9,7 +9,6 @@ from mensario.jobs.mirror import Mirror
 from mensario.operators.profiles import file_sizes
 from mensario.operators.records import inspect_sources
 from mensario.sources.tables import Tables
-from mensario.storage.scratch import stage
 
 
 def download_missing_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,7 @@ def source_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file converts without losing columns. The refused ones are saved as well."""
     files = inspect_sources(Tables(spark, folder).sources).files
     counts = ("header_fields", "data_records", "short_records", "wide_records")
-    verdicts = stage(files.select("file_id", "kind", "verdict", *counts), "verdicts")
+    verdicts = files.select("file_id", "kind", "verdict", *counts)
     report_findings(verdicts.where("verdict <> 'ok'").select("file_id", "verdict"), "refused files")
     return verdicts
 

@@ -33,6 +33,18 @@ TABLES = {
         "opt_no_hub boolean, opt_force boolean, opt_reconcile boolean, opt_prune boolean, "
         "families array<string>, periods array<string>, upload_limit int, commit_size int"
     ),
+    "portal_responses": (
+        "response_id bigint, package_slug string, fetched_at timestamp_ntz, body string"
+    ),
+    "build_blocks": "file_path string, block_no bigint, raw_bytes binary",
+    "stored_editions": (
+        "edition_id bigint, store string, entry_key string, written_at timestamp_ntz, "
+        "files array<struct<name: string, size_bytes: bigint>>"
+    ),
+    "edition_changes": (
+        "change_id bigint, store string, entry_key string, edition_id bigint, "
+        "changed_at timestamp_ntz, status string"
+    ),
 }
 
 # What a build record and a manifest entry both say about a month.

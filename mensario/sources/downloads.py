@@ -8,16 +8,14 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from mensario.errors import DownloadFailed
 from mensario.operators.byte_streams import DIGEST_SCHEMA, Batches, each_row, store_file, to_batches
+from mensario.settings import MAX_CONNECTIONS
 from mensario.storage.files import BLOCK_BYTES
 from mensario.storage.scratch import stage
 
 WEB_SCHEMES = ("http", "https")
 
-# The session option that keeps a large cluster from flooding a portal with connections.
-CONNECTIONS_SETTING = "spark.mensario.maxConnections"
-
-_CONNECTIONS = 64
 _TIMEOUT_SECONDS = 120
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
@@ -37,23 +35,22 @@ def download_files(links: DataFrame, folder: str, schemes: Collection[str]) -> D
         return to_batches(rows, pa.string(), pa.int64(), pa.string())
 
     spark = links.sparkSession
-    allowed = int(spark.conf.get(CONNECTIONS_SETTING, str(_CONNECTIONS)))
-    tasks = min(allowed, spark.sparkContext.defaultParallelism)
+    tasks = min(MAX_CONNECTIONS.of(spark), spark.sparkContext.defaultParallelism)
     queues = links.select("cache_path", "url").repartition(tasks)
     return stage(queues.mapInArrow(fetch, f"cache_path string, {DIGEST_SCHEMA}"), "downloaded")
 
 
 def _download(url: str, schemes: Collection[str]) -> Iterator[bytes]:
-    """The bytes behind a link. Raises ``OSError`` unless all of them arrive."""
-    if urlsplit(url).scheme not in schemes:
-        raise OSError(f"downloads from {url} are not allowed")
+    """The bytes behind a link. Raises :class:`DownloadFailed` unless all of them arrive."""
     try:
+        if urlsplit(url).scheme not in schemes:
+            raise DownloadFailed(f"downloads from {url} are not allowed")
         with urlopen(quote(url, safe=_URL_PUNCTUATION), timeout=_TIMEOUT_SECONDS) as response:
             announced, received = response.headers.get("Content-Length"), 0
             while block := response.read(BLOCK_BYTES):
                 received += len(block)
                 yield block
-    except HTTPException as error:
-        raise OSError(f"the download of {url} broke off") from error
-    if announced is not None and int(announced) != received:
-        raise OSError(f"{url} gave {received} of {announced} bytes")
+        if announced is not None and int(announced) != received:
+            raise DownloadFailed(f"{url} gave {received} of {announced} bytes")
+    except (HTTPException, OSError, ValueError) as error:
+        raise DownloadFailed(f"the download of {url} failed: {error}") from error

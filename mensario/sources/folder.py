@@ -1,13 +1,16 @@
 """Source files in a download cache on shared storage."""
 
+import posixpath
+import re
 from collections.abc import Collection, Iterator
+from contextlib import suppress
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensario.functions.urls import CACHE_FOLDER, CACHE_PREFIX, cache_path
+from mensario.functions.urls import CACHE_FOLDER, cache_path
 from mensario.operators.byte_streams import (
     DIGEST_SCHEMA,
     LINE_SCHEMA,
@@ -18,11 +21,12 @@ from mensario.operators.byte_streams import (
     record_batch,
     to_batches,
 )
-from mensario.operators.execution import spread
+from mensario.operators.execution import spread_by_bytes
+from mensario.settings import CHUNK_BYTES, MAX_RECORD_BYTES, PART_BYTES
 from mensario.sources.downloads import WEB_SCHEMES, download_files
 from mensario.sources.listing import list_files
-from mensario.sources.store import SourceStore, chunk_bytes
-from mensario.storage.files import BLOCK_BYTES, literal_pattern, open_file, read_blocks
+from mensario.sources.store import SourceStore
+from mensario.storage.files import BLOCK_BYTES, literal_pattern, open_file, path_of, read_blocks
 from mensario.storage.registry import DigestRegistry
 from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
 
@@ -48,7 +52,6 @@ class FolderStore(SourceStore):
         trust_registry: bool = False,
     ):
         self.root = qualify(spark, root)
-        self.chunk_width = chunk_bytes(spark)
         self.registry = DigestRegistry(spark, self.root)
         self._spark = spark
         self._schemes = tuple(schemes)
@@ -75,9 +78,11 @@ class FolderStore(SourceStore):
         that is replaced in place. An ordinary push, which goes by digest, picks those up.
         """
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        found = reader.load(f"{literal_pattern(self.root)}/{CACHE_FOLDER}/*/*")
-        file_uri = f"concat('{CACHE_PREFIX}', substring_index(path, '/', -2))"
-        return found.selectExpr(f"xxhash64({file_uri}) AS file_id", f"{file_uri} AS file_uri")
+        reader = reader.option("recursiveFileLookup", "true")
+        found = reader.load(f"{literal_pattern(self.root)}/{CACHE_FOLDER}/*")
+        root = re.escape(posixpath.normpath(path_of(self.root) or "/").rstrip("/"))
+        file_uri = F.regexp_replace("path", rf"\A[^:/]+:(//[^/]*)?{root}/", "")
+        return found.select(F.xxhash64(file_uri).alias("file_id"), file_uri.alias("file_uri"))
 
     def refresh(self) -> None:
         vars(self).pop("files", None)
@@ -97,22 +102,29 @@ class FolderStore(SourceStore):
         return download_files(months, folder, self._schemes).where("source_sha256 IS NOT NULL")
 
     def lines(self, wanted: DataFrame | None = None) -> DataFrame:
-        root, width = self.root, self.chunk_width
+        root, width = self.root, PART_BYTES.of(self._spark)
+        longest = MAX_RECORD_BYTES.of(self._spark)
 
         def read(batches: Batches) -> Batches:
-            for file_id, path, start in each_row(batches):
-                for offsets, lines in _lines_in_range(f"{root}/{path}", start, start + width):
+            for file_id, path, at in each_row(batches):
+                for offsets, lines in _lines_in_range(f"{root}/{path}", at, at + width, longest):
                     yield record_batch(pa.repeat(file_id, len(lines)), offsets, lines)
 
-        ranges = (
-            self._only(wanted)
-            .where("size_bytes > 0")
-            .selectExpr("file_id", "file_uri", f"explode(sequence(0L, size_bytes - 1, {width}L))")
-        )
-        lines = spread(ranges).mapInArrow(read, LINE_SCHEMA)
-        return lines.selectExpr("*", f"line_no DIV {width} AS chunk_no")
+        files = self._only(wanted).where("size_bytes > 0")
+        ranges = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {width}L)) AS start")
+        ranges = spread_by_bytes(ranges, f"least({width}, size_bytes - start)")
+        lines = ranges.select("file_id", "file_uri", "start").mapInArrow(read, LINE_SCHEMA)
+        return lines.selectExpr("*", f"line_no DIV {CHUNK_BYTES.of(self._spark)} AS chunk_no")
+
+    def line_table(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The files are read once, so what is converted is what was judged, even if they change.
+
+        Spark's text source can't do that reading: it gives no positions, drops byte order marks
+        and line ends, inflates by suffix, and skips names that start with an underscore or a dot.
+        """
+        return stage(self.lines(wanted), "lines")
 
-    def with_digests(self, rows: DataFrame, *, few: bool = False) -> DataFrame:
+    def with_digests(self, rows: DataFrame) -> DataFrame:
         """A file that is gone or may not be read loses its ``file_id``, failing only its month."""
         root = self.root
 
@@ -128,8 +140,9 @@ class FolderStore(SourceStore):
 
         noted = self.registry.digests.where(F.lit(self._trust_registry))
         noted = noted.select(cache_path("cache_name").alias("file_uri"), "registered_sha256")
-        files = self._only(rows).join(noted, "file_uri", "left")
-        to_hash = spread(files.where("registered_sha256 IS NULL").select("file_id", "file_uri"))
+        files = stage(self._only(rows).join(noted, "file_uri", "left"), "files")
+        to_hash = spread_by_bytes(files.where("registered_sha256 IS NULL"), "size_bytes")
+        to_hash = to_hash.select("file_id", "file_uri")
         digests = to_hash.mapInArrow(digest, f"file_id bigint, {DIGEST_SCHEMA}").union(
             files.where("registered_sha256 IS NOT NULL").drop("file_uri")
         )
@@ -142,21 +155,24 @@ class FolderStore(SourceStore):
         return self.files.join(wanted.select("file_id"), "file_id", "left_semi")
 
 
-def _lines_in_range(location: str, start: int, stop: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The lines whose first byte lies in the range, each read to its end."""
-    with open_file(location) as stream:
-        first, end = _line_start(stream, start), _line_start(stream, stop)
+def _lines_in_range(
+    location: str, start: int, stop: int, longest: int
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The lines whose first byte lies in the range, each read to its end. A lost file has none."""
+    with suppress(FileNotFoundError), open_file(location) as stream:
+        first = _line_start(stream, start, min(stop, stream.size()))
+        end = _line_start(stream, stop, stream.size()) if first < stop else first
         blocks = (
             stream.read_at(min(BLOCK_BYTES, end - at), at) for at in range(first, end, BLOCK_BYTES)
         )
-        yield from cut_lines(blocks, first)
+        yield from cut_lines(blocks, longest, first)
 
 
-def _line_start(stream: pa.NativeFile, offset: int) -> int:
-    """Where the first line at or after ``offset`` starts, or the end of the file."""
+def _line_start(stream: pa.NativeFile, offset: int, size: int) -> int:
+    """Where the first line at or after ``offset`` starts, or ``size`` if none does before it."""
     if offset == 0:
         return 0
-    size, step = stream.size(), 1 << 16
+    step = 1 << 16
     for at in range(offset - 1, size, step):
         found = stream.read_at(min(step, size - at), at).find(b"\n")
         if found >= 0:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.errors import UntrustedState
+from mensario.functions.json_text import is_one_value, members
 from mensario.functions.periods import named_period
 from mensario.sources.catalog import Catalog
 from mensario.sources.downloads import download_files
+from mensario.storage.scratch import stage
 
 # The part of a CKAN ``package_show`` response that is read.
 _PACKAGE_SCHEMA = """result struct<name: string, resources: array<struct<
@@ -53,6 +55,52 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def newest_answers(responses: DataFrame) -> DataFrame:
+    """Each package's newest sound response: ``package_slug``, ``response_id`` and ``resources``.
+
+    A response is sound if it is one JSON object that reports success and has a list of resources,
+    even an empty one. Error pages and cut-off answers are passed over, so they delist nothing.
+    """
+    answer = members("body", "success variant, result struct<resources: array<variant>>")
+    parsed = responses.withColumn("answer", F.when(is_one_value("body"), answer)).selectExpr(
+        "package_slug",
+        "fetched_at",
+        "response_id",
+        "if(to_json(answer.success) = 'true', answer.result.resources, NULL) AS resources",
+    )
+    sound = stage(parsed, "responses").where("resources IS NOT NULL")
+    newest = sound.groupBy("package_slug").agg(
+        F.expr("max(struct(fetched_at, response_id)).response_id AS response_id")
+    )
+    return sound.join(newest, ["package_slug", "response_id"], "left_semi").drop("fetched_at")
+
+
+def answered_resources(answers: DataFrame) -> DataFrame:
+    """The resources in :func:`newest_answers` that have an id, a name, a link and a time."""
+    fields = {
+        "resource_id": "id",
+        "resource_name": "name",
+        "url": "url",
+        "declared_format": "format",
+        "listed_at": "created",
+    }
+    texts = (f"try_variant_get(item, '$.{m}', 'string') AS {name}" for name, m in fields.items())
+    return (
+        answers.selectExpr("package_slug", "explode(resources) AS item")
+        .selectExpr("package_slug", *texts)
+        .withColumn("listed_at", F.expr("try_cast(listed_at AS timestamp_ntz)"))
+        .where("resource_id <> '' AND resource_name <> '' AND url <> '' AND listed_at IS NOT NULL")
+    )
+
+
+def refresh_catalog(catalog: Catalog, responses: DataFrame) -> Catalog:
+    """The catalogue by the portal's newest answers. A package without one keeps its listing."""
+    answers = stage(newest_answers(responses), "answers")
+    fresh = rebuild_catalog(catalog.families, answered_resources(answers)).resources
+    kept = catalog.resources.join(answers, "package_slug", "left_anti")
+    return Catalog(catalog.families, fresh.unionByName(kept))
+
+
 def rebuild_catalog(families: DataFrame, resources: DataFrame) -> Catalog:
     """Give each resource its family, by its package, and its period, by its free-text name.
 

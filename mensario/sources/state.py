@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import RECIPE, SCHEMA_VERSION
-from mensario.functions.json_text import parse_exactly_one
+from mensario.functions.json_text import is_one_value, members
 from mensario.functions.keys import key_path
 from mensario.schemas import COUNTS, PROVENANCE
 
@@ -46,16 +46,17 @@ def with_build_files(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by the parsed ``document`` and its ``entries``, a map of variants.
+    """Replace ``body`` by ``is_json``, ``schema_version`` and ``entries``, a map of variants.
 
-    ``document`` is null for text that is not JSON, ``entries`` for any other shape.
+    ``entries`` is null unless the text is a JSON object with an object of that name, in which no
+    key repeats. Each entry is a variant of its own, so a document may be of any size.
     """
-    return (
-        documents.withColumn("document", parse_exactly_one("body"))
-        .selectExpr(
-            "*", "try_variant_get(document, '$.entries', 'map<string, variant>') AS entries"
-        )
-        .drop("body")
+    found = members("body", "schema_version variant, entries map<string, variant>")
+    sound = "is_json AND size(array_distinct(map_keys(found.entries))) = size(found.entries)"
+    return documents.withColumns({"is_json": is_one_value("body"), "found": found}).selectExpr(
+        "* EXCEPT (body, found)",
+        "found.schema_version",
+        f"if({sound}, found.entries, NULL) AS entries",
     )
 
 
@@ -66,10 +67,9 @@ def judge_manifests(documents: DataFrame) -> DataFrame:
     pass for that of an empty repository.
     """
     verdict = f"""CASE
-        WHEN document IS NULL THEN 'unreadable'
+        WHEN NOT is_json THEN 'unreadable'
         WHEN entries IS NULL THEN 'no_entries'
-        WHEN NOT try_cast(to_json(try_variant_get(document, '$.schema_version')) AS double)
-                 <=> {SCHEMA_VERSION} THEN 'bad_version'
+        WHEN NOT try_cast(to_json(schema_version) AS double) <=> {SCHEMA_VERSION} THEN 'bad_version'
         WHEN exists(map_values(entries), entry -> try_cast(entry AS struct<>) IS NULL)
              THEN 'bad_entry'
         ELSE 'ok' END"""
@@ -78,7 +78,7 @@ def judge_manifests(documents: DataFrame) -> DataFrame:
         .withColumn("verdict", F.expr(verdict))
         .withColumn("entries", F.expr("if(verdict = 'ok', entries, NULL)"))
         .withColumn("entry_count", F.expr("nvl2(entries, bigint(size(entries)), NULL)"))
-        .drop("document")
+        .drop("is_json", "schema_version")
     )
 
 

@@ -2,40 +2,29 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import AbstractContextManager
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.operators.byte_streams import digest_files, digest_of, save_files, spooled_blocks
+from mensario.operators.byte_streams import digest_files, digest_of, save_files
+from mensario.operators.joins import join_salted
 from mensario.operators.profiles import CHUNK
+from mensario.settings import CHUNK_LINES
 from mensario.storage.scratch import stage
 
-# Session options for the size of a chunk, in lines of a table and in bytes of a file.
-CHUNK_LINES_SETTING = "spark.mensario.chunkLines"
-CHUNK_BYTES_SETTING = "spark.mensario.chunkBytes"
-
-_CHUNK_BYTES = 128 * 1024**2
-_CHUNK_LINES = (1 << 14, 1 << 20)
 _LISTED_FILE_IDS = 1000
 _BROADCAST_FILE_IDS = 4_000_000
 
 
-def chunk_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(CHUNK_BYTES_SETTING, str(_CHUNK_BYTES)))
-
-
 class SourceStore(ABC):
     """A set of source files, read as lines.
 
     A *line* runs through an LF byte and has a ``line_no`` that rises in file order. A *chunk* is
-    a range of ``chunk_width`` line numbers; it is the unit in which files are shared among
-    tasks, and becomes one Parquet part.
+    a short range of line numbers. Lines are counted by chunk, and chunks are joined into the
+    *parts* of even size in which a file is shared among tasks.
     """
 
     files: DataFrame
-    chunk_width: int
 
     @abstractmethod
     def locate(self, months: DataFrame, *, download: bool) -> DataFrame:
@@ -53,20 +42,16 @@ class SourceStore(ABC):
         """``file_id``, ``chunk_no``, ``line_no`` and ``raw_bytes`` of the wanted files, or all."""
 
     @abstractmethod
-    def with_digests(self, rows: DataFrame, *, few: bool = False) -> DataFrame:
-        """Add ``size_bytes`` and ``source_sha256`` of each row's ``file_id``, null without one.
-
-        ``few`` says that the rows name a small share of the files, so that it pays to find out
-        which before reading any.
-        """
+    def with_digests(self, rows: DataFrame) -> DataFrame:
+        """Add ``size_bytes`` and ``source_sha256`` of each row's ``file_id``, null without one."""
 
     @abstractmethod
     def refresh(self) -> None:
         """Take notice of files that were added since the store was first read."""
 
-    def blocks(self, wanted: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
-        """The same bytes as :meth:`lines`, prepared for going through files from end to end."""
-        return spooled_blocks(self.lines(wanted), self.chunk_width)
+    def line_table(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The same :meth:`lines` in a form that Spark's own reader can scan again and again."""
+        return self.lines(wanted)
 
     def file_ids(self, wanted: DataFrame | None = None) -> DataFrame:
         if wanted is None:
@@ -85,16 +70,6 @@ class LineTableStore(SourceStore):
         self._read_tables = read_tables
         self.refresh()
 
-    @cached_property
-    def chunk_width(self) -> int:
-        """As large as makes good Parquet parts, but small enough to keep all cores busy."""
-        spark = self._lines.sparkSession
-        if configured := spark.conf.get(CHUNK_LINES_SETTING, None):
-            return int(configured)
-        cores = spark.sparkContext.defaultParallelism
-        least, most = _CHUNK_LINES
-        return min(max(self._lines.count() // (32 * cores), least), most)
-
     def locate(self, months: DataFrame, *, download: bool) -> DataFrame:
         cache = self.files.selectExpr("file_uri AS cache_path", "file_id")
         located = months.join(cache, "cache_path", "left").selectExpr(
@@ -102,8 +77,9 @@ class LineTableStore(SourceStore):
         )
         if not download:
             return located
+        offered = self.files.selectExpr("file_uri AS url", "file_id AS got")
         return (
-            located.join(self.files.selectExpr("file_uri AS url", "file_id AS got"), "url", "left")
+            join_salted(located, offered, ["url"], "cache_path", "left")
             .withColumn("file_id", F.expr("coalesce(file_id, got)"))
             .drop("got")
         )
@@ -114,22 +90,17 @@ class LineTableStore(SourceStore):
     def download(self, months: DataFrame, folder: str) -> DataFrame:
         offered = self.files.selectExpr("file_uri AS url", "file_id")
         targets = stage(months.select("cache_path", "url").join(offered, "url"), "downloads")
-        with self.blocks(targets) as blocks:
-            return save_files(blocks, targets, folder).where("source_sha256 IS NOT NULL")
+        return save_files(self.lines(targets), targets, folder).where("source_sha256 IS NOT NULL")
 
     def lines(self, wanted: DataFrame | None = None) -> DataFrame:
-        lines = self._lines.selectExpr(
-            "file_id", f"line_no DIV {self.chunk_width} AS chunk_no", "line_no", "raw_bytes"
-        )
+        chunk_no = f"line_no DIV {CHUNK_LINES.of(self._lines.sparkSession)} AS chunk_no"
+        lines = self._lines.selectExpr("file_id", chunk_no, "line_no", "raw_bytes")
         return lines if wanted is None else _of_files(lines, wanted.select("file_id").dropna())
 
-    def with_digests(self, rows: DataFrame, *, few: bool = False) -> DataFrame:
-        if few:
-            rows = stage(rows, "located")
+    def with_digests(self, rows: DataFrame) -> DataFrame:
+        rows = stage(rows, "located")
         _, of_nothing = digest_of([])
-        with self.blocks(rows if few else None) as blocks:
-            digests = digest_files(blocks)
-        return rows.join(digests, "file_id", "left").withColumns(
+        return rows.join(digest_files(self.lines(rows)), "file_id", "left").withColumns(
             {
                 "size_bytes": F.expr("nvl2(file_id, coalesce(size_bytes, 0), NULL)"),
                 "source_sha256": F.expr(
@@ -145,12 +116,12 @@ def _of_files(lines: DataFrame, ids: DataFrame) -> DataFrame:
     A short list reaches the scan, which then skips the row groups of all other files. A longer
     one is broadcast. Beyond that the join is by chunk, so that a large file is no hot key.
     """
-    listed = ids.take(_LISTED_FILE_IDS + 1)
-    if not listed:
+    count = ids.count()
+    if not count:
         return lines.limit(0)
-    if len(listed) <= _LISTED_FILE_IDS:
-        return lines.where(f"file_id IN ({', '.join(f'{row.file_id}L' for row in listed)})")
-    if ids.count() <= _BROADCAST_FILE_IDS:
+    if count <= _LISTED_FILE_IDS:
+        return lines.where(f"file_id IN ({', '.join(f'{row.file_id}L' for row in ids.collect())})")
+    if count <= _BROADCAST_FILE_IDS:
         return lines.join(F.broadcast(ids), "file_id", "left_semi")
     chunks = lines.select(CHUNK).distinct().join(ids, "file_id", "left_semi")
     return lines.join(chunks, CHUNK, "left_semi")

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensario.conventions import BUILD_INDEX_FILE
+from mensario.conventions import BUILD_INDEX_FILE, DATA_FOLDER
 from mensario.errors import UntrustedState
+from mensario.functions.keys import key_path
 from mensario.operators.byte_streams import Batches, each_row, to_batches
-from mensario.operators.execution import no_rows, side_by_side, spread
+from mensario.operators.execution import no_rows, spread
 from mensario.operators.joins import upsert
 from mensario.schemas import PROVENANCE, TABLES
 from mensario.sources.listing import LISTING_SCHEMA, list_files
@@ -20,8 +21,9 @@ from mensario.sources.state import (
     parse_documents,
     with_build_files,
 )
-from mensario.storage.files import exists, file_size, literal_pattern
-from mensario.storage.month_files import explode_parts
+from mensario.storage.files import exists, file_size, literal_pattern, open_file
+from mensario.storage.manifest_file import read_in_pieces
+from mensario.storage.month_files import source_digest_of
 from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
 from mensario.storage.versions import VersionedTable
 
@@ -29,12 +31,12 @@ log = logging.getLogger(__name__)
 
 
 class BuildCache:
-    """Converted months below ``root``, with a listing of them and an index of their origins.
+    """Converted months at their paths below ``root``, with an index of their origins.
 
-    Until they are first changed, index and listing are ``records`` and ``files``, whose files
-    stand for their content. Without those they are read from a ``build-index.json`` and a
-    ``data`` folder of plain files, if ``root`` has them. A damaged index counts as empty: the
-    price is converting again, never publishing something wrong.
+    Until it is first changed the index is ``records``, else what a ``build-index.json`` there
+    holds. A damaged index counts as empty: the price is converting again, never publishing
+    something wrong. ``files`` lists further builds that are not on this storage and stand for
+    their content; a file of the same path takes their place.
     """
 
     def __init__(
@@ -54,17 +56,13 @@ class BuildCache:
     @cached_property
     def _index(self) -> VersionedTable:
         records = self._read_document() if self._given_records is None else self._given_records
-        columns = ("entry_key", *PROVENANCE, "built_at", "string(NULL) AS built_in")
-        return VersionedTable(f"{self.root}/_index", "entry_key", records.selectExpr(*columns))
+        initial = records.select("entry_key", *PROVENANCE, "built_at")
+        return VersionedTable(f"{self.root}/_index", "entry_key", initial)
 
     @cached_property
     def _listing(self) -> VersionedTable:
-        if self._given_files is None:
-            with scratch_in(self._scratch):
-                files, location = list_files(self._spark, self.root, "data"), "file_path"
-        else:
-            files, location = self._given_files, "string(NULL)"
-        initial = files.selectExpr("*", f"{location} AS location", "int(NULL) AS parts")
+        given = self._given_files
+        initial = no_rows(self._spark, LISTING_SCHEMA) if given is None else given
         return VersionedTable(f"{self.root}/_listing", "file_path", initial)
 
     @property
@@ -73,68 +71,65 @@ class BuildCache:
 
     @property
     def files(self) -> DataFrame:
-        return _read_tolerantly(self._listing)
+        """``file_path``, ``size_bytes`` and ``location`` of all files, as storage shows them."""
+        stored = list_files(self._spark, self.root, DATA_FOLDER)
+        return upsert(self._listed(), stored.selectExpr("*", "file_path AS location"), "file_path")
 
     def builds(self, months: DataFrame | None = None) -> DataFrame:
-        """The records with their files' place and ``intact``; at least those of ``months``.
+        """The records with their files' ``location`` and ``intact``; at least those of ``months``.
 
-        What earlier runs wrote is measured on storage, so a build that was cut off or lost
-        since then is not intact.
+        Files are looked at on storage, so a build is not intact if it was cut off or lost, or was
+        overwritten from another source by a run that stopped before it could say so in the index.
         """
-        files = self.files
-        if self._listing.version:
+        records, files = self.records, self._listed().selectExpr("*", "string(NULL) AS built_from")
+        if exists(f"{self.root}/{DATA_FOLDER}"):
             if months is not None:
-                files = files.join(months.select("file_path"), "file_path", "left_semi")
-            files = self._measured(files)
-        same_edition = "built_in <=> nvl2(parts, location, NULL)"
-        return with_build_files(self.records, files).withColumn(
-            "intact", F.expr(f"intact AND {same_edition}")
+                records = records.join(months.select("entry_key"), "entry_key", "left_semi")
+            files = upsert(files, stage(self._measured(records), "measured"), "file_path")
+        return with_build_files(records, files).withColumn(
+            "intact", F.expr("intact AND coalesce(built_from = source_sha256, true)")
         )
 
     def add(self, built: DataFrame) -> None:
-        """List and index months whose data is written. Only one with both is ever reused."""
-        side_by_side(self._spark, lambda: self.add_files(built), lambda: self._add_records(built))
+        """Index months whose data is written. A file without a record is never reused."""
+        try:
+            self._index.upsert(built)
+        except UntrustedState:
+            self._index.write(built)
 
-    def add_files(self, built: DataFrame) -> None:
-        """Put written months on the listing without vouching for them in the index."""
-        listed = built.withColumn("size_bytes", F.col("parquet_bytes"))
-        self._listing.write(upsert(self.files, listed, "file_path"))
+    def unlist(self, files: DataFrame) -> None:
+        """Take each ``file_path`` off the given listing. Its record stays in the index."""
+        self._listing.write(self._listed().join(files, "file_path", "left_anti"))
 
-    def release(self, files: DataFrame) -> None:
-        """Take each ``file_path`` off the listing. Its record stays in the index."""
-        self._listing.write(self.files.join(files.select("file_path"), "file_path", "left_anti"))
+    def _listed(self) -> DataFrame:
+        return _read_tolerantly(self._listing).selectExpr("*", "string(NULL) AS location")
 
-    def _add_records(self, built: DataFrame) -> None:
-        records = built.withColumn("built_in", F.col("location"))
-        self._index.write(upsert(self.records, records, "entry_key"))
-
-    def _measured(self, files: DataFrame) -> DataFrame:
+    def _measured(self, records: DataFrame) -> DataFrame:
         root = self.root
 
+        def describe(path: str) -> tuple | None:
+            if file_size(f"{root}/{path}") is None:
+                return None
+            with open_file(f"{root}/{path}") as stream:
+                return path, stream.size(), path, source_digest_of(stream)
+
         def measure(batches: Batches) -> Batches:
-            sizes = ((path, file_size(f"{root}/{part}")) for path, part in each_row(batches))
-            return to_batches(sizes, pa.string(), pa.int64())
-
-        parts = explode_parts(files.where("location IS NOT NULL")).select("file_path", "part_path")
-        found = (
-            spread(parts)
-            .mapInArrow(measure, LISTING_SCHEMA)
-            .groupBy("file_path")
-            .agg(F.expr("sum(size_bytes) AS found_bytes"))
-        )
-        return (
-            files.join(found, "file_path", "left")
-            .withColumn("size_bytes", F.expr("nvl2(location, found_bytes, size_bytes)"))
-            .drop("found_bytes")
-        )
+            found = filter(None, (describe(path) for (path,) in each_row(batches)))
+            return to_batches(found, pa.string(), pa.int64(), pa.string(), pa.string())
+
+        paths = spread(records.select(key_path("entry_key").alias("path")))
+        return paths.mapInArrow(measure, f"{LISTING_SCHEMA}, location string, built_from string")
 
     def _read_document(self) -> DataFrame:
         location = f"{self.root}/{BUILD_INDEX_FILE}"
         if not exists(location):
             return no_rows(self._spark, TABLES["build_records"])
-        document = self._spark.read.text(literal_pattern(location), wholetext=True).toDF("body")
         with scratch_in(self._scratch):
-            parsed = stage(parse_documents(document).select("entries").dropna(), "build-index")
+            parsed = read_in_pieces(self._spark, location)
+            if parsed is None:
+                whole = self._spark.read.text(literal_pattern(location), wholetext=True)
+                entries = parse_documents(whole.toDF("body")).select("entries")
+                parsed = stage(entries, "build-index").dropna()
         if parsed.isEmpty():
             log.warning("%s is unusable and counts as empty", location)
         return as_build_records(explode_entries(parsed))

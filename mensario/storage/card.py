@@ -1,12 +1,16 @@
 """The dataset card: a consumer's index of a repository, with one configuration per family."""
 
+import json
+from collections.abc import Sequence
+
+import yaml
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import MANIFEST_FILE, PERIOD_COLUMN
 from mensario.functions.json_text import quoted
 from mensario.functions.keys import key_family
-from mensario.storage.files import exists
+from mensario.storage.files import exists, open_file
 from mensario.storage.scratch import stage
 from mensario.storage.text_file import write_document
 
@@ -14,8 +18,7 @@ _INTRODUCTION = f"""---
 
 # Monthly open datasets as Parquet
 
-Each family is a table of its own. Where this repository is hosted, the family's months are the
-files `data/<family>/*.parquet`. Where it is built, read them through `mensario.Repository`.
+Each family is a table of its own, with one file per month: `data/<family>/*.parquet`.
 
 Every column is text, so that codes keep their leading zeros. `{PERIOD_COLUMN}` is added by the
 conversion and holds the month. Columns change over time: match them by name.
@@ -46,8 +49,15 @@ def dataset_index(families: DataFrame, entries: DataFrame) -> DataFrame:
     return index if published.isEmpty() else published
 
 
-def write_card(index: DataFrame, location: str, *, update: bool = False) -> None:
-    """Write the card of a :func:`dataset_index`.
+def write_card(
+    index: DataFrame,
+    location: str,
+    *,
+    update: bool = False,
+    language: Sequence[str] | None = None,
+    license: str | None = None,
+) -> None:
+    """Write the card of a :func:`dataset_index`, naming ``language`` and ``license`` if given.
 
     An existing card may have been edited by hand, so it is kept unless ``update`` is set.
     """
@@ -70,10 +80,18 @@ def write_card(index: DataFrame, location: str, *, update: bool = False) -> None
         "SELECT '' AS family_key, 2 AS section, ? AS text", [_INTRODUCTION]
     )
     items = index.select("family_key", F.explode(sections).alias("section", "text"))
+    stated = {"language": list(language or ()), "license": license}
+    opening = "".join(f"{name}: {json.dumps(value)}\n" for name, value in stated.items() if value)
     write_document(
         items.unionByName(introduction).orderBy("section", "family_key").select("text"),
         location,
-        head="---\nconfigs:\n",
+        head=f"---\n{opening}configs:\n",
         separator="\n",
         tail="\n",
     )
+
+
+def read_front_matter(location: str) -> dict:
+    """What a card states before its text."""
+    with open_file(location) as stream:
+        return next(yaml.safe_load_all(stream))

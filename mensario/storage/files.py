@@ -14,6 +14,8 @@ from pyarrow import fs
 
 BLOCK_BYTES = 8 * 1024**2
 
+# What object stores copy in one request.
+_LARGEST_REMOTE_COPY = 5 * 10**9
 _LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?(?=/|\Z))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -23,6 +25,10 @@ def scheme_of(location: str) -> str | None:
     return _LOCATION.fullmatch(location).group(1)
 
 
+def path_of(location: str) -> str:
+    return _LOCATION.fullmatch(location).group(3)
+
+
 def literal_pattern(location: str) -> str:
     """The location for Spark's readers, which would take some of its characters for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -43,6 +49,16 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_folder(location: str) -> bool:
+    system, path = resolve(location)
+    return system.get_file_info(path).type == fs.FileType.Directory
+
+
+def stays_inside(path: str) -> bool:
+    """Whether a relative path, made of names from the portal, can't leave its folder."""
+    return ".." not in path.split("/") and "\0" not in path
+
+
 def file_size(location: str) -> int | None:
     """The size of a file, or None if there is none."""
     system, path = resolve(location)
@@ -94,3 +110,34 @@ def write_blocks(location: str, blocks: Iterable[bytes]) -> int:
     """Write a file all or nothing, and return its size."""
     with atomic_output(location) as stream:
         return sum(stream.write(block) for block in blocks)
+
+
+def copy_file(source: str, target: str) -> int | None:
+    """Copy a file all or nothing, and return its size; None if there is no such file.
+
+    Within one file system the storage does the copying, and no byte passes through Python.
+    """
+    if (size := file_size(source)) is None:
+        return None
+    (system, source_path), (target_system, path) = resolve(source), resolve(target)
+    if system is not target_system or size > _LARGEST_REMOTE_COPY:
+        return write_blocks(target, read_blocks(source))
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
+    system.create_dir(posixpath.dirname(path))
+    system.copy_file(source_path, draft)
+    size = system.get_file_info(draft).size
+    system.move(draft, path)
+    return size
+
+
+def move_file(source: str, target: str) -> bool:
+    """Give a file another name in its file system; False if it is not there (any more)."""
+    (system, source_path), (_, path) = resolve(source), resolve(target)
+    system.create_dir(posixpath.dirname(path))
+    try:
+        system.move(source_path, path)
+    except OSError:
+        if exists(source):
+            raise
+        return False
+    return True

@@ -1,37 +1,34 @@
-"""Places that serve a repository to its consumers as plain files.
+"""Repositories on a service that takes whole commits, such as the Hugging Face Hub.
 
 A host takes files in two steps, so that bytes travel from all executors at once while commits
 stay small: ``send`` moves one file's bytes and returns a ticket, and ``commit`` gives the files
-of some tickets their names.
+of some tickets their names, all or none.
 """
 
 import io
-import json
 import os
 import pickle
-import posixpath
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from mensario.conventions import CARD_FILE, MANIFEST_FILE
 from mensario.errors import CommitRejected, UsageError
-from mensario.storage.files import (
-    BLOCK_BYTES,
-    exists,
-    open_file,
-    read_blocks,
-    resolve,
-    write_blocks,
-)
+from mensario.operators.batches import describe_commits
+from mensario.operators.execution import no_rows, spread_by_bytes
+from mensario.operators.joins import upsert
+from mensario.schemas import ENTRY_FIELDS, TABLES
+from mensario.storage.files import BLOCK_BYTES, open_file, write_blocks
+from mensario.storage.manifest_file import read_manifest, write_manifest
+from mensario.storage.scratch import new_folder, stage, temporary_folder
+from mensario.storage.versions import VersionedTable
 
 
 class Host(Protocol):
-    """``name`` identifies the host; ``serial`` says that it takes one commit at a time."""
-
-    name: str
-    serial: bool
-
     def has(self, path: str) -> bool: ...
 
     def read(self, path: str) -> Iterator[bytes]: ...
@@ -41,32 +38,71 @@ class Host(Protocol):
     def commit(self, tickets: list[bytes], message: str) -> None: ...
 
 
-@dataclass(frozen=True)
-class FolderHost:
-    """A folder or bucket. Each file appears whole; the files of a commit appear one by one."""
-
-    name: str
-    serial = False
-
-    def has(self, path: str) -> bool:
-        return exists(f"{self.name}/{path}")
-
-    def read(self, path: str) -> Iterator[bytes]:
-        return read_blocks(f"{self.name}/{path}")
-
-    def send(self, path: str, location: str) -> bytes:
-        draft = f"_incoming/{uuid.uuid4().hex}"
-        write_blocks(f"{self.name}/{draft}", read_blocks(location))
-        return json.dumps([draft, path]).encode()
-
-    def commit(self, tickets: list[bytes], message: str) -> None:
-        system, root = resolve(self.name)
-        for draft, path in map(json.loads, tickets):
-            if self.has(draft):
-                system.create_dir(posixpath.dirname(f"{root}/{path}"))
-                system.move(f"{root}/{draft}", f"{root}/{path}")
-            elif not self.has(path):
-                raise CommitRejected(f"{path} was sent but is gone")
+class HostedRepository:
+    """The repository at a ``host``, as a destination of uploads.
+
+    Every commit carries a ``manifest.json`` that includes its months, so commits go one by one.
+    """
+
+    def __init__(self, spark: SparkSession, host: Host):
+        self.spark = spark
+        self._host = host
+
+    @property
+    def entries(self) -> DataFrame:
+        """The host's manifest. Raises ``UntrustedState`` unless it is absent or sound."""
+        if not self._host.has(MANIFEST_FILE):
+            return no_rows(self.spark, TABLES["manifest_entries"])
+        copy = f"{new_folder(self.spark, 'hosted')}/{MANIFEST_FILE}"
+        write_blocks(copy, self._host.read(MANIFEST_FILE))
+        return read_manifest(self.spark, copy)
+
+    def commit(self, months: DataFrame, source_root: str) -> DataFrame:
+        """As ``Repository.commit``, but a month that is only listed rejects its commit."""
+        host = self._host
+
+        @F.arrow_udf("binary")
+        def send(paths: pa.Array, locations: pa.Array) -> pa.Array:
+            files = zip(paths.to_pylist(), locations.to_pylist(), strict=True)
+            tickets = (at and host.send(path, f"{source_root}/{at}") for path, at in files)
+            return pa.array(tickets, pa.binary())
+
+        months = spread_by_bytes(stage(months, "sending"), "nvl2(location, parquet_bytes, 0)")
+        commits = describe_commits(
+            months.withColumn("ticket", send.asNondeterministic()("file_path", "location")),
+            F.collect_list("ticket").alias("tickets"),
+            F.collect_list(F.struct("entry_key", *ENTRY_FIELDS)).alias("entries"),
+        )
+        commits = stage(commits, "commits")
+        manifest = VersionedTable(new_folder(self.spark, "hosted"), "entry_key", self.entries)
+        rejections = []
+        for commit in commits.drop("entries").orderBy("family_key", "commit_no").toLocalIterator():
+            entries = commits.where(F.col("first_path") == commit.first_path)
+            try:
+                self._land(commit, entries.selectExpr("inline(entries)"), manifest)
+            except CommitRejected as rejection:
+                rejections.append((commit.first_path, str(rejection)))
+        rejected = self.spark.createDataFrame(rejections, "first_path string, rejection string")
+        keyed = commits.selectExpr("* EXCEPT (tickets, entries)", "entries.entry_key AS entry_keys")
+        return keyed.join(rejected, "first_path", "left")
+
+    def write_manifest(self) -> None:
+        """Nothing is left to do, since each commit brought the manifest along."""
+
+    def copy_card(self, card: str, *, update: bool = False) -> None:
+        """Send the card at a location if the host has none, or if an ``update`` is asked for."""
+        if update or not self._host.has(CARD_FILE):
+            self._host.commit([self._host.send(CARD_FILE, card)], f"Atualizar {CARD_FILE}")
+
+    def _land(self, commit: Row, entries: DataFrame, manifest: VersionedTable) -> None:
+        if len(commit.tickets) < commit.files:
+            raise CommitRejected("a month has no content to send")
+        with temporary_folder(self.spark, "manifest") as folder:
+            document = f"{folder}/{MANIFEST_FILE}"
+            write_manifest(upsert(manifest.read(), entries, "entry_key"), document)
+            tickets = [*map(bytes, commit.tickets), self._host.send(MANIFEST_FILE, document)]
+            self._host.commit(tickets, commit.message)
+        manifest.upsert(entries)
 
 
 @dataclass(frozen=True)
@@ -75,7 +111,6 @@ class HubHost:
 
     name: str
     token: str = field(repr=False)
-    serial = True
 
     @classmethod
     def connect(cls, name: str, token: str | None = None, *, create: bool = False) -> "HubHost":

@@ -53,7 +53,7 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
     """
     if not file_size(location):
         raise UntrustedState(f"{location} is refused: unreadable")
-    pieces = _read_in_pieces(spark, location)
+    pieces = read_in_pieces(spark, location)
     if pieces is None:
         whole = spark.read.text(literal_pattern(location), wholetext=True).toDF("body")
         pieces = stage(judge_manifests(whole), "manifest")
@@ -63,7 +63,7 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
     return as_entries(explode_entries(pieces)).select("entry_key", *ENTRY_FIELDS)
 
 
-def _read_in_pieces(spark: SparkSession, location: str) -> DataFrame | None:
+def read_in_pieces(spark: SparkSession, location: str) -> DataFrame | None:
     """Complete each entry's text to a manifest of its own; None unless all of them are sound."""
     with open_file(location) as stream:
         start = stream.read_at(len(_HEAD), 0)

@@ -1,169 +1,184 @@
 """Months as all-text Parquet, each under its own column names.
 
 Spark's writer takes one schema per job, while a run holds as many schemas as its months have
-headers. So Spark parses, shuffles and sorts the records, and every task hands the chunks it
-receives to Arrow's writer: one job for any number of months, one part per chunk.
+headers. So Spark parses, shuffles and sorts the records, and every task hands the parts it
+receives to Arrow's writer: one job for any number of months. The parts of a large month are
+encoded on all cores and then spliced, so that a month is always the one file
+``data/<family>/<period>.parquet``, which any reader finds and one rename replaces.
 
-A stored month is described by ``location``, relative to its store, and ``parts``. With parts it
-is a folder of that many files; without, the location is a single Parquet file.
+A stored month is described by its ``location``, relative to its store, and ``parquet_bytes``.
 """
 
 import itertools
 import json
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import COMPRESSION, PERIOD_COLUMN
+from mensario.functions.keys import is_storable, key_path, path_key
 from mensario.operators.byte_streams import Batches, each_row, record_batch, to_batches
 from mensario.operators.execution import spread
-from mensario.operators.profiles import CHUNK
+from mensario.operators.ordering import with_running_totals
 from mensario.operators.records import Inspection, with_fields
+from mensario.settings import PART_BYTES
 from mensario.storage.files import atomic_output, open_file
-from mensario.storage.scratch import stage
-
-EDITIONS_FOLDER = "months"
+from mensario.storage.scratch import new_folder, stage
+from mensario.storage.splice import splice
 
 _ROW_GROUP_BYTES = 128 * 1024**2
-_LEAST_PART_ROWS = 8192
 _DICTIONARY_ROWS = 1000
-_FIRST_RECORD = b"first_record_no"
-
-
-def new_edition() -> Column:
-    """An unused ``location`` for each ``family_key`` and ``period``. Editions never change."""
-    family, period = (
-        f"replace(replace(url_encode({name}), '+', '%20'), '*', '%2A')"
-        for name in ("family_key", "period")
-    )
-    layout = f"{EDITIONS_FOLDER}/family_key=%s/period=%s/edition={uuid.uuid4().hex[:16]}"
-    return F.expr(f"format_string('{layout}', {family}, {period})")
+_SOURCE_DIGEST = "source_sha256"
 
 
-def part_path() -> Column:
-    """The path of part ``part_no`` in the folder ``location``."""
-    return F.expr("concat(location, format_string('/part-%06d.parquet', part_no))")
-
+def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFrame:
+    """Write the ``months`` whose file can be converted to their paths below ``root``.
 
-def explode_parts(months: DataFrame) -> DataFrame:
-    """One row per stored file, with ``part_no`` and ``part_path``, null without a location."""
-    return months.selectExpr(
-        "*", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part_no"
-    ).withColumn("part_path", F.nvl2("parts", part_path(), "location"))
+    Gives ``entry_key``, ``location``, ``row_count`` and ``parquet_bytes`` of each; the files are
+    written when that result is computed. A month's ``source_sha256``, if given, goes into its
+    footer. A part has the same name and rows in every attempt, so repeating a task is harmless.
+    """
+    part_bytes = PART_BYTES.of(months.sparkSession)
+    readable = inspection.files.where("obstacle IS NULL").selectExpr(
+        "file_id",
+        f"array_prepend(column_names, '{PERIOD_COLUMN}') AS names",
+        f"(text_bytes - 1) DIV {part_bytes} AS last_part",
+    )
+    known = {"file_id", "entry_key", "period", _SOURCE_DIGEST}
+    months = months.select([name for name in months.columns if name in known])
+    months = months.where(is_storable("entry_key")).join(readable, "file_id")
+    # Records cross the shuffle undecoded, which is their most compact form.
+    records = inspection.data_records(months.select("file_id", "entry_key")).selectExpr(
+        "entry_key",
+        f"bytes_before DIV {part_bytes} AS part_no",
+        "line_no AS position",
+        "raw_bytes",
+        "encoding",
+        "separator",
+    )
+    return _write(records, with_fields, months, root)
 
 
-def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFrame:
-    """Write the ``months`` whose file is readable as new editions below ``root``.
+def write_rows(rows: DataFrame, root: str) -> DataFrame:
+    """Write ``file_path``, ``row_no`` and ``cells`` as the months they are, changing no value.
 
-    Gives ``entry_key``, ``location``, ``parts``, ``row_count`` and ``parquet_bytes`` of each;
-    the files are written when that result is computed. A part has the same name and rows in
-    every attempt, so repeating a task is harmless.
+    This restores the published rows of a snapshot. The result is that of :func:`write_months`.
     """
-    parts = stage(_plan_parts(inspection.readable_chunks, months), "parts")
-    records = inspection.data_records(parts.drop("part"))
-    descriptions = parts.where("part IS NOT NULL").select("part_id", "part")
-
-    def write(batches: Batches) -> Batches:
-        receipts = (
-            (part["entry_key"], part["location"], *_write_part(root, part, fields))
-            for part, fields in _each_part(batches)
-        )
-        return to_batches(receipts, pa.string(), pa.string(), pa.int64(), pa.int64())
-
-    # A part's description travels once, as a row without line number that sorts before its
-    # records. Records cross the shuffle undecoded, which is their most compact form.
-    return (
-        records.select("part_id", "line_no", "raw_bytes", "encoding", "separator")
-        .unionByName(descriptions, allowMissingColumns=True)
-        .repartition("part_id")
-        .sortWithinPartitions("part_id", "line_no")
-        .transform(with_fields)
-        .select("part", "fields")
-        .mapInArrow(write, "entry_key string, location string, rows bigint, bytes bigint")
-        .groupBy("entry_key", "location")
-        .agg(
-            F.expr("int(count(*)) AS parts"),
-            F.expr("sum(rows) AS row_count"),
-            F.expr("sum(bytes) AS parquet_bytes"),
-        )
-    )
+    size = "size(fields) + octet_length(array_join(fields, ''))"
+    rows = rows.select(
+        path_key("file_path").alias("entry_key"),
+        *map(F.expr, ("row_no AS position", "cells.name AS names", "cells.value AS fields")),
+    ).where(is_storable("entry_key"))
+    rows = with_running_totals(rows, {"through": size}, ["position"], ["entry_key"])
+    part_no = f"(through - ({size})) DIV {PART_BYTES.of(rows.sparkSession)} AS part_no"
+    rows = stage(rows.selectExpr("* EXCEPT (through)", part_no), "rows")
+    months = rows.groupBy("entry_key", "names").agg(F.expr("max(part_no) AS last_part"))
+    return _write(rows.drop("names"), lambda ordered: ordered, months, root)
 
 
 def read_shapes(months: DataFrame, root: str) -> DataFrame:
-    """``rows_read_back``, ``column_names`` and ``data_types`` per month, from its footers."""
+    """``rows_read_back``, ``column_names`` and ``data_types`` per month, from its footer."""
 
     def describe(key: str, path: str) -> tuple:
         with open_file(f"{root}/{path}") as stream:
-            part = pq.ParquetFile(stream)
-            schema = part.schema_arrow
-            return key, part.metadata.num_rows, schema.names, list(map(str, schema.types))
+            month = pq.ParquetFile(stream)
+            schema = month.schema_arrow
+            return key, month.metadata.num_rows, schema.names, list(map(str, schema.types))
 
     def read(batches: Batches) -> Batches:
         texts = pa.list_(pa.string())
         rows = itertools.starmap(describe, each_row(batches))
         return to_batches(rows, pa.string(), pa.int64(), texts, texts)
 
-    return (
-        _stored_parts(months, "entry_key")
-        .mapInArrow(read, "entry_key string, rows bigint, names array<string>, types array<string>")
-        .groupBy("entry_key")
-        .agg(
-            F.expr("sum(rows) AS rows_read_back"),
-            F.expr("max(names) AS column_names"),
-            F.expr("max(types) AS data_types"),
-        )
+    return spread(months.select("entry_key", "location").dropna()).mapInArrow(
+        read,
+        "entry_key string, rows_read_back bigint, "
+        "column_names array<string>, data_types array<string>",
     )
 
 
 def read_rows(months: DataFrame, root: str, *keep: str) -> DataFrame:
-    """The stored rows of months of any schemas: ``keep``, ``record_no`` and ``row_values``."""
+    """The stored rows of months of any schemas: ``keep``, ``record_no`` and ``row_values``.
+
+    The row groups of a large month are shared among tasks.
+    """
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            kept = batch.drop_columns("part_path")
-            for i, path in enumerate(batch["part_path"].to_pylist()):
-                for numbers, values in _read_part(f"{root}/{path}"):
+            kept = batch.drop_columns("part")
+            for i, part in enumerate(batch["part"].to_pylist()):
+                for numbers, values in _read_part(root, **part):
                     repeated = kept.take(np.full(len(values), i))
                     yield record_batch(*repeated.columns, numbers, values)
 
-    parts = _stored_parts(months, *keep)
+    count = f"coalesce(parquet_bytes, 0) DIV {PART_BYTES.of(months.sparkSession)} + 1"
+    parts = (
+        months.where("location IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {count} - 1)) AS number")
+        .selectExpr(*keep, f"struct(location, number, {count} AS count) AS part")
+    )
     schema = parts.selectExpr(*keep, "0L AS record_no", "array(string(NULL)) AS row_values").schema
-    return parts.mapInArrow(read, schema)
+    return spread(parts).mapInArrow(read, schema)
 
 
-def _plan_parts(chunks: DataFrame, months: DataFrame) -> DataFrame:
-    """For each chunk and month it serves, the ``part_id``; and once per part, its description.
+def source_digest_of(stream: pa.NativeFile) -> str | None:
+    """The digest of the source that a month says it was written from, if it says so."""
+    try:
+        digest = (pq.read_metadata(stream).metadata or {}).get(_SOURCE_DIGEST.encode())
+    except (pa.ArrowInvalid, OSError):
+        return None
+    return digest and digest.decode()
 
-    A chunk is a part of its own, unless gaps between line numbers left it only a few records.
-    """
-    part_no = "row_number() OVER (PARTITION BY file_id ORDER BY first_record_no) - 1"
-    part = "to_json(struct(entry_key, period, location, part_path, column_names, first_record_no))"
-    return (
-        chunks.repartition("file_id")
-        .groupBy("file_id", "header_line", F.expr(f"first_record_no DIV {_LEAST_PART_ROWS}"))
-        .agg(
-            F.expr("min(first_record_no) AS first_record_no"),
-            F.expr("any_value(column_names) AS column_names"),
-            F.expr("collect_list(chunk_no) AS chunks"),
-        )
-        .selectExpr("*", f"{part_no} AS part_no")
-        .join(months, "file_id")
-        .withColumns({"location": new_edition(), "part_id": F.monotonically_increasing_id()})
-        .withColumn("part_path", part_path())
-        .selectExpr("*", "posexplode(chunks) AS (position, chunk_no)")
-        .selectExpr(*CHUNK, "header_line", "part_id", f"if(position = 0, {part}, NULL) AS part")
-    )
 
+def _write(
+    rows: DataFrame, add_fields: Callable[[DataFrame], DataFrame], months: DataFrame, root: str
+) -> DataFrame:
+    folder = new_folder(rows.sparkSession, "parts")
 
-def _stored_parts(months: DataFrame, *keep: str) -> DataFrame:
-    return spread(explode_parts(months.where("location IS NOT NULL")).select(*keep, "part_path"))
+    def write_part(part: dict, fields: Iterator[pa.ListArray]) -> tuple:
+        location, last = part["location"], part["last_part"]
+        target = f"{folder}/{location}/{part['part_no']}" if last else f"{root}/{location}"
+        return part["entry_key"], location, last, *_write_part(target, part, fields)
+
+    def write(batches: Batches) -> Batches:
+        receipts = itertools.starmap(write_part, _each_part(batches))
+        return to_batches(receipts, pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+
+    def finish_month(key: str, location: str, last: int, rows: int, size: int) -> tuple:
+        if last:
+            parts = (f"{folder}/{location}/{number}" for number in range(last + 1))
+            size = splice(parts, f"{root}/{location}")
+        return key, location, rows, size
+
+    def finish(batches: Batches) -> Batches:
+        months = itertools.starmap(finish_month, each_row(batches))
+        return to_batches(months, pa.string(), pa.string(), pa.int64(), pa.int64())
+
+    # A part's description travels once, as a row without position that sorts before its records.
+    descriptions = (
+        months.withColumn("location", key_path("entry_key"))
+        .selectExpr("*", "explode(sequence(0L, last_part)) AS part_no")
+        .selectExpr("entry_key", "part_no", "to_json(struct(*)) AS part")
+    )
+    month = "entry_key string, location string"
+    receipts = (
+        rows.unionByName(descriptions, allowMissingColumns=True)
+        .repartition("entry_key", "part_no")
+        .sortWithinPartitions("entry_key", "part_no", "position")
+        .transform(add_fields)
+        .select("part", "fields")
+        .mapInArrow(write, f"{month}, last_part bigint, rows bigint, bytes bigint")
+    )
+    totals = spread(receipts, "entry_key").groupBy("entry_key", "location", "last_part")
+    return totals.sum("rows", "bytes").mapInArrow(
+        finish, f"{month}, row_count bigint, parquet_bytes bigint"
+    )
 
 
 def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.ListArray]]]:
@@ -182,12 +197,12 @@ def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.ListArray]]
         yield part, map(itemgetter(1), run)
 
 
-def _write_part(root: str, part: dict, records: Iterator[pa.ListArray]) -> tuple[int, int]:
-    schema = pa.schema([(name, pa.string()) for name in (PERIOD_COLUMN, *part["column_names"])])
-    groups = _row_groups(records, part["period"], schema)
+def _write_part(target: str, part: dict, records: Iterator[pa.ListArray]) -> tuple[int, int]:
+    schema = pa.schema([(name, pa.string()) for name in part["names"]])
+    groups = _row_groups(records, part.get("period"), schema)
     first = next(groups)
     rows = 0
-    with atomic_output(f"{root}/{part['part_path']}") as stream:
+    with atomic_output(target) as stream:
         with pq.ParquetWriter(
             stream,
             schema,
@@ -195,7 +210,8 @@ def _write_part(root: str, part: dict, records: Iterator[pa.ListArray]) -> tuple
             use_dictionary=len(first) >= _DICTIONARY_ROWS,
             store_schema=False,
         ) as writer:
-            writer.add_key_value_metadata({_FIRST_RECORD: str(part["first_record_no"])})
+            if _SOURCE_DIGEST in part:
+                writer.add_key_value_metadata({_SOURCE_DIGEST: part[_SOURCE_DIGEST]})
             for group in filter(len, itertools.chain([first], groups)):
                 writer.write_table(group, row_group_size=len(group))
                 rows += len(group)
@@ -203,12 +219,17 @@ def _write_part(root: str, part: dict, records: Iterator[pa.ListArray]) -> tuple
 
 
 def _row_groups(
-    records: Iterator[pa.ListArray], period: str, schema: pa.Schema
+    records: Iterator[pa.ListArray], period: str | None, schema: pa.Schema
 ) -> Iterator[pa.Table]:
+    """Records get their ``period`` in front and null for empty fields; without one they stay."""
     pending, size = [], 0
     for fields in filter(len, records):
-        periods = pa.repeat(pa.scalar(period, pa.string()), len(fields))
-        pending.append(pa.record_batch([periods, *_columns(fields, len(schema) - 1)], schema))
+        if period is None:
+            columns = [pc.list_element(fields, column) for column in range(len(schema))]
+        else:
+            periods = pa.repeat(pa.scalar(period, pa.string()), len(fields))
+            columns = [periods, *_columns(fields, len(schema) - 1)]
+        pending.append(pa.record_batch(columns, schema))
         size += fields.nbytes
         if size >= _ROW_GROUP_BYTES:
             yield pa.Table.from_batches(pending, schema)
@@ -228,17 +249,22 @@ def _columns(fields: pa.ListArray, width: int) -> list[pa.Array]:
     return [taken.slice(column * rows, rows) for column in range(width)]
 
 
-def _read_part(location: str) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    with open_file(location) as stream:
-        part = pq.ParquetFile(stream)
-        record_no = int((part.metadata.metadata or {}).get(_FIRST_RECORD, 1))
-        # Batches end with their row group, which bounds their bytes however long the values are.
-        groups = range(part.num_row_groups)
-        for batch in (b for g in groups for b in part.iter_batches(8192, [g], use_threads=False)):
-            rows, width = batch.shape
-            texts = [c if c.type == pa.string() else c.cast(pa.string()) for c in batch.columns]
-            by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
-            bounds = np.arange(rows + 1, dtype=np.int32) * width
-            values = pa.ListArray.from_arrays(bounds, pa.concat_arrays(texts).take(by_row))
-            yield pa.array(np.arange(record_no, record_no + rows)), values
-            record_no += rows
+def _read_part(
+    root: str, location: str, number: int, count: int
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The rows, with their numbers, of every ``count``-th row group from ``number`` on."""
+    with open_file(f"{root}/{location}") as stream:
+        month = pq.ParquetFile(stream)
+        sizes = (month.metadata.row_group(group).num_rows for group in range(month.num_row_groups))
+        firsts = list(itertools.accumulate(sizes, initial=1))
+        for group in range(number, month.num_row_groups, count):
+            record_no = firsts[group]
+            # A batch ends with its row group, which bounds its bytes however long the values are.
+            for batch in month.iter_batches(8192, [group], use_threads=False):
+                rows, width = batch.shape
+                texts = [c if c.type == pa.string() else c.cast(pa.string()) for c in batch.columns]
+                by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
+                bounds = np.arange(rows + 1, dtype=np.int32) * width
+                values = pa.ListArray.from_arrays(bounds, pa.concat_arrays(texts).take(by_row))
+                yield pa.array(np.arange(record_no, record_no + rows)), values
+                record_no += rows

@@ -1,4 +1,4 @@
-"""The published repository: immutable editions of months, and the manifest that names them."""
+"""The published repository: one plain Parquet file per month, and the manifest that names them."""
 
 import json
 import uuid
@@ -8,34 +8,45 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from mensario.conventions import CARD_FILE, COMMIT_FILES, MANIFEST_FILE
+from mensario.conventions import CARD_FILE, DATA_FOLDER, MANIFEST_FILE
 from mensario.errors import CommitRejected
 from mensario.functions.keys import key_path, month_of_key
-from mensario.operators.batches import describe_commits, number_commits
-from mensario.operators.execution import no_rows, spread
+from mensario.operators.batches import describe_commits
+from mensario.operators.execution import no_rows, spread, spread_by_bytes, with_settings
 from mensario.operators.joins import upsert
-from mensario.schemas import ENTRY_FIELDS, MONTH, PROVENANCE, TABLES
+from mensario.schemas import ENTRY_FIELDS, MONTH, TABLES
 from mensario.sources.listing import list_files
 from mensario.storage.card import dataset_index, write_card
-from mensario.storage.files import exists, literal_pattern, read_blocks, write_blocks
+from mensario.storage.files import (
+    copy_file,
+    exists,
+    is_folder,
+    literal_pattern,
+    move_file,
+    read_blocks,
+    stays_inside,
+    write_blocks,
+)
 from mensario.storage.manifest_file import read_manifest, write_manifest
-from mensario.storage.month_files import explode_parts, new_edition, part_path, read_shapes
-from mensario.storage.scratch import new_folder, qualify, scratch_in, stage
+from mensario.storage.month_files import read_shapes
+from mensario.storage.scratch import new_folder, qualify, scratch_in, stage, working_folder
 from mensario.storage.versions import VersionedTable
 
+_INCOMING = "_incoming"
 # What the stored manifest knows of an entry beyond its provenance; null unless committed here.
-_PLACEMENT = {"location": "string", "parts": "int", "commit_no": "int", "run_id": "string"}
+# A month that was committed from a mere listing has no location.
+_PLACEMENT = {"location": "string", "commit_no": "int", "run_id": "string"}
 
 
 class Repository:
-    """The published months below ``root``.
+    """The published months below ``root``, each at ``data/<family>/<period>.parquet``.
 
-    Data is sent to a location that nothing refers to yet. A commit then lands as one small file
-    that holds its entries and, in them, those locations; so its data and its entries become
-    visible in the same instant, or never. Landed commits are folded into a new version of the
-    manifest table afterwards. Nothing is overwritten, so readers are never disturbed.
+    Data is first sent as drafts that no reader finds. A commit then lands as one small file that
+    holds its entries and names its drafts, which are at once renamed into place. Whoever reads
+    through this class sees a commit's data and entries together or not at all, even if a run
+    stops between two renames; the next change completes them. Landed commits are folded into the
+    manifest table afterwards.
 
     Before its first version the manifest is ``entries``, else what ``manifest.json`` holds,
     else empty. A ``manifest.json`` that can't be trusted raises ``UntrustedState`` on first use.
@@ -79,39 +90,48 @@ class Repository:
     @property
     def entries(self) -> DataFrame:
         """The manifest as stored now. The frame keeps showing this state after later commits."""
-        folded = self._manifest.read()
-        if not exists(commits := self._commit_folder()):
-            return folded
-        schema = StructType().add("entries", ArrayType(folded.schema))
-        landed = self.spark.read.json(literal_pattern(commits), schema, mode="FAILFAST")
-        return upsert(folded, landed.selectExpr("inline(entries)"), "entry_key")
+        folded, landed = self._manifest.read(), self._unfolded("entries")
+        return folded if landed is None else upsert(folded, landed, "entry_key")
 
     @property
     def files(self) -> DataFrame:
         """``file_path`` and ``size_bytes`` of all that is published, with or without an entry."""
-        committed = self.entries.where("commit_no IS NOT NULL").select(
-            key_path("entry_key").alias("file_path"), F.expr("parquet_bytes AS size_bytes")
-        )
-        return upsert(self.plain_files, committed, "file_path")
+        listed, committed = self._given_files, self.entries.where("commit_no IS NOT NULL")
+        if listed is None:
+            listed = list_files(self.spark, self.root, DATA_FOLDER)
+            committed = committed.where("location IS NULL")
+        sizes = {"file_path": key_path("entry_key"), "size_bytes": F.col("parquet_bytes")}
+        return upsert(listed, committed.withColumns(sizes), "file_path")
 
     @cached_property
-    def plain_files(self) -> DataFrame:
-        """The listing of the files that didn't come through a commit of this library."""
+    def files_at_start(self) -> DataFrame:
+        """The listing as this object first found it."""
         if self._given_files is not None:
             return self._given_files
         with scratch_in(self._scratch):
-            return list_files(self.spark, self.root, "data")
+            return list_files(self.spark, self.root, DATA_FOLDER)
 
     @property
     def months(self) -> DataFrame:
-        """The entries whose data can be read, with ``family_key``, ``period`` and its place."""
+        """The entries whose data can be read, with ``family_key``, ``period`` and ``location``."""
         entries = self.entries.withColumns({**month_of_key(), "file_path": key_path("entry_key")})
         if self._given_files is None:
-            plain = self.plain_files.selectExpr("file_path", "file_path AS plain")
-            entries = entries.join(plain, "file_path", "left").withColumn(
-                "location", F.expr("nvl2(commit_no, location, plain)")
+            found = self.files_at_start.selectExpr("file_path", "file_path AS found")
+            entries = entries.join(found, "file_path", "left").withColumn(
+                "location", F.expr("nvl2(commit_no, location, found)")
             )
-        return entries.where("location IS NOT NULL").drop("plain")
+        if (moves := self._unfolded("moves")) is not None:
+            waiting = moves.join(self._drafts(), "draft", "left_semi")
+            entries = entries.join(waiting, "file_path", "left")
+            entries = entries.withColumn("location", F.coalesce("draft", "location"))
+        return entries.where("location IS NOT NULL").drop("found", "draft")
+
+    def abandoned_drafts(self) -> DataFrame:
+        """``file_path`` and ``size_bytes`` of what stopped runs sent but never committed."""
+        drafts, moves = self._drafts(), self._unfolded("moves")
+        if moves is not None:
+            drafts = drafts.join(moves, "draft", "left_anti")
+        return drafts.withColumnRenamed("draft", "file_path")
 
     def with_entry_fields(
         self, rows: DataFrame, fields: Sequence[str], condition: str = "true"
@@ -123,113 +143,149 @@ class Repository:
         )
 
     def shapes(self) -> DataFrame:
-        """Rows and columns of every month that a reader sees, taken from its files."""
+        """Rows and columns of every month that a reader sees, taken from its file."""
         return read_shapes(self.months, self.root)
 
     def read_family(self, family_key: str) -> DataFrame:
-        """All months of a family as one table, their columns matched by name."""
+        """All months of a family as one table, their columns matched by exact name.
+
+        If two names differ only in case, the table belongs to a case-sensitive session.
+        """
         months = self.months.where(F.col("family_key") == family_key).select("location").collect()
         if not months:
             raise LookupError(f"{self.root} holds no month of {family_key}")
         paths = sorted(literal_pattern(f"{self.root}/{month.location}") for month in months)
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
-
-    def commit(
-        self,
-        builds: DataFrame,
-        build_root: str,
-        *,
-        max_files: int = COMMIT_FILES,
-        run_id: str | None = None,
-    ) -> DataFrame:
-        """Publish ``builds``, stored below ``build_root``, in bounded commits per family.
-
-        Returns one row per commit with its ``message``, its ``entry_keys`` and, unless it
-        landed, the ``rejection``. A rejected commit changes nothing and stops no other.
+        exact = with_settings(self.spark, {"spark.sql.caseSensitive": "true"})
+        table = exact.read.option("mergeSchema", "true").parquet(*paths)
+        if len({name.lower() for name in table.columns}) < len(table.columns):
+            return table
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def commit(self, months: DataFrame, source_root: str, run_id: str | None = None) -> DataFrame:
+        """Publish ``months``, stored below ``source_root``, in the commits they are numbered for.
+
+        They have the fields of an entry, a ``location`` and a ``commit_no``. Returns one row per
+        commit with its ``message``, its ``entry_keys`` and, unless it landed, the ``rejection``.
+        A rejected commit changes nothing, leaves nothing behind and stops no other.
         """
-        self._fold_commits()
-        columns = (*MONTH, "entry_key", "file_path", *PROVENANCE, "location", "parts")
-        sent = self._send(number_commits(builds.select(*columns), max_files), build_root)
-        entries = sent.withColumns(
-            {"adopted": F.lit(False), "run_id": F.lit(run_id or uuid.uuid4().hex)}
-        )
-        commits = describe_commits(
-            entries,
-            F.collect_list(F.struct(self._manifest.initial.columns)).alias("entries"),
-            F.expr("every(location IS NULL OR sent_bytes <=> parquet_bytes) AS complete"),
-        )
-        commits = stage(self._land(commits), "commits")
+        self._complete_commits()
+        columns = (*MONTH, "entry_key", "file_path", *ENTRY_FIELDS, "location", "commit_no")
+        months = months.select(*columns, F.lit(run_id or uuid.uuid4().hex).alias("run_id"))
+        with working_folder(self.root, _INCOMING) as incoming:
+            commits = describe_commits(
+                self._send(stage(months, "sending"), source_root, incoming),
+                F.collect_list(F.struct(self._manifest.initial.columns)).alias("entries"),
+                F.expr("collect_list(nvl2(location, struct(draft, file_path), NULL)) AS moves"),
+                F.expr("max(fault) AS fault"),
+            )
+            commits = stage(self._land(commits), "commits")
         self._fold_commits()
         return commits
 
     def record(self, entries: DataFrame) -> None:
         """Upsert entries that bring no data, all in one new version of the manifest."""
-        current = self.entries
-        placed = entries.select("entry_key", *ENTRY_FIELDS).join(
-            current.select("entry_key", *_PLACEMENT), "entry_key", "left"
-        )
-        self._manifest.write(upsert(current, placed, "entry_key"))
+        self._complete_commits()
+        places = self.entries.select("entry_key", *_PLACEMENT)
+        fields = entries.select("entry_key", *ENTRY_FIELDS)
+        self._manifest.upsert(fields.join(places, "entry_key", "left"))
 
     def write_manifest(self) -> None:
-        """Bring ``manifest.json`` up to date. It only ever names data that has landed."""
-        self._fold_commits()
+        """Bring ``manifest.json`` up to date. It only ever names data that is in place."""
+        self._complete_commits()
         document = f"{self.root}/{MANIFEST_FILE}"
         written = f"{self._manifest.folder}/{self._manifest.version:08d}.written"
         if self.changed and not (exists(written) and exists(document)):
             write_manifest(self.entries, document)
             write_blocks(written, [])
 
-    def write_card(self, families: DataFrame, *, update: bool = False) -> None:
+    def write_card(self, families: DataFrame, *, update: bool = False, **front_matter) -> None:
         """Write the dataset card if there is none, or if an ``update`` is asked for."""
         location = f"{self.root}/{CARD_FILE}"
         if update or not exists(location):
-            write_card(dataset_index(families, self.entries), location, update=update)
+            write_card(dataset_index(families, self.entries), location, update=True, **front_matter)
+
+    def copy_card(self, card: str, *, update: bool = False) -> None:
+        """Take the card at a location as this repository's, under the same condition."""
+        if update or not exists(f"{self.root}/{CARD_FILE}"):
+            write_blocks(f"{self.root}/{CARD_FILE}", read_blocks(card))
 
     def _commit_folder(self) -> str:
         return f"{self.root}/_commits/after-{self._manifest.version:08d}"
 
+    def _unfolded(self, part: str) -> DataFrame | None:
+        """The ``entries`` or ``moves`` of the commits that landed after the manifest's version."""
+        if not exists(folder := self._commit_folder()):
+            return None
+        entry = self._manifest.initial.schema.simpleString()
+        schema = f"entries array<{entry}>, moves array<struct<draft: string, file_path: string>>"
+        commits = self.spark.read.json(literal_pattern(folder), schema, mode="FAILFAST")
+        return commits.selectExpr(f"inline({part})")
+
+    def _drafts(self) -> DataFrame:
+        return list_files(self.spark, self.root, _INCOMING).withColumnRenamed("file_path", "draft")
+
     def _fold_commits(self) -> None:
-        if exists(self._commit_folder()):
-            self._manifest.write(self.entries)
+        if (landed := self._unfolded("entries")) is not None:
+            self._manifest.upsert(landed)
 
-    def _send(self, builds: DataFrame, build_root: str) -> DataFrame:
-        """Copy the builds part by part on all cores; gives their new place and ``sent_bytes``."""
+    def _complete_commits(self) -> None:
+        """Do what a stopped run left undone for the commits that it landed."""
+        if (moves := self._unfolded("moves")) is None:
+            return
         root = self.root
 
-        def copy(source: str | None, target: str | None) -> int | None:
-            if source is None or not exists(f"{build_root}/{source}"):
-                return None
-            return write_blocks(f"{root}/{target}", read_blocks(f"{build_root}/{source}"))
+        @F.arrow_udf("boolean")
+        def place(moves: pa.Array) -> pa.Array:
+            return pa.array([_put_in_place(root, move) for move in moves.to_pylist()], pa.bool_())
 
-        @F.arrow_udf("bigint")
-        def send(sources: pa.Array, targets: pa.Array) -> pa.Array:
-            return pa.array(map(copy, sources.to_pylist(), targets.to_pylist()), pa.int64())
+        stage(spread(moves).select(place(F.struct("*")).alias("moved")), "completed")
+        self._fold_commits()
+
+    def _send(self, months: DataFrame, source_root: str, incoming: str) -> DataFrame:
+        """Copy each month to a ``draft``, and tell of any ``fault`` that forbids committing it."""
+        root = self.root
 
-        parts = explode_parts(builds).withColumns(
-            {
-                "location": F.when(F.expr("location IS NOT NULL"), new_edition()),
-                "parts": F.expr("nvl2(location, coalesce(parts, 1), NULL)"),
-            }
+        def send_month(month: dict) -> str | None:
+            if month["location"] is None:
+                return None
+            if not stays_inside(month["file_path"]) or is_folder(f"{root}/{month['file_path']}"):
+                return f"no file can be put at {month['file_path']}"
+            size = copy_file(f"{source_root}/{month['location']}", f"{root}/{month['draft']}")
+            if size is None or month["parquet_bytes"] not in (size, None):
+                return "a build is missing or has not its recorded size"
+            return None
+
+        @F.arrow_udf("string")
+        def send(months: pa.Array) -> pa.Array:
+            return pa.array(map(send_month, months.to_pylist()), pa.string())
+
+        month = F.struct("location", "draft", "file_path", "parquet_bytes")
+        sent = (
+            spread_by_bytes(months, "nvl2(location, parquet_bytes, 0)")
+            .withColumn("draft", F.expr(f"concat('{incoming}/', sha1(file_path), '.parquet')"))
+            .withColumn("fault", send.asNondeterministic()(month))
+            .withColumn("location", F.expr("nvl2(location, file_path, NULL)"))
         )
-        sent = spread(parts).withColumn("sent", send.asNondeterministic()("part_path", part_path()))
-        by_family = spread(sent, "family_key")
-        return by_family.groupBy(builds.columns).agg(F.expr("sum(sent) AS sent_bytes"))
+        return spread(sent, "family_key")
 
     def _land(self, commits: DataFrame) -> DataFrame:
-        """Write each commit's file, a family's in order. Repeating a task rewrites equal files."""
-        folder, guard = self._commit_folder(), self._guard
+        """Write each commit's file and rename its drafts. A repeated task does what is left."""
+        root, folder, guard = self.root, self._commit_folder(), self._guard
 
         def attempt(text: str) -> str | None:
             commit = json.loads(text)
-            if not commit["complete"]:
-                return "a build is missing or has not its recorded size"
-            try:
-                if guard:
-                    guard(commit)
-            except CommitRejected as rejection:
-                return str(rejection)
-            name = uuid.uuid5(uuid.NAMESPACE_URL, commit["first_path"]).hex
-            write_blocks(f"{folder}/{name}.json", [text.encode()])
+            record = f"{folder}/{uuid.uuid5(uuid.NAMESPACE_URL, commit['first_path']).hex}.json"
+            if not exists(record):
+                if "fault" in commit:
+                    return commit["fault"]
+                try:
+                    if guard:
+                        guard(commit)
+                except CommitRejected as rejection:
+                    return str(rejection)
+                write_blocks(record, [text.encode()])
+            for move in commit["moves"]:
+                _put_in_place(root, move)
             return None
 
         @F.arrow_udf("string")
@@ -240,5 +296,9 @@ class Repository:
             commits.sortWithinPartitions("family_key", "commit_no")
             .withColumn("rejection", land.asNondeterministic()(F.expr("to_json(struct(*))")))
             .withColumn("entry_keys", F.col("entries.entry_key"))
-            .drop("entries", "complete")
+            .drop("entries", "moves", "fault")
         )
+
+
+def _put_in_place(root: str, move: dict) -> bool:
+    return move_file(f"{root}/{move['draft']}", f"{root}/{move['file_path']}")

@@ -69,9 +69,24 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        if exists(folder):
-            system, path = resolve(folder)
-            system.delete_dir(path)
+        _remove_own(folder)
+
+
+@contextmanager
+def working_folder(root: str, parent: str) -> Iterator[str]:
+    """A new folder in ``root/parent``, named relative to ``root``.
+
+    It is removed if the block succeeds. After an error it stays, for whoever finishes the work.
+    """
+    name = f"{parent}/{uuid.uuid4().hex}"
+    yield name
+    _remove_own(f"{root}/{name}")
+
+
+def _remove_own(folder: str) -> None:
+    if exists(folder):
+        system, path = resolve(folder)
+        system.delete_dir(path)
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """A keyed Parquet table that changes by writing a new numbered version."""
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mensario.conventions import SCHEMA_VERSION
 from mensario.errors import UntrustedState
@@ -11,13 +13,15 @@ from mensario.storage.files import children, exists, literal_pattern, read_block
 from mensario.storage.scratch import save_table
 
 _SEAL = "_VERSION.json"
+_MOST_CHANGES = 8
 
 
 class VersionedTable:
     """The newest sealed version is in force; before the first one, ``initial`` is.
 
-    The seal is written last, so a version that was cut off is never read, and frames read
-    earlier stay valid because nothing is overwritten. One writer at a time is assumed.
+    A version holds either all rows, or changed rows that lie ``over`` earlier versions. The seal
+    is written last, so a version that was cut off is never read, and frames read earlier stay
+    valid because nothing is overwritten. One writer at a time is assumed.
     """
 
     def __init__(self, folder: str, key: str, initial: DataFrame):
@@ -28,42 +32,80 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The number of the version in force, 0 before the first."""
-        for attempt in sorted(_attempts(self.folder), reverse=True):
-            if exists(f"{_version_folder(self.folder, attempt)}/{_SEAL}"):
+        for attempt in sorted(self._attempts(), reverse=True):
+            if exists(f"{self._folder_of(attempt)}/{_SEAL}"):
                 return attempt
         return 0
 
     def read(self) -> DataFrame:
-        """The rows in force. Raises :class:`UntrustedState` if they differ from their seal."""
-        version = self.version
-        if not version:
+        """The rows in force. Raises :class:`UntrustedState` if they differ from their seals."""
+        if not (layers := self._layers()):
             return self.initial
-        folder = _version_folder(self.folder, version)
-        if b"".join(read_blocks(f"{folder}/{_SEAL}")) != _seal_of(folder):
-            raise UntrustedState(f"{folder} is incomplete or of another schema version")
-        reader = self.initial.sparkSession.read.schema(self.initial.schema)
-        return reader.parquet(literal_pattern(folder))
+        whole, *changes = layers
+        rows = self._rows(whole)
+        if not changes:
+            return rows
+        return upsert(rows, self._latest(changes), self.key).select(rows.columns)
 
     def write(self, rows: DataFrame) -> None:
         """Put ``rows`` in force as the next version."""
-        folder = _version_folder(self.folder, max(_attempts(self.folder), default=0) + 1)
-        save_table(rows.select(self.initial.columns).hint("rebalance"), folder)
-        write_blocks(f"{folder}/{_SEAL}", [_seal_of(folder)])
+        self._save(rows, [])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, each replacing the row with its key."""
-        self.write(upsert(self.read(), rows, self.key))
+        """Add ``rows``, each replacing the row with its key.
+
+        Only they are written. Now and then the changes are merged into one, and the whole table
+        is rewritten once they outweigh it, so the cost follows the changes and not the table.
+        """
+        layers = self._layers()
+        whole, *changes = layers or [None]
+        if whole is None or sum(layers[change] for change in changes) > layers[whole]:
+            self.write(upsert(self.read(), rows, self.key))
+        elif len(changes) >= _MOST_CHANGES:
+            self._save(upsert(self._latest(changes), rows, self.key), [whole])
+        else:
+            self._save(rows, list(layers))
+
+    def _save(self, rows: DataFrame, over: list[int]) -> None:
+        folder = self._folder_of(max(self._attempts(), default=0) + 1)
+        save_table(rows.to(self.initial.schema.toNullable()).hint("rebalance"), folder)
+        write_blocks(f"{folder}/{_SEAL}", [json.dumps(_measure(folder) | {"over": over}).encode()])
+
+    def _layers(self) -> dict[int, int]:
+        """The bytes of each version that the one in force is made of, oldest first."""
+        if not (version := self.version):
+            return {}
+        versions = [*self._checked_seal(version).get("over", []), version]
+        return {number: self._checked_seal(number)["bytes"] for number in versions}
+
+    def _checked_seal(self, version: int) -> dict:
+        folder = self._folder_of(version)
+        try:
+            seal = json.loads(b"".join(read_blocks(f"{folder}/{_SEAL}")))
+        except (FileNotFoundError, ValueError):
+            seal = None
+        if not isinstance(seal, dict) or seal | _measure(folder) != seal:
+            raise UntrustedState(f"{folder} is incomplete or of another schema version")
+        return seal
 
+    def _rows(self, version: int) -> DataFrame:
+        reader = self.initial.sparkSession.read.schema(self.initial.schema)
+        return reader.parquet(literal_pattern(self._folder_of(version)))
 
-def _attempts(folder: str) -> list[int]:
-    return [int(name) for name, _ in children(folder) if name.isdecimal()]
+    def _latest(self, versions: list[int]) -> DataFrame:
+        if len(versions) == 1:
+            return self._rows(*versions)
+        tagged = (self._rows(n).selectExpr("struct(*) AS row", f"{n} AS version") for n in versions)
+        by_key = reduce(DataFrame.union, tagged).groupBy(f"row.{self.key}")
+        return by_key.agg(F.expr("max_by(row, version) AS row")).select("row.*")
 
+    def _attempts(self) -> list[int]:
+        return [int(name) for name, _ in children(self.folder) if name.isdecimal()]
 
-def _version_folder(folder: str, version: int) -> str:
-    return f"{folder}/{version:08d}"
+    def _folder_of(self, version: int) -> str:
+        return f"{self.folder}/{version:08d}"
 
 
-def _seal_of(folder: str) -> bytes:
+def _measure(folder: str) -> dict:
     sizes = [size for name, size in children(folder) if name.endswith(".parquet")]
-    seal = {"schema_version": SCHEMA_VERSION, "files": len(sizes), "bytes": sum(sizes)}
-    return json.dumps(seal).encode()
+    return {"schema_version": SCHEMA_VERSION, "files": len(sizes), "bytes": sum(sizes)}

@@ -10,7 +10,7 @@ from mensario.operators.execution import no_rows
 from mensario.operators.joins import join_salted
 from mensario.schemas import MONTH
 from mensario.sources.catalog import Catalog, known
-from mensario.storage.scratch import qualify
+from mensario.storage.scratch import qualify, stage
 from mensario.storage.versions import VersionedTable
 from mensario.streaming.results import Follower, follow
 
@@ -66,8 +66,8 @@ def follow_late_listings(catalog: Catalog, folder: str, interval: str | None = N
 
     def judge(batch: DataFrame, _: int) -> DataFrame:
         seen.upsert(batch.distinct())
-        touched = known(batch.select("family_key").distinct(), catalog.families)
-        return late_listings(seen.read(), touched)
+        touched = stage(known(batch.select("family_key").distinct(), catalog.families), "touched")
+        return late_listings(known(seen.read(), touched), touched)
 
     schema = late_listings(none_yet, none_yet).schema
     return follow(listings, folder, "resource_id", interval, handle=judge, schema=schema)

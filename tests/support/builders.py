@@ -16,6 +16,7 @@ from mensario.conventions import RECIPE
 from mensario.schemas import TABLES
 
 _CELLS = "array<struct<name: string, value: string>>"
+_FILES = "array<struct<name: string, size_bytes: bigint>>"
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -25,6 +26,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
     _CELLS: pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])),
+    _FILES: pa.list_(pa.struct([("name", pa.string()), ("size_bytes", pa.int64())])),
 }
 
 
@@ -36,11 +38,11 @@ def day(number):
     return datetime(2026, 9, number)
 
 
-def zipped(members):
+def zipped(members, method=zipfile.ZIP_DEFLATED):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, content in members.items():
-            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), content, method)
     return buffer.getvalue()
 
 
@@ -81,7 +83,7 @@ def workbook_of(sheet_rows, shared_strings=None):
 
 
 def arrow_table(name, rows):
-    columns = re.findall(rf"(\w+) ({_CELLS}|[\w<>]+)", TABLES[name])
+    columns = re.findall(rf"(\w+) ({_CELLS}|{_FILES}|[\w<>]+)", TABLES[name])
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 

@@ -45,7 +45,7 @@ def source_format_check(mirror):
 def source_headers(mirror):
     for month in _readable(mirror):
         header = month.source.header
-        for i, (field, name) in enumerate(zip(header, month.source.names, strict=True)):
+        for i, (field, name) in enumerate(zip(header, month.source.labels, strict=True)):
             repeated = field is not None and field in header[:i]
             yield *month.pair, i + 1, name, field is None, repeated, None in header
 
@@ -121,6 +121,23 @@ def source_revision_diff(mirror):
             yield *month.pair, sorted(new - old), sorted(old - new), *counts
 
 
+def unused_editions(mirror):
+    changes = sorted(mirror.table("edition_changes"), key=lambda c: (c.changed_at, c.change_id))
+    pointers, releases = {}, {}
+    for change in (change for change in changes if change.status == "landed"):
+        previous = pointers.get((change.store, change.entry_key))
+        pointers[change.store, change.entry_key] = change.edition_id
+        if previous != change.edition_id:
+            cause = "pruned" if change.edition_id is None else "replaced"
+            releases[previous] = cause, change.change_id
+    rejected = {change.edition_id for change in changes if change.status == "rejected"}
+    for edition in mirror.table("stored_editions"):
+        if (number := edition.edition_id) not in pointers.values():
+            why = releases.get(number, ("rejected" if number in rejected else "uncommitted", None))
+            size = sum(file["size_bytes"] or 0 for file in edition.files)
+            yield number, edition.store, edition.entry_key, *why, len(edition.files), size
+
+
 def commit_batches(mirror):
     def size(key):
         return mirror.records[key].parquet_bytes

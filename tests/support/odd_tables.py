@@ -4,13 +4,14 @@ All content is made up for the tests, including the deliberately damaged files a
 """
 
 import json
+import zipfile
 
 from mensario.conventions import PERIOD_COLUMN, RECIPE
-from mensario.sources.store import CHUNK_BYTES_SETTING, CHUNK_LINES_SETTING
+from mensario.settings import CHUNK_BYTES, CHUNK_LINES, PART_BYTES
 from tests.support.builders import Portal, day, digest, workbook, workbook_of, zipped
 
 # With these session options every file of more than a few lines takes the path of a huge one.
-TINY_CHUNKS = {CHUNK_LINES_SETTING: 7, CHUNK_BYTES_SETTING: 48}
+TINY_CHUNKS = {CHUNK_LINES.name: 7, CHUNK_BYTES.name: 48, PART_BYTES.name: 64}
 
 PLAIN = b"cid;valor\r\n01234;10\r\n00987;20\r\n"
 GIB = 1024**3
@@ -38,7 +39,7 @@ TEXTS = [
     b"Report of the month\na;b;c\n1;2;3\n",
     b'a;b\n"w\nx";\xe7;3\n1\n',
     b"a;;a;A;;a;b.c;`d`\n1;2;3;4;5;6;7;8\n",
-    b"a;a;a.1;periodo_referencia\n1;2;3;4\n",
+    b"a;a;a.1;periodo_referencia;Unnamed: 5;;a\n1;2;3;4\n",
     b'a;b\n1;"' + b"long ;" * 20_000 + b'"\n' + b"z" * 100_000 + b";2\n",
     "nome;𝔘\né;e\u0301\n😀;\x00\u2028\x85\n".encode(),
     b"<html><body>Service unavailable</body></html>\n",
@@ -56,6 +57,7 @@ ARCHIVES = [
     zipped({"d.csv": b"PK\x03\x04;b\n1;2\n"}),
     zipped({"d.csv": PLAIN})[:-30],
     zipped({"d.csv": PLAIN * 30})[:45] + b"\x00\x01" + zipped({"d.csv": PLAIN * 30})[47:],
+    zipped({"d.csv": PLAIN * 30}, zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"broken"),
     b"PK\x03\x04",
     zipped({"xl/workbook.xml": "<workbook/>", "d.csv": PLAIN}),
     workbook([["Banner"], [], ["a", None, "c"], ["007", 1.50, 'x,,,"\ny'], [], [None, ""], ["1"]]),
@@ -82,6 +84,7 @@ def write_odd_tables(folder):
     _add_published_rows(portal)
     _add_documents(portal)
     _add_requests(portal)
+    _add_editions(portal)
     return portal.write(folder)
 
 
@@ -208,3 +211,26 @@ def _add_requests(portal):
     for n, (mode, *scope) in enumerate(requests):
         options = (flag in mode.split() for flag in flags)
         portal.add("run_requests", n, day(1), *options, *scope, [None, 0, 7, -2][n % 4])
+
+
+def _add_editions(portal):
+    for number in range(1, 9):
+        files = [("a", 5), ("b", None), ("c", 2)][: number % 4]
+        portal.add("stored_editions", number, "builds", "state/2026-01", day(1), files)
+    history = [
+        ("builds", 1, "landed"),
+        ("builds", 2, "landed"),
+        ("builds", 1, "landed"),
+        ("builds", 1, "landed"),
+        ("builds", None, "landed"),
+        ("builds", 3, "landed"),
+        ("repository", 3, "landed"),
+        ("builds", 4, "rejected"),
+        ("builds", 2, "rejected"),
+        ("builds", 5, None),
+        ("builds", 6, "landed"),
+        ("builds", 99, "landed"),
+    ]
+    for n, (store, edition, status) in enumerate(history):
+        change_id = n % 3 - n // 3 * 10
+        portal.add("edition_changes", change_id, store, "k", edition, day(1 + n // 3), status)

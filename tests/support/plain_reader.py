@@ -35,6 +35,18 @@ class Source:
 
     @property
     def names(self):
+        taken = ["periodo_referencia"]
+        for i, stated in enumerate(self.header):
+            name, k = stated or f"Unnamed: {i}", 1
+            if name in taken:
+                while f"{name}.{k}" in taken + self.header:
+                    k += 1
+                name = f"{name}.{k}"
+            taken.append(name)
+        return taken[1:]
+
+    @property
+    def labels(self):
         return [
             f"Unnamed: {i}" if name is None else f"{name}.{k}" if k else name
             for i, name in enumerate(self.header)
@@ -55,7 +67,7 @@ def read_source(content):
     if content.startswith(b"PK\x03\x04"):
         try:
             text = _open_archive(source)
-        except (zipfile.BadZipFile, zlib.error, LookupError, ElementTree.ParseError):
+        except (zipfile.BadZipFile, OSError, zlib.error, LookupError, ElementTree.ParseError):
             source.refusal = "bad_archive"
             return source
     if text is not None:

@@ -42,7 +42,7 @@ def test_the_default_is_a_dry_run(spark, folders, tmp_path, capsys):
     scratch = snapshot(spark.conf.get("spark.checkpoint.dir"))
     assert main([*folders, "--exclude=units/2024-7"]) == 0
     printed = capsys.readouterr().out
-    assert "units/2024-06|planned|fonte nao baixada" in printed
+    assert "units/2024-06\tplanned\tfonte nao baixada" in printed
     assert "2024-07" not in printed
     assert not snapshot(tmp_path)
     assert snapshot(spark.conf.get("spark.checkpoint.dir")) == scratch
@@ -58,7 +58,8 @@ def test_a_push_reports_its_failed_month_and_can_be_uploaded_and_audited(spark,
     hosted = pq.read_table(tmp_path / "hosted/data/units/2024-06.parquet")
     assert hosted.to_pylist() == [{"periodo_referencia": "2024-06", "cid": "01234", "n": "1"}]
     assert main(["unused", *folders[:2], f"--output={tmp_path}/unused"]) == 0
-    assert pq.read_table(tmp_path / "unused").num_rows == 0
+    unused = pq.read_table(tmp_path / "unused")["location"].to_pylist()
+    assert unused == [f"{tmp_path}/builds/data/units/2024-06.parquet"]
 
     tables = f"{tmp_path}/tables"
     assert main(["snapshot", *folders, "--contents", f"--output={tables}"]) == 0
@@ -92,3 +93,10 @@ def test_a_query_saves_its_result_and_overwrites_nothing(spark, odd_tables, tmp_
     assert main(command) == 0
     assert pq.read_table(tmp_path / "o").num_rows == 7
     assert main(command) == 2
+
+
+def test_all_rows_are_printed_and_findings_outlive_the_command(spark, odd_tables, tmp_path, capsys):
+    query = ["query", "build_index_load_tolerant", f"--tables={odd_tables}"]
+    assert main([*query, f"--report-dir={tmp_path}"]) == 0
+    (findings,) = tmp_path.iterdir()
+    assert capsys.readouterr().out.count("\tFalse\t") == pq.read_table(findings).num_rows > 10

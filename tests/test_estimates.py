@@ -84,8 +84,12 @@ def test_the_catalogue_is_rebuilt_from_names_alone(spark, sample_tables):
 def test_a_rebuilt_catalogue_shows_names_that_contradict_their_period(spark, odd_tables):
     changed = portal_catalog_refresh(spark, odd_tables).where("change <> 'unchanged'")
     assert_same_rows(
-        changed.select("resource_id", "period", "previous_period", "change"),
-        [("z", "2025-03", "2026-05", "period_changed"), ("a", None, "2026-05", "period_lost")],
+        changed.select("family_key", "resource_name", "period", "previous_period", "change"),
+        [
+            ("ç ã:*", "Edição março de 2025", "2025-03", "2026-05", "period_changed"),
+            ("ç ã:*", "_1/2 [x] 100%", None, "2026-05", "period_lost"),
+            ("stranger", "Dados 2026-01", None, "2026-01", "dropped"),
+        ],
     )
 
 

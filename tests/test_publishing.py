@@ -9,17 +9,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
+from pyspark.errors import PythonException
 
 from mensario import CommitRejected, Repository, RunOptions, UntrustedState, UsageError, run
-from mensario.audits.storage import unused_editions
+from mensario.audits.manifest import listing_against_manifest
+from mensario.consumer.by_card import contents_by_card
 from mensario.consumer.tables import published_rows
 from mensario.consumer.values import acceptance
 from mensario.conventions import PERIOD_COLUMN, RECIPE
 from mensario.jobs import publish
 from mensario.jobs.convert import convert_months
 from mensario.jobs.download import download_missing
+from mensario.jobs.prune import releasable_builds
 from mensario.jobs.report import save_report
+from mensario.operators.batches import number_commits
 from mensario.operators.records import inspect_sources
+from mensario.settings import CHUNK_BYTES, PART_BYTES, WAVE_BYTES_PER_CORE
+from mensario.storage import repository as repository_module
 from mensario.storage.versions import VersionedTable
 from tests.support.builders import digest, workbook, zipped
 from tests.support.compare import assert_same_rows
@@ -73,10 +79,11 @@ def test_each_month_is_zstd_under_its_own_columns(first_load):
     site, _ = first_load
     entries = json.loads((site.repo / "manifest.json").read_text())["entries"]
     for period, names in {"2024-07": ["novo", "cid"], "2024-08": ["cid"]}.items():
-        (part,) = site.repo.glob(f"months/family_key=units/period={period}/*/*")
+        part = site.repo / f"data/units/{period}.parquet"
         assert pq.read_schema(part).names == [PERIOD_COLUMN, *names]
         assert entries[f"units/{period}"]["parquet_bytes"] == part.stat().st_size
-    (june,) = site.repo.glob("months/family_key=units/period=2024-06/*/*")
+    june = site.repo / "data/units/2024-06.parquet"
+    assert june.read_bytes() == (site.builds / "data/units/2024-06.parquet").read_bytes()
     assert pq.read_metadata(june).row_group(0).column(1).compression == "ZSTD"
     assert entries["units/2024-06"]["source_sha256"] == digest(JUNE)
     assert entries["units/2024-08"]["rows"] == 0
@@ -94,14 +101,16 @@ def test_the_report_adds_up(first_load, tmp_path):
     _, summary = save_report(result, tmp_path / "report")
     total = summary.where("scope = '*'").first()
     assert (total.uploads, total.commits, total.last_item) == (4, 2, "units/2024-08")
-    assert total.written_bytes == sum(p.stat().st_size for p in site.repo.glob("months/*/*/*/*"))
+    assert total.written_bytes == sum(p.stat().st_size for p in site.repo.glob("data/*/*"))
     assert pq.read_table(tmp_path / "report" / "months").num_rows == 4
 
 
-def test_a_second_push_touches_nothing(site, no_conversion):
+def test_a_second_push_only_leaves_its_report(site, no_conversion):
     before = snapshot(site.repo), snapshot(site.builds)
     assert outcomes(site.run(push=True)) == dict.fromkeys(ALL_MONTHS, "skipped")
-    assert (snapshot(site.repo), snapshot(site.builds)) == before
+    assert snapshot(site.repo) == before[0]
+    changed = snapshot(site.builds).items() ^ before[1].items()
+    assert all("_reports" in path.parts for path, _ in changed)
 
 
 def test_a_dry_run_changes_nothing(site, tmp_path, no_conversion):
@@ -116,8 +125,8 @@ def test_a_dry_run_changes_nothing(site, tmp_path, no_conversion):
     }
 
 
-def test_a_changed_source_replaces_only_its_month(spark, site):
-    earlier_reader = site.read("units")
+def test_a_changed_source_replaces_only_its_month(site):
+    before = snapshot(site.repo / "data")
     (site.repo / "README.md").write_text("edited by hand")
     site.month("units/2024-06", b"cid\n1\n", listed=2)
     site.month("units/2024-09", b"a\n1;2\n")
@@ -127,12 +136,10 @@ def test_a_changed_source_replaces_only_its_month(spark, site):
     assert_same_rows(result.failures, [("units/2024-09", "lost_columns")])
     assert result.exit_code == 1
     assert_same_rows(site.read("units").select("cid"), [("1",), ("007",)])
-    assert earlier_reader.count() == 3
-    assert not list(site.root.glob("*/months/*/period=2024-09"))
+    assert not list(site.root.glob("*/data/*/2024-09*"))
     assert (site.repo / "README.md").read_text() == "edited by hand"
-    repository = Repository(spark, site.repo)
-    (replaced,) = unused_editions(repository.root, repository.entries).collect()
-    assert "family_key=units/period=2024-06" in replaced.location
+    changed = {path for path, _ in snapshot(site.repo / "data").items() ^ before.items()}
+    assert changed == {site.repo / "data/units/2024-06.parquet"}
 
 
 def test_rejected_commits_stay_invisible_and_are_finished_from_builds(spark, site, no_conversion):
@@ -144,7 +151,8 @@ def test_rejected_commits_stay_invisible_and_are_finished_from_builds(spark, sit
     mirror = replace(site.open(), repository=Repository(spark, site.repo, guard=guard))
     result = run(mirror, RunOptions(push=True, commit_size=1))
     assert_same_rows(result.failures, [("units/2024-07", "commit_rejected: busy")])
-    assert list(site.repo.glob("months/*/period=2024-07/*/*.parquet"))
+    assert not (site.repo / "data/units/2024-07.parquet").exists()
+    assert not snapshot(site.repo / "_incoming")
     assert site.read("units").count() == 2
     assert "units/2024-07" not in (site.repo / "manifest.json").read_text()
 
@@ -168,10 +176,9 @@ def test_landed_commits_survive_a_stop_before_they_are_folded(site, monkeypatch,
 
 
 def test_a_cut_off_or_lost_build_is_converted_again(site):
-    (cut_off,) = site.builds.glob("months/family_key=units/period=2024-06/*/*")
+    cut_off = site.builds / "data/units/2024-06.parquet"
     cut_off.write_bytes(cut_off.read_bytes()[:10])
-    (lost,) = site.builds.glob("months/*/period=2024-08/*/*")
-    lost.unlink()
+    (site.builds / "data/units/2024-08.parquet").unlink()
     assert outcomes(site.run(sample=True)) == {
         **dict.fromkeys(ALL_MONTHS, "reused"),
         "units/2024-06": "converted",
@@ -186,38 +193,51 @@ def test_a_file_that_vanishes_fails_only_its_month(site, no_conversion):
     assert_same_rows(run(mirror, RunOptions(push=True)).failures, [("staff/2024-06", "unreadable")])
 
 
-def test_a_file_that_changes_after_it_was_judged_is_not_accepted(site):
+def test_a_file_that_changes_after_it_was_hashed_is_not_accepted(site):
     mirror = site.open()
-    months = mirror.sources.locate(mirror.catalog.months, download=False)
-    inspection = inspect_sources(mirror.sources, months, ["text"])
+    located = mirror.sources.locate(mirror.catalog.months, download=False)
+    months = mirror.sources.with_digests(located)
     (june,) = site.cache.glob("files/units/*2024-06*")
-    june.write_bytes(JUNE + b"1;2;3\n")
+    june.write_bytes(JUNE + b"1;2\n")
+    inspection = inspect_sources(mirror.sources, months, ["text"])
     assert_same_rows(
         convert_months(inspection, months, mirror.builds.root).select("period", "failure"),
         [("2024-06", "changed_while_read"), ("2024-08", None)],
     )
 
 
+def test_a_build_overwritten_from_another_source_is_not_reused(site):
+    build = site.builds / "data/units/2024-06.parquet"
+    build.write_bytes(build.read_bytes().replace(digest(JUNE).encode(), digest(JULY).encode()))
+    assert site.open().builds.builds().where("NOT intact").first().entry_key == "units/2024-06"
+
+
 def test_a_build_that_shrinks_after_planning_is_not_committed(spark, site):
     mirror = site.open()
     builds = mirror.catalog.months.select("entry_key", "family_key", "period")
-    builds = builds.join(mirror.builds.builds(), "entry_key")
-    (part,) = site.builds.glob("months/family_key=staff/*/*/*")
-    part.write_bytes(b"PAR1")
+    builds = builds.join(mirror.builds.builds(), "entry_key").selectExpr("*", "false AS adopted")
+    (site.builds / "data/staff/2024-06.parquet").write_bytes(b"PAR1")
     repository = Repository(spark, site.root / "second")
-    commits = repository.commit(builds, mirror.builds.root)
+    commits = repository.commit(number_commits(builds), mirror.builds.root)
     rejected = commits.selectExpr("family_key", "rejection IS NOT NULL")
     assert_same_rows(rejected, [("staff", True), ("units", False)])
     assert repository.entries.count() == 3
 
 
-def test_pruning_releases_builds_and_keeps_their_records(site, no_conversion):
+def test_pruning_reports_what_the_disk_shows_and_keeps_the_records(site, no_conversion):
+    on_disk = {path: path.stat().st_size for path in site.builds.glob("data/*/*")}
     result = site.run(push=True, prune=True)
-    assert {row.verdict for row in result.pruned.collect()} == {"deleted"}
-    builds = site.open().builds
-    assert (builds.files.count(), builds.records.count()) == (0, 4)
-    assert unused_editions(builds.root, builds.files).count() == 4
-    assert {row.verdict for row in site.run(prune=True).pruned.collect()} == {"already_gone"}
+    assert_same_rows(result.pruned.select("verdict", "freed_bytes"), [("releasable", 0)] * 4)
+    assert result.cache_bytes == sum(on_disk.values())
+
+    mirror = site.open()
+    releasable = releasable_builds(mirror.builds, mirror.repository.entries).collect()
+    assert {site.builds / path: size for path, size in releasable} == on_disk
+    for path in on_disk:
+        path.unlink()
+    result = site.run(prune=True)
+    assert_same_rows(result.pruned.select("verdict"), [("already_gone",)] * 4)
+    assert (result.cache_bytes, site.read("units").count()) == (0, 3)
 
 
 @pytest.mark.parametrize("damaged", ["manifest.json", "_manifest/*/*.parquet"])
@@ -309,3 +329,84 @@ def test_folders_of_plain_files_and_json_are_taken_over(spark, tmp_path, no_conv
     assert site.open().repository.files.count() == 3
     card = next(yaml.safe_load_all((site.repo / "README.md").read_text()))
     assert [config["config_name"] for config in card["configs"]] == ["units"]
+
+
+def test_a_commit_stopped_before_its_renames_reads_whole_and_is_completed(site, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped on purpose")
+
+    site.repo = site.root / "second"
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="on purpose"):
+        patch.setattr(repository_module, "move_file", stop)
+        site.run(push=True, families=["units"])
+    assert site.read("units").count() == 3
+    repository = site.open().repository
+    assert repository.abandoned_drafts().isEmpty()
+    repository.write_manifest()
+    assert len(list(site.repo.glob("data/units/*.parquet"))) == 3
+
+
+def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, configure, monkeypatch):
+    site, content = Site(spark, tmp_path, "a", "b"), b"cid\n" + b"01\n" * 10_000
+    keys = [*(f"a/2024-0{month}" for month in range(1, 8)), "b/2024-01"]
+    for key in keys:
+        site.month(key, content)
+    configure(WAVE_BYTES_PER_CORE.name, 3 * len(content) // spark.sparkContext.defaultParallelism)
+    build_months, parsed = publish.build_months, []
+
+    def stop_once_in_the_second_wave(sources, months, root):
+        parsed.append(sorted(row.entry_key for row in months.collect()))
+        if len(parsed) == 2:
+            raise SystemExit
+        return build_months(sources, months, root)
+
+    monkeypatch.setattr(publish, "build_months", stop_once_in_the_second_wave)
+    with pytest.raises(SystemExit):
+        site.run(push=True, commit_size=2)
+    assert list(json.loads((site.repo / "manifest.json").read_text())["entries"]) == keys[:2]
+
+    months = site.run(push=True, commit_size=2).months.orderBy("entry_key").collect()
+    assert parsed == [keys[:3], keys[3:6], keys[3:6], keys[6:]]
+    assert [month.outcome for month in months] == ["skipped"] * 2 + ["reused"] + ["converted"] * 5
+    assert [month.commit_no for month in months] == [None, None, 1, 1, 2, 2, 3, 1]
+    assert site.read("a").count() == 70_000
+
+
+def test_a_month_of_many_parts_reads_whole_also_once_it_shrinks(spark, tmp_path, configure):
+    configure(CHUNK_BYTES.name, 5000)
+    configure(PART_BYTES.name, 60_000)
+    site = Site(spark, tmp_path, "units")
+    for listed, rows in enumerate([40_000, 2], 1):
+        codes = [f"{n:06d}" for n in range(rows)]
+        site.month("units/2024-06", "\n".join(["cid", *codes]).encode(), listed=listed)
+        site.run(push=True, language=["pt"], license="mit")
+
+        assert pq.read_table(site.repo / "data/units/2024-06.parquet")["cid"].to_pylist() == codes
+        assert_same_rows(site.read("units").select("cid"), zip(codes))
+        served = [("units", "2024-06", rows, rows, 6 * rows, ["pt"], "mit")]
+        assert_same_rows(contents_by_card(spark, site.repo), served)
+        families, repository = site.open().catalog.families, site.open().repository
+        audit = listing_against_manifest(families, repository.files, repository.entries)
+        assert_same_rows(audit.select("state"), [("ok",)])
+
+
+def test_clashing_headers_read_back_and_every_failure_outlives_the_run(spark, tmp_path):
+    site = Site(spark, tmp_path, "units", "..")
+    for month, header in enumerate([f"{PERIOD_COLUMN};y;z", "a;a;a.1", "UF;uf;y"], 1):
+        site.month(f"units/2024-0{month}", f"{header}\n1;2;3\n".encode())
+    for month in range(1, 13):
+        site.month(f"units/2023-{month:02d}", b"")
+    site.month("../2024-01")
+    result = site.run(push=True)
+
+    rows = [row.asDict() for row in site.read("units").orderBy(PERIOD_COLUMN).collect()]
+    assert [{name: value for name, value in row.items() if value} for row in rows] == [
+        {PERIOD_COLUMN: "2024-01", f"{PERIOD_COLUMN}.1": "1", "y": "2", "z": "3"},
+        {PERIOD_COLUMN: "2024-02", "a": "1", "a.2": "2", "a.1": "3"},
+        {PERIOD_COLUMN: "2024-03", "UF": "1", "uf": "2", "y": "3"},
+    ]
+    (report,) = (site.builds / "_reports").iterdir()
+    assert pq.read_table(report / "months")["failure"].to_pylist().count("empty") == 12
+    summary = json.loads((report / "summary.json").read_text())
+    assert summary == result.summary
+    assert summary["outcome_counts"] == {"converted": 3, "failed": 13}

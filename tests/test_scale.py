@@ -1,17 +1,21 @@
 """What has to hold on a cluster: hot keys are spread, and repeated tasks do no harm."""
 
+import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mensario import Catalog, Mirror, Repository, RunOptions, Tables, run
 from mensario.audits.cache import copies_across_families
 from mensario.audits.catalog import rival_claims, shared_links
-from mensario.operators.byte_streams import in_file_order
+from mensario.operators import byte_streams, profiles
 from mensario.operators.ordering import with_running_totals
-from mensario.sources.store import CHUNK_LINES_SETTING
+from mensario.queries import all_queries
+from mensario.settings import PART_BYTES
 from mensario.storage import month_files
 from mensario.storage.scratch import stage
 from mensario.streaming.monitors import late_listings
@@ -25,7 +29,7 @@ HOT_MONTH = b"cid;text\n" + b"".join(b'%06d;"a\nb"\n' % n for n in range(HOT_ROW
 @pytest.fixture
 def skewed(spark, tmp_path, configure):
     """Tables in which one month holds nearly all lines."""
-    configure(CHUNK_LINES_SETTING, 8001)
+    configure(PART_BYTES.name, 100_000)
     portal = Portal("units")
     portal.month("units/2024-01", HOT_MONTH)
     portal.month("units/2024-02", b"cid\n1\n")
@@ -36,21 +40,49 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_no_task_receives_all_lines_of_a_file_to_hash_it(skewed):
-    with skewed.sources.blocks() as blocks:
-        assert largest_partition(in_file_order(blocks)) < HOT_ROWS / 5
+def test_a_long_file_is_sorted_in_even_pieces_whatever_its_gaps(skewed):
+    gapped = F.expr("if(line_no = 7, 4e18, line_no * 1e6)").cast("long")
+    lines = skewed.sources.lines().withColumn("line_no", gapped)
+    strides = byte_streams._long_files(lines, "file_id")
+    pieces = lines.join(strides, "file_id").groupBy(F.expr("floor(line_no / stride)")).count()
+    assert strides.count() == 1
+    assert max(piece["count"] for piece in pieces.collect()) < HOT_ROWS / 50
 
 
-def test_wide_gaps_between_line_numbers_make_no_small_files(spark, tmp_path):
+@pytest.mark.parametrize(("gap", "value"), [(10**12, b"0"), (100, b"0" * 199)])
+def test_parts_follow_bytes_under_wide_gaps_and_long_lines(
+    spark, tmp_path, configure, monkeypatch, gap, value
+):
+    configure(PART_BYTES.name, 20_000)
+    monkeypatch.setattr(profiles, "_CHUNKS_PER_TASK", 100)
     portal = Portal("units")
-    content = b"cid\n" + b"01\n" * 300
+    content = b"cid\n" + (value + b"\n") * 500
     portal.month("units/2024-01", content)
     lines = portal.rows["source_lines"]
-    lines[:] = [(file_id, (n - 50) * 10**12, raw) for file_id, n, raw in lines]
-    mirror = Mirror.from_tables(Tables(spark, portal.write(tmp_path)))
-    run(mirror, RunOptions(push=True))
-    entry = mirror.repository.entries.first()
-    assert (entry.source_sha256, entry.row_count, entry.parts) == (digest(content), 300, 1)
+    lines[:] = [(file_id, (n - 50) * gap, raw) for file_id, n, raw in lines]
+    mirror = Mirror.from_tables(Tables(spark, portal.write(tmp_path)), str(tmp_path))
+    run(mirror, RunOptions(sample=True))
+    assert mirror.builds.records.first().source_sha256 == digest(content)
+    month = pq.read_metadata(tmp_path / "builds/data/units/2024-01.parquet")
+    rows = [month.row_group(group).num_rows for group in range(month.num_row_groups)]
+    assert sum(rows) == 500 and max(rows) * len(value) < 25_000
+    assert len(rows) <= len(content) // 20_000 + 1
+
+
+@pytest.mark.parametrize(("name", "scans"), [("source_validation", 2), ("publish_first_load", 4)])
+def test_the_bytes_are_scanned_no_more_often_than_needed(
+    spark, odd_tables, monkeypatch, capsys, name, scans
+):
+    save = DataFrameWriter.parquet
+
+    def explain_and_save(writer, *arguments):
+        writer._df.explain("formatted")
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_save)
+    stage(all_queries()[name](spark, odd_tables), "result")
+    reads = r"source_lines\.parquet\]\n(?:PushedFilters.*\n)?ReadSchema.*raw_bytes"
+    assert len(re.findall(reads, capsys.readouterr().out)) == scans
 
 
 def test_reading_few_files_skips_the_others_at_the_scan(skewed, capsys):
@@ -82,7 +114,7 @@ def test_a_hot_month_is_split_and_survives_tasks_that_die_after_writing(
     hot = repository.months.where("period = '2024-01'")
     entry = hot.first()
     assert (entry.source_sha256, entry.row_count) == (digest(HOT_MONTH), HOT_ROWS)
-    assert entry.parts == len(list((tmp_path / "repository" / entry.location).iterdir())) > 5
+    assert pq.read_metadata(tmp_path / "repository" / entry.location).num_row_groups > 5
     assert_same_rows(
         month_files.read_rows(hot, repository.root, "period"),
         (("2024-01", n + 1, ["2024-01", f"{n:06d}", "a\nb"]) for n in range(HOT_ROWS)),

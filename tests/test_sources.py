@@ -1,15 +1,18 @@
 """Reading source files. The files are random text, made up for the tests."""
 
+import errno
 import io
 import json
 import random
+from types import SimpleNamespace
 
 import pytest
 
 from mensario import Tables
-from mensario.operators import archives, records
-from mensario.operators.byte_streams import cut_lines
+from mensario.operators import archives, byte_streams, profiles
+from mensario.operators.byte_streams import cut_lines, store_file
 from mensario.operators.records import inspect_sources, with_fields
+from mensario.settings import CHUNK_BYTES, CHUNK_LINES, MAX_RECORD_BYTES
 from mensario.sources import store
 from mensario.sources.folder import FolderStore
 from mensario.sources.portal import read_packages
@@ -58,9 +61,10 @@ def assert_read_like_in_memory(sources, contents):
         inspection.files.select("file_id", "kind", "verdict"),
         ((file_id, source.kind, source.refusal or "ok") for file_id, source in expected.items()),
     )
+    records = inspection.records(sources.file_ids())
     in_order = "row_number() OVER (PARTITION BY file_id ORDER BY line_no)"
     assert_same_rows(
-        with_fields(inspection.records).selectExpr("file_id", in_order, "fields"),
+        with_fields(records).selectExpr("file_id", in_order, "fields"),
         (
             (file_id, n, [field or "" for field in record.fields])
             for file_id, source in expected.items()
@@ -76,23 +80,56 @@ def test_files_in_chunks_read_like_whole_files(spark, tmp_path, tiny_chunks, ope
     assert_read_like_in_memory(open_store(spark, tmp_path, contents), contents)
 
 
-def test_reading_needs_neither_broadcasts_nor_archives_in_memory(
+def test_reading_needs_no_broadcasts_no_windows_over_files_and_no_archives_in_memory(
     spark, tmp_path, tiny_chunks, configure, monkeypatch
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(store, "_LISTED_FILE_IDS", 0)
     monkeypatch.setattr(store, "_BROADCAST_FILE_IDS", 0)
+    monkeypatch.setattr(byte_streams, "_BROADCAST_FILES", 0)
+    monkeypatch.setattr(profiles, "_CHUNKS_PER_TASK", 0)
     monkeypatch.setattr(archives, "_IN_MEMORY_BYTES", 50)
     contents = [*TEXTS, *ARCHIVES]
     assert_read_like_in_memory(table_store(spark, tmp_path, contents), contents)
 
 
-def test_a_runaway_quote_refuses_only_its_file(spark, tmp_path, tiny_chunks, monkeypatch):
-    monkeypatch.setattr(records, "_RUNAWAY_BYTES", 200)
+@pytest.mark.parametrize("open_store", [table_store, folder_store])
+@pytest.mark.parametrize("width", [16, 10**6])
+def test_a_long_quoted_value_is_judged_alike_in_any_chunks(
+    spark, tmp_path, configure, open_store, width
+):
+    for setting, value in {CHUNK_LINES: width, CHUNK_BYTES: width, MAX_RECORD_BYTES: 300}.items():
+        configure(setting.name, value)
     runaway = b'a;b\n5" disk;1\n' + b"x;2\n" * 100 + b'3" disk;3\n'
     long_values = b"a;b\n" + (b'1;"' + b"x;2\n" * 40 + b'"\n') * 10
-    files = inspect_sources(table_store(spark, tmp_path, [runaway, long_values])).files
-    assert_same_rows(files.select("verdict", "data_records"), [("open_quote", None), ("ok", 10)])
+    contents = [runaway, runaway + b"1;2;3\n", long_values, b"a\n" + b"x" * 301]
+    files = inspect_sources(open_store(spark, tmp_path, contents), kinds=["text"]).files
+    assert_same_rows(
+        files.select("verdict", "data_records", "obstacle"),
+        [
+            ("ok", 1, "record_too_large"),
+            ("lost_columns", 2, "lost_columns"),
+            ("ok", 10, None),
+            ("record_too_large", 1, "record_too_large"),
+        ],
+    )
+
+
+def test_a_stream_without_line_ends_is_never_held_whole():
+    lengths = [len(line.as_py()) for _, lines in cut_lines([b"x" * 40] * 7, 100) for line in lines]
+    assert lengths == [120, 120, 40]
+
+
+def test_errors_of_the_storage_are_blamed_on_no_download_and_no_archive(tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError(errno.ENOSPC, "disk full")
+
+    monkeypatch.setattr(byte_streams, "write_blocks", fail)
+    with pytest.raises(OSError, match="disk full"):
+        store_file(str(tmp_path), "file", [b"content"])
+    stream = archives._Stream(SimpleNamespace(size=lambda: 100, read_at=fail))
+    with pytest.raises(archives.StorageFailure):
+        list(archives._unpack(1, stream, ["zip"], 100))
 
 
 def test_the_registry_spares_hashing_only_if_it_is_trusted(spark, tmp_path):
@@ -110,7 +147,8 @@ def test_sheets_with_formatted_runs_formulas_and_cells_without_address(spark, tm
         '<row><c r="A2" s="1"/><c t="str"><f>A1&amp;"!"</f><v>007</v></c></row>',
         "<si><r><t>a</t></r><r><t>1</t></r><rPh><t>hint</t></rPh></si>",
     )
-    rows = inspect_sources(table_store(spark, tmp_path, [sheet])).records
+    sources = table_store(spark, tmp_path, [sheet])
+    rows = inspect_sources(sources).records(sources.file_ids())
     assert_same_rows(with_fields(rows).select("fields"), [(["a1", "b"],), (["", "007"],)])
 
 
@@ -120,7 +158,7 @@ def test_lines_are_cut_alike_whatever_the_blocks(block_size):
         blocks = [content[at : at + block_size] for at in range(0, len(content), block_size)]
         cut = [
             (offset.as_py(), line.as_py())
-            for offsets, lines in cut_lines(blocks, 5)
+            for offsets, lines in cut_lines(blocks, 1000, 5)
             for offset, line in zip(offsets, lines, strict=True)
         ]
         assert [line for _, line in cut] == io.BytesIO(content).readlines()

@@ -4,17 +4,22 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import yaml
 
 from mensario import Tables, UntrustedState
 from mensario.operators.execution import no_rows, side_by_side
 from mensario.queries.manifest import dataset_card, manifest_json_export
+from mensario.sources.state import judge_manifests
 from mensario.storage import manifest_file
 from mensario.storage.card import dataset_index
 from mensario.storage.files import resolve, write_blocks
 from mensario.storage.manifest_file import read_manifest, write_manifest
 from mensario.storage.scratch import shared_folder, stage, temporary_scratch
+from mensario.storage.splice import splice
 from mensario.storage.versions import VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.site import write
@@ -77,6 +82,40 @@ def test_a_version_is_in_force_only_once_it_is_complete(spark, tmp_path):
     assert_same_rows(first, [(0, "old"), (1, "old")])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(str(tmp_path), "id", no_rows(spark, "id bigint, text string"))
+    table.write(spark.range(20_000).selectExpr("id", "sha1(string(id)) AS text"))
+    for change in range(10):
+        table.upsert(spark.sql(f"SELECT {change % 4} AS id, 'change {change}' AS text"))
+    written = [pq.read_table(version).num_rows for version in sorted(tmp_path.iterdir())]
+    assert written == [20_000, *[1] * 8, 4, 1]
+    assert table.read().count() == 20_000
+    assert_same_rows(table.read().where("id < 4"), [(n % 4, f"change {n}") for n in range(6, 10)])
+
+
+def test_spliced_parts_are_one_file_for_every_reader(spark, tmp_path):
+    parts, values = [], []
+    for number, rows in enumerate([0, 3000, 1, 0, *[7] * 16]):
+        texts = [f"{number}-{row % 50}" if row % 9 else None for row in range(rows)]
+        table = pa.table({f"c{column}": pa.array(texts, pa.string()) for column in range(17)})
+        parts.append(str(tmp_path / str(number)))
+        pq.write_table(table, parts[-1], row_group_size=1000, use_dictionary=number % 2 == 1)
+        values += texts
+    whole = tmp_path / "whole.parquet"
+    assert splice(parts, str(whole)) == whole.stat().st_size
+    assert pq.read_table(whole)["c16"].to_pylist() == values
+    assert [row.c16 for row in spark.read.parquet(str(whole)).collect()] == values
+    assert [row[16] for row in duckdb.read_parquet(str(whole)).fetchall()] == values
+
+
+def test_a_sound_manifest_beyond_the_size_of_a_variant_is_trusted(spark):
+    entry = """concat('"f/', n, '": {"source_url": "', repeat('u', 100000 + int(id)), '"}')"""
+    entries = f"array_join(transform(sequence(1, 1400), n -> {entry}), ',')"
+    body = f"""concat('{{"schema_version": 1, "entries": {{', {entries}, '}}}}') AS body"""
+    judged = judge_manifests(spark.range(1, numPartitions=1).selectExpr(body))
+    assert judged.select("entry_count").first()[0] == 1400
+
+
 def test_the_exported_manifest_is_canonical_and_reads_back(spark, odd_tables, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxPartitionBytes", "1000")
@@ -85,7 +124,7 @@ def test_the_exported_manifest_is_canonical_and_reads_back(spark, odd_tables, tm
     document = tmp_path / "manifest.json"
     assert document.read_text() == canonical({"entries": entries, "schema_version": 1})
 
-    assert manifest_file._read_in_pieces(spark, str(document)).count() == len(rows)
+    assert manifest_file.read_in_pieces(spark, str(document)).count() == len(rows)
     original = Tables(spark, odd_tables).entries.collect()
     assert_same_rows(read_manifest(spark, str(document)), original)
 
@@ -120,6 +159,7 @@ DAMAGED = {
     "broken inside": (SOUND.replace('"rows": 2,', '"rows": 2').encode(), "unreadable"),
     "not UTF-8": (SOUND.replace('"g"', '"ç"').encode("latin-1"), "unreadable"),
     "list": (b"[]", "no_entries"),
+    "key twice": (b'{"schema_version": 1, "entries": {"a": {}, "a": {}}}', "no_entries"),
     "newer": (SOUND.replace('n": 1', 'n": 2').encode(), "bad_version"),
     "stray value": (SOUND.replace('"g"', '"a": 1, "g"').encode(), "bad_entry"),
 }

@@ -3,53 +3,77 @@
 import json
 import sys
 from dataclasses import dataclass
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from mensario import CommitRejected, Repository, UntrustedState, UsageError
+from mensario import CommitRejected, Repository, Tables, UntrustedState, UsageError
 from mensario.jobs.upload import upload
 from mensario.queries.publishing import remote_repository_upload
-from mensario.sources.store import CHUNK_BYTES_SETTING
-from mensario.storage.hosts import FolderHost, HubHost
+from mensario.storage.hosts import HostedRepository, HubHost
 from tests.support.compare import assert_same_rows
 from tests.support.plain_mirror import fields_of, plain_mirror
 from tests.support.site import Site, write
 
 
-def test_the_host_serves_each_month_once_under_the_cards_pattern(spark, tmp_path, configure):
-    class BusyHost(FolderHost):
+@pytest.fixture(scope="module")
+def site(spark, tmp_path_factory):
+    loaded = Site(spark, tmp_path_factory.mktemp("site"), "units")
+    loaded.month("units/2024-06", b"cid\njune\n")
+    loaded.month("units/2024-07", b"cid\njuly\n")
+    loaded.run(push=True)
+    return loaded
+
+
+def folder_destination(spark, folder, refused):
+    def guard(commit):
+        if refused in commit["message"]:
+            raise CommitRejected("busy")
+
+    return Repository(spark, folder, guard=guard)
+
+
+def hosted_destination(spark, folder, refused):
+    class Service:
+        def has(self, path):
+            return (folder / path).exists()
+
+        def read(self, path):
+            return [(folder / path).read_bytes()]
+
+        def send(self, path, location):
+            return path.encode() + b"\0" + Path(location).read_bytes()
+
         def commit(self, tickets, message):
-            if "2024-07" in message:
+            if refused in message:
                 raise CommitRejected("busy")
-            super().commit(tickets, message)
+            files = dict(ticket.split(b"\0", 1) for ticket in tickets)
+            assert b"manifest.json" in files or list(files) == [b"README.md"]
+            for path, content in files.items():
+                (folder / path.decode()).parent.mkdir(parents=True, exist_ok=True)
+                (folder / path.decode()).write_bytes(content)
 
-    def hosted_codes():
-        return spark.read.parquet(f"{hosted}/data/units/*.parquet").select("cid")
+    return HostedRepository(spark, Service())
 
-    configure(CHUNK_BYTES_SETTING, 60_000)
-    site, hosted = Site(spark, tmp_path / "site", "units"), tmp_path / "hosted"
-    site.month("units/2024-06", b"cid\n" + b"".join(b"%06d\n" % n for n in range(30_000)))
-    site.month("units/2024-07", b"cid\njuly\n")
-    site.run(push=True)
 
-    commits = upload(Repository(spark, site.repo), BusyHost(str(hosted)), max_files=1)
+@pytest.mark.parametrize("destination", [folder_destination, hosted_destination])
+def test_data_and_manifest_arrive_together_or_not_at_all(spark, site, tmp_path, destination):
+    repository = Repository(spark, site.repo)
+    commits = upload(repository, destination(spark, tmp_path, "2024-07"), max_files=1)
     assert_same_rows(commits.select("commit_no", "rejection"), [(1, None), (2, "busy")])
-    assert_same_rows(hosted_codes(), [(f"{n:06d}",) for n in range(30_000)])
-    assert len(list(hosted.glob("data/units/*"))) == 4
-    assert not (hosted / "manifest.json").exists()
+    assert [path.name for path in tmp_path.glob("data/*/*")] == ["2024-06.parquet"]
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    assert list(manifest["entries"]) == ["units/2024-06"]
 
-    site.month("units/2024-06", b"cid\njune\n", listed=2)
-    site.run(push=True)
-    repository, host = Repository(spark, site.repo), FolderHost(str(hosted))
-    assert upload(repository, host).first().files == 2
-    assert_same_rows(hosted_codes(), [("june",), ("july",)])
-    for name in ("manifest.json", "README.md"):
-        assert (hosted / name).read_bytes() == (site.repo / name).read_bytes()
+    willing = destination(spark, tmp_path, "nothing")
+    assert [commit.files for commit in upload(repository, willing).collect()] == [1]
+    for name in ("manifest.json", "README.md", "data/units/2024-07.parquet"):
+        assert (tmp_path / name).read_bytes() == (site.repo / name).read_bytes()
 
-    (hosted / "README.md").write_text("edited on the host")
-    assert upload(repository, host).isEmpty()
-    assert (hosted / "README.md").read_text() == "edited on the host"
+    (tmp_path / "README.md").write_text("edited on the host")
+    assert upload(repository, willing).isEmpty()
+    assert (tmp_path / "README.md").read_text() == "edited on the host"
 
 
 def test_finished_builds_reach_the_hosted_manifest(spark, tables_folder, tmp_path):
@@ -61,7 +85,11 @@ def test_finished_builds_reach_the_hosted_manifest(spark, tables_folder, tmp_pat
         and key.split("/")[0] in mirror.families
         and fields_of(record, *origin) != fields_of(mirror.entries.get(key), *origin)
     }
-    commits = remote_repository_upload(spark, tables_folder, FolderHost(str(tmp_path))).collect()
+    host = Repository(spark, tmp_path, entries=Tables(spark, tables_folder).entries)
+    commits = remote_repository_upload(spark, tables_folder, host).collect()
+    assert all(c.files == c.files_at_host == c.entries_at_host for c in commits)
+    listing = [(f"data/{key}.parquet", record.parquet_bytes) for key, record in pending.items()]
+    assert_same_rows(Repository(spark, tmp_path).files, listing)
     assert sum(commit.files for commit in commits) == len(pending) > 0
     assert all(commit.files <= 25 and commit.rejection is None for commit in commits)
     hosted = json.loads((tmp_path / "manifest.json").read_text())["entries"]
@@ -75,7 +103,8 @@ def test_a_hosts_own_entries_are_kept_and_its_damaged_manifest_stops_all(spark,
         return json.dumps({"schema_version": 1, "entries": {key: {}}}).encode()
 
     write(tmp_path / "repo/manifest.json", manifest("units/2024-06"))
-    repository, host = Repository(spark, tmp_path / "repo"), FolderHost(str(tmp_path / "hosted"))
+    write(tmp_path / "repo/data/units/2024-06.parquet", b"PAR1")
+    repository, host = Repository(spark, tmp_path / "repo"), Repository(spark, tmp_path / "hosted")
     hosted = write(tmp_path / "hosted/manifest.json", manifest("units/2020-01")[:-1])
     with pytest.raises(UntrustedState):
         upload(repository, host)
