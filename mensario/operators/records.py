@@ -280,6 +280,7 @@ def _measure_files(text: _Text, limit: int) -> DataFrame:
             F.expr("min(top) AS top"),
             F.expr("flatten(collect_list(oversized)) AS oversized"),
         )
+        .where("top IS NOT NULL")
         .selectExpr("*", "top.*")
         .withColumn("raw_bytes", without_line_end("raw_bytes"))
         .transform(with_fields)
