@@ -12,6 +12,7 @@ sources, in one place.
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from mensario.storage.scratch import stage
 
 # Unlike the source itself, this is equal to itself when the source is null.
 _SOURCE_KEY = "array(source) AS source_key"
+_BROADCAST_FILES = 1_000_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -138,6 +140,27 @@ def plan_mix(
     return Mix(sizes, sources, stage(placements, "placements"))
 
 
+def number_as_written(rows: DataFrame, column: str = "sequence_no") -> DataFrame:
+    """Add each row's place, from 0, in a :meth:`Mix.sequence` that was saved and read again.
+
+    Spark reads files in any order, but their names and the rows in them still tell the order in
+    which they were written. The rows are not shuffled. Any other frame is saved first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        place = origin["file_path"].alias("file"), origin["row_index"].alias("place")
+        placed = rows.select(F.struct("*").alias("row"), *place)
+    except AnalysisException:
+        return number_as_written(stage(rows, "sequence"), column)
+    files = placed.groupBy("file").agg(F.expr("max(place) + 1 AS rows"))
+    files = with_running_totals(files, {"through": "rows"}, [F.length("file"), "file"])
+    starts = stage(files.selectExpr("file", "through - rows AS start"), "starts")
+    if starts.count() <= _BROADCAST_FILES:
+        starts = F.broadcast(starts)
+    numbered = F.col("row").withField(column, F.col("start") + F.col("place"))
+    return placed.join(starts, "file").select(numbered.alias("row")).select("row.*")
+
+
 def _identity() -> Column:
     return F.expr("struct(xxhash64(doc_id, source, text) AS hash, doc_id, source) AS identity")
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from mensario.llm.mixing import measure_documents, plan_mix
+from mensario.llm.mixing import measure_documents, number_as_written, plan_mix
 from mensario.llm.queries import ramped_mix
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
 
@@ -75,6 +75,14 @@ def test_odd_rows_are_taken_as_often_as_the_epochs_allow(spark):
     assert rows_of(mix.sequence(docs)) == rows_of(filled.union(filled))
 
 
+def test_the_written_order_survives_reading_files_by_size(spark, tmp_path):
+    growing = spark.range(400, numPartitions=5).selectExpr("id", "repeat(uuid(), int(id)) AS row")
+    growing.write.parquet(str(tmp_path / "saved"), compression="none")
+    for rows in (spark.read.parquet(str(tmp_path / "saved")), growing):
+        numbered = number_as_written(rows).select("id", "sequence_no").collect()
+        assert sorted(numbered) == [(number, number) for number in range(400)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     mix = ramped_mix(docs)
