@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents its predecessor kept, and the folder of
-tables that the run started from. All but the last return the columns they were given.
+tables that the run started from. All but the last return the columns they were given. An empty
+table stays empty; nulls, ties and repeated rows fare as the stage's operator says.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.llm.line_dedup import remove_repeated_lines
+from mensario.llm.mixing import number_as_written
 from mensario.llm.pieces import PieceModel, encode_documents
 from mensario.llm.quality import keep_good_documents
 from mensario.llm.queries import quality_model, ramped_mix, read_table
@@ -44,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, none if it is null, checked by decoding them."""
-    return encode_documents(docs, PieceModel.load(), verify=True).drop("text")
+    """Replace each text by its token ids, none if it is null, checked by decoding them.
+
+    ``sequence_no`` is the row's place in the order that the stage before wrote.
+    """
+    return encode_documents(number_as_written(docs), PieceModel.load(), verify=True).drop("text")
 
 
 STAGES = [
