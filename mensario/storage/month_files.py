@@ -68,8 +68,11 @@ def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFr
 def write_rows(rows: DataFrame, root: str) -> DataFrame:
     """Write ``file_path``, ``row_no`` and ``cells`` as the months they are, changing no value.
 
-    This restores the published rows of a snapshot. The result is that of :func:`write_months`.
+    This restores the published rows of a snapshot. Parquet has no rows without columns, so such
+    rows get a period column of nulls. The result is that of :func:`write_months`.
     """
+    blank = f"array(struct('{PERIOD_COLUMN}' AS name, string(NULL) AS value))"
+    rows = rows.withColumn("cells", F.expr(f"if(size(cells) = 0, {blank}, cells)"))
     size = "size(fields) + octet_length(array_join(fields, ''))"
     rows = rows.select(
         path_key("file_path").alias("entry_key"),
