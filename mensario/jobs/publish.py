@@ -3,6 +3,7 @@
 import json
 import logging
 import time
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -78,8 +79,8 @@ def carry_out(
     plan = stage(make_plan(months, mirror.sources, entries, builds, options), "plan")
 
     finished, carried = [], []
-    for wave, open_family in split_into_waves(plan):
-        outcomes = build_planned(mirror, wave)
+    for wave, sources, open_family in split_into_waves(plan, mirror.sources):
+        outcomes = build_planned(replace(mirror, sources=sources), wave)
         if options.push:
             built = reduce(DataFrame.unionByName, carried, outcomes)
             outcomes = commit_built(mirror, built, options.commit_size, run_id, open_family)

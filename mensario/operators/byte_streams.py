@@ -49,7 +49,7 @@ def map_files(
     """
     long_files = stage(_long_files(lines, key), "long-files")
     if long_count := long_files.count():
-        lines = _join_by_file(lines, long_files, key, "left")
+        lines = join_by_file(lines, long_files, key, "left")
     else:
         lines = lines.selectExpr("*", "double(NULL) AS stride")
     pieces = (
@@ -107,7 +107,8 @@ def _long_files(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _join_by_file(lines: DataFrame, files: DataFrame, key: str, how: str) -> DataFrame:
+def join_by_file(lines: DataFrame, files: DataFrame, key: str, how: str) -> DataFrame:
+    """Join lines with rows about their files: by broadcast while those are few, else salted."""
     if files.count() <= _BROADCAST_FILES:
         return lines.join(F.broadcast(files), key, how)
     return join_salted(lines, files, [key], "line_no", how)
@@ -134,7 +135,7 @@ def save_files(lines: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
         rows = ((path, *store_file(folder, path, content)) for path, content in files)
         return to_batches(rows, pa.string(), pa.int64(), pa.string())
 
-    copies = _join_by_file(lines, targets.select("file_id", "cache_path"), "file_id", "inner")
+    copies = join_by_file(lines, targets.select("file_id", "cache_path"), "file_id", "inner")
     # An empty line each lets files without lines be written too.
     openings = targets.selectExpr("cache_path", "0L AS line_no", "X'' AS raw_bytes")
     contents = copies.select(openings.columns).union(openings)

@@ -149,7 +149,7 @@ def inspect_sources(
 
     Files that turn out to be of none of the ``kinds`` are left out.
     """
-    raw, files = _survey(sources.line_table(wanted)), sources.file_ids(wanted)
+    raw, files = _scan_text(sources.line_table(wanted)), sources.file_ids(wanted)
     sizes = raw.layout.where("first_chunk").select("file_id", "packed", "file_bytes")
     files = files.join(sizes.withColumnRenamed("file_bytes", "source_bytes"), "file_id", "left")
 
@@ -163,7 +163,7 @@ def inspect_sources(
     else:
         archives, lines = unpack_archives(raw.aside.where("packed"), kinds)
         chunk_no = f"line_no DIV {CHUNK_BYTES.of(lines.sparkSession)} AS chunk_no"
-        texts.append(_survey(lines.selectExpr("*", chunk_no), archives.dropna()))
+        texts.append(_scan_text(lines.selectExpr("*", chunk_no), archives.dropna()))
         files = files.join(archives, "file_id", "left").fillna({"kind": "text"})
         files = files.where(F.col("kind").isin(*kinds))
 
@@ -171,7 +171,7 @@ def inspect_sources(
     return Inspection(stage(_judge_files(files.drop("packed"), text), "verdicts"), text)
 
 
-def _survey(lines: DataFrame, archives: DataFrame | None = None) -> _Text:
+def _scan_text(lines: DataFrame, archives: DataFrame | None = None) -> _Text:
     """The two scans. ``archives`` are given if the lines are those of their members."""
     profiles = stage(profile_chunks(lines, by_width=True), "profiles")
     by_file = ByFile.suited_to(profiles)

@@ -1,16 +1,18 @@
 """Access to source files, wherever their bytes are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensario.operators.byte_streams import digest_files, digest_of, save_files
+from mensario.operators.byte_streams import digest_files, digest_of, join_by_file, save_files
 from mensario.operators.joins import join_salted
 from mensario.operators.profiles import CHUNK
 from mensario.settings import CHUNK_LINES
-from mensario.storage.scratch import stage
+from mensario.storage.files import literal_pattern
+from mensario.storage.scratch import stage, temporary_folder
 
 _LISTED_FILE_IDS = 1000
 _BROADCAST_FILE_IDS = 4_000_000
@@ -53,6 +55,11 @@ class SourceStore(ABC):
         """The same :meth:`lines` in a form that Spark's own reader can scan again and again."""
         return self.lines(wanted)
 
+    @contextmanager
+    def by_wave(self, files: DataFrame) -> Iterator[Callable[[int], "SourceStore"]]:
+        """For rows of ``file_id`` and ``wave``: the store in which each wave's files read best."""
+        yield lambda wave: self
+
     def file_ids(self, wanted: DataFrame | None = None) -> DataFrame:
         if wanted is None:
             return self.files.select("file_id")
@@ -97,6 +104,17 @@ class LineTableStore(SourceStore):
         lines = self._lines.selectExpr("file_id", chunk_no, "line_no", "raw_bytes")
         return lines if wanted is None else _of_files(lines, wanted.select("file_id").dropna())
 
+    @contextmanager
+    def by_wave(self, files: DataFrame) -> Iterator[Callable[[int], SourceStore]]:
+        """The lines are dealt out in one scan, as each wave would otherwise scan them all."""
+        spark = files.sparkSession
+        waves = stage(files.select("file_id", "wave").distinct(), "waves")
+        lines = join_by_file(self._lines, waves, "file_id", "inner")
+        with temporary_folder(spark, "lines") as folder:
+            lines.write.partitionBy("wave").parquet(folder)
+            dealt = spark.read.schema(lines.schema).parquet(literal_pattern(folder))
+            yield lambda wave: LineTableStore(lambda: (self.files, dealt.where(f"wave = {wave}")))
+
     def with_digests(self, rows: DataFrame) -> DataFrame:
         rows = stage(rows, "located")
         _, of_nothing = digest_of([])

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mensario.storage.files import children, read_blocks, write_blocks
 from mensario.storage.scratch import temporary_folder
@@ -20,7 +22,7 @@ def write_document(
     """Write ``head``, the sorted one-column ``items`` with ``separator`` between, and ``tail``.
 
     Spark sorts, renders and writes the text in parallel. Only the joining of its parts into the
-    one file is sequential, a copy in bounded memory, and the file appears when it is complete.
+    one file is sequential, a streaming copy in a task, and the file appears when it is complete.
     """
     with temporary_folder(items.sparkSession, "document") as folder:
         items.write.text(folder, compression="none", lineSep=separator)
@@ -35,5 +37,9 @@ def write_document(
                     left -= len(block)
             yield tail.encode()
 
-        content = [without_items.encode()] if without_items and not sizes else blocks()
-        write_blocks(location, content)
+        @F.arrow_udf("bigint")
+        def join_parts(_: pa.Array) -> pa.Array:
+            content = [without_items.encode()] if without_items and not sizes else blocks()
+            return pa.array([write_blocks(location, content)])
+
+        items.sparkSession.range(1, numPartitions=1).select(join_parts("id")).collect()

@@ -15,12 +15,14 @@ from mensario.audits.catalog import rival_claims, shared_links
 from mensario.operators import byte_streams, profiles
 from mensario.operators.ordering import with_running_totals
 from mensario.queries import all_queries
-from mensario.settings import PART_BYTES
+from mensario.settings import PART_BYTES, WAVE_BYTES_PER_CORE
 from mensario.storage import month_files
 from mensario.storage.scratch import stage
 from mensario.streaming.monitors import late_listings
+from tests.support import expected
 from tests.support.builders import Portal, digest
 from tests.support.compare import assert_same_rows
+from tests.support.plain_mirror import plain_mirror
 
 HOT_ROWS = 60_000
 HOT_MONTH = b"cid;text\n" + b"".join(b'%06d;"a\nb"\n' % n for n in range(HOT_ROWS))
@@ -85,6 +87,12 @@ def test_the_bytes_are_scanned_no_more_often_than_needed(
     assert len(re.findall(reads, capsys.readouterr().out)) == scans
 
 
+def test_a_load_in_waves_equals_one_in_a_single_pass(spark, odd_tables, configure):
+    configure(WAVE_BYTES_PER_CORE.name, 100_000 // spark.sparkContext.defaultParallelism)
+    loaded = all_queries()["publish_first_load"](spark, odd_tables).drop("parquet_bytes")
+    assert_same_rows(loaded, expected.publish_first_load(plain_mirror(odd_tables)))
+
+
 def test_reading_few_files_skips_the_others_at_the_scan(skewed, capsys):
     wanted = skewed.sources.files.where("file_uri LIKE '%2024-02%'")
     skewed.sources.lines(wanted).explain("formatted")
