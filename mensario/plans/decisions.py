@@ -69,12 +69,10 @@ def needs_conversion(decided: DataFrame) -> DataFrame:
     return decided.where(NEEDS_CONVERSION)
 
 
-def walk(decided: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:
-    """Add ``visit_no``, ``uploads_so_far`` and ``visited`` along each run's visiting order.
+def number_visits(decided: DataFrame, run_key: Sequence[str] = (), **more: str) -> DataFrame:
+    """Add ``visit_no``, ``uploads_so_far`` and ``more`` sums along each run's visiting order.
 
-    A run stops before a month once the uploads so far have reached its ``upload_limit``.
+    A run stops before a month once the uploads so far have reached its limit.
     """
-    totals = {"visit_no": "1", "uploads_so_far": "int(upload)"}
-    return with_running_totals(decided, totals, VISITING_ORDER, run_key).selectExpr(
-        "*", "coalesce(uploads_so_far - int(upload) < upload_limit, true) AS visited"
-    )
+    totals = {"visit_no": "1", "uploads_so_far": "int(upload)", **more}
+    return with_running_totals(decided, totals, VISITING_ORDER, run_key)

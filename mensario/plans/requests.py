@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import EXIT_FAILURES, EXIT_OK, STATUS_FAILED, STATUS_OK
+from mensario.operators.joins import join_salted
 from mensario.operators.records import inspect_sources
 from mensario.plans.decisions import (
     compare_with_builds,
     compare_with_manifest,
     decide,
-    walk,
+    number_visits,
 )
 from mensario.plans.options import DRY_RUN, PUSH
 from mensario.sources.catalog import Catalog
 from mensario.sources.store import SourceStore
 from mensario.storage.scratch import stage
 
-_FAMILY_BUCKETS = 64
+# Requests that agree in these take the same walk through the months, and differ only in its end.
+_WALK_OPTIONS = ("run_mode", "force", "uses_repository", "families", "periods")
+_STRETCH = 4096
 
 
 def month_states(
@@ -36,46 +39,61 @@ def with_refusals(states: DataFrame, sources: SourceStore) -> DataFrame:
     return states.join(verdicts, "file_id", "left")
 
 
-def plan_requests(requests: DataFrame, families: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per resolved request and month it selects, decided, numbered and ``visited``."""
-    selected = (
-        _requested_families(requests, families)
-        .join(stage(states, "months"), "family_key")
-        .where("periods IS NULL OR array_contains(periods, period)")
+def plan_requests(requests: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per resolved request and month it visits, decided and numbered.
+
+    A request first meets the stretches of its walk, and then only the months of those it reaches.
+    """
+    months = _walks(requests, states).selectExpr(
+        "*", "uploads_so_far - int(upload) AS uploads_before", f"visit_no DIV {_STRETCH} AS stretch"
     )
-    return walk(decide(selected.drop("periods")), ["request_id"])
+    stretches = months.groupBy("walk", "stretch").agg(
+        F.expr("min(uploads_before) AS uploads_before")
+    )
+    within_limit = "coalesce(uploads_before < upload_limit, true)"
+    limits = _with_walk(requests).select("request_id", "walk", "upload_limit")
+    reached = join_salted(limits, stretches, ["walk"], "request_id").where(within_limit)
+    reached = stage(reached.drop("uploads_before"), "reached")
+    return join_salted(reached, months, ["walk", "stretch"], "request_id").where(within_limit)
 
 
-def foresee_outcomes(requests: DataFrame, plans: DataFrame) -> DataFrame:
-    """How each resolved request would end, from plans whose months carry ``refused``.
+def foresee_outcomes(requests: DataFrame, states: DataFrame) -> DataFrame:
+    """How each resolved request would end, from states that say which months are ``refused``.
 
-    A requested period fails the run if no selected family has it (``unmatched_periods``), or if
-    the upload limit ends the walk before coming to it (``unreached_periods``).
+    A request only looks up the month at which its limit stops its walk. A requested period fails
+    the run if no selected family has it (``unmatched_periods``), or if the walk ends before coming
+    to it (``unreached_periods``).
     """
     fails = f"""run_mode = '{PUSH}' AND file_id IS NULL
                 OR upload AND run_mode <> '{DRY_RUN}' AND refused AND (force OR NOT reusable)"""
-    by_period = plans.groupBy("request_id", "period").agg(
-        F.expr("min(visit_no) AS first_visit"),
-        F.expr("count_if(visited) AS visited"),
-        F.expr("count_if(visited AND upload) AS uploads"),
-        F.expr(f"count_if(visited AND ({fails})) AS failures"),
-        F.expr("max(if(visited, struct(visit_no, family_key, period), NULL)) AS last"),
+    months = _walks(requests, states, failures=f"if({fails}, 1, 0)").selectExpr(
+        "*", "struct(visit_no, uploads_so_far, failures, family_key, period) AS stop"
     )
-    by_request = by_period.groupBy("request_id").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("visited", "uploads", "failures")),
-        F.expr("max(last) AS last"),
-        F.expr("collect_list(struct(period, first_visit)) AS met"),
+    stops = months.where("upload").selectExpr("walk", "uploads_so_far AS upload_limit", "stop")
+    ends = (
+        months.groupBy("walk", "period")
+        .agg(F.expr("min(visit_no) AS first_visit"), F.expr("max(stop) AS final"))
+        .groupBy("walk")
+        .agg(
+            F.expr("max(final) AS final"),
+            F.expr("collect_list(struct(period, first_visit)) AS met"),
+        )
     )
+    ended = join_salted(_with_walk(requests), ends, ["walk"], "request_id", "left")
     return (
-        requests.selectExpr("request_id", "coalesce(periods, array()) AS periods")
-        .join(by_request, "request_id", "left")
-        .fillna(0)
-        .withColumn("met", F.expr("coalesce(met, array())"))
+        join_salted(stage(ended, "ended"), stops, ["walk", "upload_limit"], "request_id", "left")
+        .selectExpr(
+            "request_id",
+            "coalesce(periods, array()) AS periods",
+            "coalesce(met, array()) AS met",
+            "if(upload_limit < 0, NULL, coalesce(stop, final)) AS last",
+        )
+        .selectExpr("*", "coalesce(last.visit_no, 0) AS visited")
         .selectExpr(
             "request_id",
             "visited",
-            "uploads",
-            "failures",
+            "coalesce(last.uploads_so_far, 0) AS uploads",
+            "coalesce(last.failures, 0) AS failures",
             "concat(last.family_key, '/', last.period) AS last_item",
             "array_except(periods, met.period) AS unmatched_periods",
             "array_intersect(periods, filter(met, m -> m.first_visit > visited + 1).period)"
@@ -90,20 +108,24 @@ def foresee_outcomes(requests: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def _requested_families(requests: DataFrame, families: DataFrame) -> DataFrame:
-    """One row per request and family it covers, with the family's turn as ``family_no``.
+def _with_walk(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("walk", F.sha1(F.to_json(F.struct(*_WALK_OPTIONS))))
 
-    A request that names none covers all. It meets them bucket by bucket, so that neither side
-    has to be broadcast and no task lists all families.
-    """
-    named = requests.selectExpr("*", "posexplode(families) AS (family_no, family_key)")
-    buckets = families.selectExpr(
-        "family_key", f"pmod(hash(family_key), {_FAMILY_BUCKETS}) AS bucket"
+
+def _walks(requests: DataFrame, states: DataFrame, **more_totals: str) -> DataFrame:
+    """The months of each distinct ``walk``, decided, with running totals in visiting order."""
+    walks = stage(_with_walk(requests).select("walk", *_WALK_OPTIONS).distinct(), "walks")
+    states = stage(states, "months")
+    by_family = (
+        walks.selectExpr("*", "posexplode(families) AS (family_no, family_key)")
+        .join(states, "family_key")
+        .where("periods IS NULL OR array_contains(periods, period)")
     )
-    unnamed = (
-        requests.where("families IS NULL")
-        .selectExpr("*", "0 AS family_no", f"explode(sequence(0, {_FAMILY_BUCKETS - 1})) AS bucket")
-        .join(buckets, "bucket")
-        .drop("bucket")
+    # Only the few combinations of mode and flags can ask for all months of all families.
+    wanted = walks.where("families IS NULL").selectExpr(
+        "*", "0 AS family_no", "explode(coalesce(periods, array('*'))) AS wanted"
     )
-    return named.unionByName(unnamed).drop("families")
+    offered = states.selectExpr("*", "explode(array_distinct(array(period, '*'))) AS wanted")
+    by_period = join_salted(offered, wanted, ["wanted"], "family_key").drop("wanted")
+    decided = decide(by_family.unionByName(by_period).drop("families", "periods"))
+    return stage(number_visits(decided, ["walk"], **more_totals), "visits")

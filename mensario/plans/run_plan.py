@@ -9,7 +9,7 @@ from mensario.plans.decisions import (
     compare_with_builds,
     compare_with_manifest,
     decide,
-    walk,
+    number_visits,
 )
 from mensario.plans.options import RunOptions
 from mensario.schemas import MONTH
@@ -88,8 +88,8 @@ def plan_until_limit(
         nearby = months if within_reach is None else months.where(within_reach)
         plan = stage(plan_months(nearby, sources, entries, builds, options), "plan")
         if within_reach is None or plan.where("upload").count() >= options.upload_limit:
-            limited = plan.withColumn("upload_limit", F.lit(options.upload_limit))
-            return walk(limited).where("visited")
+            visited = f"uploads_so_far - int(upload) < {options.upload_limit}"
+            return number_visits(plan).where(visited)
         lookahead *= 4
 
 

@@ -64,16 +64,15 @@ def run_request_validation(spark: SparkSession, folder: str) -> DataFrame:
 def directed_run_plans(spark: SparkSession, folder: str) -> DataFrame:
     """The months each valid request would visit, in its own order and up to its own limit."""
     tables = Tables(spark, folder)
-    plans = plan_requests(_valid_requests(tables), tables.families, _month_states(tables))
-    return plans.where("visited").select("request_id", *MONTH, "visit_no", "reason", "upload")
+    plans = plan_requests(_valid_requests(tables), _month_states(tables))
+    return plans.select("request_id", *MONTH, "visit_no", "reason", "upload")
 
 
 def directed_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How each valid request would end: counts, last month, missed periods and exit code."""
     tables = Tables(spark, folder)
-    requests = _valid_requests(tables)
     states = with_refusals(_month_states(tables), tables.sources)
-    return foresee_outcomes(requests, plan_requests(requests, tables.families, states))
+    return foresee_outcomes(_valid_requests(tables), states)
 
 
 def upload_size_forecast(
