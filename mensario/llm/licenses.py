@@ -120,6 +120,7 @@ def _scanned(files: DataFrame) -> DataFrame:
         filter(cued, (line, i) -> coalesce(get(cued, i + 1) - line > {apart}, true)),
         (head, tail) -> array_join(slice(lines, head + 1, tail - head + 1), '\n'))"""
     whole = F.when(F.col("is_license_file"), F.array("text", title)).otherwise(F.array())
+    passages = F.array_compact(F.array_union(F.expr(notices), whole))
     return (
         rows.withColumn("lines", lines)
         .withColumn("cued", F.array_compact(cued))
@@ -129,15 +130,19 @@ def _scanned(files: DataFrame) -> DataFrame:
             "path",
             "is_license_file",
             F.expr("slice(parts, 1, greatest(size(parts) - 1, 0)) AS directory"),
-            F.array_compact(F.array_union(F.expr(notices), whole)).alias("passages"),
+            F.transform(passages, _without_holders).alias("passages"),
         )
     )
 
 
-def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
-    """Each ``term`` of each text, copyright statements aside, with its damped frequency ``tf``."""
-    wording = F.regexp_replace(text, _COPYRIGHT_STATEMENT, " ")
-    words = rows.select(*keys, F.regexp_extract_all(wording, F.lit(_WORD), 0).alias("words"))
+def _without_holders(text: Column) -> Column:
+    """Who holds the copyright says nothing about the licence, and is all that most notices vary."""
+    return F.regexp_replace(text, _COPYRIGHT_STATEMENT, " ")
+
+
+def _term_frequencies(rows: DataFrame, text: Column | str, *keys: str) -> DataFrame:
+    """Each ``term`` of each text, with its damped frequency ``tf``."""
+    words = rows.select(*keys, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
     terms = words.selectExpr(*keys, f"explode(concat(words, array_compact({pairs}))) AS term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -150,8 +155,8 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
         "SELECT pos AS template, get(:names, pos) AS license, lower(col) AS text"
         " FROM (SELECT posexplode(:texts))",
         {"names": names, "texts": texts},
-    )
-    terms = _term_frequencies(rows, "text", "template", "license")
+    ).coalesce(1)
+    terms = _term_frequencies(rows, _without_holders(F.col("text")), "template", "license")
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
@@ -168,17 +173,22 @@ def _matches(
 ) -> DataFrame:
     """The best ``match`` of each passage that has one, by the passage's ``digest``."""
     vocabulary = stage(_vocabulary(passages.sparkSession, templates), "vocabulary")
-    keyed = passages.withColumn("digest", F.md5("passage")).repartition("digest")
+    # A passage grows a thousandfold here, so tasks must not be merged by the size of their input.
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = passages.withColumn("digest", F.md5("passage")).repartition(tasks, "digest")
     terms = _term_frequencies(keyed, "passage", "digest")
     terms = terms.join(F.broadcast(vocabulary), "term", "left")
     # A term that no template has, such as a project's name, weighs as little as the commonest.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("digest")))
+    length = F.sqrt(F.sum("squares").over(Window.partitionBy("digest")))
     cosines = (
-        terms.withColumn("own_weight", weight / length)
-        .select("digest", "own_weight", F.inline("postings"))
-        .groupBy("digest", "template", "license")
-        .agg(F.expr("round(sum(own_weight * weight), 6) AS similarity"))
+        terms.select("digest", weight.alias("own"), F.posexplode_outer("postings"))
+        .groupBy("digest", "col.template", "col.license")
+        .agg(
+            F.expr("sum(own * col.weight) AS product"),
+            F.expr("sum(if(pos > 0, 0, own * own)) AS squares"),
+        )
+        .withColumn("similarity", F.round(F.col("product") / length, 6))
     )
     match = _match(F.col("license"), F.col("similarity"))
     close = cosines.where(F.col("similarity") >= threshold)
