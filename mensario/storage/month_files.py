@@ -22,18 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensario.conventions import COMPRESSION, PERIOD_COLUMN
+from mensario.functions.delimited import FIELD_MARK, decode, delimit_fields
 from mensario.functions.keys import is_storable, key_path, path_key
 from mensario.operators.byte_streams import Batches, each_row, record_batch, to_batches
 from mensario.operators.execution import spread
 from mensario.operators.ordering import with_running_totals
-from mensario.operators.records import Inspection, with_fields
+from mensario.operators.records import Inspection
 from mensario.settings import PART_BYTES
 from mensario.storage.files import atomic_output, open_file
 from mensario.storage.scratch import new_folder, stage
 from mensario.storage.splice import splice
 
 _ROW_GROUP_BYTES = 128 * 1024**2
-_DICTIONARY_ROWS = 1000
+_DICTIONARY_ROWS = 4096
 _SOURCE_DIGEST = "source_sha256"
 
 
@@ -62,7 +63,12 @@ def write_months(inspection: Inspection, months: DataFrame, root: str) -> DataFr
         "encoding",
         "separator",
     )
-    return _write(records, with_fields, months, root)
+
+    def add_fields(ordered: DataFrame) -> DataFrame:
+        decoded = ordered.withColumn("text", decode("raw_bytes"))
+        return decoded.withColumn("fields", delimit_fields("text"))
+
+    return _write(records, add_fields, months, root)
 
 
 def write_rows(rows: DataFrame, root: str) -> DataFrame:
@@ -144,7 +150,7 @@ def _write(
 ) -> DataFrame:
     folder = new_folder(rows.sparkSession, "parts")
 
-    def write_part(part: dict, fields: Iterator[pa.ListArray]) -> tuple:
+    def write_part(part: dict, fields: Iterator[pa.Array]) -> tuple:
         location, last = part["location"], part["last_part"]
         target = f"{folder}/{location}/{part['part_no']}" if last else f"{root}/{location}"
         return part["entry_key"], location, last, *_write_part(target, part, fields)
@@ -184,8 +190,8 @@ def _write(
     )
 
 
-def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.ListArray]]]:
-    def slices() -> Iterator[tuple[dict, pa.ListArray]]:
+def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    def slices() -> Iterator[tuple[dict, pa.Array]]:
         current = None
         for parts, fields in (batch.columns for batch in batches):
             heads = np.flatnonzero(parts.is_valid().to_numpy(zero_copy_only=False))
@@ -200,7 +206,7 @@ def _each_part(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.ListArray]]
         yield part, map(itemgetter(1), run)
 
 
-def _write_part(target: str, part: dict, records: Iterator[pa.ListArray]) -> tuple[int, int]:
+def _write_part(target: str, part: dict, records: Iterator[pa.Array]) -> tuple[int, int]:
     schema = pa.schema([(name, pa.string()) for name in part["names"]])
     groups = _row_groups(records, part.get("period"), schema)
     first = next(groups)
@@ -210,7 +216,7 @@ def _write_part(target: str, part: dict, records: Iterator[pa.ListArray]) -> tup
             stream,
             schema,
             compression=COMPRESSION,
-            use_dictionary=len(first) >= _DICTIONARY_ROWS,
+            use_dictionary=_repetitive_columns(first),
             store_schema=False,
         ) as writer:
             if _SOURCE_DIGEST in part:
@@ -221,8 +227,16 @@ def _write_part(target: str, part: dict, records: Iterator[pa.ListArray]) -> tup
         return rows, stream.tell()
 
 
+def _repetitive_columns(rows: pa.Table) -> list[str]:
+    """The columns that a dictionary makes smaller, judged by the first rows."""
+    if len(sample := rows[:_DICTIONARY_ROWS]) < _DICTIONARY_ROWS:
+        return []
+    distinct = (pc.count_distinct(column).as_py() for column in sample.columns)
+    return [name for name, count in zip(rows.column_names, distinct) if count < 0.9 * len(sample)]
+
+
 def _row_groups(
-    records: Iterator[pa.ListArray], period: str | None, schema: pa.Schema
+    records: Iterator[pa.Array], period: str | None, schema: pa.Schema
 ) -> Iterator[pa.Table]:
     """Records get their ``period`` in front and null for empty fields; without one they stay."""
     pending, size = [], 0
@@ -240,9 +254,10 @@ def _row_groups(
     yield pa.Table.from_batches(pending, schema)
 
 
-def _columns(fields: pa.ListArray, width: int) -> list[pa.Array]:
-    """Transpose rows of fields into columns. Empty fields and those a short row lacks are null."""
-    values, rows = fields.flatten(), len(fields)
+def _columns(records: pa.Array, width: int) -> list[pa.Array]:
+    """Turn delimited records into columns. Empty fields and those a short row lacks are null."""
+    fields = pc.split_pattern(records.cast(pa.binary()), FIELD_MARK)
+    values, rows = fields.flatten().view(pa.string()), len(fields)
     bounds = fields.offsets.to_numpy()
     bounds = bounds - bounds[0]
     positions = bounds[:-1] + np.arange(width)[:, None]
