@@ -22,6 +22,9 @@ NO_PIECE = -1
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # Characters in one lattice: several short words, or a stretch of a long one.
 _LATTICE_CHARACTERS = 2**14
+_LONG_WORD = 1024
+# The distance between the stretches of a long word and their overlap, in longest pieces.
+_STRIDE, _OVERLAP = 15, 3
 
 
 class PieceLattice:
@@ -61,12 +64,46 @@ class PieceLattice:
         lengths = np.diff(offsets)
         for length in np.unique(lengths[lengths > 0]).tolist():
             starts = offsets[:-1][lengths == length]
+            if self._merge_order and length > _LONG_WORD:
+                for word in (slice(start, start + length) for start in starts):
+                    ending[word] = self._stitched_path(points[word])
+                continue
             together = max(1, _LATTICE_CHARACTERS // length)
             for first in range(0, len(starts), together):
                 places = np.arange(length)[:, None] + starts[first : first + together]
                 ending[places] = self._best_paths(points[places])
         return ending
 
+    def _stitched_path(self, word: np.ndarray) -> np.ndarray:
+        """The BPE path through a long word, from overlapping stretches that advance together.
+
+        Two paths that share a piece can be joined there, since that makes no new neighbours. Where
+        they share none, as in a repetition entered out of step, the search resumes at the start
+        of a piece that is known. If even that fails, the word is searched as a whole.
+        """
+        stride, overlap = _STRIDE * self._longest, _OVERLAP * self._longest
+        together = most = max(1, _LATTICE_CHARACTERS // (stride + overlap))
+        path, known = np.full(len(word), NO_PIECE, np.int32), stride
+        path[:known] = self._best_paths(word[:known, None])[:, 0]
+        while known < len(word):
+            resume = known - overlap
+            while path[resume - 1] == NO_PIECE:
+                resume -= 1
+            width = min(stride + overlap, len(word) - resume)
+            starts = range(resume, len(word) - width + 1, stride)[:together]
+            stretches, joined = self._best_paths(word[np.arange(width)[:, None] + starts]).T, 0
+            for start, stretch in zip(starts, stretches):
+                before = path[start:known]
+                shared = np.flatnonzero((before == stretch[: len(before)]) & (before != NO_PIECE))
+                if not len(shared):
+                    break
+                known, joined = start + width, joined + 1
+                path[start + shared[0] : known] = stretch[shared[0] :]
+            if not joined:
+                return self._best_paths(word[:, None])[:, 0]
+            together = min(2 * joined, most)
+        return path
+
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
         """:meth:`segment` for a matrix with one word in each column."""
         length, count = words.shape

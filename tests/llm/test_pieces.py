@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -79,6 +80,33 @@ def test_a_word_longer_than_one_lattice(model, library):
     assert model.encode(pa.array([word])).to_pylist() == [library.encode(word)]
 
 
+@pytest.mark.parametrize("unit", ["a", "=", " ", "the", "ACGT", "restart"])
+def test_long_repetitions_and_changes_of_step(model, library, unit):
+    run = unit * (2500 // len(unit))
+    texts = [run, f"s{run}e{run}{unit[0] * 3}"]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_a_long_word_whose_last_character_decides_its_first_piece():
+    letters = [chr(0x4E00 + number) for number in range(1201)]
+    later_first = {a + b: place - 2000 for place, (a, b) in enumerate(pairwise(letters))}
+    content = model_file(dict.fromkeys(["▁", *letters], -3000) | later_first, 2)
+    texts = ["".join(letters), "".join(letters[:-1])]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    assert expected[0][1] != expected[1][1]
+    assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("algorithm", [1, 2], ids=["unigram", "bpe"])
+def test_long_words_in_small_models(algorithm):
+    draw = random.Random(algorithm)
+    spellings = ["".join(draw.choices("ab", k=draw.randint(2, 4))) for _ in range(40)]
+    content = model_file({s: -draw.randint(1, 8) for s in [*"▁ab", *spellings]}, algorithm)
+    texts = ["".join(draw.choices("aaab", k=length)) for length in (1025, 1100, 17_000)]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_texts_come_back_from_their_ids(spark, model, library):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS)).withColumn("n_tokens", F.lit("old"))
     encoded = encode_documents(docs, model)
