@@ -7,6 +7,7 @@ batched Viterbi search of :mod:`mensario.llm.piece_lattice`, run once for each d
 import re
 import struct
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _SPELLING, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -73,7 +74,12 @@ def decode_documents(encoded: DataFrame, model: "PieceModel") -> DataFrame:
 
 
 class PieceModel:
-    """A model file's vocabulary. Models with user-defined or unused pieces are refused."""
+    """A model file's vocabulary.
+
+    The user-defined pieces of a BPE model, such as the marks of chat turns, are taken wherever they
+    are spelled, leftmost and longest first, and merge with nothing. Unigram models with such
+    pieces, and all models with unused ones, are refused.
+    """
 
     def __init__(self, content: bytes, version: str = ""):
         model = _fields(content)
@@ -83,7 +89,8 @@ class PieceModel:
         algorithm = _value(trainer, _MODEL_TYPE, _UNIGRAM)
         if (
             algorithm not in (_UNIGRAM, _BPE)
-            or not {_UNKNOWN} <= set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            or not {_UNKNOWN} <= set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE}
+            or (algorithm == _UNIGRAM and _USER_DEFINED in kinds)
             or _value(trainer, _SPACE_AS_SUFFIX, False)
             or not _value(normalizer, _ESCAPE_SPACES, True)
         ):
@@ -96,22 +103,27 @@ class PieceModel:
         if self._squeezed or _value(normalizer, _CHARACTER_MAP, b""):
             self._rules = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-        pieces, surfaces = {}, [b""] * self.size
+        pieces, self._symbols, surfaces = {}, {}, [b""] * self.size
         self._byte_ids = np.full(256, NO_PIECE, np.int32) if _BYTE in kinds else None
         for number, (spelling, score, kind) in enumerate(entries):
             if kind == _NORMAL:
                 pieces[spelling], surfaces[number] = (number, score), spelling.encode()
+            elif kind == _USER_DEFINED:
+                self._symbols[spelling], surfaces[number] = number, spelling.encode()
             elif kind == _BYTE:
                 surfaces[number] = bytes.fromhex(spelling.strip("<>").removeprefix("0x"))
                 self._byte_ids[ord(surfaces[number])] = number
             elif kind == _UNKNOWN:
                 surfaces[number] = _value(trainer, _UNKNOWN_SURFACE, " ⁇ ".encode())
         # The second half is for the piece that opens a text, without the space put before it.
-        opening = [s.removeprefix(b" ") if k == _NORMAL else s for s, k in zip(surfaces, kinds)]
+        opening = [
+            surface.removeprefix(b" ") if kind in (_NORMAL, _USER_DEFINED) else surface
+            for surface, kind in zip(surfaces, kinds)
+        ]
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
         self._visible = np.array(kinds) != _CONTROL
         self._lattice = PieceLattice(pieces, kinds.index(_UNKNOWN), merges=algorithm == _BPE)
-        self._cache = WordCache(_cuts(pieces))
+        self._cache = WordCache(_cuts([*pieces, *self._symbols]))
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -150,7 +162,7 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         points, offsets = code_points(words)
-        ending = self._lattice.segment(points, offsets)
+        ending = self._segment(points, offsets)
         counts = (ending != NO_PIECE).astype(np.int64)
         if self._byte_ids is None:
             return as_lists(np.repeat(ending, counts), offsets_of(counts)[offsets])
@@ -161,6 +173,21 @@ class PieceModel:
         ids[ids == self._lattice.unknown_id] = self._byte_ids[np.frombuffer(raw, np.uint8)]
         return as_lists(ids, offsets_of(counts)[offsets])
 
+    def _segment(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """:meth:`PieceLattice.segment` for what lies between the user-defined pieces."""
+        found = []
+        if self._symbols:
+            longest_first = sorted(self._symbols, key=len, reverse=True)
+            find = re.compile("|".join(map(re.escape, longest_first))).finditer
+            text = points.tobytes().decode("utf-32-le")
+            found = [match for word in pairwise(offsets.tolist()) for match in find(text, *word)]
+        spans = np.array([match.span() for match in found], np.int64)
+        ending = self._lattice.segment(points, np.sort(np.append(offsets, spans)))
+        for match in found:
+            ending[match.start() : match.end()] = NO_PIECE
+            ending[match.end() - 1] = self._symbols[match[0]]
+        return ending
+
     def _with_unknowns_joined(self, encoded: pa.Array) -> pa.ListArray:
         items, offsets = list_parts(encoded)
         unknown = items.to_numpy() == self._lattice.unknown_id

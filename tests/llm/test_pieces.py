@@ -28,7 +28,7 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = 3) -> bytes:
+def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = 3, symbols=()) -> bytes:
     """A model with made-up pieces, in the format of the library."""
 
     def field(number, content):
@@ -38,6 +38,7 @@ def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = 3) ->
         return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
 
     special = piece("<unk>", 0, 2) + piece("<s>", 0, extra_kind)
+    special += b"".join(piece(spelling, 0, 4) for spelling in symbols)
     normal = b"".join(piece(spelling, score, 1) for spelling, score in scores.items())
     return special + normal + field(2, bytes([24, algorithm])) + field(3, field(1, b"identity"))
 
@@ -70,9 +71,23 @@ def test_small_models_with_tied_scores_and_unknown_characters(algorithm, seed):
     assert small.decode(ids).to_pylist() == [expected.decode(row) or "" for row in ids.to_pylist()]
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
+@pytest.mark.parametrize(("algorithm", "kind"), [(1, 4), (1, 5), (2, 5)])
+def test_user_defined_unigram_pieces_and_unused_pieces_are_refused(algorithm, kind):
     with pytest.raises(ValueError):
-        PieceModel(model_file({"a": -1}, 1, extra_kind=4))
+        PieceModel(model_file({"a": -1}, algorithm, extra_kind=kind))
+
+
+def test_user_defined_pieces_stay_whole_and_merge_with_nothing():
+    draw, symbols = random.Random(0), ["<turn>", "<turn>>", "cc", "ccc", "▁b", "bca", "(é", "*"]
+    spellings = [*"▁abc<>", "▁a", "ab", "ac", "ca", "abc", "acc", "aa", "a<", ">a"]
+    content = model_file({s: -draw.randint(1, 8) for s in spellings}, 2, symbols=symbols)
+    fragments = [*"aabbcc  <>(é*", "<turn>", "<turn"]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(30))) for _ in range(1000)]
+    small, expected = PieceModel(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+    ids = small.encode(pa.array(texts))
+    assert ids.to_pylist() == expected.encode(texts)
+    assert set(expected.piece_to_id(symbols)) <= set(ids.flatten().to_pylist())
+    assert small.decode(ids).to_pylist() == [expected.decode(row) or "" for row in ids.to_pylist()]
 
 
 def test_a_word_longer_than_one_lattice(model, library):
