@@ -36,7 +36,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near-duplicates. Texts without words are one group."""
+    """Keep the first of each group of near-duplicates or repeats. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 

@@ -78,11 +78,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with only the smallest ``doc_id`` of each group left.
 
-    Rows that share a ``doc_id`` stay or go together, and rows without one stay.
+    Rows that share a ``doc_id`` are judged each by its own text, so no group loses its last row.
+    Of those that share the fingerprint too, one with the smallest text stays. Rows without
+    ``doc_id`` all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    later = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id = component_id) AS leads"), F.expr("count(*) > 1 AS repeats")
+    )
+    affected = stage(ids.where("repeats OR NOT leads"), "affected")
+    kept = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
+    if (contested := affected.where("leads")).isEmpty():
+        return kept
+
+    rivals = docs.selectExpr("struct(*) AS row", "doc_id").join(contested, "doc_id", "left_semi")
+    leaders = (
+        rivals.withColumn("fingerprint", simhash("row.text", shingle_words))
+        .groupBy("doc_id", "fingerprint")
+        .agg(F.min_by("row", whole_text("row.text")).alias("row"))
+        .join(groups.where("doc_id = component_id"), ["doc_id", "fingerprint"], "left_semi")
+    )
+    return kept.union(leaders.select("row.*"))
 
 
 def group_fingerprints(

@@ -82,6 +82,17 @@ def test_only_the_first_of_many_copies_stays(spark):
     assert {row.doc_id for row in kept.collect()} == {0, 1, None}
 
 
+def test_repeated_rows_stay_once_and_a_shared_id_costs_no_group_its_row(spark):
+    first, second, third = map(prose, range(3))
+    rows = [(1, first), (1, first), (1, first.upper()), (2, first), (2, second), (3, second)]
+    rows += [(4, None), (4, None), (4, third), (5, third), (5, third), (None, first)]
+    docs = with_clashing_columns(documents(spark, *reversed(list(zip(*rows)))))
+    kept = drop_near_duplicates(docs.selectExpr("*", "map(1, 2) AS fingerprint"))
+    assert kept.columns == [*docs.columns, "fingerprint"]
+    expected = [(1, first.upper()), (2, second), (4, third), (4, None), (None, first)]
+    assert sorted((row[:2] for row in kept.collect()), key=repr) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
