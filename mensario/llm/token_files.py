@@ -6,10 +6,13 @@ A folder holds shards in ascending ``doc_id`` order, each of three little-endian
     shard-000007.offsets   64-bit unsigned: where each document starts, and where the last ends
     shard-000007.ids       64-bit signed: the doc_id of each document
 
-The Parquet table ``shards`` is written last and makes the folder complete. It gives each shard's
-``base``, the number of ids in all earlier shards, so the shards read as one long sequence.
+A Parquet table gives each shard's ``base``, the number of ids in all earlier shards, so the shards
+read as one long sequence. ``index.json`` names that table, the tokenizer and the end id. It is
+written last, all or nothing, and makes the folder complete.
 """
 
+import json
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
@@ -24,9 +27,17 @@ from pyspark.sql import functions as F
 from mensario.llm.texts import as_lists, bounded_runs, cut_at, in_slices, list_parts, whole_text
 from mensario.llm.words import ENCODING_SLICE_BYTES
 from mensario.operators.ordering import with_running_totals
-from mensario.storage.files import atomic_output, exists, literal_pattern, resolve
-from mensario.storage.scratch import qualify, stage
-
+from mensario.storage.files import (
+    atomic_output,
+    exists,
+    literal_pattern,
+    read_blocks,
+    resolve,
+    write_blocks,
+)
+from mensario.storage.scratch import qualify, save_table, stage
+
+_INDEX = "index.json"
 _PARTS = ("tokens", "offsets", "ids")
 _TOKENS_PER_BATCH = 1024**2
 
@@ -42,13 +53,14 @@ def write_token_files(
 
     A null or empty text is just its end id. Rows that share a ``doc_id`` are all written, in the
     order of their texts; rows without one have no place in the order and are left out. An empty
-    table gives no shards. A folder that is complete already is refused.
+    table gives no shards. A folder that is complete already is refused; one whose run was stopped
+    is written anew.
     """
     spark = docs.sparkSession
     folder = qualify(spark, folder)
     if not 0 <= end_id < 2**31:
         raise ValueError(f"{end_id} can't be a token id")
-    if exists(f"{folder}/shards"):
+    if exists(f"{folder}/{_INDEX}"):
         raise FileExistsError(f"{folder} holds token files already")
     width = 2 if max(tokenizer.size - 1, end_id) < 2**16 else 4
 
@@ -79,15 +91,27 @@ def write_token_files(
         write_shard, "shard long, documents long, tokens long"
     )
     totals = with_running_totals(stage(written, "shards"), {"through": "tokens"}, ["shard"])
-    totals.selectExpr(
+    bases = totals.selectExpr(
         "shard", "documents", "tokens", "through - tokens AS base", f"{width} AS id_bytes"
-    ).write.parquet(f"{folder}/shards")
-    return read_shards(spark, folder)
+    )
+    table = f"shards-{uuid.uuid4().hex[:12]}"
+    saved = save_table(bases, f"{folder}/{table}")
+    index = {"tokenizer": tokenizer.version, "end_id": end_id, "id_bytes": width, "shards": table}
+    write_blocks(f"{folder}/{_INDEX}", [json.dumps(index, indent=2).encode()])
+    return saved
+
+
+def read_index(folder: str) -> dict:
+    """A complete folder's ``tokenizer`` version, ``end_id``, ``id_bytes`` and ``shards`` table."""
+    if not exists(location := f"{folder}/{_INDEX}"):
+        raise FileNotFoundError(f"{folder} holds no complete set of token files")
+    return json.loads(b"".join(read_blocks(location)))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each ``shard``, with its ``documents``, ``tokens``, ``base`` and ``id_bytes``."""
-    return spark.read.parquet(literal_pattern(f"{qualify(spark, folder)}/shards"))
+    folder = qualify(spark, folder)
+    return spark.read.parquet(literal_pattern(f"{folder}/{read_index(folder)['shards']}"))
 
 
 def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:

@@ -9,8 +9,9 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mensario.llm import token_files
 from mensario.llm.queries import read_table, token_file_checksums
-from mensario.llm.token_files import TokenShard, read_token_files, write_token_files
+from mensario.llm.token_files import TokenShard, read_index, read_token_files, write_token_files
 from mensario.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -80,6 +81,22 @@ def test_large_ids_take_four_bytes_and_a_cut_file_is_noticed(spark, tmp_path, to
         TokenShard(str(tmp_path), shard.shard, shard.id_bytes)
 
 
+def test_a_stopped_run_is_never_read_and_can_be_repeated(spark, tmp_path, tokenizer, monkeypatch):
+    def stop(location, blocks):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(token_files, "write_blocks", stop)
+        write_token_files(documents(spark, ["x", "y"]), tmp_path, tokenizer, end_id=0, shards=2)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, tmp_path)
+
+    write_token_files(documents(spark, ["a"]), tmp_path, tokenizer, end_id=7)
+    assert read_token_files(spark, tmp_path).collect() == [(0, 0, 2, [64, 7])]
+    index = read_index(str(tmp_path))
+    assert (index["tokenizer"], index["end_id"], index["id_bytes"]) == (tokenizer.version, 7, 2)
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path, tokenizer):
     assert write_token_files(documents(spark, []), tmp_path, tokenizer, end_id=0).count() == 0
     assert read_token_files(spark, tmp_path).count() == 0
