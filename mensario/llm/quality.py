@@ -1,14 +1,18 @@
 """A quality classifier: boosted trees over the statistics of whole texts."""
 
+import io
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.llm.boosting import BoostedTrees, fit_trees
 from mensario.llm.text_statistics import STATISTICS, text_statistics
 from mensario.llm.texts import as_lists, map_slices, whole_text
-from mensario.storage.scratch import stage
+from mensario.storage.files import read_blocks, write_blocks
+from mensario.storage.scratch import qualify, stage
 
 
 def train_quality_model(
@@ -51,6 +55,22 @@ def train_quality_model(
     return fit_trees(rows, examples["label"].to_numpy(), **tree_options)
 
 
+def save_quality_model(spark: SparkSession, model: BoostedTrees, location: str) -> None:
+    """Write the model's arrays as one ``.npz`` file, so that later batches are judged alike."""
+    content = io.BytesIO()
+    np.savez(content, statistics=STATISTICS, **asdict(model))
+    write_blocks(qualify(spark, location), [content.getvalue()])
+
+
+def load_quality_model(spark: SparkSession, location: str) -> BoostedTrees:
+    """Read a saved model. One that was fitted to other statistics is refused."""
+    with np.load(io.BytesIO(b"".join(read_blocks(qualify(spark, location))))) as saved:
+        arrays = dict(saved)
+    if list(arrays.pop("statistics")) != list(STATISTICS):
+        raise ValueError(f"{location} was fitted to other statistics; train the model again")
+    return BoostedTrees(prior=float(arrays.pop("prior")), **arrays)
+
+
 def quality_score(text: Column | str, model: BoostedTrees) -> Column:
     """The chance that a text is good. Null counts as empty, and equal texts score equally."""
 

@@ -4,8 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mensario.llm import quality
 from mensario.llm.boosting import fit_trees
-from mensario.llm.quality import keep_good_documents, quality_score, train_quality_model
+from mensario.llm.quality import (
+    keep_good_documents,
+    load_quality_model,
+    quality_score,
+    save_quality_model,
+    train_quality_model,
+)
 from mensario.llm.queries import quality_scores, read_table
 from mensario.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -74,6 +81,18 @@ def test_junk_goes_and_prose_stays(spark):
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
 
 
+def test_a_saved_model_scores_alike_and_is_tied_to_its_statistics(spark, tmp_path, monkeypatch):
+    rows = text_statistics(pa.array([prose(seed, words=seed) for seed in range(80)]))
+    model = fit_trees(rows, np.arange(80) // 40, trees=10)
+    save_quality_model(spark, model, tmp_path / "model.npz")
+    loaded = load_quality_model(spark, tmp_path / "model.npz")
+    assert np.array_equal(loaded.probabilities(rows), model.probabilities(rows))
+
+    monkeypatch.setattr(quality, "STATISTICS", list(STATISTICS)[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        load_quality_model(spark, tmp_path / "model.npz")
+
+
 def test_without_examples_everything_scores_one_half(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, spark.createDataFrame([], LABELS))
