@@ -3,15 +3,20 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mensario.conventions import REGISTRY_FILE
+from mensario.functions.json_text import is_one_value
 from mensario.functions.urls import CACHE_PREFIX
 from mensario.operators.execution import no_rows
 from mensario.schemas import TABLES
-from mensario.storage.files import exists, literal_pattern
+from mensario.storage.files import exists, literal_pattern, open_file
 from mensario.storage.scratch import qualify
 from mensario.storage.versions import VersionedTable
 
+_MEMBERS = "from_json(body, 'map<string, string>')"
+_EDGE_BYTES = 1024
+
 
 def usable_digests(registry: DataFrame) -> DataFrame:
     """``cache_name`` and ``registered_sha256`` of the registry's rows that hold a digest."""
@@ -53,6 +58,30 @@ class DigestRegistry:
         location = f"{self.root}/{REGISTRY_FILE}"
         if not exists(location):
             return no_rows(self._spark, TABLES["digest_registry"])
-        return self._spark.read.text(literal_pattern(location), wholetext=True).selectExpr(
-            "explode(from_json(value, 'map<string, string>')) AS (registry_key, source_sha256)"
-        )
+        objects = _in_pieces(self._spark, location)
+        if objects is None:
+            objects = self._spark.read.text(literal_pattern(location), wholetext=True).toDF("body")
+        return objects.selectExpr(f"explode({_MEMBERS}) AS (registry_key, source_sha256)")
+
+
+def _in_pieces(spark: SparkSession, location: str) -> DataFrame | None:
+    """Cut a flat object after each text value, indented or not, so that all cores parse it.
+
+    Each piece is completed to a ``body`` of its own. None unless all of them are sound, which they
+    aren't if the document is damaged or a cut falls inside a string.
+    """
+    with open_file(location) as stream:
+        start = stream.read_at(_EDGE_BYTES, 0)
+        end = stream.read_at(_EDGE_BYTES, max(stream.size() - _EDGE_BYTES, 0))
+    if not (start.lstrip().startswith(b"{") and end.rstrip().endswith(b"}")):
+        return None
+    text = F.col("value")
+    first, last = text.rlike(r"\A\s*\{"), text.rlike(r"\}\s*\z")
+    pieces = spark.read.text(literal_pattern(location), lineSep='",').select(
+        F.concat_ws("", F.when(~first, "{"), text, F.when(~last, '"}')).alias("body"),
+        first.alias("opens"),
+        last.alias("closes"),
+    )
+    sound = F.every(is_one_value("body") & F.expr(f"coalesce(size({_MEMBERS}), 0) > 0"))
+    enclosed = F.expr("count_if(opens) = 1 AND count_if(closes) = 1")
+    return pieces if pieces.agg(sound & enclosed).first()[0] else None

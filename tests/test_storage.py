@@ -14,7 +14,7 @@ from mensario import Tables, UntrustedState
 from mensario.operators.execution import no_rows, side_by_side
 from mensario.queries.manifest import dataset_card, manifest_json_export
 from mensario.sources.state import judge_manifests
-from mensario.storage import manifest_file
+from mensario.storage import manifest_file, registry
 from mensario.storage.card import dataset_index
 from mensario.storage.files import resolve, write_blocks
 from mensario.storage.manifest_file import read_manifest, write_manifest
@@ -187,3 +187,30 @@ def test_without_published_families_the_card_lists_all(spark, odd_tables):
     tables = Tables(spark, odd_tables)
     strangers = tables.entries.where("entry_key LIKE 'stranger/%'")
     assert dataset_index(tables.families, strangers).count() == tables.families.count()
+
+
+@pytest.mark.parametrize("layout", [{}, {"indent": 2}, {"separators": (",", ":")}])
+def test_a_registry_is_parsed_by_many_tasks_in_any_usual_layout(spark, tmp_path, configure, layout):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    noted = {f"f/{n}__março, {{{n}}}.csv": f"sha256:{n}" if n % 9 else None for n in range(100)}
+    write(tmp_path / "registry.json", json.dumps(noted, ensure_ascii=False, **layout).encode())
+    rows = registry.DigestRegistry(spark, tmp_path).rows
+    found = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == sorted(noted.items())
+    assert len({row.task for row in found}) > 2
+
+
+@pytest.mark.parametrize(
+    ("document", "noted"),
+    [
+        (r'{"say \"a\", b": "1", ",c": "2}"}', {'say "a", b': "1", ",c": "2}"}),
+        ('{"a": "1",}', {}),
+        ('{"a": "1", "b": "2", "c": "3', {}),
+        ('{"a": "1", {"b": "2"}', {}),
+        ("{}", {}),
+        ("", {}),
+    ],
+)
+def test_a_registry_that_cannot_be_cut_counts_whole_or_not_at_all(spark, tmp_path, document, noted):
+    write(tmp_path / "registry.json", document.encode())
+    assert dict(registry.DigestRegistry(spark, tmp_path).rows.collect()) == noted
