@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.llm.texts import as_lists, bounded_runs, cut_at, in_slices, list_parts, whole_text
-from mensario.llm.words import ENCODING_SLICE_BYTES
+from mensario.llm.words import ENCODING_SLICE_BYTES, share_tokenizer
 from mensario.operators.ordering import with_running_totals
 from mensario.storage.files import (
     atomic_output,
@@ -63,6 +63,7 @@ def write_token_files(
     if exists(f"{folder}/{_INDEX}"):
         raise FileExistsError(f"{folder} holds token files already")
     width = 2 if max(tokenizer.size - 1, end_id) < 2**16 else 4
+    shared = share_tokenizer(spark, tokenizer)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (s for b in batches for s in in_slices((b["text"], b["id"]), ENCODING_SLICE_BYTES))
@@ -76,7 +77,7 @@ def write_token_files(
             )
             offset_file.write(bytes(8))
             for texts, doc_ids in chain([first], slices):
-                ids, offsets = list_parts(tokenizer.encode(texts))
+                ids, offsets = list_parts(shared.value.encode(texts))
                 ended = np.insert(ids.to_numpy().astype(f"<u{width}"), offsets[1:], end_id)
                 token_file.write(ended)
                 offset_file.write((tokens + np.cumsum(np.diff(offsets) + 1)).astype("<u8"))

@@ -2,12 +2,15 @@
 
 import hashlib
 import os
+import pickle
 import posixpath
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 from mensario.llm.texts import as_lists, cut_at, list_parts, utf8_bytes
 from mensario.storage.files import read_blocks, scheme_of
@@ -22,7 +25,7 @@ def read_vocabulary(path: str | None, default_name: str) -> tuple[bytes, str]:
     """A vocabulary file's bytes, and a version made of its name and digest.
 
     Without a ``path`` it is ``default_name`` in the folder that ``TOKENIZER_DIR`` names. Only
-    the application reads the file; tasks get its content with their code.
+    the application reads the file; tasks get its content from :func:`share_tokenizer`.
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
@@ -33,21 +36,42 @@ def read_vocabulary(path: str | None, default_name: str) -> tuple[bytes, str]:
     return content, f"{posixpath.basename(path)}@{hashlib.sha256(content).hexdigest()[:12]}"
 
 
+def share_tokenizer(spark: SparkSession, tokenizer) -> Broadcast:
+    """Broadcast a tokenizer, whose size its vocabulary and its :class:`WordCache` bound.
+
+    A Python worker keeps a broadcast value from one task to the next, and with it the words it has
+    encoded. In a task's closure the tokenizer would be rebuilt, and start empty, every time.
+    """
+    return spark.sparkContext.broadcast(_WithCode(tokenizer))
+
+
+class _WithCode:
+    """Unpickles as the value, also on machines where this package is not installed."""
+
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class WordCache:
     """Cuts texts into words that a tokenizer treats independently, and remembers their ids.
 
     ``cuts[a, b]`` says that no token can span byte ``a`` followed by byte ``b``, so the result is
-    that of encoding the whole text. The memory is emptied when it gets large, which costs only
-    time.
+    that of encoding the whole text. When the memory gets large, it drops the words that have not
+    recurred since it last did so, which costs only time.
     """
 
     def __init__(self, cuts: np.ndarray):
         self._cuts = cuts.ravel()
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], TOKEN_IDS)
+        self._recurred = np.zeros(0, bool)
+
+    def _forget_rare_words(self) -> None:
+        self._words, self._ids = (held.filter(self._recurred) for held in (self._words, self._ids))
+        self._recurred = np.zeros(len(self._words), bool)
 
     def encode(self, texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
         """The ids of each text, calling ``encode_words`` for the words not seen before."""
@@ -59,13 +83,18 @@ class WordCache:
         words = cut_at(data, bounds, pa.large_string()).dictionary_encode()
 
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+            self._forget_rare_words()
+        # Looking up this way round builds the hash table over the smaller side.
+        met = pc.index_in(self._words, words.dictionary)
+        places = np.full(len(words.dictionary), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        self._recurred[places[places >= 0]] = True
         if len(unseen := np.flatnonzero(places < 0)):
             places[unseen] = len(self._words) + np.arange(len(unseen))
             new_words = words.dictionary.take(unseen)
             self._ids = pa.concat_arrays([self._ids, encode_words(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
+            self._recurred = np.pad(self._recurred, (0, len(unseen)))
 
         ids, word_offsets = list_parts(self._ids.take(places[words.indices.to_numpy()]))
         return as_lists(ids, word_offsets[np.searchsorted(bounds, offsets)])
