@@ -27,7 +27,7 @@ from mensario.llm.texts import (
     utf8_bytes,
     whole_text,
 )
-from mensario.llm.words import ENCODING_SLICE_BYTES, WordCache, read_vocabulary
+from mensario.llm.words import ENCODING_SLICE_BYTES, WordCache, read_vocabulary, share_tokenizer
 
 # Field numbers and enumerations of the model file, a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -48,12 +48,13 @@ def encode_documents(docs: DataFrame, model: "PieceModel", *, verify: bool = Fal
     text back. It doesn't where the model normalizes, or where a text holds the model's mark for
     a space. Equal scores are settled as the ``sentencepiece`` library does.
     """
+    shared = share_tokenizer(docs.sparkSession, model)
 
     def encode_pieces(texts):
-        ids = model.encode(texts)
+        ids = shared.value.encode(texts)
         columns = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
         if verify:
-            columns["round_trip"] = pc.equal(model.decode(ids), texts)
+            columns["round_trip"] = pc.equal(shared.value.decode(ids), texts)
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
     added = {"token_ids": "array<int>", "n_tokens": "long"}
