@@ -7,7 +7,11 @@ common blocks are deleted from the later document.
 
 Frequent lines, such as boilerplate or a text with thousands of copies, mostly go with the blocks
 around them. Those still standing are then aligned with their first holder in the same way, so the
-limit on rarity saves work and loses nothing. The texts are shuffled once, to apply the deletions.
+limit on rarity saves work and loses nothing.
+
+The first holder of a short line need not hold the block around it. So the shortest runs of lines
+that are long enough for a block are hashed too, and each is matched with its own first holder. The
+texts are shuffled once, to apply the deletions.
 """
 
 from collections.abc import Iterator
@@ -16,12 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mensario.llm.line_runs import shortest_runs
 from mensario.llm.patience import common_blocks
 from mensario.llm.skew import salted_join
+from mensario.llm.texts import map_slices
 from mensario.storage.scratch import stage
 
 _DOCUMENT = "struct(doc_id AS id, xxhash64(text) AS variant)"
 _STRETCHES = ["ours", "theirs", "sizes", "seeds"]
+_RUNS = "array<struct<start:int,lines:int,hash:binary>>"
+_RUN = pa.struct({"start": pa.int32(), "lines": pa.int32(), "hash": pa.binary()})
+_SLICE_ITEMS = 100_000
 
 
 def remove_repeated_lines(
@@ -81,7 +90,37 @@ def _blocks(docs: DataFrame, min_chars: int, rare: int) -> DataFrame:
     by_rare = stage(_align(seeds.where(is_rare), outlines, min_chars), "blocks")
     gone = by_rare.selectExpr("doc", "explode(sequence(start, start + lines - 1)) AS line")
     standing = seeds.where(~is_rare).join(gone, ["doc", "line"], "left_anti")
-    return by_rare.unionByName(stage(_align(standing, outlines, min_chars), "blocks"))
+    aligned = by_rare.unionByName(stage(_align(standing, outlines, min_chars), "blocks"))
+    return _outermost(aligned.unionByName(_repeated_runs(outlines, min_chars)))
+
+
+def _outermost(blocks: DataFrame) -> DataFrame:
+    """The blocks that don't lie inside another. Of equal ones, that with the first origin stays."""
+    end = F.col("start") + F.col("lines")
+    order = "start", F.desc("lines"), "partner", "earlier_start"
+    before = Window.partitionBy("doc").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(end).over(before), F.lit(0))
+    return blocks.withColumn("reached", reached).where(end > F.col("reached")).drop("reached")
+
+
+def _repeated_runs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """As blocks, those of the :func:`shortest_runs` that an earlier document has."""
+
+    def cut(*outline: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in outline))
+        return pa.array([list(shortest_runs(*row, min_chars)) for row in rows], pa.list_(_RUN))
+
+    found = map_slices(cut, _RUNS, F.col("hashes"), F.col("sizes"), limit=_SLICE_ITEMS)
+    with_short_lines = outlines.where(F.array_min("sizes") < min_chars)
+    runs = stage(with_short_lines.select("doc", F.inline(found)), "runs")
+    shared = runs.groupBy("hash").agg(
+        F.expr("min(struct(doc, start)) AS first"), F.expr("count(*) AS count")
+    )
+    shared = stage(shared.where("count > 1"), "shared")
+    repeats = salted_join(runs, shared, "hash", ["doc", "start"], counts=shared)
+    return repeats.where("first.doc < doc").selectExpr(
+        "doc", "first.doc AS partner", "start", "first.start AS earlier_start", "lines"
+    )
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
