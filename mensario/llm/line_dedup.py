@@ -10,8 +10,9 @@ around them. Those still standing are then aligned with their first holder in th
 limit on rarity saves work and loses nothing.
 
 The first holder of a short line need not hold the block around it. So the shortest runs of lines
-that are long enough for a block are hashed too, and each is matched with its own first holder. The
-texts are shuffled once, to apply the deletions.
+that are long enough for a block are hashed too, and each is matched with its own first holder.
+Shorter runs go in the same way if many documents have them. The texts are shuffled once, to apply
+the deletions.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,8 @@ from mensario.storage.scratch import stage
 
 _DOCUMENT = "struct(doc_id AS id, xxhash64(text) AS variant)"
 _STRETCHES = ["ours", "theirs", "sizes", "seeds"]
-_RUNS = "array<struct<start:int,lines:int,hash:binary>>"
-_RUN = pa.struct({"start": pa.int32(), "lines": pa.int32(), "hash": pa.binary()})
+_RUNS = "array<struct<start:int,lines:int,chars:int,digest:binary>>"
+_RUN = pa.struct(dict.fromkeys(["start", "lines", "chars"], pa.int32()) | {"digest": pa.binary()})
 _SLICE_ITEMS = 100_000
 
 
@@ -38,6 +39,7 @@ def remove_repeated_lines(
     *,
     min_chars: int = 30,
     rare: int = 100,
+    boilerplate_docs: int = 20,
     count_column: str | None = "removed_lines",
     drop_emptied: bool = False,
 ) -> DataFrame:
@@ -46,7 +48,7 @@ def remove_repeated_lines(
     See :func:`repeated_blocks` for what goes. The remaining lines stay byte for byte, and a null
     text stays null. With ``drop_emptied``, rows that the cuts leave blank go too.
     """
-    blocks = _blocks(docs, min_chars, rare)
+    blocks = _blocks(docs, min_chars, rare, boilerplate_docs)
     spans = blocks.groupBy("doc").agg(F.expr("collect_list(struct(start, lines)) AS spans"))
     deleted = "flatten(transform(spans, span -> sequence(span.start, span.start + span.lines - 1)))"
     deletions = spans.selectExpr("doc", f"array_distinct({deleted}) AS deleted")
@@ -64,24 +66,27 @@ def remove_repeated_lines(
     return rows.select("row.*")
 
 
-def repeated_blocks(docs: DataFrame, *, min_chars: int = 30, rare: int = 100) -> DataFrame:
+def repeated_blocks(
+    docs: DataFrame, *, min_chars: int = 30, rare: int = 100, boilerplate_docs: int = 20
+) -> DataFrame:
     """The blocks to delete: ``doc_id``, ``start``, ``lines``, ``earlier_id``, ``earlier_start``.
 
     Lines end at LF, count from 0, and compare without the blanks and CR around them. A block is a
     run of lines that a document with a smaller ``doc_id`` also has in a row. It needs ``min_chars``
-    characters, which spares short lines that recur by chance. Blocks may overlap. A line is rare
-    if it occurs at most ``rare`` times.
+    characters, which spares short lines that recur by chance, unless at least ``boilerplate_docs``
+    documents have it: then one character is enough. Blank lines alone are never a block. Blocks may
+    overlap. A line is rare if it occurs at most ``rare`` times.
 
     The first document with a line always keeps it, however often it repeats it itself. Equal rows
     are one document, and different texts under one ``doc_id`` are ordered by a hash. Null and
     empty texts, and rows without ``doc_id``, have no blocks and cause none.
     """
-    return _blocks(docs, min_chars, rare).selectExpr(
+    return _blocks(docs, min_chars, rare, boilerplate_docs).selectExpr(
         "doc.id AS doc_id", "start", "lines", "partner.id AS earlier_id", "earlier_start"
     )
 
 
-def _blocks(docs: DataFrame, min_chars: int, rare: int) -> DataFrame:
+def _blocks(docs: DataFrame, min_chars: int, rare: int, boilerplate_docs: int) -> DataFrame:
     if min_chars < 1:
         raise ValueError("a block needs at least one character")
     outlines = stage(_outlines(docs), "outlines")
@@ -91,7 +96,7 @@ def _blocks(docs: DataFrame, min_chars: int, rare: int) -> DataFrame:
     gone = by_rare.selectExpr("doc", "explode(sequence(start, start + lines - 1)) AS line")
     standing = seeds.where(~is_rare).join(gone, ["doc", "line"], "left_anti")
     aligned = by_rare.unionByName(stage(_align(standing, outlines, min_chars), "blocks"))
-    return _outermost(aligned.unionByName(_repeated_runs(outlines, min_chars)))
+    return _outermost(aligned.unionByName(_repeated_runs(outlines, min_chars, boilerplate_docs)))
 
 
 def _outermost(blocks: DataFrame) -> DataFrame:
@@ -103,21 +108,24 @@ def _outermost(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("reached", reached).where(end > F.col("reached")).drop("reached")
 
 
-def _repeated_runs(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """As blocks, those of the :func:`shortest_runs` that an earlier document has."""
+def _repeated_runs(outlines: DataFrame, min_chars: int, boilerplate_docs: int) -> DataFrame:
+    """As blocks, the long or widespread :func:`shortest_runs` that an earlier document has."""
 
     def cut(*outline: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in outline))
-        return pa.array([list(shortest_runs(*row, min_chars)) for row in rows], pa.list_(_RUN))
+        return pa.array([list(shortest_runs(*row, (1, min_chars))) for row in rows], pa.list_(_RUN))
 
     found = map_slices(cut, _RUNS, F.col("hashes"), F.col("sizes"), limit=_SLICE_ITEMS)
     with_short_lines = outlines.where(F.array_min("sizes") < min_chars)
     runs = stage(with_short_lines.select("doc", F.inline(found)), "runs")
-    shared = runs.groupBy("hash").agg(
-        F.expr("min(struct(doc, start)) AS first"), F.expr("count(*) AS count")
+    shared = runs.groupBy("digest").agg(
+        F.expr("min(struct(doc, start)) AS first"),
+        F.expr("count(*) AS count"),
+        F.expr("count(DISTINCT doc) AS holders"),
+        F.expr(f"if(min(chars) >= {min_chars}, 2, {boilerplate_docs}) AS needed"),
     )
-    shared = stage(shared.where("count > 1"), "shared")
-    repeats = salted_join(runs, shared, "hash", ["doc", "start"], counts=shared)
+    shared = stage(shared.where("holders >= needed").select("digest", "first", "count"), "shared")
+    repeats = salted_join(runs, shared, "digest", ["doc", "start"], counts=shared)
     return repeats.where("first.doc < doc").selectExpr(
         "doc", "first.doc AS partner", "start", "first.start AS earlier_start", "lines"
     )

@@ -2,26 +2,27 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, product
 
 _PRIME = 2**127 - 1
 _BASE = 0x5851F42D4C957F2D14057B7EF767814F
 
 
 def shortest_runs(
-    hashes: Sequence[bytes], sizes: Sequence[int], least: int
-) -> Iterator[tuple[int, int, bytes]]:
-    """Start, length and hash of the shortest runs of ``least`` characters from and to short lines.
+    hashes: Sequence[bytes], sizes: Sequence[int], floors: Sequence[int]
+) -> Iterator[tuple[int, int, int, bytes]]:
+    """Start, lines, characters and hash of the shortest runs that reach each of the ``floors``.
 
-    Each short line of a block of ``least`` characters lies in such a run inside the block: in the
-    one from it, in the one up to it, or else in the one from the block's first line. A run's hash
-    is a difference of two prefix hashes, so any number of blank lines in it costs nothing more.
+    Runs go from and up to each line that is shorter than the highest floor. If such a line is in a
+    block that reaches a floor, it lies in one of these runs inside the block: in the one from it,
+    in the one up to it, or else in the one from the block's first line. A run's hash is a
+    difference of two prefix hashes, so any number of blank lines in it costs nothing more.
     """
     before, runs = [0, *accumulate(sizes)], set()
-    for line, size in enumerate(sizes):
-        if size < least:
-            runs.add((line, bisect_left(before, before[line] + least)))
-            runs.add((bisect_right(before, before[line + 1] - least) - 1, line + 1))
+    short = [line for line, size in enumerate(sizes) if size < max(floors)]
+    for least, line in product(floors, short):
+        runs.add((line, bisect_left(before, before[line] + least)))
+        runs.add((bisect_right(before, before[line + 1] - least) - 1, line + 1))
     prefixes, powers = [0], [1]
     for digest in hashes:
         prefixes.append((prefixes[-1] * _BASE + int.from_bytes(digest)) % _PRIME)
@@ -29,4 +30,4 @@ def shortest_runs(
     for start, end in sorted(runs):
         if start >= 0 and end <= len(sizes):
             value = (prefixes[end] - prefixes[start] * powers[end - start]) % _PRIME
-            yield start, end - start, value.to_bytes(16)
+            yield start, end - start, before[end] - before[start], value.to_bytes(16)
