@@ -41,6 +41,7 @@ _COPYRIGHT_STATEMENT = (
     r"(?=\. |\n|\z|all rights|licen[sc]ed|released|distributed)"
 )
 _WORD = r"\d++(?:\.\d++)?|[\p{L}\d]++"
+_SENTENCE_END = r"""(?<=[.!?])(?<!\bv\.)["')\]]*+\s++|\n\s*\n"""
 # A notice goes on over this many lines without a cue.
 _GAP_LINES = 3
 _MAX_TEMPLATE_CHARS = 16 * 1024**2
@@ -98,7 +99,9 @@ def _scanned(files: DataFrame) -> DataFrame:
     """Each file's ``directory`` as an array, and its ``passages`` in lower case.
 
     A passage is a run of lines with cues. Of a licence file, the whole text and the first
-    paragraph with a cue, which is its title, are passages too.
+    paragraph with a cue, which is its title, are passages too. Of any other file, each line and
+    each sentence with a cue are, so that the prose around a short notice doesn't dilute it.
+    Sentences are cut both within lines and across them, since a line break may or may not end one.
     """
 
     def has_cue(text: Column) -> Column:
@@ -119,8 +122,12 @@ def _scanned(files: DataFrame) -> DataFrame:
         filter(cued, (line, i) -> coalesce(line - get(cued, i - 1) > {apart}, true)),
         filter(cued, (line, i) -> coalesce(get(cued, i + 1) - line > {apart}, true)),
         (head, tail) -> array_join(slice(lines, head + 1, tail - head + 1), '\n'))"""
-    whole = F.when(F.col("is_license_file"), F.array("text", title)).otherwise(F.array())
-    passages = F.array_compact(F.array_union(F.expr(notices), whole))
+    cued_lines = F.transform("cued", lambda number: F.get("lines", number))
+    stretches = F.array_append(cued_lines, F.array_join("lines", "\n"))
+    sentences = F.flatten(F.transform(stretches, lambda text: F.split(text, _SENTENCE_END)))
+    alone = F.concat(cued_lines, F.filter(sentences, has_cue))
+    further = F.when(F.col("is_license_file"), F.array("text", title)).otherwise(alone)
+    passages = F.array_compact(F.array_union(F.expr(notices), further))
     return (
         rows.withColumn("lines", lines)
         .withColumn("cued", F.array_compact(cued))

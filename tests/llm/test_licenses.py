@@ -58,6 +58,20 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     assert [row[1:5] for row in found] == expected
 
 
+def test_the_prose_around_a_short_notice_does_not_hide_it(spark):
+    before, after = (prose(seed, words=150, per_line=150) for seed in (1, 2))
+    texts = [
+        f"{before} Released under the MIT License. {after}",
+        f"Reliable {before[:-1]}\nReleased under the MIT License\nDistribution {after}",
+        f"{before} Released under the MIT\nLicense. {after}",
+        f"{before[:-1]}\nReleased under the MIT License. {after}",
+        f"{before} We had permission. She lost the license. {after}",
+    ]
+    files = spark.createDataFrame([(i, f"{i}.txt", text) for i, text in enumerate(texts)], FILES)
+    found = scan_licenses(files).orderBy("doc_id").select("license", "similarity").collect()
+    assert found == [*[("MIT", 1.0)] * 4, (None, None)]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("X", "free license for all for ever"), ("Y", "paid license for some")]
     text = "a free license for all friends"
