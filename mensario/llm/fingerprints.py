@@ -7,7 +7,8 @@ primes give 96 bits. The bases are fixed, so that fingerprints can be stored; th
 against collisions made on purpose.
 
 All functions are row-wise: no shuffle, and repeated rows get equal results. Positions count code
-points from 0. A null text is empty. A task needs about 40 bytes for each character of a row.
+points from 0. A null text is empty. A task needs about 40 bytes for each character of a row, and
+a few times that to compare texts.
 """
 
 import numpy as np
@@ -15,7 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from mensario.llm.texts import as_lists, code_points, list_parts, map_slices, owners, whole_text
+from mensario.llm.texts import (
+    as_lists,
+    code_points,
+    list_parts,
+    map_slices,
+    offsets_of,
+    owners,
+    whole_text,
+)
 
 # The three largest primes below 2**32, and an arbitrary base for each.
 _PRIMES = (4294967291, 4294967279, 4294967231)
@@ -23,6 +32,9 @@ _BASES = (2654435761, 2246822519, 3266489917)
 _MODULI = np.array(_PRIMES, np.uint64)[:, None]
 # This many products of a code point and a residue add up without overflowing 64 bits.
 _BLOCK = 2048
+# Unrelated texts share shorter stretches than this by chance. A power of two.
+_STRETCH = 16
+_MIXER = 0x9E3779B97F4A7C15
 
 _COMPARISON = "struct<fingerprint:string,common_prefix:long,common_suffix:long,likeness:double>"
 
@@ -47,6 +59,7 @@ class PrefixHashes:
     def __init__(self, texts: pa.Array):
         points, offsets = code_points(texts)
         self.starts, self.ends, self.lengths = offsets[:-1], offsets[1:], np.diff(offsets)
+        self.points = points
         blocks = len(points) // _BLOCK + 1
         symbols = np.zeros(blocks * _BLOCK, np.uint64)
         symbols[1 : len(points) + 1] = points + 1
@@ -93,6 +106,43 @@ def _extensions(left, left_at, right, right_at, most, *, backward=False) -> np.n
     return low
 
 
+def _stretches(hashes: PrefixHashes, prefix, suffix, bits: int) -> tuple[np.ndarray, ...]:
+    """Row, place and a cheap hash of ``bits`` bits for each stretch between the common ends."""
+    offsets = offsets_of(np.maximum(hashes.lengths - prefix - suffix - _STRETCH + 1, 0))
+    rows = owners(offsets)
+    places = np.arange(len(rows)) + (hashes.starts + prefix - offsets[:-1])[rows]
+    keys, width = hashes.points.astype(np.uint64), 1
+    while width < _STRETCH:
+        keys = keys[:-width] * pow(_MIXER, width, 2**64) + keys[width:]
+        width *= 2
+    keys = (keys[places] * _MIXER + rows.astype(np.uint64)) * _MIXER
+    return rows, places, (keys >> (64 - bits)).view(np.int64)
+
+
+def _covered(ours: PrefixHashes, theirs: PrefixHashes, prefix, suffix) -> np.ndarray:
+    """The code points between the common ends that shared stretches cover, on the side with fewer.
+
+    A table of cheap hashes rules out most stretches, and span hashes decide about the others.
+    """
+    sides = ours, theirs
+    bits = max(len(side.points) for side in sides).bit_length() + 4
+    stretches = [_stretches(side, prefix, suffix, bits) for side in sides]
+    candidates = []
+    for side, (rows, places, slots), (*_, other_slots) in zip(sides, stretches, stretches[::-1]):
+        taken = np.zeros(2**bits, bool)
+        taken[other_slots] = True
+        possible = np.flatnonzero(taken[slots])
+        rows, places = rows[possible], places[possible]
+        keys = np.vstack([rows.astype(np.uint64), side.spans(places, places + _STRETCH)])
+        candidates.append((rows, places, keys.T.astype(np.uint32).ravel().view("S16")))
+    covered = []
+    for (rows, places, keys), (*_, other_keys) in zip(candidates, candidates[::-1]):
+        shared = np.isin(keys, other_keys)
+        added = np.minimum(np.diff(places[shared], prepend=-_STRETCH), _STRETCH)
+        covered.append(np.bincount(rows[shared], added, len(prefix)))
+    return np.minimum(*covered)
+
+
 def _number_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, offsets = list_parts(lists)
     first, second = (pc.struct_field(pairs, i).cast(pa.int64()).fill_null(0) for i in (0, 1))
@@ -151,7 +201,9 @@ def compare_texts(text: Column | str, **others: Column | str) -> Column:
 
     A comparison has the other text's ``fingerprint``, the lengths of the ``common_prefix`` and
     of the ``common_suffix`` of what remains, and the ``likeness``: the share of the longer text
-    that these two cover. It is 1 only for equal texts, two empty ones included.
+    that is covered by these two and, between them, by all stretches of 16 or more code points that
+    both texts have there, in any order. Of the two texts, the one with less covered counts. The
+    likeness is 1 only for equal texts, two empty ones included: others lose a code point at least.
     """
     names = list(others)
 
@@ -172,7 +224,9 @@ def _comparison(ours: PrefixHashes, theirs: PrefixHashes) -> pa.StructArray:
     longer = np.maximum(ours.lengths, theirs.lengths)
     prefix = _extensions(ours, ours.starts, theirs, theirs.starts, shorter)
     suffix = _extensions(ours, ours.ends, theirs, theirs.ends, shorter - prefix, backward=True)
-    likeness = np.divide(prefix + suffix, longer, out=np.ones(len(longer)), where=longer > 0)
+    common = prefix + suffix + _covered(ours, theirs, prefix, suffix)
+    common = np.minimum(common, longer - (prefix < longer))
+    likeness = np.divide(common, longer, out=np.ones(len(longer)), where=longer > 0)
     return pa.StructArray.from_arrays(
         [theirs.fingerprints(theirs.starts, theirs.ends), prefix, suffix, likeness],
         ["fingerprint", "common_prefix", "common_suffix", "likeness"],

@@ -82,3 +82,20 @@ def test_likeness_is_the_share_of_common_ends(spark):
         assert row.fingerprint == plain_fingerprint(a)
         assert row.other.fingerprint == plain_fingerprint(b)
         assert list(row.other[1:]) == pytest.approx(expected, abs=1e-12)
+
+
+def test_likeness_counts_what_lies_between_scattered_edits(spark):
+    text, other = prose(4, words=400)[:1000], prose(5, words=400)[:1000]
+    cases = [
+        (text, "#" + text[1:500] + "😀" + text[501:-1] + "#", 0.997),
+        (text, "#" + text[:300] + text[310:-1] + "#", 0.989),
+        (text, text[500:] + text[:500], 0.999),
+        (text, f"#{text[100:116]}#{text[200:215]}#", 0.016),
+        (text, f"#{text[100:199]}" * 9 + "#", 0.099),
+        (text, f"#{other}#", 0.0),
+        (other, f"#{text}#", 0.0),
+    ]
+    cases += [(b, a, likeness) for a, b, likeness in cases]
+    frame = spark.createDataFrame([case[:2] for case in cases], "a string, b string")
+    found = frame.select(compare_texts("a", other="b")["other"]["likeness"]).collect()
+    assert [row[0] for row in found] == pytest.approx([case[2] for case in cases], abs=1e-12)
