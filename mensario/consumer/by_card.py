@@ -2,16 +2,20 @@
 
 import json
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensario.conventions import CARD_FILE, DATA_FOLDER, PERIOD_COLUMN
 from mensario.sources.listing import list_files
 from mensario.storage.card import read_front_matter
-from mensario.storage.month_files import read_rows, read_shapes
-from mensario.storage.scratch import qualify, stage
+from mensario.storage.month_files import all_values, map_months
+from mensario.storage.scratch import qualify
 
 _CONFIGURATIONS = "array<struct<config_name: string, data_files: array<struct<path: string>>>>"
+_COUNTS = ("row_count", "filled_values", "total_chars")
 
 
 def contents_by_card(spark: SparkSession, root: str) -> DataFrame:
@@ -27,28 +31,32 @@ def contents_by_card(spark: SparkSession, root: str) -> DataFrame:
         f"SELECT inline(from_json(?, '{_CONFIGURATIONS}'))", [json.dumps(card.get("configs") or [])]
     ).selectExpr("config_name", "explode(array_distinct(data_files.path)) AS pattern")
     files = list_files(spark, root, DATA_FOLDER).select(
-        F.expr("file_path AS entry_key"),
         F.expr("file_path AS location"),
         F.expr("size_bytes AS parquet_bytes"),
         F.regexp_replace("file_path", r"/[^/]*\.parquet\z", "/*.parquet").alias("pattern"),
     )
-    found = files.join(patterns, "pattern")
-    found = found.join(read_shapes(found, root), "entry_key").withColumn(
-        "period_at", F.expr(f"int(array_position(column_names, '{PERIOD_COLUMN}')) - 1")
-    )
+    columns = ", ".join([f"{PERIOD_COLUMN} string", *(f"{name} bigint" for name in _COUNTS)])
     return (
-        read_rows(stage(found, "served"), root, "config_name", "period_at")
-        .selectExpr(
-            "config_name",
-            f"coalesce(get(row_values, period_at), '') AS {PERIOD_COLUMN}",
-            "filter(row_values, (value, i) -> i <> period_at AND value IS NOT NULL) AS filled",
-        )
+        map_months(files.join(patterns, "pattern"), root, _count_by_period, columns, "config_name")
         .groupBy("config_name", PERIOD_COLUMN)
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("sum(size(filled)) AS filled_values"),
-            F.expr("sum(length(array_join(filled, ''))) AS total_chars"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
             F.lit(card.get("language")).cast("array<string>").alias("language"),
             F.lit(card.get("license")).cast("string").alias("license"),
         )
     )
+
+
+def _count_by_period(batch: pa.RecordBatch, _: int) -> list[pa.Array]:
+    """The periods of some rows with their counts, so that no value has to leave the task."""
+    values, (rows, width), names = all_values(batch), batch.shape, batch.schema.names
+    lengths = pc.utf8_length(values).fill_null(-1).to_numpy().reshape(width, rows)
+    if PERIOD_COLUMN in names:
+        at = names.index(PERIOD_COLUMN)
+        periods, lengths = values.slice(at * rows, rows), np.delete(lengths, at, axis=0)
+    else:
+        periods = pa.nulls(rows, pa.string())
+    periods = periods.fill_null("").dictionary_encode()
+    weights = (None, (lengths >= 0).sum(axis=0), np.maximum(lengths, 0).sum(axis=0))
+    counts = (np.bincount(periods.indices.to_numpy(), weight) for weight in weights)
+    return [periods.dictionary, *(pa.array(count.astype(np.int64)) for count in counts)]

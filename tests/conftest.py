@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mensario.session import get_session
 from tests.support.odd_tables import TINY_CHUNKS, write_odd_tables
@@ -41,6 +42,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def saved_frames(monkeypatch):
+    """Every frame that is written as Parquet during the test."""
+    frames, save = [], DataFrameWriter.parquet
+
+    def note_and_save(writer, *arguments):
+        frames.append(writer._df)
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_save)
+    return frames
+
+
 @pytest.fixture
 def tiny_chunks(configure):
     for option in TINY_CHUNKS.items():
